@@ -27,7 +27,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None, initial: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "store"))
-        self._initial = dict(initial or {})
+        self.initial = dict(initial or {})
         self._versions = Versions(spark, self.root)
         self._pending: dict[str, dict] | None = None
 
@@ -76,8 +76,8 @@ class Store:
         if self.has(name):
             entry = self._entry(name)
             return self._scan(StructType.fromJson(entry["schema"]), entry["parts"])
-        if name in self._initial:
-            return self._initial[name]
+        if name in self.initial:
+            return self.initial[name]
         return empty_table(self.spark, schema_of(name))
 
     def create(self, name: str, schema: StructType) -> None:
@@ -91,8 +91,8 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting stored ones, creating the table if need be. Returns the added rows as stored."""
         with self.transaction():
-            if not self.has(name) and name in self._initial:
-                self.replace(name, self._initial[name])
+            if not self.has(name) and name in self.initial:
+                self.replace(name, self.initial[name])
             if not self.has(name):
                 return self.replace(name, rows)
             entry = self._entry(name)
@@ -137,7 +137,9 @@ class Store:
 
 def open_store(spark: SparkSession, store_dir: str | None, data_dir: str, *starting_from: str) -> Store:
     """The store at ``store_dir``, or a fresh one, in which the named tables start as those of the data folder."""
-    return Store(spark, store_dir, {name: read_table(spark, data_dir, name) for name in starting_from})
+    store = Store(spark, store_dir)
+    store.initial.update({name: read_table(spark, data_dir, name) for name in starting_from if not store.has(name)})
+    return store
 
 
 def current_table(spark: SparkSession, data_dir: str, name: str, store_dir: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from quaywatch.session import get_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     session = get_session("local[*]", settings)

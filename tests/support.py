@@ -1,7 +1,9 @@
 """Building small tables, running SQL on them, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,32 @@ from pyspark.sql.types import StructType
 
 from quaywatch.sources.schemas import SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def event(event_id: int, kind: str, subject: str | None = None, minute: int = 0, **columns) -> dict:
+    """A row of the event log, ``minute`` minutes into a fixed day."""
+    occurred_at = datetime(2026, 3, 20) + timedelta(minutes=minute)
+    return {"event_id": event_id, "event_kind": kind, "occurred_at": occurred_at, "subject": subject, **columns}
+
+
+def notice(bcr_id: str, **columns) -> dict:
+    """A row of the registry, in the bundle that its id begins with."""
+    return {"bcr_id": bcr_id, "bundle_id": bcr_id.partition("/")[0], **columns}
+
 
 def _arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
