@@ -1,6 +1,8 @@
 """What a notice's description holds: sections, code examples, named SQL features, or only site navigation."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -104,20 +106,26 @@ def _code_in(blocks: Column, longer_than: int = 0, keywords: Sequence[str] = ())
 
 def code_examples(description: Text) -> Column:
     """The notice's different code examples: those of the clearest marking that it uses, then SQL in call-outs."""
-    description = F.coalesce(description, F.lit(""))
+    no_blocks = F.array().cast("array<string>")
+
+    def blocks(pattern: str, *marks: str, group: int = 1) -> Column:
+        """The pattern's matches. Looking for a mark that any match holds spares most texts the regular expression."""
+        is_marked = reduce(or_, (F.contains(description, F.lit(mark)) for mark in marks))
+        return F.when(is_marked, all_matches(description, pattern, group)).otherwise(no_blocks)
+
     by_marking = F.array(
-        _code_in(all_matches(description, _FENCED_BLOCK), 10),
-        _code_in(all_matches(description, _COPY_BUTTON_BLOCK), 10, _COPY_BUTTON_KEYWORDS),
+        _code_in(blocks(_FENCED_BLOCK, "```"), 10),
+        _code_in(blocks(_COPY_BUTTON_BLOCK, "\n"), 10, _COPY_BUTTON_KEYWORDS),
         F.transform(
-            _code_in(all_matches(description, _INDENTED_BLOCK, 0), 15, _INDENTED_KEYWORDS),
+            _code_in(blocks(_INDENTED_BLOCK, "    ", "\t", group=0), 15, _INDENTED_KEYWORDS),
             lambda block: substitute(block, r"(?m)^(?: {4}|\t)"),
         ),
     )
-    clearest = F.flatten(F.slice(F.filter(by_marking, lambda blocks: F.size(blocks) > 0), 1, 1))
-    callouts = _code_in(all_matches(description, _CALLOUT_BLOCK), keywords=_CALLOUT_KEYWORDS)
+    clearest = F.flatten(F.slice(F.filter(by_marking, lambda found: F.size(found) > 0), 1, 1))
+    callouts = _code_in(blocks(_CALLOUT_BLOCK, ":::"), keywords=_CALLOUT_KEYWORDS)
 
     def add_if_new(kept: Column, example: Column) -> Column:
         seen = F.exists(kept, lambda other: head(other, _EXAMPLE_IDENTITY) == head(example, _EXAMPLE_IDENTITY))
         return F.when((F.size(kept) == MAX_EXAMPLES) | seen, kept).otherwise(F.array_append(kept, example))
 
-    return F.aggregate(F.transform(F.concat(clearest, callouts), strip), F.array().cast("array<string>"), add_if_new)
+    return F.aggregate(F.transform(F.concat(clearest, callouts), strip), no_blocks, add_if_new)

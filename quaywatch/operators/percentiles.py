@@ -1,11 +1,11 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` holds all values of a group in one task's memory. Here a first pass builds a fine logarithmic
-histogram of each group, which tells the few buckets that the wanted ranks fall in. Only the distinct values of those
-buckets are then put in order.
+Spark's ``percentile`` holds all values of a group in one task's memory. Here the groups are counted first, and only
+those proved small are sorted in one place. For a large one, a fine logarithmic histogram tells the few buckets that the
+wanted ranks fall in, and only the distinct values of those buckets are put in order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.numbers import quotient
 from quaywatch.operators.joins import lookup
+from quaywatch.sources.workspace import materialize
+
+# The most values that one task holds for a group: under a megabyte.
+MAX_SORTED_VALUES = 100_000
 
 # A bucket spans 0.2% of its values, so everything from a microsecond to a year, in milliseconds, takes 12,400 buckets.
 _BUCKETS_PER_E_FOLD = 512
@@ -25,6 +29,10 @@ class _Position(NamedTuple):
     upper: Column
     weight: Column
 
+    def value(self, value_at_rank: Callable[[Column], Column]) -> Column:
+        below, above = value_at_rank(self.lower), value_at_rank(self.upper)
+        return below + (above - below) * self.weight
+
 
 def _position(count: Column, percent: int, interpolate: bool) -> _Position:
     if not interpolate:
@@ -34,51 +42,59 @@ def _position(count: Column, percent: int, interpolate: bool) -> _Position:
     return _Position(quotient(hundredths, 100), quotient(hundredths + 99, 100), hundredths % 100 / 100)
 
 
-def _bucket(value: Column) -> Column:
-    """A whole number that never falls as the value rises."""
-    return (F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD).cast("int")
-
-
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], interpolate: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    interpolate: bool = True,
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """One row per group with a non-null value: the keys, ``value_count`` and a column for each of ``percents``.
 
     With ``interpolate``, percentile p lies at position (n - 1) * p of the n sorted values, linearly between two of
     them. Without, it is the observed value at position floor(n * p). Values must be finite.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*keys, value, _bucket(F.col(value)).alias("_bucket"))
+    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
     positions = {name: _position(F.col("value_count"), percent, interpolate) for name, percent in percents.items()}
-    wanted_ranks = F.array(*(rank for position in positions.values() for rank in (position.lower, position.upper)))
+    large_groups = values.groupBy(*keys).count().where(F.col("count") > max_sorted)
+    if large_groups.isEmpty():
+        return _by_sorting(values, keys, positions)
+    large_groups = materialize(large_groups, "large-groups")
+    small, large = (lookup(values, large_groups, keys, how) for how in ("left_anti", "left_semi"))
+    return _by_sorting(small, keys, positions).unionByName(_by_histogram(large, keys, positions))
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], positions: Mapping[str, _Position]) -> DataFrame:
+    groups = values.groupBy(*keys).agg(
+        F.count("*").alias("value_count"), F.sort_array(F.collect_list("_value")).alias("_sorted")
+    )
+    found = (at.value(lambda rank: F.get("_sorted", rank.cast("int"))).alias(name) for name, at in positions.items())
+    return groups.select(*keys, "value_count", *found)
+
+
+def _by_histogram(values: DataFrame, keys: Sequence[str], positions: Mapping[str, _Position]) -> DataFrame:
+    value, start, count = F.col("_value"), F.col("_start"), F.col("count")
+    bucketed = values.withColumn("_bucket", (F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD).cast("int"))
 
     def holds(rank: Column) -> Column:
-        return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("count"))
+        return (start <= rank) & (rank < start + count)
 
     group = Window.partitionBy(*keys)
-    wanted_buckets = (
-        values.groupBy(*keys, "_bucket")
+    histogram = (
+        bucketed.groupBy(*keys, "_bucket")
         .count()
-        .withColumns(
-            {
-                "_start": F.sum("count").over(group.orderBy("_bucket")) - F.col("count"),
-                "value_count": F.sum("count").over(group),
-            }
-        )
-        .where(F.exists(wanted_ranks, holds))
-        .drop("count")
+        .withColumn("_start", F.sum(count).over(group.orderBy("_bucket")) - count)
+        .withColumn("value_count", F.sum(count).over(group))
     )
-
-    smaller_in_bucket = F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(value)) - F.col("count")
+    wanted_ranks = F.array(*(rank for at in positions.values() for rank in (at.lower, at.upper)))
+    # Once written, the buckets have a known size, so Spark can send them to the rows instead of shuffling the rows.
+    wanted_buckets = materialize(histogram.where(F.exists(wanted_ranks, holds)).drop("count"), "wanted-buckets")
     ranked = (
-        lookup(values, wanted_buckets, [*keys, "_bucket"], "inner")
-        .groupBy(*keys, "value_count", "_bucket", "_start", value)
+        lookup(bucketed, wanted_buckets, [*keys, "_bucket"], "inner")
+        .groupBy(*keys, "value_count", "_bucket", start, value)
         .count()
-        .repartition(*keys)
-        .withColumn("_start", F.col("_start") + smaller_in_bucket)
+        .withColumn("_start", start + F.sum(count).over(Window.partitionBy(*keys, "_bucket").orderBy(value)) - count)
     )
-
-    def value_at(position: _Position) -> Column:
-        lower, upper = (F.max(F.when(holds(rank), F.col(value))) for rank in (position.lower, position.upper))
-        return lower + (upper - lower) * position.weight
-
-    return ranked.groupBy(*keys, "value_count").agg(*(value_at(at).alias(name) for name, at in positions.items()))
+    found = (at.value(lambda rank: F.max(F.when(holds(rank), value))).alias(name) for name, at in positions.items())
+    return ranked.groupBy(*keys, "value_count").agg(*found)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import descriptions
 from quaywatch.operators.generation import TextGenerator, generated_replies
+from quaywatch.operators.spreading import across_cores
 from quaywatch.plans.briefs import prompts, writing
 from quaywatch.plans.review.jobs import registry_view
 from quaywatch.sources.schemas import ASSESSMENTS, REGISTRY
@@ -14,6 +15,10 @@ from quaywatch.sources.store import current_table, open_store
 from quaywatch.sources.tables import read_table
 
 
+def _descriptions(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    return across_cores(current_table(spark, data_dir, REGISTRY, store_dir).select("bcr_id", "description"))
+
+
 def _numbered(registry: DataFrame, items: Column, number: str, name: str) -> DataFrame:
     """One row per notice and array element, numbered from 1."""
     return registry.select("bcr_id", F.posexplode(items).alias(number, name)).withColumn(number, F.col(number) + 1)
@@ -21,7 +26,7 @@ def _numbered(registry: DataFrame, items: Column, number: str, name: str) -> Dat
 
 def description_quality(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the stored descriptions that are missing or hold site navigation instead of content."""
-    return current_table(spark, data_dir, REGISTRY, store_dir).select(
+    return _descriptions(spark, data_dir, store_dir).select(
         "bcr_id",
         descriptions.navigation_signals("description").alias("signal_count"),
         descriptions.is_polluted("description").alias("polluted"),
@@ -32,18 +37,18 @@ def description_quality(spark: SparkSession, data_dir: str, store_dir: str | Non
 def notice_sections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split each description into its before, after and what-to-do sections."""
     sections = descriptions.sections("description")
-    return current_table(spark, data_dir, REGISTRY, store_dir).withColumns(sections).select("bcr_id", *sections)
+    return _descriptions(spark, data_dir, store_dir).withColumns(sections).select("bcr_id", *sections)
 
 
 def notice_code_examples(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Collect the code examples of each description, whichever way its page marked them."""
-    registry = current_table(spark, data_dir, REGISTRY, store_dir)
+    registry = _descriptions(spark, data_dir, store_dir)
     return _numbered(registry, descriptions.code_examples("description"), "example_no", "code")
 
 
 def sql_function_mentions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the SQL features that each notice's guidance names, as hints for detection."""
-    registry = current_table(spark, data_dir, REGISTRY, store_dir)
+    registry = _descriptions(spark, data_dir, store_dir)
     return _numbered(registry, descriptions.sql_mentions("description"), "mention_no", "mention")
 
 

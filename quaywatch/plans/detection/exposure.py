@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.dates import day_of, moment
 from quaywatch.functions.numbers import percent
 from quaywatch.functions.text import head, joined
-from quaywatch.operators.joins import lookup
+from quaywatch.operators.joins import fan_out, lookup
 from quaywatch.operators.matching import matching_rows, pattern_key
 from quaywatch.operators.ranking import number_per_group, top_per_group
 from quaywatch.plans.detection.saved_queries import WINDOWS
@@ -25,9 +25,9 @@ SUMMARY_EXAMPLES = 3
 EXAMPLE_LENGTH = 200
 
 
-def watched_notices(queries: DataFrame) -> DataFrame:
-    """``bcr_id`` and ``pattern`` of every saved query that has a pattern, approved or not."""
-    return queries.where(F.col("match_pattern").isNotNull()).select("bcr_id", pattern_key("match_pattern"))
+def watched_notices(queries: DataFrame, *carried: str) -> DataFrame:
+    """``bcr_id``, ``pattern`` and the ``carried`` columns of every saved query with a pattern, approved or not."""
+    return queries.where(F.col("match_pattern").isNotNull()).select("bcr_id", pattern_key("match_pattern"), *carried)
 
 
 def _in_window(today: date, days: int) -> Column:
@@ -46,30 +46,35 @@ def _newest(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["pattern"], [F.desc("start_time"), "query_id"], k, "sample_no")
 
 
-def findings(queries: DataFrame, history: DataFrame, today: date, days: int) -> DataFrame:
-    """Each watched notice's number of matches in the window, and a summary line that quotes the newest."""
-    if days not in WINDOWS:
-        raise ValueError(f"the window is one of {WINDOWS} days, not {days}")
-    watched = watched_notices(queries)
-    matches = _matches(history.where(_in_window(today, days)), watched)
-    quoted = F.sort_array(F.collect_list(F.struct("sample_no", "example")))["example"]
-    examples = (
-        _newest(matches.withColumn("example", head("query_text", EXAMPLE_LENGTH)), SUMMARY_EXAMPLES)
+def recent_matches(watched: DataFrame, history: DataFrame, today: date, days: int) -> DataFrame:
+    """The statements since midnight ``days`` days ago, once for each ``pattern`` that they match."""
+    return _matches(history.where(_in_window(today, days)), watched)
+
+
+def as_examples(matches: DataFrame) -> DataFrame:
+    """The little that :func:`findings` needs of each match."""
+    return matches.select("pattern", "start_time", "query_id", head("query_text", EXAMPLE_LENGTH).alias("example"))
+
+
+def findings(watched: DataFrame, examples: DataFrame, days: int) -> DataFrame:
+    """Each watched notice with its ``affected_count`` and a ``signal_summary`` that quotes its newest matches."""
+    newest_first = F.sort_array(F.collect_list(F.struct("sample_no", "example")))["example"]
+    quotes = (
+        _newest(examples, SUMMARY_EXAMPLES)
         .groupBy("pattern")
-        .agg(F.concat(F.lit(" | Examples: "), F.array_join(quoted, " /// ")).alias("examples"))
+        .agg(F.concat(F.lit(" | Examples: "), F.array_join(newest_first, " /// ")).alias("quotes"))
     )
     count = F.zeroifnull("affected_count")
-    summary = joined(count, f" rows matched in Last {days} {'day' if days == 1 else 'days'}", F.col("examples"))
-    return lookup(watched, _counts(matches).join(examples, "pattern"), ["pattern"]).select(
-        "bcr_id", count.alias("affected_count"), summary.alias("signal_summary")
-    )
+    summary = joined(count, f" rows matched in Last {days} {'day' if days == 1 else 'days'}", F.col("quotes"))
+    found = lookup(watched, _counts(examples).join(quotes, "pattern"), ["pattern"])
+    return found.withColumns({"affected_count": count, "signal_summary": summary}).drop("pattern", "quotes")
 
 
 def samples(queries: DataFrame, history: DataFrame, today: date, days: int, k: int = SAMPLE_ROWS) -> DataFrame:
     """The ``k`` newest statements in the window that each notice's pattern matches."""
     watched = watched_notices(queries)
-    newest = _newest(_matches(history.where(_in_window(today, days)), watched), k)
-    return lookup(watched, newest, ["pattern"], "inner").select(
+    newest = _newest(recent_matches(watched, history, today, days), k)
+    return fan_out(watched, "bcr_id", newest, ["pattern"]).select(
         "bcr_id", "query_id", "sample_no", "start_time", "user_name", "query_text"
     )
 
@@ -134,7 +139,7 @@ def before_and_after(registry: DataFrame, queries: DataFrame, history: DataFrame
 def prioritised(urgent: DataFrame, queries: DataFrame, history: DataFrame, today: date, days: int) -> DataFrame:
     """Rank each bundle's urgent notices by the statements that they affect. Without a pattern, the count is null."""
     watched = watched_notices(queries)
-    counts = _counts(_matches(history.where(_in_window(today, days)), watched))
+    counts = _counts(recent_matches(watched, history, today, days))
     checked = lookup(watched, counts, ["pattern"]).fillna({"affected_count": 0})
     exposed = urgent.join(checked, "bcr_id", "left").select(
         "bcr_id", "bundle_id", "effective_impact", "days_to_ebd", "affected_count"

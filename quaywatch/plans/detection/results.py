@@ -9,21 +9,26 @@ from quaywatch.functions.dates import moment
 from quaywatch.functions.text import non_blank
 from quaywatch.operators.merges import missing_from, shaped_like
 from quaywatch.operators.ranking import top_per_group
-from quaywatch.plans.detection.exposure import findings
-from quaywatch.plans.detection.saved_queries import with_look_back
+from quaywatch.plans.detection import exposure
+from quaywatch.plans.detection.saved_queries import WINDOWS, with_look_back
 from quaywatch.plans.notices.events import about_notices
 from quaywatch.sources.schemas import DETECTION_QUERIES, DETECTION_RESULTS
 from quaywatch.sources.store import Store
+from quaywatch.sources.workspace import cached
 
 HISTORY_ROWS = 20
 
 
 def record_run(store: Store, history: DataFrame, now: datetime, user: str, days: int) -> DataFrame:
     """Run every saved pattern over the window, append one result per notice, and return the appended rows."""
-    queries = store.read(DETECTION_QUERIES)
+    if days not in WINDOWS:
+        raise ValueError(f"the window is one of {WINDOWS} days, not {days}")
+    watched = exposure.watched_notices(store.read(DETECTION_QUERIES), "detection_sql")
     audit = {"run_at": moment(now), "run_by": F.lit(user), "detection_sql": with_look_back("detection_sql", days)}
-    results = findings(queries, history, now.date(), days).join(queries, "bcr_id").withColumns(audit)
-    return store.append(DETECTION_RESULTS, shaped_like(store.read(DETECTION_RESULTS), results))
+    # Counting and quoting both read the matches, and matching is the costly part.
+    with cached(exposure.as_examples(exposure.recent_matches(watched, history, now.date(), days))) as examples:
+        results = exposure.findings(watched, examples, days).withColumns(audit)
+        return store.append(DETECTION_RESULTS, shaped_like(store.read(DETECTION_RESULTS), results))
 
 
 def record_saved_results(store: Store, events: DataFrame) -> None:

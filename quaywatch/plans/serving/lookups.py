@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.draws import weighted_choice
-from quaywatch.operators.joins import lookup, summarise_wanted
+from quaywatch.operators.joins import fan_out, lookup, summarise_wanted
 from quaywatch.operators.ranking import top, top_per_group
 from quaywatch.plans.serving.mix import POINT_LOOKUP
 
@@ -96,7 +96,7 @@ def largest_positions_per_request(
     ranked = summarise_wanted(positions, requests.select(*LOOKUP_KEYS), lambda held: _largest_per_day(held, securities, k))
     answers = _described(ranked, securities)
     asked = requests.select("request_id", *LOOKUP_KEYS).distinct()
-    return lookup(asked, answers, LOOKUP_KEYS, "inner").select("request_id", *answers.columns)
+    return fan_out(asked, "request_id", answers, LOOKUP_KEYS).select("request_id", *answers.columns)
 
 
 def portfolios(positions: DataFrame, securities: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small bookkeeping files on whichever file system Spark itself uses for a path (local, HDFS, object stores)."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,10 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(self._path, name)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The names in the folder; none if it does not exist."""
         if not self._fs.exists(self._path):
@@ -40,15 +45,16 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file. An existing one is an error."""
-        stream = self._fs.create(self._entry(name), False)
+    def create_atomically(self, name: str, text: str) -> bool:
+        """Make a small file appear whole under a name that is still free; false if the name is taken."""
+        draft = self._entry(f"{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def rename(self, name: str, new_name: str) -> bool:
-        """Give an entry a name that is still free; false if it is taken."""
-        target = self._entry(new_name)
-        return not self._fs.exists(target) and self._fs.rename(self._entry(name), target)
+        if not self.has(name) and self._fs.rename(draft, self._entry(name)):
+            return True
+        if not self.has(name):
+            raise OSError(f"could not create {name} in {self._path}")
+        return False

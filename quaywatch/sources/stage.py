@@ -10,6 +10,8 @@ from quaywatch.sources.filesystem import child, literal_path
 from quaywatch.sources.versions import Versions
 from quaywatch.sources.workspace import new_folder
 
+_SPLITS_PER_LISTING_TASK = 1000
+
 
 def overwrite_stage(
     rows: DataFrame, stage_dir: str | None = None, compression: str = "gzip", max_file_bytes: int | None = None
@@ -37,4 +39,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` (UTC) of the data files below a folder. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
     utc = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
-    return files.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"), utc.alias("modified_at"))
+    listing = files.select("path", "length", utc).toDF("file_path", "size_bytes", "modified_at")
+    # Spark plans its tasks as if the files were to be read, which would be a task for every large file.
+    return listing.coalesce(listing.rdd.getNumPartitions() // _SPLITS_PER_LISTING_TASK + 1)

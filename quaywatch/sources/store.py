@@ -59,13 +59,13 @@ class Store:
         try:
             yield
             if self._pending:
-                self._versions.publish({**self._versions.current, **self._pending})
+                self._versions.publish(self._pending)
         finally:
             self._pending = None
 
     def refresh(self) -> None:
         """Catch up with what other runs have published. Long-running jobs do this before each step."""
-        self._versions = Versions(self.spark, self.root)
+        self._versions.refresh()
 
     def has(self, name: str) -> bool:
         """Whether the table was created or written."""

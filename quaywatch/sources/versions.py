@@ -5,7 +5,6 @@ folders count. A run that stops before that file is there has changed nothing th
 """
 
 import json
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -13,24 +12,37 @@ from quaywatch.sources.filesystem import Folder, child
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another run published first. Nothing of this run was published, so it can simply be repeated."""
+    """Another run changed the same thing first. Nothing of this run was published, so it can simply be repeated."""
 
 
 class Versions:
-    """Numbered JSON documents in ``<root>/_versions``, of which the highest is current."""
+    """Numbered JSON documents in ``<root>/_versions``, of which the highest is ``current``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
         self._folder = Folder(spark, child(root, "_versions"))
-        published = [name.removesuffix(".json") for name in self._folder.names() if name.endswith(".json")]
-        self._number = max(map(int, published), default=0)
-        self.current: dict = json.loads(self._folder.read_text(f"{self._number}.json")) if published else {}
-
-    def publish(self, document: dict) -> None:
-        """Make the document the successor of the one that this object last saw."""
-        draft = f"{uuid4().hex}.draft"
-        self._folder.write_text(draft, json.dumps(document))
-        if not self._folder.rename(draft, f"{self._number + 1}.json"):
-            raise ConcurrentWriteError(f"{self._root} was changed by another run")
+        self._number = 0
+        self.current: dict = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest document. Numbers have no gaps, so a few probes find it without listing them all."""
+        seen, stride = self._number, 1
+        while stride:
+            if self._folder.has(f"{self._number + stride}.json"):
+                self._number += stride
+                stride *= 2
+            else:
+                stride //= 2
+        if self._number > seen:
+            self.current = json.loads(self._folder.read_text(f"{self._number}.json"))
+
+    def publish(self, changes: dict) -> None:
+        """Publish the document with some entries changed. Runs that change different entries do not get in the way."""
+        built_on = {name: self.current.get(name) for name in changes}
+        while not self._folder.create_atomically(f"{self._number + 1}.json", json.dumps(self.current | changes)):
+            self.refresh()
+            if overtaken := [name for name, entry in built_on.items() if self.current.get(name) != entry]:
+                raise ConcurrentWriteError(f"another run changed {overtaken} in {self._root}")
         self._number += 1
-        self.current = document
+        self.current = self.current | changes

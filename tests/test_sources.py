@@ -130,6 +130,15 @@ def test_the_slower_of_two_writers_is_refused_and_can_try_again(spark, tmp_path)
     assert ids(Store(spark, tmp_path).read("numbers")) == [0, 5]
 
 
+def test_writers_of_different_tables_do_not_conflict(spark, tmp_path):
+    first, second = Store(spark, tmp_path), Store(spark, tmp_path)
+    for number in range(11):
+        first.create(f"table{number}", spark.range(0).schema)
+    second.append("numbers", spark.range(1))
+    reopened = Store(spark, tmp_path)
+    assert reopened.has("table10") and ids(reopened.read("numbers")) == [0]
+
+
 def test_initial_rows_count_only_until_the_table_is_written(spark, tmp_path):
     Store(spark, tmp_path, {"numbers": spark.range(2)}).append("numbers", spark.range(7, 8))
     assert ids(Store(spark, tmp_path, {"numbers": spark.range(50)}).read("numbers")) == [0, 1, 7]

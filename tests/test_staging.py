@@ -63,7 +63,8 @@ def test_the_bulk_load_gives_the_same_result_when_run_again(spark, tmp_path):
     for _ in range(2):
         copied = rows_of(jobs.bulk_unload_and_load(spark, data, loads=2, **places))
         assert sorted(tuple(row.values()) for row in copied) == [(*customer, 2) for customer in customers]
-    assert jobs.list_stage(spark, places["stage_dir"]).count() == 1
+    staged = [row["file_path"] for row in rows_of(jobs.list_stage(spark, places["stage_dir"]))]
+    assert read_csv(spark, staged).count() == len(customers)
 
 
 def test_the_preview_shows_fields_by_position_and_no_header(spark, tmp_path):
