@@ -1,16 +1,46 @@
-"""Every job that has a SQL statement returns what DuckDB computes from it."""
+"""Every job that has a SQL statement returns what DuckDB computes from it, on ordinary, damaged and empty tables."""
+
+import re
 
 import pytest
 
 from quaywatch.catalog import table_jobs
 from quaywatch.plans.portable_sql import portable_sql, sql_files
-from tests.support import assert_same_rows, sql_rows
+from tests.odd_tables import KEPT, write_odd_tables
+from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings, sql_rows, write_tables
 
 STATED_JOBS = [name for name in table_jobs() if name in sql_files()]
 
+# Results must not depend on any of these.
+OTHER_SETTINGS = NO_BROADCASTS | {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "3"}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(sample_dir, tmp_path_factory):
+    return write_odd_tables(sample_dir, tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(KEPT, ()))
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    expected = sql_rows(sample_dir, portable_sql(name))
+def test_on_sample_tables(spark, sample_dir, name, capsys):
+    result, expected = table_jobs()[name](spark, sample_dir), sql_rows(sample_dir, portable_sql(name))
     assert expected
-    assert_same_rows(table_jobs()[name](spark, sample_dir), expected)
+    assert_same_rows(result, expected)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_damaged_tables_with_other_settings(spark, odd_dir, name):
+    with settings(spark, OTHER_SETTINGS):
+        assert_same_rows(table_jobs()[name](spark, odd_dir), sql_rows(odd_dir, portable_sql(name)))
+
+
+@pytest.mark.parametrize("name", table_jobs())
+def test_on_empty_tables(spark, empty_dir, name):
+    expected = sql_rows(empty_dir, portable_sql(name)) if name in STATED_JOBS else []
+    assert_same_rows(rows_of(table_jobs()[name](spark, empty_dir)), expected)
