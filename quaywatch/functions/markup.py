@@ -22,6 +22,9 @@ BOILERPLATE_OPENINGS = (
     r"Ref:\s*\d",
 )
 
+# The elements that hold an HTML page's content, the preferred one first.
+_HTML_CONTENT = (r"(?is)<main[^>]*>(.*?)</main>", r"(?is)<article[^>]*>(.*?)</article>")
+
 # What is taken out of an HTML page to leave its prose, in order, each with its replacement.
 _HTML_NOISE = (
     (r"(?is)<script[^>]*>.*?</script>", ""),
@@ -73,7 +76,7 @@ def html_title(body: Text) -> Column:
 
 def html_synopsis(body: Text) -> Column:
     """The opening prose of the page's ``<main>``, else of its ``<article>``, else of all of it."""
-    prose = F.coalesce(first_match_of(body, r"(?is)<main[^>]*>(.*?)</main>", r"(?is)<article[^>]*>(.*?)</article>"), body)
+    prose = F.coalesce(first_match_of(body, *_HTML_CONTENT), body)
     for pattern, replacement in _HTML_NOISE:
         prose = substitute(prose, pattern, replacement)
     return head(strip(prose), SYNOPSIS_LENGTH)

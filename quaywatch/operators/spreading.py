@@ -1,13 +1,14 @@
-"""Keeping all cores busy on inputs that come in few files."""
+"""Keeping all cores busy on inputs that come in a few small files."""
 
 from pyspark.sql import DataFrame
 
+from quaywatch.sources.filesystem import is_small_input
+
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if they come from fewer files than there are cores.
+    """Deal the rows of a small input out to all cores, ahead of costly work on each row.
 
-    Spark sizes tasks by bytes on disk, which says little about the cost of parsing or compressing text. An input of
-    many files is parallel already and is not shuffled.
+    Spark sizes tasks by bytes on disk, which says little about the cost of parsing or compressing text. A large input
+    is parallel already and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small_input(rows) else rows

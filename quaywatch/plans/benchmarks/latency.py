@@ -39,8 +39,9 @@ def level_report(calls: DataFrame, duration_sec: float = SECONDS_PER_LEVEL) -> D
         F.max(latency).alias("max_ms"),
     )
     percentiles = _percentiles(calls, LEVEL_BY_TYPE).withColumnsRenamed(_IN_MS)
-    figures = ["total", "succeeded", "failed", "failure_rate_pct", "qps", *_IN_MS.values(), "avg_ms", "min_ms", "max_ms"]
-    return counts.join(percentiles, LEVEL_BY_TYPE, "left").select(*LEVEL_BY_TYPE, *figures)
+    volumes = ("total", "succeeded", "failed", "failure_rate_pct", "qps")
+    latencies = (*_IN_MS.values(), "avg_ms", "min_ms", "max_ms")
+    return counts.join(percentiles, LEVEL_BY_TYPE, "left").select(*LEVEL_BY_TYPE, *volumes, *latencies)
 
 
 def observed_percentiles(calls: DataFrame) -> DataFrame:

@@ -46,8 +46,9 @@ def frequent_errors(calls: DataFrame, k: int) -> DataFrame:
         .groupBy("run_id", "error_message")
         .agg(F.count("*").alias("occurrences"))
     )
+    summary = head("error_message", SUMMARY_LENGTH).alias("error_summary")
     return top_per_group(messages, ["run_id"], [F.desc("occurrences"), "error_message"], k).select(
-        "run_id", "rank_no", "error_message", head("error_message", SUMMARY_LENGTH).alias("error_summary"), "occurrences"
+        "run_id", "rank_no", "error_message", summary, "occurrences"
     )
 
 

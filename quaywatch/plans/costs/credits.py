@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions.dates import day_of, moment
@@ -23,13 +23,14 @@ _UNITS_PER_CREDIT = 10**9
 _LOAD_KEYS = ["query_tag", "warehouse_name"]
 
 
-def charges(attribution: DataFrame, *columns: str) -> DataFrame:
+def charges(attribution: DataFrame, *columns: Column | str) -> DataFrame:
     """Each statement's compute credits once, with the given columns. Overlapping exports repeat whole rows."""
     return attribution.select("query_id", "credits_attributed_compute", *columns).distinct()
 
 
 def _load_charges(attribution: DataFrame, since: datetime) -> DataFrame:
-    return charges(attribution.where(F.col("query_tag").like(LOAD_TAG) & (F.col("start_time") >= moment(since))), *_LOAD_KEYS)
+    is_recent_load = F.col("query_tag").like(LOAD_TAG) & (F.col("start_time") >= moment(since))
+    return charges(attribution.where(is_recent_load), *_LOAD_KEYS)
 
 
 def attributed_to_loads(attribution: DataFrame, since: datetime, credit_price: float = CREDIT_PRICE) -> DataFrame:
@@ -91,7 +92,7 @@ def daily_billable(history: DataFrame, attribution: DataFrame) -> DataFrame:
     """Each day's cloud-services and compute credits, and the part of the former that is beyond the free share."""
     day = day_of("start_time").alias("usage_date")
     services = history.select(day, F.col("credits_used_cloud_services").alias("cs_credits"))
-    compute = charges(attribution, "start_time").select(day, F.col("credits_attributed_compute").alias("compute_credits"))
+    compute = charges(attribution, day).withColumnRenamed("credits_attributed_compute", "compute_credits")
     services_total, compute_total = (F.coalesce(F.sum(name), F.lit(0)) for name in ("cs_credits", "compute_credits"))
     figures = {
         "cs_credits": services_total,

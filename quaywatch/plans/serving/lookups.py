@@ -6,6 +6,7 @@ account costs no more than any other.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,19 +47,13 @@ def _money_totals(market_value: str = "market_value", pnl: str = "unrealized_pnl
     ]
 
 
-def _in_known_securities(positions: DataFrame, securities: DataFrame) -> DataFrame:
-    return positions.join(securities, "security_id", "left_semi")
-
-
-def _described(ranked: DataFrame, securities: DataFrame) -> DataFrame:
-    """Add the security's texts. This comes after ranking, so that only narrow rows are sorted and shuffled."""
-    return with_pnl(ranked.join(securities, "security_id")).select(
-        *_POSITION_COLUMNS, "unrealized_pnl", *_SECURITY_COLUMNS, "rank_no"
-    )
+def _lookup_answer(ranked_with_securities: DataFrame) -> DataFrame:
+    return with_pnl(ranked_with_securities).select(*_POSITION_COLUMNS, "unrealized_pnl", *_SECURITY_COLUMNS, "rank_no")
 
 
 def _largest_per_day(positions: DataFrame, securities: DataFrame, k: int) -> DataFrame:
-    return top_per_group(_in_known_securities(positions, securities), LOOKUP_KEYS, _largest_first(), k)
+    """The ``k`` largest positions of each account and date. Without the securities' texts, the shuffle is narrow."""
+    return top_per_group(positions.join(securities, "security_id", "left_semi"), LOOKUP_KEYS, _largest_first(), k)
 
 
 def _slices(positions: DataFrame, securities: DataFrame) -> DataFrame:
@@ -81,7 +76,7 @@ def largest_positions(
 ) -> DataFrame:
     """The ``k`` largest positions of one account on one date, with their securities."""
     held = positions.where((F.col("account_id") == account) & (F.col("trade_date") == trade_date))
-    return _described(top(_in_known_securities(held, securities), _largest_first(), k), securities)
+    return _lookup_answer(top(held.join(securities, "security_id"), _largest_first(), k))
 
 
 def portfolio(positions: DataFrame, securities: DataFrame, account: int | Column) -> DataFrame:
@@ -93,15 +88,17 @@ def largest_positions_per_request(
     positions: DataFrame, securities: DataFrame, requests: DataFrame, k: int = LOOKUP_ROWS
 ) -> DataFrame:
     """:func:`largest_positions` for the account and date of every request; a retried request is answered once."""
-    ranked = summarise_wanted(positions, requests.select(*LOOKUP_KEYS), lambda held: _largest_per_day(held, securities, k))
-    answers = _described(ranked, securities)
+    largest = partial(_largest_per_day, securities=securities, k=k)
+    ranked = summarise_wanted(positions, requests.select(*LOOKUP_KEYS), largest)
+    answers = _lookup_answer(ranked.join(securities, "security_id"))
     asked = requests.select("request_id", *LOOKUP_KEYS).distinct()
     return fan_out(asked, "request_id", answers, LOOKUP_KEYS).select("request_id", *answers.columns)
 
 
 def portfolios(positions: DataFrame, securities: DataFrame, requests: DataFrame) -> DataFrame:
     """:func:`portfolio` for every account that a request names."""
-    return _ranked_slices(summarise_wanted(positions, requests.select("account_id"), lambda held: _slices(held, securities)))
+    accounts = requests.select("account_id")
+    return _ranked_slices(summarise_wanted(positions, accounts, partial(_slices, securities=securities)))
 
 
 def served_totals(

@@ -66,8 +66,10 @@ def preview_stage(spark: SparkSession, stage_dir: str, fields: int = 3, rows: in
 
 
 def load_stage(spark: SparkSession, stage_dir: str, table: str, store_dir: str, force: bool = False) -> DataFrame:
-    """Load the files of a stage that a stored table has not seen yet, and return the appended rows."""
-    return loading.load_folder(Store(spark, store_dir), table, current_folder(spark, stage_dir), schema_of(table), force)
+    """Load the files of a stage that a stored table has not seen yet, and count the rows loaded and stored."""
+    store = Store(spark, store_dir)
+    appended = loading.load_folder(store, table, current_folder(spark, stage_dir), schema_of(table), force)
+    return loading.load_report(appended, store.read(table))
 
 
 def compact_stage(spark: SparkSession, stage_dir: str, table: str, target_dir: str) -> DataFrame:

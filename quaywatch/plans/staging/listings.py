@@ -29,22 +29,22 @@ def current_files(listings: DataFrame) -> DataFrame:
 
 def load_states(listings: DataFrame, force: bool = False) -> DataFrame:
     """Each current file as 'new', 'changed' or 'loaded', given that all versions of earlier listings were loaded."""
-    version = F.struct("size_bytes", "modified_at")
-    # A path has one version per listing, so the set is no larger than the number of listings.
-    paths = (
+    is_current, was_loaded = F.col("is_current"), F.col("was_loaded")
+    versions = (
         listings.withColumn("is_current", _in_latest_listing(listings))
-        .groupBy("file_path")
-        .agg(
-            F.max(F.when(F.col("is_current"), F.struct("folder", "size_bytes", "modified_at"))).alias("current"),
-            F.collect_set(F.when(~F.col("is_current"), version)).alias("loaded_versions"),
-        )
+        .groupBy("file_path", "size_bytes", "modified_at")
+        .agg(F.max(F.when(is_current, F.col("folder"))).alias("folder"), F.bool_or(~is_current).alias("was_loaded"))
+    )
+    current = F.max(F.when(F.col("folder").isNotNull(), F.struct("folder", "size_bytes", was_loaded)))
+    paths = (
+        versions.groupBy("file_path")
+        .agg(current.alias("current"), F.bool_or(was_loaded).alias("was_listed"))
         .where(F.col("current").isNotNull())
-        .select("file_path", "current.*", "loaded_versions")
+        .select("file_path", "current.*", "was_listed")
     )
-    loaded = F.array_contains("loaded_versions", version)
-    state = F.when(loaded, "loaded").when(F.size("loaded_versions") > 0, "changed").otherwise("new")
+    state = F.when(was_loaded, "loaded").when(F.col("was_listed"), "changed").otherwise("new")
     return paths.select(
-        "file_path", "folder", "size_bytes", state.alias("load_state"), (F.lit(force) | ~loaded).alias("needs_load")
+        "file_path", "folder", "size_bytes", state.alias("load_state"), (F.lit(force) | ~was_loaded).alias("needs_load")
     )
 
 
@@ -131,7 +131,8 @@ def compaction_bins(files: DataFrame, smallest: int = SMALLEST_GOOD_FILE) -> Dat
     """
     size = F.col("size_bytes")
     is_bulky = size * 2 >= smallest
-    piece = F.pmod(F.xxhash64("file_path"), F.lit(_PIECES_PER_FOLDER)) + F.when(is_bulky, 0).otherwise(_PIECES_PER_FOLDER)
+    first_piece = F.when(is_bulky, 0).otherwise(_PIECES_PER_FOLDER)
+    piece = first_piece + F.pmod(F.xxhash64("file_path"), F.lit(_PIECES_PER_FOLDER))
     room = F.when(is_bulky, smallest).otherwise(size)
     binned = total_before(files.where(size < smallest), ["folder"], piece, ["file_path"], room, "start").select(
         "file_path", "folder", "size_bytes", quotient(F.col("start"), 2 * smallest).alias("bin_no")

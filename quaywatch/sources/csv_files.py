@@ -1,7 +1,7 @@
 """CSV files that give back exactly what was written.
 
 The dialect is RFC 4180 with line feeds: a header line, fields quoted where needed, quotes doubled. A null is an empty
-field and an empty string is ``""``, so no text is reserved to mean null.
+field and an empty string is ``""``, so no text is reserved to mean null. Other tools' files may end lines with CRLF.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quaywatch.sources.filesystem import literal_path
+from quaywatch.sources.filesystem import is_small_input, literal_path
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
@@ -41,12 +41,10 @@ _WIDEST_VALUE = {
 }
 
 
-def read_options(line_end: str = "\n") -> dict:
+def read_options() -> dict:
     """Reader options for the dialect, for batch and stream alike. A malformed row fails the read."""
     return {
         **_DIALECT,
-        # A fixed line end keeps the parser from rewriting the line breaks inside quoted fields.
-        "lineSep": line_end,
         "multiLine": True,
         "mode": "FAILFAST",
         "unescapedQuoteHandling": "RAISE_ERROR",
@@ -56,14 +54,12 @@ def read_options(line_end: str = "\n") -> dict:
     }
 
 
-def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read files or folders. Their headers must name the schema's columns in order, in any case.
 
     Without a schema every field is text.
     """
-    reader = spark.read.options(**read_options(line_end))
+    reader = spark.read.options(**read_options())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv([literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)])
@@ -72,13 +68,15 @@ def read_csv(
 def write_csv(rows: DataFrame, folder: str, compression: str = "gzip", max_file_bytes: int | None = None) -> None:
     """Add the rows to a folder as files with headers, none above ``max_file_bytes`` before compression.
 
-    With a cap, each task starts a new file whenever the next row would not fit; its n-th goes to ``chunk=n/``.
+    Unless a small input fits under the cap as a whole, each task starts a new file whenever the next row would not
+    fit. Its n-th file goes to the subfolder ``chunk=n``.
     """
-    if max_file_bytes is None:
-        writer = rows.write
-    else:
-        header_bytes = sum(len(name.replace('"', '""').encode()) + 3 for name in rows.columns)
-        writer = _with_chunk_numbers(rows, max_file_bytes - header_bytes).write.partitionBy("chunk")
+    writer = rows.write
+    if max_file_bytes is not None:
+        room = max_file_bytes - sum(len(name.replace('"', '""').encode()) + 3 for name in rows.columns)
+        row_bytes = sum(map(_field_bytes, rows.schema))
+        if not is_small_input(rows) or rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0] > room:
+            writer = _with_chunk_numbers(rows, row_bytes, room).write.partitionBy("chunk")
     writer.mode("append").options(**WRITE_OPTIONS, compression=compression).csv(folder)
 
 
@@ -95,7 +93,7 @@ def _field_bytes(field: StructField) -> Column:
     return F.when(value.isNull(), 0).otherwise(width).cast("bigint") + 1
 
 
-def _with_chunk_numbers(rows: DataFrame, room: int) -> DataFrame:
+def _with_chunk_numbers(rows: DataFrame, row_bytes: Column, room: int) -> DataFrame:
     """Cut each partition into consecutive chunks of at most ``room`` bytes, numbered in a ``chunk`` column.
 
     Spark caps files only by row count, which cannot bound the bytes of free text without making every file tiny.
@@ -118,5 +116,5 @@ def _with_chunk_numbers(rows: DataFrame, room: int) -> DataFrame:
             free -= offsets[-1]
             yield batch.set_column(batch.num_columns - 1, "chunk", pa.array(chunks))
 
-    measured = rows.select("*", sum(map(_field_bytes, rows.schema)).alias("_row_bytes"))
+    measured = rows.select("*", row_bytes.alias("_row_bytes"))
     return measured.mapInArrow(number_chunks, StructType([*rows.schema, StructField("chunk", LongType())]))

@@ -1,9 +1,12 @@
-"""Small bookkeeping files on whichever file system Spark itself uses for a path (local, HDFS, object stores)."""
+"""Paths, sizes and small files on whichever file system Spark itself uses for a path (local, HDFS, object stores)."""
 
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Half of a usual Parquet row group, which is the least that Spark can give a task of its own.
+_BYTES_PER_CORE = 64 * 1024**2
 
 
 def child(folder: str, *names: str) -> str:
@@ -16,6 +19,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether the rows come from files that are too few and too small to give every core a task."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return False
+    paths = (spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)) for file in files)
+    configuration = spark._jsc.hadoopConfiguration()
+    total_bytes = sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
+    return total_bytes < cores * _BYTES_PER_CORE
+
+
 class Folder:
     """The entries of one folder, by name."""
 

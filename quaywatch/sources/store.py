@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaywatch.sources.filesystem import Folder, child, literal_path
+from quaywatch.sources.schemas import SCHEMAS
 from quaywatch.sources.tables import empty_table, read_table, schema_of
 from quaywatch.sources.versions import Versions
 from quaywatch.sources.workspace import new_folder
@@ -78,6 +79,8 @@ class Store:
             return self._scan(StructType.fromJson(entry["schema"]), entry["parts"])
         if name in self.initial:
             return self.initial[name]
+        if name not in SCHEMAS:
+            raise LookupError(f"{self.root} has no table {name}")
         return empty_table(self.spark, schema_of(name))
 
     def create(self, name: str, schema: StructType) -> None:
@@ -112,6 +115,10 @@ class Store:
             for write in writes:
                 write.result()
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder of well-sized files."""
+        self.replace(name, self.read(name).hint("rebalance"))
+
     def last_batch(self, name: str) -> int:
         """The id of the last stream batch marked as applied to the table; -1 if there is none."""
         return self._entry(name).get("batch", -1)
@@ -122,8 +129,8 @@ class Store:
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per table: ``table_name`` and ``row_count``."""
-        counts = [self.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names]
-        return reduce(DataFrame.unionByName, counts)
+        counts = (self.read(name).select(F.lit(name), F.count("*")) for name in names)
+        return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed runs. The store leaves removing them to its owner."""

@@ -5,14 +5,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quaywatch.plans.notices.events import of_kind
 from quaywatch.plans.review.assessments import apply_edits
+from quaywatch.sources.schemas import REJECTED_EVENTS
 from quaywatch.sources.store import Store
 
+# Every batch appends a folder of rejected edits, however few.
+_BATCHES_PER_COMPACTION = 25
+
 
 def assessment_writer(events: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert each batch's edits. Rows remember their edit, so a late or replayed one never undoes a later one."""
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
         apply_edits(store, batch)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            store.compact(REJECTED_EVENTS)
 
     return of_kind(events, "edit").drop("payload", "form", "detection").writeStream.foreachBatch(upsert)

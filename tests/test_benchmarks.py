@@ -88,7 +88,8 @@ def assert_within_rank_error(estimates: list[dict], successes: list[dict]):
         values = sorted(groups[tuple(row[key] for key in keys)])
         assert row["queries"] == len(values)
         for percent in (50, 95, 99):
-            lowest, highest = bisect_left(values, row[f"p{percent}_ms"]) + 1, bisect_right(values, row[f"p{percent}_ms"])
+            estimate = row[f"p{percent}_ms"]
+            lowest, highest = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
             slack = 0.001 * len(values) + 1
             assert lowest <= highest and lowest - slack <= percent / 100 * len(values) <= highest + slack
 

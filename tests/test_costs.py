@@ -75,11 +75,11 @@ def test_perfect_scaling_is_recognised_and_one_size_gives_no_fit(spark, tmp_path
 
 
 def test_repeated_charges_count_once_and_the_allowance_never_pays_out(spark, tmp_path):
-    yesterday = NOW - timedelta(days=1)
+    yesterday, tiny_charge = NOW - timedelta(days=1), ("a", None, None, NOW, Decimal("0.000000001"))
     data = write_tables(
         tmp_path,
         query_history=[load(start_time=NOW, credits_used_cloud_services=Decimal("1"))],
-        query_attribution=[("a", None, None, NOW, Decimal("0.000000001"))] * 2 + [("b", None, None, yesterday, Decimal(5))],
+        query_attribution=[tiny_charge, tiny_charge, ("b", None, None, yesterday, Decimal(5))],
     )
     billable = by_key(jobs.billable_cloud_services(spark, data), "usage_date", "billable_credits")
     assert billable == {NOW.date(): Decimal("0.9999999999"), yesterday.date(): 0}

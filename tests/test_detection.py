@@ -56,7 +56,8 @@ def test_every_short_sequence_of_saves_and_approvals_equals_a_replay(spark, tmp_
         registry += [] if start == "unknown" else [notice(bcr_id)]
         queries += [{"bcr_id": bcr_id, "detection_id": next(ids), "approved_by": "earlier", **state}] if state else []
         for place, step in enumerate(steps):
-            kind, payload = "approve_query" if step == "approve" else "save_query", " " if step == "blank" else str(place)
+            kind = "approve_query" if step == "approve" else "save_query"
+            payload = " " if step == "blank" else str(place)
             actor = None if place == 3 else f"user {place}"
             events += [event(next(ids), kind, bcr_id, place // 2, payload=payload, actor=actor)] * (1 + place % 2)
     tables = {"notice_registry": registry, "detection_queries": queries, "notice_events": events[::-1]}
@@ -168,7 +169,11 @@ def test_sample_sql_counts_what_its_pattern_counts(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("reply", "repaired", "row_count"),
-    [("```sql\nSELECT * FROM query_history;\n```", True, 5), ("SELECT * FROM elsewhere", False, None), ("", False, None)],
+    [
+        ("```sql\nSELECT * FROM query_history;\n```", True, 5),
+        ("SELECT * FROM elsewhere", False, None),
+        ("", False, None),
+    ],
 )
 def test_a_proposed_repair_is_tried_out(spark, watched, reply, repaired, row_count):
     def model(prompt: str) -> str:

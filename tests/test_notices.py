@@ -195,7 +195,8 @@ def test_a_limited_backfill_takes_the_newest_candidates(spark, tracker, caplog):
 
 
 def test_a_refetch_overwrites_even_with_an_empty_synopsis_and_is_repeatable(spark, tracker, store_dir):
-    assert by_key(jobs.refetch_descriptions(spark, tracker, store_dir=store_dir), "bcr_id", "description", "outcome") == {
+    refetched = jobs.refetch_descriptions(spark, tracker, store_dir=store_dir)
+    assert by_key(refetched, "bcr_id", "description", "outcome") == {
         "2026_01/bcr-1": ("Text of one", "updated"),
         "2026_02/bcr-3": ("", "updated"),
         "2026_02/bcr-4": (None, "not_selected"),

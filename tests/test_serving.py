@@ -125,6 +125,7 @@ def test_generated_requests_are_uniform_and_follow_the_mix(spark, sample_dir):
 
 def test_a_row_depends_only_on_its_id_and_the_seed(spark):
     def first_hundred(rows, seed):
-        return by_key(generators.make_positions(spark, rows, 50, 50, DAY, seed).where("position_id <= 100"), "position_id")
+        positions = generators.make_positions(spark, rows, 50, 50, DAY, seed)
+        return by_key(positions.where("position_id <= 100"), "position_id")
 
     assert first_hundred(100, seed=1) == first_hundred(50_000, seed=1) != first_hundred(100, seed=2)

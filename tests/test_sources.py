@@ -15,7 +15,7 @@ from quaywatch.sources.stage import current_folder, list_files, overwrite_stage
 from quaywatch.sources.store import Store
 from quaywatch.sources.versions import ConcurrentWriteError
 from quaywatch.sources.workspace import shared_folder
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, by_key, frame, rows_of, settings
 
 
 def ids(rows):
@@ -76,9 +76,18 @@ def test_malformed_files_fail_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), StructType.fromDDL("id int, n int")).collect()
 
 
-def test_headers_may_have_any_case(spark, tmp_path):
-    (tmp_path / "data.csv").write_text("ID,Name\n1,a\n")
-    assert rows_of(read_csv(spark, str(tmp_path), StructType.fromDDL("id int, name string"))) == [{"id": 1, "name": "a"}]
+def test_files_of_other_tools_may_have_crlf_and_headers_in_any_case(spark, tmp_path):
+    (tmp_path / "ours.csv").write_bytes(b"id,name\n1,a\n")
+    (tmp_path / "theirs.csv").write_bytes(b'ID,Name\r\n2,b\r\n3,"c\nd"\r\n')
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id int, name string"))
+    assert by_key(rows, "id", "name") == {1: "a", 2: "b", 3: "c\nd"}
+
+
+@pytest.mark.parametrize(("cap", "files"), [(10_000, 1), (1000, 3)])
+def test_a_small_table_is_cut_only_if_it_exceeds_the_cap(spark, tmp_path, cap, files):
+    spark.range(100).coalesce(1).write.parquet(str(tmp_path / "a table"))
+    write_csv(spark.read.parquet(str(tmp_path / "a table")), str(tmp_path / "csv"), max_file_bytes=cap)
+    assert len(list(tmp_path.rglob("*.csv.gz"))) == files
 
 
 def test_overwriting_a_stage_replaces_its_files_unless_it_fails(spark, tmp_path):

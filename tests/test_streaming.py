@@ -101,7 +101,7 @@ def test_a_late_or_repeated_edit_never_undoes_a_later_one(spark, tmp_path, stop_
     store = str(tmp_path / "store")
 
     def deliver(*edits: tuple[int, str, int]) -> None:
-        events = [event(number, "edit", bcr_id, minute, edit={"notes": str(number)}) for number, bcr_id, minute in edits]
+        events = [event(number, "edit", name, minute, edit={"notes": str(number)}) for number, name, minute in edits]
         write_tables(tmp_path / "data", notice_events=events)
 
     deliver((5, "b/1", 10))
