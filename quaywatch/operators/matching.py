@@ -39,17 +39,18 @@ def matching_rows(
     return matches.select(*rows.columns, "pattern")
 
 
-def _match_inline(texts: DataFrame, patterns: list[str]) -> DataFrame:
-    text = F.col("_text")
+def _is_like(text: Column, pattern: str) -> Column:
+    """LIKE, behind a test for the pattern's opening or longest literal that spares most texts a regular expression."""
+    literals = re.split("[%_]", pattern)
+    could_match = text.startswith(literals[0]) if literals[0] else text.contains(max(literals, key=len))
+    return could_match & text.like(pattern.replace("\\", "\\\\"))
 
-    def if_matched(pattern: str) -> Column:
-        # Most texts lack the pattern's longest literal, and that test is much cheaper than a regular expression.
-        literal = max(re.split("[%_]", pattern), key=len)
-        return F.when(text.contains(literal) & text.like(pattern.replace("\\", "\\\\")), pattern)
 
-    # Dropping the nulls after the explode, not from the array, keeps the step in generated code, at twice the speed.
-    matched = F.array(*map(if_matched, patterns)).cast("array<string>")
-    return texts.withColumn("pattern", F.explode(matched)).where(F.col("pattern").isNotNull())
+def _match_inline(texts: DataFrame, patterns: list[str]) -> DataFrame:
+    # Exploding flags stays in generated code, which filtering an array of the patterns themselves would not.
+    flags = F.array(*(_is_like(F.col("_text"), pattern) for pattern in patterns)).cast("array<boolean>")
+    matches = texts.select("*", F.posexplode(flags).alias("_place", "_matched")).where("_matched")
+    return matches.withColumn("pattern", F.get(F.lit(patterns).cast("array<string>"), "_place"))
 
 
 def _grams(text: str, length: int, character: str) -> Column:
