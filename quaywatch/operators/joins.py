@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
 def fan_out(askers: DataFrame, asker_id: str, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each asker all the answer rows of its key, of which there are a bounded number.
 
-    Adaptive execution judges skew by a join's input and so misses one that multiplies its rows. The askers of a key
+    Adaptive execution measures skew by a join's input and so misses one that multiplies its rows. The askers of a key
     are therefore salted into lanes, and its answer is copied only to the lanes in use: once for a key asked once.
     """
     lanes = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Set-based inserts and updates for tables with a unique key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,18 @@ def missing_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(table.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
-def upserted(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with ``rows`` in place of those with the same key, or added where there is none."""
-    return missing_from(rows, table, keys).unionByName(rows.select(*table.columns))
+def upserted_in_turn(table: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The table after each change in turn has put its rows in place of those with the same key, or added them.
+
+    The changes are reconciled among themselves, so the table is only filtered; if they are small, it is not shuffled.
+    """
+    numbered = (rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
+    changed = reduce(DataFrame.unionByName, numbered)
+    untouched = missing_from(changed, table, keys)
+    if len(changes) > 1:
+        last_turn = F.max("_turn").over(Window.partitionBy(*keys))
+        changed = changed.withColumn("_last_turn", last_turn).where(F.col("_turn") == F.col("_last_turn"))
+    return untouched.unionByName(changed.select(*table.columns))
 
 
 def shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:

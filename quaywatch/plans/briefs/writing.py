@@ -64,9 +64,8 @@ def write_briefs(store: Store, respond: Responder, rewrite: bool = False) -> Dat
     )
     with store.transaction():
         attempts = store.append(ATTEMPTS, attempts)
-        briefs = attempts.where(F.col("outcome") == "saved").select("bcr_id", F.col("coe_brief").alias("written"))
-        briefed = assessments.join(briefs, "bcr_id", "left").withColumn("coe_brief", F.coalesce("written", "coe_brief"))
-        store.replace(ASSESSMENTS, briefed.select(*assessments.columns))
+        briefs = attempts.where(F.col("outcome") == "saved").select("bcr_id", "coe_brief")
+        store.upsert(ASSESSMENTS, assessments.drop("coe_brief").join(briefs, "bcr_id"))
     return attempts
 
 

@@ -18,6 +18,7 @@ from quaywatch.operators.ranking import number_per_group, top_per_group
 from quaywatch.plans.detection.saved_queries import WINDOWS
 from quaywatch.plans.regression.error_rates import has_failed
 from quaywatch.plans.review.board import with_countdown
+from quaywatch.sources.workspace import materialize
 
 # The statements that a sample shows, and the examples that a run's summary quotes with their length.
 SAMPLE_ROWS = 200
@@ -138,11 +139,11 @@ def before_and_after(registry: DataFrame, queries: DataFrame, history: DataFrame
 
 def prioritised(urgent: DataFrame, queries: DataFrame, history: DataFrame, today: date, days: int) -> DataFrame:
     """Rank each bundle's urgent notices by the statements that they affect. Without a pattern, the count is null."""
-    watched = watched_notices(queries)
-    counts = _counts(recent_matches(watched, history, today, days))
-    checked = lookup(watched, counts, ["pattern"]).fillna({"affected_count": 0})
-    exposed = urgent.join(checked, "bcr_id", "left").select(
-        "bcr_id", "bundle_id", "effective_impact", "days_to_ebd", "affected_count"
-    )
+    facts = ("bcr_id", "bundle_id", "effective_impact", "days_to_ebd")
+    # Settling the urgent notices first means that the history is searched for their patterns only.
+    urgent = materialize(urgent.select(*facts).join(watched_notices(queries), "bcr_id", "left"), "urgent-notices")
+    counts = _counts(recent_matches(urgent, history, today, days))
+    count = F.when(F.col("pattern").isNotNull(), F.zeroifnull("affected_count"))
+    exposed = lookup(urgent, counts, ["pattern"]).select(*facts, count.alias("affected_count"))
     order = [F.desc_nulls_last("affected_count"), F.desc(F.col("effective_impact") == "High"), F.asc("bcr_id")]
     return number_per_group(exposed, ["bundle_id"], order, "rank_no")

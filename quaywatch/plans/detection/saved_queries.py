@@ -71,8 +71,8 @@ def _decisive_events(events: DataFrame, registry: DataFrame) -> DataFrame:
     return saved.join(approved, "bcr_id", "full")
 
 
-def after_events(queries: DataFrame, events: DataFrame, registry: DataFrame) -> DataFrame:
-    """The saved queries as they are after all saves and approvals, taken in order.
+def changed_queries(queries: DataFrame, events: DataFrame, registry: DataFrame) -> DataFrame:
+    """The queries that saves and approvals touch, as they are after all of those, taken in order.
 
     A save replaces the query and withdraws its approval; an approval counts only for a query that awaits one.
     """
@@ -94,7 +94,7 @@ def after_events(queries: DataFrame, events: DataFrame, registry: DataFrame) ->
         "approved": F.when(saved_last, False).when(approval_counts, True).otherwise(F.col("approved")),
         "approved_by": F.when(approval_counts, F.col("approval.actor")).otherwise(F.col("approved_by")),
     }
-    merged = queries.join(decisive.withColumnRenamed("detection_id", "unused_id"), "bcr_id", "full")
+    merged = decisive.withColumnRenamed("detection_id", "unused_id").join(queries, "bcr_id", "left")
     return merged.where(existed | was_saved).withColumns(changes).select(*queries.columns)
 
 
@@ -107,7 +107,7 @@ def apply_events(store: Store, events: DataFrame) -> None:
     unseen = missing_from(store.read(APPLIED_EVENTS), relevant, ["event_id"])
     registry = store.read(REGISTRY)
     store.write_all(
-        replace={DETECTION_QUERIES: after_events(store.read(DETECTION_QUERIES), unseen, registry)},
+        upsert={DETECTION_QUERIES: changed_queries(store.read(DETECTION_QUERIES), unseen, registry)},
         append={
             APPLIED_EVENTS: unseen.select("event_id").distinct(),
             REJECTED_EVENTS: rejected_saves(unseen, registry),

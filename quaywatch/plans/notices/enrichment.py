@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quaywatch.functions.markup import base_url
 from quaywatch.functions.text import filled_or, is_filled
 from quaywatch.operators.joins import lookup
-from quaywatch.operators.merges import upserted
 from quaywatch.plans.notices.bundles import is_bundled
 from quaywatch.plans.notices.pages import readable_pages, summaries
 from quaywatch.sources.schemas import REGISTRY
@@ -47,10 +46,11 @@ def page_updates(candidates: DataFrame, fetches: DataFrame, force: bool = False)
     return updated.select(*candidates.columns, "outcome")
 
 
-def backfilled(notices: DataFrame, fetches: DataFrame) -> DataFrame:
-    """All the notices, with missing texts filled in where their pages allow."""
-    filled = page_updates(notices.where(is_candidate()), fetches).drop("outcome")
-    return notices.where(~is_candidate()).unionByName(filled)
+def backfilled(notices: DataFrame, fetches: DataFrame, among: Column) -> DataFrame:
+    """All the notices, with :func:`page_updates` applied to those ``among`` them that lack a text."""
+    is_taken = among & is_candidate()
+    updated = page_updates(notices.where(is_taken), fetches)
+    return updated.unionByName(notices.where(~is_taken), allowMissingColumns=True)
 
 
 def enrich_registry(store: Store, fetches: DataFrame, force: bool = False, limit: int | None = None) -> DataFrame:
@@ -65,8 +65,8 @@ def enrich_registry(store: Store, fetches: DataFrame, force: bool = False, limit
         candidates = candidates.orderBy(F.desc_nulls_last("fetched_at"), "bcr_id").limit(limit)
     with store.transaction():
         updates = store.replace(LAST_UPDATES, page_updates(candidates, fetches, force))
-        stored = store.replace(REGISTRY, upserted(registry, updates, ["bcr_id"]))
+        store.upsert(REGISTRY, updates.where(F.col("outcome") == "updated").drop("outcome"))
     counts = updates.select(F.count_if(F.col("outcome") == "updated"), F.count("*")).first()
     log.info("updated %d of %d candidate notices", *counts)
-    texts = stored.select("bcr_id", "title", "description")
+    texts = store.read(REGISTRY).select("bcr_id", "title", "description")
     return texts.join(updates.select("bcr_id", "outcome"), "bcr_id", "left").fillna({"outcome": "not_selected"})

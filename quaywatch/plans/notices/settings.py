@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.dates import moment
@@ -10,10 +10,10 @@ from quaywatch.functions.dates import moment
 LAST_REFRESH = "LAST_REFRESH"
 
 
-def with_setting(settings: DataFrame, key: str, value: str | None, now: datetime) -> DataFrame:
-    """The settings with one key added or replaced."""
-    row = settings.sparkSession.range(1, numPartitions=1).select(F.lit(key), F.lit(value).cast("string"), moment(now))
-    return settings.where(F.col("setting_key") != key).union(row)
+def setting_row(spark: SparkSession, key: str, value: str | None, now: datetime) -> DataFrame:
+    """The row that sets one key, to be upserted into the settings."""
+    row = spark.range(1, numPartitions=1).select(F.lit(key), F.lit(value).cast("string"), moment(now))
+    return row.toDF("setting_key", "setting_value", "updated_at")
 
 
 def setting(settings: DataFrame, key: str) -> str | None:

@@ -13,7 +13,7 @@ from quaywatch.operators.ranking import first_per_group
 from quaywatch.plans.notices import pages
 from quaywatch.plans.notices.bundles import is_bundled
 from quaywatch.plans.notices.enrichment import PLACEHOLDER_PREFIX, backfilled
-from quaywatch.plans.notices.settings import LAST_REFRESH, with_setting
+from quaywatch.plans.notices.settings import LAST_REFRESH, setting_row
 from quaywatch.plans.review.assessments import default_assessments
 from quaywatch.sources.schemas import (
     APPLIED_EVENTS,
@@ -38,7 +38,7 @@ def reset_tracker(store: Store, now: datetime) -> None:
     with store.transaction():
         for name in (APPLIED_EVENTS, REJECTED_EVENTS, *TRACKER_TABLES):
             store.create(name, schema_of(name))
-        store.replace(SETTINGS, with_setting(store.read(SETTINGS), LAST_REFRESH, None, now))
+        store.replace(SETTINGS, setting_row(store.spark, LAST_REFRESH, None, now))
 
 
 def _marked_new(rows: DataFrame, registry: DataFrame) -> DataFrame:
@@ -67,14 +67,16 @@ def _new_notices(listed: DataFrame, registry: DataFrame, now: datetime) -> DataF
 
 
 def _with_refreshed_status(notices: DataFrame, listed: DataFrame) -> DataFrame:
-    """Give the notices of each bundle that brought nothing new that bundle's present status."""
+    """Give the notices of each bundle that brought nothing new its present status, and mark those ``restated``."""
     complete = (
         listed.groupBy("bundle_id", F.col("bundle_status").alias("present_status"))
         .agg(F.bool_and(~F.col("is_new")).alias("is_complete"))
         .where("is_complete")
     )
-    status = F.when(F.col("is_complete") & is_bundled(), F.col("present_status")).otherwise(F.col("bundle_status"))
-    return lookup(notices, complete, ["bundle_id"]).withColumn("bundle_status", status).select(*notices.columns)
+    stored, present = F.col("bundle_status"), F.col("present_status")
+    restated = F.col("is_complete") & is_bundled() & ~stored.eqNullSafe(present)
+    refreshed = {"restated": restated, "bundle_status": F.when(restated, present).otherwise(stored)}
+    return lookup(notices, complete, ["bundle_id"]).withColumns(refreshed)
 
 
 def load_bundles(
@@ -94,16 +96,14 @@ def load_bundles(
     registry = store.read(REGISTRY)
     listed = materialize(listed_notices(bundles, fetches, registry, docs_root), "listed-notices")
     new = _new_notices(listed, registry, now)
-    if backfill_stored:
-        notices = backfilled(registry.unionByName(new), fetches)
-    else:
-        notices = registry.unionByName(backfilled(new, fetches))
-    replaced = {REGISTRY: _with_refreshed_status(notices, listed)}
-    appended = {}
+    notices = registry.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    notices = _with_refreshed_status(backfilled(notices, fetches, F.col("is_new") | backfill_stored), listed)
+    changed = notices.where(F.col("is_new") | F.col("restated") | (F.col("outcome") == "updated"))
+    upserts, appends = {REGISTRY: changed.select(*registry.columns)}, {}
     if not new.isEmpty():
-        replaced[SETTINGS] = with_setting(store.read(SETTINGS), LAST_REFRESH, now.isoformat(), now)
-        appended[ASSESSMENTS] = default_assessments(new, store.read(ASSESSMENTS), now, user)
-    store.write_all(replaced, appended)
+        upserts[SETTINGS] = setting_row(store.spark, LAST_REFRESH, now.isoformat(), now)
+        appends[ASSESSMENTS] = default_assessments(new, store.read(ASSESSMENTS), now, user)
+    store.write_all(upsert=upserts, append=appends)
 
 
 def sync_findings(

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions.dates import moment
@@ -61,29 +61,29 @@ def rejected_edits(events: DataFrame, registry: DataFrame) -> DataFrame:
     return rejections(edits, F.col("fault"))
 
 
-def with_edits(assessments: DataFrame, edits: DataFrame) -> DataFrame:
-    """The assessments after :func:`last_edits`: updated where one exists, inserted with an unused id where not.
+def edited_rows(assessments: DataFrame, edits: DataFrame) -> DataFrame:
+    """The assessments that :func:`last_edits` change or create. A created one gets an unused id.
 
-    A row that itself came from a later edit stays as it is, so edits may be applied in any batches and any order.
+    A row that itself came from a later edit is left out, so edits may be applied in any batches and any order.
     """
     if EDIT_EVENT not in assessments.columns:
         assessments = assessments.withColumn(EDIT_EVENT, F.lit(None).cast("bigint"))
+    edit_order = F.struct("last_updated_at", EDIT_EVENT)
+    stored = assessments.select("bcr_id", F.struct(*_KEPT, edit_order.alias("order")).alias("stored"))
     incoming = shaped_like(assessments, with_unused_ids(edits, assessments, "assessment_id", "bcr_id"))
-    both = assessments.alias("old").join(incoming.alias("new"), F.col("old.bcr_id") == F.col("new.bcr_id"), "full")
-    old_edit, new_edit = (F.struct(f"{side}.last_updated_at", f"{side}.{EDIT_EVENT}") for side in ("old", "new"))
-    applies = F.col("new.bcr_id").isNotNull() & (F.col(f"old.{EDIT_EVENT}").isNull() | (new_edit > old_edit))
-
-    def merged(name: str) -> Column:
-        takes_new = F.col("old.bcr_id").isNull() if name in _KEPT else applies
-        return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-
-    return both.select(*map(merged, assessments.columns))
+    kept = {name: F.when(F.isnull("stored"), F.col(name)).otherwise(F.col(f"stored.{name}")) for name in _KEPT}
+    return (
+        incoming.join(stored, "bcr_id", "left")
+        .where(F.isnull(f"stored.order.{EDIT_EVENT}") | (edit_order > F.col("stored.order")))
+        .withColumns(kept)
+        .select(*assessments.columns)
+    )
 
 
 def apply_edits(store: Store, events: DataFrame) -> None:
     """Upsert the edits among the events into the stored assessments, and report those that cannot be applied."""
     registry = store.read(REGISTRY)
     store.write_all(
-        replace={ASSESSMENTS: with_edits(store.read(ASSESSMENTS), last_edits(events, registry))},
+        upsert={ASSESSMENTS: edited_rows(store.read(ASSESSMENTS), last_edits(events, registry))},
         append={REJECTED_EVENTS: unreported(store, rejected_edits(events, registry))},
     )

@@ -1,6 +1,5 @@
 """Loading, previewing and compacting folders of CSV files."""
 
-import math
 from collections.abc import Sequence
 from itertools import islice
 
@@ -20,6 +19,9 @@ FILE_VERSION = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 # Spark's reader takes its paths as a list, so a long backlog is handed to it in portions.
 FILES_PER_READ = 20_000
 
+# Aiming at this multiple of the smallest good size gives files of 1.05 to 2.1 times that, whatever the total above it.
+_COMPACTION_HEADROOM = 1.4
+
 
 def load_record(table: str) -> str:
     """The name of the table that lists the file versions loaded into ``table``."""
@@ -82,11 +84,12 @@ def compact_folder(
     stage_dir: str | None = None,
     smallest: int = SMALLEST_GOOD_FILE,
 ) -> str:
-    """Rewrite a folder's records as equal files of 1 to 2 times ``smallest`` and return the new folder.
+    """Rewrite a folder's records as equal files of about 1.4 times ``smallest`` and return the new folder.
 
     Every header must name ``columns``. Fields are carried as text, so no value is parsed or reformatted. Records are
     dealt out evenly, which also breaks up files that are too large. The source files stay as they are.
     """
-    total_bytes = list_files(spark, folder).select(F.sum("size_bytes")).first()[0] or 1
+    total_bytes = list_files(spark, folder).select(F.sum("size_bytes")).first()[0] or 0
+    files = max(1, round(total_bytes / (_COMPACTION_HEADROOM * smallest)))
     records = read_csv(spark, folder, StructType([StructField(name, StringType()) for name in columns]))
-    return overwrite_stage(records.repartition(math.ceil(total_bytes / (2 * smallest))), stage_dir)
+    return overwrite_stage(records.repartition(files), stage_dir)

@@ -24,6 +24,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # Up to twice as fast as gzip's default level, for files about 7% larger.
+    "zlib.compress.level": "FOUR",
 }
 
 # The most bytes that a value of each type takes in a file.

@@ -86,6 +86,16 @@ SCHEMAS = {
     """,
 }
 
+# The unique keys of the tables that jobs upsert into.
+KEYS = {
+    "notice_registry": ["bcr_id"],
+    "assessments": ["bcr_id"],
+    "detection_queries": ["bcr_id"],
+    "settings": ["setting_key"],
+    "detection_counts": ["bcr_id", "query_date"],
+    "benchmark_progress": ["run_id", "warehouse_name", "concurrency_level"],
+}
+
 # Names of the tracker's tables, which several packages share.
 REGISTRY = "notice_registry"
 ASSESSMENTS = "assessments"

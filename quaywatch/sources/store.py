@@ -11,21 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaywatch.operators.merges import upserted_in_turn
 from quaywatch.sources.filesystem import Folder, child, literal_path
-from quaywatch.sources.schemas import SCHEMAS
+from quaywatch.sources.schemas import KEYS, SCHEMAS
 from quaywatch.sources.tables import empty_table, read_table, schema_of
 from quaywatch.sources.versions import Versions
 from quaywatch.sources.workspace import new_folder
 
+# Reading applies a table's upserts, so after this many it is rewritten with them applied.
+MAX_PENDING_UPSERTS = 16
+
+Tables = Mapping[str, DataFrame] | None
+
 
 class Store:
-    """Named tables below one root, each a list of Parquet folders that never change once written.
+    """Named tables below one root, each made of Parquet folders that never change once written.
 
     A table that was never written reads as its ``initial`` rows, or else as empty with its declared schema.
     A DataFrame read from the store keeps its rows whatever is written later, so a table can be rebuilt from itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, initial: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, initial: Tables = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "store"))
         self.initial = dict(initial or {})
@@ -39,16 +45,33 @@ class Store:
         with self.transaction():
             self._pending[name] = {**self._entry(name), **changes}
 
-    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(literal_path(child(self.root, part)) for part in parts))
+        paths = (literal_path(child(self.root, name, folder)) for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> DataFrame:
-        part = child(name, uuid4().hex)
-        rows.write.parquet(child(self.root, part))
-        self._update(name, schema=rows.schema.jsonValue(), parts=[*kept_parts, part])
-        return self._scan(rows.schema, [part])
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = uuid4().hex
+        rows.write.parquet(child(self.root, name, folder))
+        return folder
+
+    def _add(self, name: str, rows: DataFrame, role: str) -> DataFrame:
+        """Write the rows as one more of a table's ``parts`` or ``upserts``, storing the table first if need be."""
+        with self.transaction():
+            if not self.has(name) and name in self.initial:
+                self.replace(name, self.initial[name])
+            elif not self.has(name):
+                self.create(name, rows.schema)
+            schema = StructType.fromJson(self._entry(name)["schema"])
+            expected = {field.name: field.dataType.simpleString() for field in schema}
+            if not expected.items() <= dict(rows.dtypes).items():
+                raise ValueError(f"table {name} has the columns {expected}, not {dict(rows.dtypes)}")
+            widened = StructType([*schema, *(field for field in rows.schema if field.name not in expected)])
+            folder = self._write(name, rows.select(*widened.names))
+            self._update(name, schema=widened.jsonValue(), **{role: [*self._entry(name)[role], folder]})
+            return self._scan(name, [folder])
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -75,8 +98,9 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as it is now."""
         if self.has(name):
-            entry = self._entry(name)
-            return self._scan(StructType.fromJson(entry["schema"]), entry["parts"])
+            rows = self._scan(name, self._entry(name)["parts"])
+            upserts = [self._scan(name, [folder]) for folder in self._entry(name)["upserts"]]
+            return upserted_in_turn(rows, upserts, KEYS[name]) if upserts else rows
         if name in self.initial:
             return self.initial[name]
         if name not in SCHEMAS:
@@ -85,33 +109,33 @@ class Store:
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, or empty it if it exists."""
-        self._update(name, schema=schema.jsonValue(), parts=[])
+        self._update(name, schema=schema.jsonValue(), parts=[], upserts=[])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(name, rows, [])
+        self._update(name, schema=rows.schema.jsonValue(), parts=[self._write(name, rows)], upserts=[])
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting stored ones, creating the table if need be. Returns the added rows as stored."""
+        """Add rows, creating the table if need be, and return them as stored. Further columns widen the table."""
+        return self._add(name, rows, "parts")
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Put rows in place of those with the same declared key, or add them. Only these rows are written."""
         with self.transaction():
-            if not self.has(name) and name in self.initial:
-                self.replace(name, self.initial[name])
-            if not self.has(name):
-                return self.replace(name, rows)
-            entry = self._entry(name)
-            expected = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
-            if dict(rows.dtypes) != expected:
-                raise ValueError(f"table {name} has the columns {expected}, not {dict(rows.dtypes)}")
-            return self._write(name, rows.select(*expected), entry["parts"])
+            self._add(name, rows, "upserts")
+            if len(self._entry(name)["upserts"]) >= MAX_PENDING_UPSERTS:
+                self.compact(name)
 
-    def write_all(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def write_all(self, replace: Tables = None, append: Tables = None, upsert: Tables = None) -> None:
         """Change several different tables in one step. The writes run side by side, so small ones fill idle cores."""
-        changes = [(self.replace, *table) for table in (replace or {}).items()]
-        changes += [(self.append, *table) for table in (append or {}).items()]
+        changes = {self.replace: replace, self.append: append, self.upsert: upsert}
         with self.transaction(), ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), *table) for write, *table in changes]
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(change), name, rows)
+                for change, tables in changes.items()
+                for name, rows in (tables or {}).items()
+            ]
             for write in writes:
                 write.result()
 
@@ -138,7 +162,7 @@ class Store:
             child(self.root, name, folder)
             for name, entry in self._versions.current.items()
             for folder in Folder(self.spark, child(self.root, name)).names()
-            if child(name, folder) not in entry.get("parts", ())
+            if folder not in entry["parts"] + entry["upserts"]
         ]
 
 

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quaywatch.operators.merges import upserted
 from quaywatch.plans.benchmarks.calls import LEVEL_BY_NAME, normalised, successful_latency
 from quaywatch.sources.store import Store
-from quaywatch.sources.workspace import cached
 
 PROGRESS = "benchmark_progress"
 
@@ -31,7 +29,6 @@ def progress_writer(records: DataFrame, store: Store) -> DataStreamWriter:
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         store.refresh()
-        with cached(batch) as changed:
-            store.replace(PROGRESS, upserted(store.read(PROGRESS), changed, LEVEL_BY_NAME))
+        store.upsert(PROGRESS, batch)
 
     return levels.writeStream.outputMode("update").foreachBatch(upsert)

@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quaywatch.operators.joins import lookup
-from quaywatch.operators.merges import missing_from
 from quaywatch.plans.detection.exposure import daily_matches, watched_notices
-from quaywatch.sources.schemas import DETECTION_QUERIES
+from quaywatch.sources.schemas import DETECTION_QUERIES, KEYS
 from quaywatch.sources.store import Store
 from quaywatch.sources.workspace import cached
 
 COUNTS = "detection_counts"
-_KEY = ["bcr_id", "query_date"]
 
 
 def added_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored counts with a batch's added. Only the rows that the batch touches are aggregated again."""
-    touched = stored.join(arrived, _KEY, "left_semi").unionByName(arrived)
-    totals = touched.groupBy(*_KEY).agg(
+    """A batch's counts with the stored ones of the same notices and dates added."""
+    touched = stored.join(arrived, KEYS[COUNTS], "left_semi").unionByName(arrived)
+    return touched.groupBy(*KEYS[COUNTS]).agg(
         F.sum("affected_queries").alias("affected_queries"),
         F.sum("failed_queries").alias("failed_queries"),
         F.max("last_seen").alias("last_seen"),
     )
-    return missing_from(arrived, stored, _KEY).unionByName(totals)
 
 
 def count_writer(statements: DataFrame, store: Store) -> DataStreamWriter:
@@ -40,7 +37,7 @@ def count_writer(statements: DataFrame, store: Store) -> DataStreamWriter:
         watched = watched_notices(store.read(DETECTION_QUERIES))
         per_notice = lookup(watched, daily_matches(watched, batch), ["pattern"], "inner").drop("pattern")
         with cached(per_notice) as arrived, store.transaction():
-            store.replace(COUNTS, added_up(store.read(COUNTS), arrived))
+            store.upsert(COUNTS, added_up(store.read(COUNTS), arrived))
             store.mark_batch(COUNTS, batch_id)
 
     return statements.select("query_id", "query_text", "start_time", "error_code").writeStream.foreachBatch(add)

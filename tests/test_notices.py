@@ -9,6 +9,7 @@ from quaywatch.defaults import NOW
 from quaywatch.plans.notices import jobs
 from quaywatch.plans.notices.pages import DOCS_ROOT
 from quaywatch.plans.notices.settings import LAST_REFRESH, setting
+from quaywatch.plans.upkeep.jobs import tracker_table_counts
 from quaywatch.sources.schemas import ASSESSMENTS, REGISTRY, REJECTED_EVENTS, SETTINGS
 from quaywatch.sources.store import Store
 from tests.support import assert_same_rows, by_key, event, notice, rows_of, write_tables
@@ -163,7 +164,7 @@ def test_the_first_load_discards_what_the_store_held(spark, tracker, store_dir):
         "2026_01": (2, 1, 1, 2),
         "2026_02": (1, 0, 1, 0),
     }
-    assert by_key(jobs.tracker_table_counts(spark, tracker, store_dir), "table_name", "row_count") == {
+    assert by_key(tracker_table_counts(spark, tracker, store_dir), "table_name", "row_count") == {
         "notice_registry": 3,
         "assessments": 3,
         "detection_queries": 0,

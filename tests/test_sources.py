@@ -120,6 +120,24 @@ def test_a_table_is_rebuilt_from_itself_while_earlier_reads_keep_their_rows(spar
     assert len(store.unused_folders()) == 1 and Path(store.unused_folders()[0]).exists()
 
 
+def test_upserts_write_only_their_rows_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quaywatch.sources.store.MAX_PENDING_UPSERTS", 3)
+    start = frame(spark, "settings", [("a", "start", None), ("b", "start", None)])
+    rows_on_disk = []
+    for value in ("one", "two", "three"):
+        Store(spark, tmp_path, {"settings": start}).upsert("settings", frame(spark, "settings", [("a", value, None)]))
+        table = Store(spark, tmp_path).read("settings")
+        assert by_key(table, "setting_key", "setting_value") == {"a": value, "b": "start"}
+        rows_on_disk.append(spark.read.parquet(*table.inputFiles()).count())
+    assert rows_on_disk == [3, 4, 2]
+
+
+def test_a_further_column_widens_the_table(spark, tmp_path):
+    store = Store(spark, tmp_path, {"numbers": spark.range(1)})
+    store.append("numbers", frame(spark, "note string, id bigint", [("new", 1)]))
+    assert_same_rows(store.read("numbers"), [{"id": 0, "note": None}, {"id": 1, "note": "new"}])
+
+
 def test_a_failed_transaction_changes_no_table(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.write_all(replace={"left": spark.range(1), "right": spark.range(1)})
