@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quaywatch.functions.text import Text, first_match, has_match, head, strip, substitute
+from quaywatch.functions.text import Text, first_match, has_match, head, strip, substitute, using
 
 # English month names; their first three letters are accepted too.
 MONTHS = "january february march april may june july august september october november december".split()
@@ -34,21 +34,21 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def _year_month_day(text: Column) -> Column:
+    name, day, year = (first_match(text, _NAMED_FORM, group) for group in (1, 2, 3))
+    month = F.array_position(F.lit([month[:3] for month in MONTHS]), F.lower(head(name, 3)))
+    reordered = F.when(has_match(text, _NAMED_FORM), F.concat_ws("-", year, month, day))
+    for form, order in _NUMERIC_FORMS.items():
+        reordered = reordered.when(has_match(text, form), substitute(text, form, order))
+    return reordered
+
+
 def written_date(text: Text) -> Column:
     """The date in 'May 3, 2026', 'may 3 2026', '5/2026' (the 1st), '5/3/2026' or '2026-5-3'.
 
     Anything else is null: 'TBD', a month name without a day, a range of days, an impossible date.
     """
-    text = strip(text)
-    month_name = F.lower(head(first_match(text, _NAMED_FORM), 3))
-    month = F.array_position(F.lit([month[:3] for month in MONTHS]), month_name)
-    reordered = F.when(
-        has_match(text, _NAMED_FORM),
-        F.concat_ws("-", first_match(text, _NAMED_FORM, 3), month, first_match(text, _NAMED_FORM, 2)),
-    )
-    for form, order in _NUMERIC_FORMS.items():
-        reordered = reordered.when(has_match(text, form), substitute(text, form, order))
-    return reordered.try_cast("date")
+    return using(strip(text), _year_month_day).try_cast("date")
 
 
 def urgency_band(days_left: Column) -> Column:

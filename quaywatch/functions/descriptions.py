@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaywatch.functions.markup import without_tags
-from quaywatch.functions.text import Text, all_matches, first_match, has_match, head, is_filled, strip, substitute
+from quaywatch.functions.text import Text, all_matches, first_match, has_match, head, is_filled, strip, substitute, using
 
 # Phrases of the documentation site's menus. Three of them near the start mean that a menu was stored, not the notice.
 NAVIGATION_PHRASES = (
@@ -70,17 +70,28 @@ MAX_MENTIONS = 5
 def navigation_signals(description: Text) -> Column:
     """How many of the menu phrases lie in the opening of the description, where a stored menu would be."""
     opening = F.lower(head(F.coalesce(description, F.lit("")), NAVIGATION_REACH))
-    return sum(opening.contains(phrase.lower()).cast("int") for phrase in NAVIGATION_PHRASES)
+    return using(opening, lambda text: sum(text.contains(phrase.lower()).cast("int") for phrase in NAVIGATION_PHRASES))
+
+
+def quality(description: Text) -> Column:
+    """A struct of the description's ``signal_count``, whether it is ``polluted`` and whether it is ``usable``."""
+
+    def verdicts(signals: Column) -> Column:
+        polluted = signals >= POLLUTED_FROM
+        usable = is_filled(description) & ~polluted
+        return F.struct(signals.alias("signal_count"), polluted.alias("polluted"), usable.alias("usable"))
+
+    return using(navigation_signals(description), verdicts)
 
 
 def is_polluted(description: Text) -> Column:
     """Whether the description is site navigation rather than content."""
-    return navigation_signals(description) >= POLLUTED_FROM
+    return quality(description)["polluted"]
 
 
 def is_usable(description: Text) -> Column:
     """Whether the description is there and is not polluted."""
-    return is_filled(description) & ~is_polluted(description)
+    return quality(description)["usable"]
 
 
 def _whole_section(description: Text, name: str) -> Column:

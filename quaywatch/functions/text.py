@@ -4,7 +4,8 @@ Spark's ``trim`` knows only the space character, and its regular expressions tre
 Web pages and typed input hold no-break spaces and accented letters, so all text work goes through these helpers.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ _FLAGS = "(?Ud)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def using(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """``formula(value)`` with the value computed once. In filters and branches Spark would compute it for each use."""
+    return F.transform(F.array(value), formula)[0]
+
+
 def strip(text: Text) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -70,6 +76,17 @@ def lines(text: Text) -> Column:
     return F.split(text, r"\R")
 
 
+def is_like(text: Column, pattern: str) -> Column:
+    """LIKE without an escape character.
+
+    A plain test for the pattern's opening or longest literal comes first. Parquet can apply that one to whole row
+    groups, and it spares most rows the regular expression that any ``_`` in the pattern leads to.
+    """
+    literals = re.split("[%_]", pattern)
+    could_match = text.startswith(literals[0]) if literals[0] else text.contains(max(literals, key=len))
+    return could_match & text.like(pattern.replace("\\", "\\\\"))
+
+
 def has_match(text: Text, pattern: str) -> Column:
     """Whether the pattern matches anywhere in the text."""
     return F.regexp_like(text, F.lit(_FLAGS + pattern))
@@ -82,7 +99,7 @@ def first_match(text: Text, pattern: str, group: int = 1) -> Column:
 
 def first_match_of(text: Text, *patterns: str) -> Column:
     """Group 1 of the first pattern that matches at all, even if that group is empty; null if none does."""
-    return F.coalesce(*(F.when(has_match(text, pattern), first_match(text, pattern)) for pattern in patterns))
+    return F.coalesce(*(F.get(all_matches(text, pattern), 0) for pattern in patterns))
 
 
 def all_matches(text: Text, pattern: str, group: int = 1) -> Column:
@@ -106,5 +123,5 @@ def parse_json(text: Text, data_type: str) -> Column:
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for an array of one.
     Reading the text as the first element of ``[text,null]`` makes the parser check all of it.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-    return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
+    return using(parsed, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)))

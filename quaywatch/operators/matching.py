@@ -3,12 +3,10 @@
 Case is ignored, ``%`` is any text, ``_`` is any one character, nothing escapes, and a pattern covers the whole text.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.functions.text import all_matches
+from quaywatch.functions.text import all_matches, is_like
 from quaywatch.operators.joins import lookup
 from quaywatch.operators.ranking import first_per_group
 from quaywatch.operators.spreading import across_cores
@@ -39,16 +37,9 @@ def matching_rows(
     return matches.select(*rows.columns, "pattern")
 
 
-def _is_like(text: Column, pattern: str) -> Column:
-    """LIKE, behind a test for the pattern's opening or longest literal that spares most texts a regular expression."""
-    literals = re.split("[%_]", pattern)
-    could_match = text.startswith(literals[0]) if literals[0] else text.contains(max(literals, key=len))
-    return could_match & text.like(pattern.replace("\\", "\\\\"))
-
-
 def _match_inline(texts: DataFrame, patterns: list[str]) -> DataFrame:
     # Exploding flags stays in generated code, which filtering an array of the patterns themselves would not.
-    flags = F.array(*(_is_like(F.col("_text"), pattern) for pattern in patterns)).cast("array<boolean>")
+    flags = F.array(*(is_like(F.col("_text"), pattern) for pattern in patterns)).cast("array<boolean>")
     matches = texts.select("*", F.posexplode(flags).alias("_place", "_matched")).where("_matched")
     return matches.withColumn("pattern", F.get(F.lit(patterns).cast("array<string>"), "_place"))
 

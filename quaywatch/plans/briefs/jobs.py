@@ -26,12 +26,8 @@ def _numbered(registry: DataFrame, items: Column, number: str, name: str) -> Dat
 
 def description_quality(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the stored descriptions that are missing or hold site navigation instead of content."""
-    return _descriptions(spark, data_dir, store_dir).select(
-        "bcr_id",
-        descriptions.navigation_signals("description").alias("signal_count"),
-        descriptions.is_polluted("description").alias("polluted"),
-        descriptions.is_usable("description").alias("usable"),
-    )
+    rated = _descriptions(spark, data_dir, store_dir).withColumn("quality", descriptions.quality("description"))
+    return rated.select("bcr_id", "quality.*")
 
 
 def notice_sections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

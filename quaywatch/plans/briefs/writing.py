@@ -76,8 +76,10 @@ def unpacked_briefs(assessments: DataFrame) -> DataFrame:
         """The key's value; as in most JSON readers, the last one if it is repeated."""
         return F.try_element_at(F.filter("entries", lambda entry: entry["key"] == key), F.lit(-1))["value"]
 
-    briefs = assessments.withColumn("entries", F.map_entries(parse_json("coe_brief", "map<string,string>")))
-    return briefs.where(F.size("entries") > 0).select(
+    parsed = F.map_entries(parse_json("coe_brief", "map<string,string>"))
+    # Exploding none or one brief parses the JSON once; a filter would parse it again.
+    briefs = F.filter(F.array(parsed), lambda entries: F.size(entries) > 0)
+    return assessments.withColumn("entries", F.explode(briefs)).select(
         "bcr_id",
         field("PLAIN_ENGLISH").alias("plain_english"),
         field("AFFECTED_IF").alias("affected_if"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.dates import day_of, moment
 from quaywatch.functions.numbers import exact, half_up
 from quaywatch.functions.sizes import credits_per_hour, tag_size_rank
+from quaywatch.functions.text import is_like
 from quaywatch.operators.joins import lookup
 from quaywatch.operators.ranking import top
 from quaywatch.plans.costs.load_runs import CREDIT_PRICE, LOAD_TAG, MS_PER_HOUR, started_within
@@ -29,7 +30,7 @@ def charges(attribution: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _load_charges(attribution: DataFrame, since: datetime) -> DataFrame:
-    is_recent_load = F.col("query_tag").like(LOAD_TAG) & (F.col("start_time") >= moment(since))
+    is_recent_load = is_like(F.col("query_tag"), LOAD_TAG) & (F.col("start_time") >= moment(since))
     return charges(attribution.where(is_recent_load), *_LOAD_KEYS)
 
 
@@ -82,7 +83,7 @@ def top_statement_types(history: DataFrame, now: datetime, hours: int, k: int) -
 def benchmark_statements(history: DataFrame, after: datetime) -> DataFrame:
     """Count and mean elapsed time of the statements that benchmark runs sent, per tag and warehouse."""
     return (
-        history.where(F.col("query_tag").like(f"{BENCHMARK_TAG_PREFIX}%") & (F.col("start_time") > moment(after)))
+        history.where(is_like(F.col("query_tag"), f"{BENCHMARK_TAG_PREFIX}%") & (F.col("start_time") > moment(after)))
         .groupBy("query_tag", "warehouse_name")
         .agg(F.count("*").alias("query_count"), F.avg("total_elapsed_time").alias("avg_elapsed_ms"))
     )

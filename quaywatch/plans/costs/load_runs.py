@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.dates import moment
 from quaywatch.functions.numbers import exact, half_up, seconds, whole_sum
 from quaywatch.functions.sizes import credits_per_hour, size_rank
+from quaywatch.functions.text import is_like
 from quaywatch.operators.ranking import top
 
 LOAD_TAG = "LOAD_TEST_%"
@@ -26,7 +27,7 @@ _PHASES = {
 
 def load_timings(history: DataFrame, warehouse: str | None = None) -> DataFrame:
     """The COPY statements tagged as load tests, failed or not, of all warehouses or of one."""
-    runs = history.where((F.col("query_type") == "COPY") & F.col("query_tag").like(LOAD_TAG)).drop("query_text")
+    runs = history.where((F.col("query_type") == "COPY") & is_like(F.col("query_tag"), LOAD_TAG)).drop("query_text")
     return runs if warehouse is None else runs.where(F.col("warehouse_name") == warehouse)
 
 

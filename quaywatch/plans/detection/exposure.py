@@ -123,14 +123,13 @@ def _error_figures(side: str, on_side: Column) -> list[Column]:
 
 def before_and_after(registry: DataFrame, queries: DataFrame, history: DataFrame, today: date, days: int) -> DataFrame:
     """The error rate of each enforced notice's statements in the ``days`` before its enforcement and from it on."""
-    watched = watched_notices(queries)
     dated = with_countdown(registry, today).where(F.col("days_to_ebd") <= 0).select("bcr_id", "ebd_date")
-    enforced = watched.join(dated, "bcr_id")
+    enforced = materialize(watched_notices(queries).join(dated, "bcr_id"), "enforced-notices")
     around = F.sequence(F.date_sub("ebd_date", days), F.date_add("ebd_date", days - 1))
     calendar = enforced.select("pattern", "ebd_date").distinct().withColumn("query_date", F.explode(around))
     is_before = F.col("query_date") < F.col("ebd_date")
     compared = (
-        calendar.join(daily_matches(watched, history), ["pattern", "query_date"], "left")
+        calendar.join(daily_matches(enforced, history), ["pattern", "query_date"], "left")
         .groupBy("pattern", "ebd_date")
         .agg(*_error_figures("before", is_before), *_error_figures("after", ~is_before))
     )
