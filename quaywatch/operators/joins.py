@@ -47,4 +47,5 @@ def summarise_wanted(
     """
     if wanted.count() <= max_broadcast_keys:
         return summarise(rows.join(F.broadcast(wanted), wanted.columns, "left_semi"))
-    return summarise(rows).join(wanted.distinct(), wanted.columns, "left_semi")
+    # Not a semi join, which Spark would move back below a window.
+    return summarise(rows).join(wanted.distinct(), wanted.columns)

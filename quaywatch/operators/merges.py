@@ -10,8 +10,12 @@ _ID_LANES = 4096
 
 
 def missing_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks: what an insert-only merge adds."""
-    return rows.join(table.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    """The rows whose key the table lacks: what an insert-only merge adds.
+
+    This is an outer join because Spark moves an anti join below the window that would have shrunk a hot key.
+    """
+    present = table.select(*keys, F.lit(True).alias("_present"))
+    return rows.join(present, list(keys), "left").where(F.col("_present").isNull()).select(*rows.columns)
 
 
 def upserted_in_turn(table: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -103,13 +103,10 @@ def apply_events(store: Store, events: DataFrame) -> None:
 
     An old approval must never approve a newer query, so applied events are recorded and skipped on later runs.
     """
-    relevant = events.where(F.col("event_kind").isin("save_query", "approve_query"))
-    unseen = missing_from(store.read(APPLIED_EVENTS), relevant, ["event_id"])
+    relevant = events.where(F.col("event_kind").isin("save_query", "approve_query")).drop("edit", "form")
+    unseen = missing_from(store.read(APPLIED_EVENTS), relevant.distinct(), ["event_id"])
     registry = store.read(REGISTRY)
     store.write_all(
         upsert={DETECTION_QUERIES: changed_queries(store.read(DETECTION_QUERIES), unseen, registry)},
-        append={
-            APPLIED_EVENTS: unseen.select("event_id").distinct(),
-            REJECTED_EVENTS: rejected_saves(unseen, registry),
-        },
+        append={APPLIED_EVENTS: unseen.select("event_id"), REJECTED_EVENTS: rejected_saves(unseen, registry)},
     )
