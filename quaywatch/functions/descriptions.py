@@ -9,7 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaywatch.functions.markup import without_tags
-from quaywatch.functions.text import Text, all_matches, first_match, has_match, head, is_filled, strip, substitute, using
+from quaywatch.functions.text import (
+    Text,
+    all_matches,
+    first_match,
+    has_match,
+    head,
+    is_filled,
+    strip,
+    substitute,
+    using,
+)
 
 # Phrases of the documentation site's menus. Three of them near the start mean that a menu was stored, not the notice.
 NAVIGATION_PHRASES = (

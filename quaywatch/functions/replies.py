@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quaywatch.functions.text import Text, lines, strip, substitute
+from quaywatch.functions.text import Text, lines, strip, substitute, using
 
 
 def without_fences(reply: Text) -> Column:
@@ -12,13 +12,17 @@ def without_fences(reply: Text) -> Column:
     return strip(substitute(unopened, r"```\s*\z"))
 
 
-def reply_fields(reply: Text) -> Column:
-    """The reply's 'KEY: value' lines as a map with upper-case keys, a later line replacing an earlier one."""
+def _field(line: Column, place: Column) -> Column:
+    name, value = F.upper(strip(F.substring_index(line, ":", 1))), strip(F.split(line, ":", 2)[1])
+    return F.struct(name.alias("name"), place.alias("place"), value.alias("value"))
+
 
-    def with_line(fields: Column, line: Column) -> Column:
-        name = F.upper(strip(F.substring_index(line, ":", 1)))
-        value = strip(F.split(line, ":", 2)[1])
-        return F.map_concat(F.map_filter(fields, lambda key, _: key != name), F.create_map(name, value))
+def _last_of_each_name(ordered: Column) -> Column:
+    return F.filter(ordered, lambda field, place: ~field["name"].eqNullSafe(F.get(ordered, place + 1)["name"]))
 
+
+def reply_fields(reply: Text) -> Column:
+    """The reply's 'KEY: value' lines as a map with upper-case keys, a later line replacing an earlier one."""
     keyed_lines = F.filter(lines(without_fences(reply)), lambda line: line.contains(":"))
-    return F.aggregate(keyed_lines, F.create_map().cast("map<string,string>"), with_line)
+    fields = using(F.sort_array(F.transform(keyed_lines, _field)), _last_of_each_name)
+    return F.map_from_entries(F.transform(fields, lambda field: F.struct(field["name"], field["value"])))

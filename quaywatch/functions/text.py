@@ -76,15 +76,14 @@ def lines(text: Text) -> Column:
     return F.split(text, r"\R")
 
 
-def is_like(text: Column, pattern: str) -> Column:
-    """LIKE without an escape character.
+def like_literals(pattern: str) -> list[str]:
+    """The stretches of a LIKE pattern before, between and after its wildcards."""
+    return re.split("[%_]", pattern)
 
-    A plain test for the pattern's opening or longest literal comes first. Parquet can apply that one to whole row
-    groups, and it spares most rows the regular expression that any ``_`` in the pattern leads to.
-    """
-    literals = re.split("[%_]", pattern)
-    could_match = text.startswith(literals[0]) if literals[0] else text.contains(max(literals, key=len))
-    return could_match & text.like(pattern.replace("\\", "\\\\"))
+
+def is_like(text: Column, pattern: str) -> Column:
+    """LIKE behind a plain test of the pattern's opening, which Parquet can apply to whole row groups."""
+    return text.startswith(like_literals(pattern)[0]) & text.like(pattern)
 
 
 def has_match(text: Text, pattern: str) -> Column:

@@ -1,24 +1,26 @@
-"""Matching many LIKE patterns against many texts without pairing every text with every pattern.
+"""Matching many LIKE patterns against many texts.
 
 Case is ignored, ``%`` is any text, ``_`` is any one character, nothing escapes, and a pattern covers the whole text.
+A text can only match if it holds the pattern's literal pieces, so LIKE runs only where one of those was found.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.functions.text import all_matches, is_like
+from quaywatch.functions.text import all_matches, like_literals
 from quaywatch.operators.joins import lookup
 from quaywatch.operators.ranking import first_per_group
 from quaywatch.operators.spreading import across_cores
+from quaywatch.sources.workspace import materialize
 
-MAX_INLINE_PATTERNS = 256
+MAX_INLINE_PATTERNS = 1000
 
-# A pattern is indexed by a literal run of the first of these lengths that it has.
+# A pattern is indexed by a literal piece of the first of these lengths that it has.
 _GRAM_LENGTHS = (4, 1, 0)
 
 
 def pattern_key(match_pattern: Column | str) -> Column:
-    """The form in which patterns that match the same texts in different case are one, as column ``pattern``."""
+    """The form in which patterns that differ only in case are one, as column ``pattern``."""
     return F.lower(match_pattern).alias("pattern")
 
 
@@ -28,34 +30,42 @@ def matching_rows(
     """The rows once for each distinct pattern that their ``text`` matches, with that ``pattern`` added.
 
     ``patterns`` has a :func:`pattern_key` column and ``row_id`` is unique. Up to ``max_inline`` patterns become part
-    of the scan, which then needs no shuffle. More are matched through an index of their literal pieces.
+    of the scan, which then needs no shuffle. More are found through an index, whose cost does not multiply.
     """
     distinct = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     texts = across_cores(rows.where(F.col(text).isNotNull())).withColumn("_text", F.lower(text))
     few = sorted(row.pattern for row in distinct.take(max_inline + 1))
-    matches = _match_inline(texts, few) if len(few) <= max_inline else _match_by_index(texts, row_id, distinct)
-    return matches.select(*rows.columns, "pattern")
+    candidates = _by_scanning(texts, few) if len(few) <= max_inline else _by_index(texts, row_id, distinct)
+    unescaped = F.replace("pattern", F.lit("\\"), F.lit("\\\\"))
+    return candidates.where(F.like("_text", unescaped)).select(*rows.columns, "pattern")
 
 
-def _match_inline(texts: DataFrame, patterns: list[str]) -> DataFrame:
-    # Exploding flags stays in generated code, which filtering an array of the patterns themselves would not.
-    flags = F.array(*(is_like(F.col("_text"), pattern) for pattern in patterns)).cast("array<boolean>")
-    matches = texts.select("*", F.posexplode(flags).alias("_place", "_matched")).where("_matched")
-    return matches.withColumn("pattern", F.get(F.lit(patterns).cast("array<string>"), "_place"))
+def _by_scanning(texts: DataFrame, patterns: list[str]) -> DataFrame:
+    """Each text with the patterns whose longest literal it holds.
+
+    The explode becomes a tight loop. One expression per pattern would outgrow the method size that the JVM compiles.
+    """
+    longest = F.lit([max(like_literals(pattern), key=len) for pattern in patterns]).cast("array<string>")
+    holders = texts.select("*", F.posexplode(longest).alias("_place", "_piece")).where(F.contains("_text", "_piece"))
+    return holders.withColumn("pattern", F.get(F.lit(patterns).cast("array<string>"), "_place"))
 
 
 def _grams(text: str, length: int, character: str) -> Column:
     return F.array_distinct(all_matches(text, f"(?s)(?=({character}{{{length}}}))"))
 
 
-def _match_by_index(texts: DataFrame, row_id: str, patterns: DataFrame) -> DataFrame:
-    """Test a pattern only on the texts that hold its rarest literal piece; a text without it cannot match."""
-    text_grams = texts.select(
-        row_id, F.explode(F.concat(*(_grams("_text", length, ".") for length in _GRAM_LENGTHS))).alias("_gram")
-    )
+def _by_index(texts: DataFrame, row_id: str, patterns: DataFrame) -> DataFrame:
+    """Each text with the patterns whose rarest short literal piece it holds.
+
+    The patterns' pieces are written down, so that Spark knows their size and need not shuffle those of all the texts.
+    """
+    all_lengths = F.concat(*(_grams("_text", length, ".") for length in _GRAM_LENGTHS))
+    text_grams = texts.select(row_id, F.explode(all_lengths).alias("_gram"))
     by_length = F.array(*(_grams("pattern", length, "[^%_]") for length in _GRAM_LENGTHS))
-    pattern_grams = patterns.withColumn("_gram", F.explode(F.filter(by_length, lambda grams: F.size(grams) > 0)[0]))
-    with_frequency = lookup(pattern_grams, text_grams.groupBy("_gram").count(), ["_gram"])
-    rarest = first_per_group(with_frequency, ["pattern"], [F.asc_nulls_first("count"), "_gram"])
-    candidates = lookup(text_grams, rarest, ["_gram"], "inner").select(row_id, "pattern")
-    return texts.join(candidates, row_id).where(F.like("_text", F.replace("pattern", F.lit("\\"), F.lit("\\\\"))))
+    longest = F.filter(by_length, lambda grams: F.size(grams) > 0)[0]
+    pattern_grams = materialize(patterns.withColumn("_gram", F.explode(longest)), "pattern-pieces")
+    frequencies = lookup(text_grams, pattern_grams, ["_gram"], "left_semi").groupBy("_gram").count()
+    rarest_first = [F.asc_nulls_first("count"), "_gram"]
+    rarest = first_per_group(lookup(pattern_grams, frequencies, ["_gram"]), ["pattern"], rarest_first)
+    holders = lookup(text_grams, materialize(rarest, "rarest-pieces"), ["_gram"], "inner")
+    return texts.join(holders.select(row_id, "pattern"), row_id)

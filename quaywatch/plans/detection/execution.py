@@ -7,11 +7,9 @@ saving one must be left to people who are trusted with those.
 import re
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from quaywatch.functions.text import joined, non_empty
 from quaywatch.operators.generation import TextGenerator, generated_replies
 from quaywatch.operators.joins import lookup
 from quaywatch.sources.store import Store
+from quaywatch.sources.tables import in_portions, small_table
 from quaywatch.sources.workspace import materialize
 
 STATEMENTS_PER_SCAN = 500
@@ -111,13 +110,11 @@ def with_outcomes(
     spark = statements.sparkSession
     scratch, schema = Store(spark), StructType.fromDDL(_OUTCOME_COLUMNS)
     scratch.create("outcomes", schema)
-    texts = (row.run_sql for row in statements.select("run_sql").dropna().distinct().toLocalIterator())
-    while portion := list(islice(texts, per_scan)):
-        conditions = {sql: _plain_condition(to_spark_sql(sql, now), history) for sql in portion}
+    for portion in in_portions(statements.select("run_sql").dropna().distinct(), per_scan):
+        conditions = {row.run_sql: _plain_condition(to_spark_sql(row.run_sql, now), history) for row in portion}
         outcomes = [_run_alone(sql, history, now) for sql, condition in conditions.items() if condition is None]
         outcomes += _run_together([pair for pair in conditions.items() if pair[1] is not None], history, now)
-        table = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
-        scratch.append("outcomes", spark.createDataFrame(table, schema))
+        scratch.append("outcomes", small_table(spark, outcomes, schema))
     return lookup(statements, scratch.read("outcomes"), ["run_sql"])
 
 

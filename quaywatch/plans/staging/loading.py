@@ -1,7 +1,6 @@
 """Loading, previewing and compacting folders of CSV files."""
 
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +11,14 @@ from quaywatch.plans.staging.listings import SMALLEST_GOOD_FILE
 from quaywatch.sources.csv_files import read_csv
 from quaywatch.sources.stage import list_files, overwrite_stage
 from quaywatch.sources.store import Store
-from quaywatch.sources.tables import empty_table
+from quaywatch.sources.tables import empty_table, in_portions, small_table
 
 FILE_VERSION = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
 # Spark's reader takes its paths as a list, so a long backlog is handed to it in portions.
 FILES_PER_READ = 20_000
 
-# Aiming at this multiple of the smallest good size gives files of 1.05 to 2.1 times that, whatever the total above it.
+# Aiming at this multiple of the smallest good size keeps a whole number of equal files within 1 to 2.1 times that size.
 _COMPACTION_HEADROOM = 1.4
 
 
@@ -48,17 +47,18 @@ def load_folder(
     Unless forced, files already loaded with the same path, size and modification time are skipped. Rows and the
     record of their files are published together, so a failed load adds nothing and a repeated one nothing twice.
     """
-    files = list_files(store.spark, folder)
-    if not force and store.has(load_record(table)):
-        files = missing_from(store.read(load_record(table)), files, files.columns)
-    appended = empty_table(store.spark, schema)
+    spark, record = store.spark, load_record(table)
+    files = list_files(spark, folder)
+    if not force and store.has(record):
+        files = missing_from(store.read(record), files, files.columns)
+    appended = empty_table(spark, schema)
     with store.transaction():
         if not store.has(table):
             store.create(table, schema)
-        recorded = store.append(load_record(table), files)
-        paths = (row.file_path for row in recorded.select("file_path").toLocalIterator())
-        while portion := list(islice(paths, files_per_read)):
-            appended = appended.unionByName(store.append(table, read_csv(store.spark, portion, schema)))
+        for portion in in_portions(files, files_per_read):
+            rows = read_csv(spark, [file.file_path for file in portion], schema)
+            written = store.write_all(append={table: rows, record: small_table(spark, portion, files.schema)})
+            appended = appended.unionByName(written[table])
     return appended
 
 

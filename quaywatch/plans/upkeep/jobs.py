@@ -4,6 +4,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quaywatch.defaults import NOW
 from quaywatch.plans.detection.saved_queries import rejected_saves
@@ -13,7 +14,7 @@ from quaywatch.plans.notices.sync import TRACKER_TABLES, reset_tracker
 from quaywatch.plans.review.assessments import rejected_edits
 from quaywatch.sources.schemas import ASSESSMENTS, DETECTION_QUERIES, REGISTRY
 from quaywatch.sources.store import Store, current_table, open_store
-from quaywatch.sources.tables import read_table
+from quaywatch.sources.tables import read_table, small_table
 
 
 def tracker_table_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -54,4 +55,5 @@ def compact_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
 
 def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
     """List the folders of a store that no table uses any more and that may go once no job is running."""
-    return spark.createDataFrame([(folder,) for folder in Store(spark, store_dir).unused_folders()], "folder string")
+    folders = [(folder,) for folder in Store(spark, store_dir).unused_folders()]
+    return small_table(spark, folders, StructType.fromDDL("folder string"))

@@ -120,24 +120,27 @@ class Store:
         """Add rows, creating the table if need be, and return them as stored. Further columns widen the table."""
         return self._add(name, rows, "parts")
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Put rows in place of those with the same declared key, or add them. Only these rows are written."""
+    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put rows in place of those with the same declared key, or add them. Writes and returns only these rows."""
         with self.transaction():
-            self._add(name, rows, "upserts")
+            written = self._add(name, rows, "upserts")
             if len(self._entry(name)["upserts"]) >= MAX_PENDING_UPSERTS:
                 self.compact(name)
+        return written
 
-    def write_all(self, replace: Tables = None, append: Tables = None, upsert: Tables = None) -> None:
-        """Change several different tables in one step. The writes run side by side, so small ones fill idle cores."""
+    def write_all(self, replace: Tables = None, append: Tables = None, upsert: Tables = None) -> dict[str, DataFrame]:
+        """Change several different tables in one step, and return the rows written to each.
+
+        The writes run side by side, so small ones fill idle cores.
+        """
         changes = {self.replace: replace, self.append: append, self.upsert: upsert}
         with self.transaction(), ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(change), name, rows)
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(change), name, rows)
                 for change, tables in changes.items()
                 for name, rows in (tables or {}).items()
-            ]
-            for write in writes:
-                write.result()
+            }
+            return {name: write.result() for name, write in writes.items()}
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder of well-sized files."""

@@ -1,6 +1,10 @@
-"""The input tables of a data folder: one ``<name>.parquet`` file or folder each."""
+"""The input tables of a data folder, one ``<name>.parquet`` file or folder each, and tables of a few rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,3 +34,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows with the given schema, in a form that the optimizer removes from joins and unions."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """Rows of the main program as a table. They travel as Arrow, so no executor has to start Python to read them."""
+    if not rows:
+        return empty_table(spark, schema)
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names=schema.names), schema)
+
+
+def in_portions(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """Fetch rows ``size`` at a time, for the few things that only the main program can use: paths and SQL texts."""
+    remaining = rows.toLocalIterator()
+    while portion := list(islice(remaining, size)):
+        yield portion
