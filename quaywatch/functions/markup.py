@@ -22,6 +22,12 @@ BOILERPLATE_OPENINGS = (
     r"Ref:\s*\d",
 )
 
+# Any tag, a Markdown page's top-level heading and its emphasis marks, and an HTML page's heading.
+_TAG = r"<[^>]+>"
+_MARKDOWN_HEADING = r"(?m)^#\s+(.+)$"
+_MARKDOWN_EMPHASIS = r"\*{1,2}([^*]+)\*{1,2}"
+_HTML_HEADING = r"(?is)<h1[^>]*>(.*?)</h1>"
+
 # The elements that hold an HTML page's content, the preferred one first.
 _HTML_CONTENT = (r"(?is)<main[^>]*>(.*?)</main>", r"(?is)<article[^>]*>(.*?)</article>")
 
@@ -29,7 +35,7 @@ _HTML_CONTENT = (r"(?is)<main[^>]*>(.*?)</main>", r"(?is)<article[^>]*>(.*?)</ar
 _HTML_NOISE = (
     (r"(?is)<script[^>]*>.*?</script>", ""),
     (r"(?is)<style[^>]*>.*?</style>", ""),
-    (r"<[^>]+>", " "),
+    (_TAG, " "),
     (r"\{[^}]*\}", " "),
     (r"\s+", " "),
 )
@@ -47,18 +53,19 @@ def base_url(url: Text) -> Column:
 
 def without_tags(text: Text, replacement: str = "") -> Column:
     """The text with every ``<tag>`` replaced."""
-    return substitute(text, r"<[^>]+>", replacement)
+    return substitute(text, _TAG, replacement)
 
 
 def markdown_title(body: Text) -> Column:
     """The first top-level heading without its emphasis marks; empty if there is none."""
-    heading = first_match(body, r"(?m)^#\s+(.+)$")
-    return head(strip(substitute(heading, r"\*{1,2}([^*]+)\*{1,2}", "$1")), TITLE_LENGTH)
+    heading = first_match(body, _MARKDOWN_HEADING)
+    return head(strip(substitute(heading, _MARKDOWN_EMPHASIS, "$1")), TITLE_LENGTH)
 
 
 def markdown_synopsis(body: Text) -> Column:
     """The opening lines of a page that say something: no headings, stock sentences or inline tags."""
     boilerplate = rf"(?i)\A(?:{'|'.join(BOILERPLATE_OPENINGS)})"
+    # A tag counts only if it closes on its own line; in Java, \v is any line break.
     untagged = substitute(body, r"<[^>\v]+>")
     prose = F.filter(
         F.transform(lines(untagged), strip),
@@ -71,7 +78,7 @@ def markdown_synopsis(body: Text) -> Column:
 
 def html_title(body: Text) -> Column:
     """The text of the first ``<h1>``; empty if there is none."""
-    return head(strip(without_tags(first_match(body, r"(?is)<h1[^>]*>(.*?)</h1>"))), TITLE_LENGTH)
+    return head(strip(without_tags(first_match(body, _HTML_HEADING))), TITLE_LENGTH)
 
 
 def html_synopsis(body: Text) -> Column:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.text import Text, lines, strip, substitute, using
 
+# A Markdown code fence that starts a line, with its language, and one that ends the text.
+_OPENING_FENCE = r"(?m)^```[a-zA-Z]*\s*"
+_CLOSING_FENCE = r"```\s*\z"
+
 
 def without_fences(reply: Text) -> Column:
     """The reply without the Markdown code fences that models like to wrap it in."""
-    unopened = substitute(strip(reply), r"(?m)^```[a-zA-Z]*\s*")
-    return strip(substitute(unopened, r"```\s*\z"))
+    return strip(substitute(substitute(strip(reply), _OPENING_FENCE), _CLOSING_FENCE))
 
 
 def _field(line: Column, place: Column) -> Column:

@@ -39,7 +39,7 @@ def write_briefs(store: Store, respond: Responder, rewrite: bool = False) -> Dat
     """Ask for a brief on each notice with a clean description and, unless ``rewrite``, no brief; store those that come.
 
     Returns this run's attempts. They are written to ``brief_attempts`` with prompt, reply and failure before they are
-    used, so no prompt is sent twice. A brief needs an assessment to hold it; none is created.
+    used, so no later step asks again. A brief needs an assessment to hold it; none is created.
     """
     assessments = store.read(ASSESSMENTS)
     is_clean = F.col("description").isNotNull() & ~is_polluted("description")

@@ -6,6 +6,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quaywatch.sources.filesystem import child, literal_path
@@ -22,13 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(child(data_dir, f"{name}.parquet")))
 
 
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, oldest first.
+
+    By default Spark passes over files a week older than the newest, such as late copies that kept their time.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that are added to it, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the files that are added to it."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(child(literal_path(data_dir), f"{{{name}.parquet}}"))
+    pattern = child(literal_path(data_dir), f"{{{name}.parquet}}")
+    return file_stream(spark, schema_of(name), files_per_batch).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -6,16 +6,12 @@ from pyspark.sql.types import StructType
 
 from quaywatch.sources.csv_files import read_options
 from quaywatch.sources.filesystem import literal_path
-
-# By default a file stream passes over files a week older than the newest, such as copies that kept their time.
-_OLDEST_FILE = "36500d"
+from quaywatch.sources.tables import file_stream
 
 
 def landed_rows_writer(
     spark: SparkSession, folder: str, schema: StructType, target: str, files_per_batch: int | None = None
 ) -> DataStreamWriter:
     """Append the rows of each file in a folder to a Parquet target exactly once. A malformed row fails its batch."""
-    reader = spark.readStream.schema(schema).options(**read_options(), enforceSchema=False, maxFileAge=_OLDEST_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, schema, files_per_batch).options(**read_options(), enforceSchema=False)
     return reader.csv(literal_path(folder)).writeStream.format("parquet").option("path", target)
