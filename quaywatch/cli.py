@@ -6,11 +6,12 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from quaywatch.catalog import all_jobs
+from quaywatch.defaults import NOW
 from quaywatch.session import get_session
 
 # How an option's text becomes a value of each parameter type. Lists and mappings are given as JSON.
@@ -24,7 +25,14 @@ _READERS = {
 }
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _as_of(default: object, now: datetime) -> object:
+    """A default that is a time or a date, moved from the library's fixed moment to ``now``."""
+    if isinstance(default, datetime):
+        return default + (now - NOW)
+    return default + (now.date() - NOW.date()) if isinstance(default, date) else default
+
+
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, now: datetime) -> None:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         [kind] = [member for member in get_args(kind) if member is not NoneType]
@@ -36,25 +44,25 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.default is parameter.empty:
         parser.add_argument(flag, type=reader, required=True)
     else:
-        parser.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
+        parser.add_argument(flag, type=reader, default=_as_of(parameter.default, now), help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(now: datetime) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, whose times and dates default to ``now``."""
     parser = argparse.ArgumentParser(prog="quaywatch", description="Run a job and show or save its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter, now)
         command.add_argument("--output", help="a new folder for the whole result as Parquet; else some rows are shown")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(datetime.now(UTC).replace(tzinfo=None)).parse_args(arguments))
     job, output = all_jobs()[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("quaywatch").setLevel(logging.INFO)

@@ -1,6 +1,6 @@
 """Defaults for the two things a job would otherwise take from its surroundings: the time and the user.
 
-Jobs never read the wall clock, so the same input always gives the same result. Scheduled runs pass their own ``now``.
+Jobs never read the wall clock, so the same input always gives the same result. The command line passes it to them.
 """
 
 from datetime import datetime

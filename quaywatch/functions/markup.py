@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quaywatch.functions.text import Text, first_match, first_match_of, has_match, head, lines, strip, substitute
+from quaywatch.functions.text import Text, first_match, first_match_of, has_match, head, lines, strip, substitute, using
 
 # Lengths in code points: of a stored title, of a stored synopsis, after which a synopsis starts no further line,
 # and of the shortest line worth keeping.
@@ -62,6 +62,12 @@ def markdown_title(body: Text) -> Column:
     return head(strip(substitute(heading, _MARKDOWN_EMPHASIS, "$1")), TITLE_LENGTH)
 
 
+def _within_budget(prose: Column) -> Column:
+    """The lines that start within the budget, which counts characters but not line feeds."""
+    opening = first_match(prose, rf"\A(?:\n?[^\n]){{0,{SYNOPSIS_BUDGET + 1}}}+[^\n]*", 0)
+    return F.when(F.octet_length(prose) <= SYNOPSIS_BUDGET, prose).otherwise(opening)
+
+
 def markdown_synopsis(body: Text) -> Column:
     """The opening lines of a page that say something: no headings, stock sentences or inline tags."""
     boilerplate = rf"(?i)\A(?:{'|'.join(BOILERPLATE_OPENINGS)})"
@@ -71,9 +77,7 @@ def markdown_synopsis(body: Text) -> Column:
         F.transform(lines(untagged), strip),
         lambda line: (F.length(line) >= SHORTEST_LINE) & ~has_match(line, boilerplate),
     )
-    # The budget counts characters but not line feeds, and the line that crosses it is finished.
-    within_budget = rf"\A(?:\n?[^\n]){{0,{SYNOPSIS_BUDGET + 1}}}+[^\n]*"
-    return head(first_match(F.array_join(prose, "\n"), within_budget, 0), SYNOPSIS_LENGTH)
+    return head(using(F.array_join(prose, "\n"), _within_budget), SYNOPSIS_LENGTH)
 
 
 def html_title(body: Text) -> Column:

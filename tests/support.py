@@ -60,7 +60,10 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         part = table_folder / f"part-{len(list(table_folder.iterdir())):03d}.parquet"
-        pq.write_table(_arrow_table(StructType.fromDDL(SCHEMAS[name]), rows), part)
+        # A running stream ignores hidden files, and so never meets a half-written one.
+        hidden = table_folder / f".{part.name}"
+        pq.write_table(_arrow_table(StructType.fromDDL(SCHEMAS[name]), rows), hidden)
+        hidden.rename(part)
     return str(folder)
 
 

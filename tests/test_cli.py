@@ -5,9 +5,11 @@ import pytest
 from quaywatch.catalog import all_jobs
 from quaywatch.cli import build_parser, main
 
+CLOCK = datetime(2030, 6, 1, 0, 30)
+
 
 def parsed(*arguments: str) -> dict:
-    return vars(build_parser().parse_args([*arguments, "--data-dir", "data"]))
+    return vars(build_parser(CLOCK).parse_args([*arguments, "--data-dir", "data"]))
 
 
 def test_options_take_the_types_of_their_parameters():
@@ -18,8 +20,13 @@ def test_options_take_the_types_of_their_parameters():
     assert parsed("generate_missing_briefs", "--generator", "builtins:repr")["generator"] is repr
 
 
+def test_times_and_dates_default_to_the_clock():
+    assert parsed("latest_loads")["now"] == CLOCK
+    assert parsed("point_lookup")["trade_date"] == date(2030, 5, 31)
+
+
 def test_every_job_has_help(capsys):
-    parser = build_parser()
+    parser = build_parser(CLOCK)
     for name in all_jobs():
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
@@ -27,7 +34,8 @@ def test_every_job_has_help(capsys):
 
 
 def test_a_result_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):
-    main(["latest_loads", "--data-dir", sample_dir])
+    command = ["latest_loads", "--data-dir", sample_dir, "--now", "2026-04-01T12:00"]
+    main(command)
     assert "rank_no" in capsys.readouterr().out
-    main(["latest_loads", "--data-dir", sample_dir, "--k", "3", "--output", str(tmp_path / "result")])
+    main([*command, "--k", "3", "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3

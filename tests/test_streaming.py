@@ -1,5 +1,7 @@
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaywatch.plans.portable_sql import portable_sql
+from quaywatch.sources.store import Store
 from quaywatch.sources.versions import Versions
 from quaywatch.streaming import jobs
 from tests.support import assert_same_rows, by_key, event, notice, sql_rows, table_rows, write_tables
@@ -95,6 +98,29 @@ def test_batches_restarts_and_a_replay_give_the_batch_result(
     assert_same_rows(result, sql_rows(sample_dir, portable_sql(job.__name__)))
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quaywatch.sources.store.MAX_PENDING_UPSERTS", 2)
+    call = {"run_id": "r", "warehouse_name": "w", "concurrency_level": 10, "latency_ms": 1.0, "success": "true"}
+    data, store = write_tables(tmp_path / "data", benchmark_results=[]), str(tmp_path / "store")
+
+    def succeeded() -> dict:
+        return by_key(Store(spark, store).read(jobs.PROGRESS), "run_id", "succeeded")
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_benchmark_progress, spark, data, every="200 milliseconds", store_dir=store)
+        try:
+            for calls in (1, 2, 3):
+                write_tables(tmp_path / "data", benchmark_results=[call])
+                deadline = time.monotonic() + 120
+                while succeeded() != {"r": calls}:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert by_key(running.result(), "run_id", "succeeded") == {"r": 3}
+
+
 def test_a_late_or_repeated_edit_never_undoes_a_later_one(spark, tmp_path, stop_after_publishing):
     stored = {"bcr_id": "b/1", "assessment_id": 1, "notes": "start", "last_updated_at": datetime(2030, 1, 1)}
     data = write_tables(tmp_path / "data", notice_registry=[notice("b/1"), notice("b/2")], assessments=[stored])
