@@ -120,7 +120,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; for a query that has run, the one that adaptive execution ended up with."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def executed_plan(result: DataFrame) -> str:
-    """Run the query and return the plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return plan_of(result)

@@ -1,13 +1,15 @@
 """Every job that has a SQL statement returns what DuckDB computes from it, on ordinary, damaged and empty tables."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from quaywatch.catalog import table_jobs
 from quaywatch.plans.portable_sql import portable_sql, sql_files
 from tests.odd_tables import KEPT, write_odd_tables
-from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings, sql_rows, write_tables
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, settings, sql_rows, write_tables
 
 STATED_JOBS = [name for name in table_jobs() if name in sql_files()]
 
@@ -15,32 +17,56 @@ STATED_JOBS = [name for name in table_jobs() if name in sql_files()]
 OTHER_SETTINGS = NO_BROADCASTS | {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "3"}
 
 
+class Run(NamedTuple):
+    rows: list[dict]
+    plan: str
+    expected: list[dict]
+
+
+def run_selected_jobs(request, spark, data_dir: str) -> dict[str, Future[Run]]:
+    """Run the jobs of all selected tests that use the requesting fixture. Small jobs go much faster side by side."""
+
+    def run(name: str) -> Run:
+        result = table_jobs()[name](spark, data_dir)
+        expected = sql_rows(data_dir, portable_sql(name)) if name in STATED_JOBS else []
+        return Run(rows_of(result), plan_of(result), expected)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def odd_dir(sample_dir, tmp_path_factory):
-    return write_odd_tables(sample_dir, tmp_path_factory.mktemp("odd"), seed=1)
+def sample_runs(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(KEPT, ()))
+def damaged_runs(request, spark, sample_dir, tmp_path_factory):
+    with settings(spark, OTHER_SETTINGS):
+        return run_selected_jobs(request, spark, write_odd_tables(sample_dir, tmp_path_factory.mktemp("odd"), seed=1))
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(KEPT, ())))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name, capsys):
-    result, expected = table_jobs()[name](spark, sample_dir), sql_rows(sample_dir, portable_sql(name))
-    assert expected
-    assert_same_rows(result, expected)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+def test_on_sample_tables(sample_runs, name):
+    run = sample_runs[name].result()
+    assert run.expected
+    assert_same_rows(run.rows, run.expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", run.plan)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_damaged_tables_with_other_settings(spark, odd_dir, name):
-    with settings(spark, OTHER_SETTINGS):
-        assert_same_rows(table_jobs()[name](spark, odd_dir), sql_rows(odd_dir, portable_sql(name)))
+def test_on_damaged_tables_with_other_settings(damaged_runs, name):
+    run = damaged_runs[name].result()
+    assert_same_rows(run.rows, run.expected)
 
 
 @pytest.mark.parametrize("name", table_jobs())
-def test_on_empty_tables(spark, empty_dir, name):
-    expected = sql_rows(empty_dir, portable_sql(name)) if name in STATED_JOBS else []
-    assert_same_rows(rows_of(table_jobs()[name](spark, empty_dir)), expected)
+def test_on_empty_tables(empty_runs, name):
+    run = empty_runs[name].result()
+    assert_same_rows(run.rows, run.expected)
