@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.text import all_matches, like_literals
 from quaywatch.operators.joins import lookup
 from quaywatch.operators.ranking import first_per_group
-from quaywatch.operators.spreading import across_cores
+from quaywatch.operators.spreading import spread_for_parsing
 from quaywatch.sources.workspace import materialize
 
 MAX_INLINE_PATTERNS = 1000
@@ -33,7 +33,7 @@ def matching_rows(
     of the scan, which then needs no shuffle. More are found through an index, whose cost does not multiply.
     """
     distinct = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
-    texts = across_cores(rows.where(F.col(text).isNotNull())).withColumn("_text", F.lower(text))
+    texts = spread_for_parsing(rows.where(F.col(text).isNotNull())).withColumn("_text", F.lower(text))
     few = sorted(row.pattern for row in distinct.take(max_inline + 1))
     candidates = _by_scanning(texts, few) if len(few) <= max_inline else _by_index(texts, row_id, distinct)
     unescaped = F.replace("pattern", F.lit("\\"), F.lit("\\\\"))

@@ -1,14 +1,28 @@
-"""Keeping all cores busy on inputs that come in a few small files."""
+"""Keeping all cores busy on inputs that come in a few files.
+
+Spark sizes tasks by bytes on disk, which says little about the cost of parsing or compressing text. A large input is
+parallel already and is never shuffled here.
+"""
 
 from pyspark.sql import DataFrame
 
-from quaywatch.sources.filesystem import is_small_input
+from quaywatch.functions.sizes import MB
+from quaywatch.sources.filesystem import small_input_bytes
+
+_BYTES_WORTH_A_TASK = MB // 4
+
+
+def _spread(rows: DataFrame, below_bytes_per_core: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, (small_input_bytes(rows, below_bytes_per_core) or 0) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal out any input short of a full split per core: searching text costs many times more than shuffling it."""
+    return _spread(rows, 128 * MB)
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores, ahead of costly work on each row.
 
-    Spark sizes tasks by bytes on disk, which says little about the cost of parsing or compressing text. A large input
-    is parallel already and is not shuffled.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small_input(rows) else rows
+def spread_for_writing(rows: DataFrame) -> DataFrame:
+    """Deal out only an input too small for Spark to split: writing CSV costs little more than a shuffle."""
+    return _spread(rows, 8 * MB)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywatch.operators.spreading import across_cores
+from quaywatch.operators.spreading import spread_for_writing
 from quaywatch.plans.benchmarks import calls, economics, latency, outcomes
 from quaywatch.plans.benchmarks.calls import SECONDS_PER_LEVEL
 from quaywatch.plans.benchmarks.economics import CREDIT_PRICE, DAILY_VOLUME, Tariff
@@ -33,7 +33,7 @@ def publish_benchmark_results(
 
     The CSV is complete before the append starts, so the measurements survive an append that fails.
     """
-    folder = overwrite_stage(across_cores(read_table(spark, data_dir, RESULTS)), csv_dir, compression="none")
+    folder = overwrite_stage(spread_for_writing(read_table(spark, data_dir, RESULTS)), csv_dir, compression="none")
     log.info("call records saved to %s", folder)
     store = Store(spark, store_dir)
     store.append(RESULTS, _calls_from_csv(spark, folder))

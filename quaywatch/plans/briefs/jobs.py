@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import descriptions
 from quaywatch.operators.generation import TextGenerator, generated_replies
-from quaywatch.operators.spreading import across_cores
+from quaywatch.operators.spreading import spread_for_parsing
 from quaywatch.plans.briefs import prompts, writing
 from quaywatch.plans.review.jobs import registry_view
 from quaywatch.sources.schemas import ASSESSMENTS, REGISTRY
@@ -16,7 +16,7 @@ from quaywatch.sources.tables import read_table
 
 
 def _descriptions(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
-    return across_cores(current_table(spark, data_dir, REGISTRY, store_dir).select("bcr_id", "description"))
+    return spread_for_parsing(current_table(spark, data_dir, REGISTRY, store_dir).select("bcr_id", "description"))
 
 
 def _numbered(registry: DataFrame, items: Column, number: str, name: str) -> DataFrame:

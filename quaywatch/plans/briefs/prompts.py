@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions import descriptions
 from quaywatch.functions.text import filled_or, head, is_filled, joined
-from quaywatch.operators.spreading import across_cores
+from quaywatch.operators.spreading import spread_for_parsing
 
 # How much of a description without sections a prompt quotes, and how many examples a brief's prompt shows.
 QUOTED_LENGTH = 1200
@@ -41,7 +41,7 @@ _DETECTION_REQUEST = (
 
 def _material(notices: DataFrame) -> DataFrame:
     """The notices with printable facts, their sections and their code examples."""
-    return across_cores(notices).withColumns(
+    return spread_for_parsing(notices).withColumns(
         {
             "title": filled_or("title", F.col("bcr_id")),
             "category": filled_or("category", ""),

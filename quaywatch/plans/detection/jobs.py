@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.defaults import NOW, USER
 from quaywatch.operators.generation import TextGenerator
-from quaywatch.operators.spreading import across_cores
+from quaywatch.operators.spreading import spread_for_parsing
 from quaywatch.plans.detection import execution, exposure, results, saved_queries
 from quaywatch.plans.notices.jobs import active_bundle_status
 from quaywatch.plans.review.board import urgent_notices
@@ -96,7 +96,7 @@ def execute_detection_sql(
 ) -> DataFrame:
     """Run each notice's saved SQL with the chosen look-back, and give its row count or its error."""
     statements = saved_queries.runnable(_queries(spark, data_dir, store_dir), [days]).drop("rewritten")
-    return execution.with_outcomes(statements, across_cores(_history(spark, data_dir)), now)
+    return execution.with_outcomes(statements, spread_for_parsing(_history(spark, data_dir)), now)
 
 
 def repair_detection_sql(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.sizes import GB
-from quaywatch.operators.spreading import across_cores
+from quaywatch.operators.spreading import spread_for_writing
 from quaywatch.plans.staging import listings, loading
 from quaywatch.sources.csv_files import read_csv
 from quaywatch.sources.stage import current_folder, list_files, overwrite_stage
@@ -33,7 +33,7 @@ def bulk_unload_and_load(
 
     Returns each distinct row of the copy with its number of ``copies``, which shows any row that a load changed.
     """
-    source = across_cores(read_table(spark, data_dir, table))
+    source = spread_for_writing(read_table(spark, data_dir, table))
     folder = overwrite_stage(source, stage_dir)
     store, target = Store(spark, store_dir), f"{table}_copy"
     loading.empty_target(store, target, source.schema)
@@ -51,7 +51,7 @@ def unload_gzip_csv(
     stage_dir: str | None = None,
 ) -> DataFrame:
     """Unload a table to size-capped gzip CSV files and return its rows as read back from them."""
-    source = across_cores(read_table(spark, data_dir, table))
+    source = spread_for_writing(read_table(spark, data_dir, table))
     return read_csv(spark, overwrite_stage(source, stage_dir, max_file_bytes=max_file_bytes), source.schema)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quaywatch.sources.filesystem import is_small_input, literal_path
+from quaywatch.functions.sizes import MB
+from quaywatch.sources.filesystem import literal_path, small_input_bytes
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
@@ -28,6 +29,9 @@ WRITE_OPTIONS = {
     "zlib.compress.level": "FOUR",
 }
 
+# Below this, measuring an input is quicker than starting Python on the executors.
+_MEASURED_BYTES_PER_CORE = 8 * MB
+
 # The most bytes that a value of each type takes in a file.
 _WIDEST_VALUE = {
     "boolean": 5,
@@ -77,7 +81,8 @@ def write_csv(rows: DataFrame, folder: str, compression: str = "gzip", max_file_
     if max_file_bytes is not None:
         room = max_file_bytes - sum(len(name.replace('"', '""').encode()) + 3 for name in rows.columns)
         row_bytes = sum(map(_field_bytes, rows.schema))
-        if not is_small_input(rows) or rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0] > room:
+        is_small = small_input_bytes(rows, _MEASURED_BYTES_PER_CORE) is not None
+        if not is_small or rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0] > room:
             writer = _with_chunk_numbers(rows, row_bytes, room).write.partitionBy("chunk")
     writer.mode("append").options(**WRITE_OPTIONS, compression=compression).csv(folder)
 

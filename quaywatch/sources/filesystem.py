@@ -5,9 +5,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Half of a usual Parquet row group, which is the least that Spark can give a task of its own.
-_BYTES_PER_CORE = 64 * 1024**2
-
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -19,16 +16,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
-def is_small_input(rows: DataFrame) -> bool:
-    """Whether the rows come from files that are too few and too small to give every core a task."""
+def small_input_bytes(rows: DataFrame, bytes_per_core: int) -> int | None:
+    """The size of the rows' files if there is less than a file and ``bytes_per_core`` for each core; otherwise None."""
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) < cores:
-        return False
+        return None
     paths = (spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)) for file in files)
     configuration = spark._jsc.hadoopConfiguration()
     total_bytes = sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
-    return total_bytes < cores * _BYTES_PER_CORE
+    return total_bytes if total_bytes < cores * bytes_per_core else None
 
 
 class Folder:
