@@ -25,7 +25,7 @@ def upserted_in_turn(table: DataFrame, changes: Sequence[DataFrame], keys: Seque
     """
     numbered = (rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
     changed = reduce(DataFrame.unionByName, numbered)
-    untouched = missing_from(changed, table, keys)
+    untouched = table.join(changed, list(keys), "left_anti").select(*table.columns)
     if len(changes) > 1:
         last_turn = F.max("_turn").over(Window.partitionBy(*keys))
         changed = changed.withColumn("_last_turn", last_turn).where(F.col("_turn") == F.col("_last_turn"))

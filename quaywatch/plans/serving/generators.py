@@ -1,13 +1,12 @@
 """Benchmark data of any size. Every row is a function of its id, so nothing is shuffled and reruns agree."""
 
-from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.functions.draws import Draws, cycle, weighted_choice
+from quaywatch.functions.draws import Draws, cycle
 from quaywatch.plans.serving.lookups import with_pnl
 
 # The values that generated securities and accounts cycle through.
@@ -108,10 +107,8 @@ def make_positions(spark: SparkSession, rows: int, accounts: int, securities: in
     return with_pnl(positions)
 
 
-def make_requests(
-    spark: SparkSession, rows: int, accounts: int, securities: int, today: date, seed: int, mix: Mapping[str, float]
-) -> DataFrame:
-    """Serving requests 1 to ``rows`` with uniform parameters and a kind drawn by the weights of ``mix``."""
+def make_requests(spark: SparkSession, rows: int, accounts: int, securities: int, today: date, seed: int) -> DataFrame:
+    """Serving requests 1 to ``rows`` with uniform parameters and a ``mix_draw`` to pick their kind by."""
     _require_choices(rows, accounts, securities)
     draws = Draws("request_id", seed)
     trade_date = _days_before(today, draws.between("asked age", *REQUEST_AGE_DAYS))
@@ -122,6 +119,6 @@ def make_requests(
             "trade_date": trade_date,
             "start_date": trade_date,
             "end_date": F.date_add(trade_date, REQUEST_PERIOD_DAYS),
-            "query_type": weighted_choice(draws.percentage("kind"), mix),
+            "mix_draw": draws.percentage("kind"),
         }
     )

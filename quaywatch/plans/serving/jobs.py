@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quaywatch.defaults import NOW
 from quaywatch.plans.serving import generators, layout, lookups
-from quaywatch.plans.serving.mix import DEFAULT_WEIGHTS, Weights, query_mix
-from quaywatch.sources.store import Store
+from quaywatch.plans.serving.mix import DEFAULT_WEIGHTS, Weights, query_mix, with_query_type
+from quaywatch.sources.store import Store, current_table
 from quaywatch.sources.tables import read_table
 
 SEED = 42
@@ -80,26 +80,37 @@ def generate_lookup_params(
     seed: int = SEED,
     weights: Weights = DEFAULT_WEIGHTS,
     point_lookups_only: bool = False,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Draw random serving requests that repeat for a seed. Counts that are left out follow the input's."""
-    return generators.make_requests(
+    """Draw random serving requests that repeat for a seed. Counts that are left out follow the input's.
+
+    Given a ``store_dir``, they are kept there as the requests that the batch jobs answer.
+    """
+    mix = query_mix(weights, point_lookups_only)
+    requests = generators.make_requests(
         spark,
         _size(rows, spark, data_dir, "lookup_requests", "request_id"),
         _size(accounts, spark, data_dir, "positions", "account_id"),
         _size(securities, spark, data_dir, "securities"),
         today,
         seed,
-        query_mix(weights, point_lookups_only),
     )
+    if store_dir:
+        requests = Store(spark, store_dir).replace(layout.REQUESTS, requests)
+    return with_query_type(requests, mix).drop("mix_draw")
 
 
-def build_serving_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def build_serving_tables(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, generated: bool = False
+) -> DataFrame:
     """Store positions and securities, plain and clustered by their lookup keys, and report what was stored.
 
-    Lookups that are given the same ``store_dir`` read the clustered copies.
+    They come from the input or, with ``generated``, from what the generators left in the store. Lookups that are given
+    the same ``store_dir`` read the clustered copies.
     """
     store = Store(spark, store_dir)
-    layout.write_serving_tables(store, *_holdings(spark, data_dir))
+    sources = map(store.read, (layout.POSITIONS, layout.SECURITIES)) if generated else _holdings(spark, data_dir)
+    layout.write_serving_tables(store, *sources)
     return layout.table_checks(store)
 
 
@@ -127,13 +138,13 @@ def portfolio_summary(
 
 def batch_point_lookup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer every request as a point lookup, in one pass over the positions."""
-    requests = read_table(spark, data_dir, "lookup_requests")
+    requests = current_table(spark, data_dir, layout.REQUESTS, store_dir)
     return lookups.largest_positions_per_request(*_holdings(spark, data_dir, store_dir), requests)
 
 
 def batch_portfolio_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Roll up every requested account by asset class and sector, in one pass over the positions."""
-    requests = read_table(spark, data_dir, "lookup_requests")
+    requests = current_table(spark, data_dir, layout.REQUESTS, store_dir)
     return lookups.portfolios(*_holdings(spark, data_dir, store_dir), requests)
 
 
@@ -146,5 +157,5 @@ def serve_mixed_workload(
 ) -> DataFrame:
     """Answer every request as a point lookup or a roll-up, chosen by weight, and record what each returned."""
     mix = query_mix(weights, point_lookups_only)
-    requests = read_table(spark, data_dir, "lookup_requests")
+    requests = current_table(spark, data_dir, layout.REQUESTS, store_dir)
     return lookups.served_totals(*_holdings(spark, data_dir, store_dir), requests, mix)

@@ -11,6 +11,7 @@ from quaywatch.sources.store import Store
 POSITIONS = "POSITIONS"
 SECURITIES = "SECURITIES"
 ACCOUNTS = "ACCOUNTS"
+REQUESTS = "lookup_requests"
 CLUSTERED_POSITIONS = "POSITIONS_INTERACTIVE"
 CLUSTERED_SECURITIES = "SECURITIES_INTERACTIVE"
 

@@ -11,10 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaywatch.functions.draws import weighted_choice
 from quaywatch.operators.joins import fan_out, lookup, summarise_wanted
 from quaywatch.operators.ranking import top, top_per_group
-from quaywatch.plans.serving.mix import POINT_LOOKUP
+from quaywatch.plans.serving.mix import POINT_LOOKUP, with_query_type
 
 LOOKUP_ROWS = 200
 MONEY_TOTAL = "decimal(24,2)"
@@ -105,7 +104,7 @@ def served_totals(
     positions: DataFrame, securities: DataFrame, requests: DataFrame, mix: Mapping[str, float], k: int = LOOKUP_ROWS
 ) -> DataFrame:
     """Answer each request as the kind that its ``mix_draw`` picks, and record the size and totals of the answer."""
-    asked = requests.select("request_id", weighted_choice(F.col("mix_draw"), mix).alias("query_type"), *LOOKUP_KEYS)
+    asked = with_query_type(requests, mix).select("request_id", "query_type", *LOOKUP_KEYS)
     is_lookup = F.col("query_type") == POINT_LOOKUP
     result_rows = F.count("*").alias("result_rows")
 

@@ -2,6 +2,11 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaywatch.functions.draws import weighted_choice
+
 POINT_LOOKUP = "POINT_LOOKUP"
 PORTFOLIO_AGG = "PORTFOLIO_AGG"
 DEFAULT_WEIGHTS = {POINT_LOOKUP: 70, PORTFOLIO_AGG: 30}
@@ -20,3 +25,8 @@ def query_mix(weights: Weights = DEFAULT_WEIGHTS, point_lookups_only: bool = Fal
     if not mix:
         raise ValueError("these weights and this mode leave no query to choose")
     return mix
+
+
+def with_query_type(requests: DataFrame, mix: Mapping[str, float]) -> DataFrame:
+    """The requests with the kind that each one's ``mix_draw``, from 0 to 100, picks."""
+    return requests.withColumn("query_type", weighted_choice(F.col("mix_draw"), mix))

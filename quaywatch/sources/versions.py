@@ -21,21 +21,15 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
         self._folder = Folder(spark, child(root, "_versions"))
-        self._number = 0
-        self.current: dict = {}
+        numbers = (int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json"))
+        self._number = max(numbers, default=0)
         self.refresh()
 
     def refresh(self) -> None:
-        """Move on to the newest document. Numbers have no gaps, so a few probes find it without listing them all."""
-        seen, stride = self._number, 1
-        while stride:
-            if self._folder.has(f"{self._number + stride}.json"):
-                self._number += stride
-                stride *= 2
-            else:
-                stride //= 2
-        if self._number > seen:
-            self.current = json.loads(self._folder.read_text(f"{self._number}.json"))
+        """Move on to the newest document."""
+        while self._folder.has(f"{self._number + 1}.json"):
+            self._number += 1
+        self.current: dict = json.loads(self._folder.read_text(f"{self._number}.json")) if self._number else {}
 
     def publish(self, changes: dict) -> None:
         """Publish the document with some entries changed. Runs that change different entries do not get in the way."""

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -70,6 +71,23 @@ def test_rebuilt_serving_tables_answer_like_their_source(spark, holdings, tmp_pa
     assert_same_rows(jobs.batch_point_lookup(spark, holdings, store), jobs.batch_point_lookup(spark, holdings))
 
 
+def test_generated_tables_are_clustered_and_serve_generated_requests(spark, tmp_path):
+    store, sizes = str(tmp_path), {"accounts": 5, "securities": 3}
+    jobs.generate_securities(spark, "unused", 3, store)
+    positions = jobs.generate_positions(spark, "unused", 2000, **sizes, store_dir=store)
+    requests = by_key(jobs.generate_lookup_params(spark, "unused", 50, **sizes, store_dir=store), "request_id")
+    jobs.build_serving_tables(spark, "unused", store, generated=True)
+    held = Counter((row["account_id"], row["trade_date"]) for row in rows_of(positions))
+
+    def answer(request: dict) -> tuple:
+        kind = request["query_type"]
+        return kind, held[request["account_id"], request["trade_date"]] if kind == POINT_LOOKUP else 3
+
+    served = jobs.serve_mixed_workload(spark, "unused", store_dir=store)
+    expected = {number: answer(request) for number, request in requests.items()}
+    assert by_key(served, "request_id", "query_type", "result_rows") == expected
+
+
 def test_clustered_files_do_not_overlap_and_share_out_a_hot_account(spark, tmp_path):
     generated = generators.make_positions(spark, 30_000, 100, 10, DAY, seed=1).drop("unrealized_pnl")
     is_hot = F.col("position_id") % 2 == 0
