@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaywatch.operators.joins import lookup
 from quaywatch.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -42,22 +41,22 @@ def total_before(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's earlier rows, in the order of ``piece``, then ``order``.
 
-    ``piece`` cuts a group into a bounded number of consecutive pieces. Each is summed up in a task of its own and
-    shifted by the totals of the pieces before it, so only those totals meet in one place.
+    ``piece`` cuts a group into a bounded number of consecutive pieces. Each is summed up in a task of its own, behind
+    an opening row that carries the total of the pieces before it, so only the pieces' totals meet in one place.
     """
-    pieces = rows.withColumns({"_piece": piece, "_amount": amount})
-    earlier_pieces = Window.partitionBy(*keys).orderBy("_piece")
-    offsets = (
+    pieces = rows.withColumns({"_piece": piece, "_amount": amount, "_is_row": F.lit(True)})
+
+    def sum_of_earlier(window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    openings = (
         pieces.groupBy(*keys, "_piece")
-        .agg(F.sum("_amount").alias("_total"))
-        .select(*keys, "_piece", (F.sum("_total").over(earlier_pieces) - F.col("_total")).alias("_offset"))
-    )
-    within_piece = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lookup(pieces, offsets, [*keys, "_piece"], "inner")
-        .withColumn(name, F.col("_offset") + F.sum("_amount").over(within_piece) - F.col("_amount"))
-        .drop("_piece", "_amount", "_offset")
+        .agg(F.sum("_amount").alias("_amount"))
+        .withColumn("_amount", sum_of_earlier(Window.partitionBy(*keys).orderBy("_piece")))
     )
+    within_piece = Window.partitionBy(*keys, "_piece").orderBy(F.asc_nulls_first("_is_row"), *order)
+    summed = pieces.unionByName(openings, allowMissingColumns=True).withColumn(name, sum_of_earlier(within_piece))
+    return summed.where("_is_row").select(*rows.columns, name)
 
 
 def number_per_group(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.operators.spreading import spread_for_writing
-from quaywatch.plans.benchmarks import calls, economics, latency, outcomes
+from quaywatch.plans.benchmarks import calls, economics, latency, outcomes, timeline
 from quaywatch.plans.benchmarks.calls import SECONDS_PER_LEVEL
 from quaywatch.plans.benchmarks.economics import CREDIT_PRICE, DAILY_VOLUME, Tariff
 from quaywatch.sources.csv_files import read_csv
@@ -125,6 +125,11 @@ def benchmark_server_costs(spark: SparkSession, data_dir: str, credit_price: flo
     return economics.client_against_server(_calls(spark, data_dir), history, attribution, credit_price)
 
 
+def measured_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check from the calls' own times how long each level ran and how many calls were really in flight."""
+    return timeline.measured_load(_calls(spark, data_dir))
+
+
 def failures_by_query_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which query types fail on which warehouse type in each run."""
     return outcomes.failure_counts(_calls(spark, data_dir))

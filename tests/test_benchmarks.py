@@ -78,6 +78,14 @@ def test_exactly_the_limit_is_no_breach(spark, tmp_path):
     assert by_key(jobs.sla_breaches(spark, data), "run_id", "total", "breaches") == {"r": (2, 1)}
 
 
+def test_calls_in_flight_overlap_across_minutes_but_not_where_they_only_touch(spark, tmp_path):
+    spans = [("0:59", "1:02"), *[("1:00.500000", "1:01")] * 2, ("1:01", "1:03"), ("1:09", "1:08"), ("never", "1:05")]
+    hour = "2026-01-31T12:0"
+    records = [call(1, query_start=hour + began, query_end=hour + ended) for began, ended in spans]
+    measured = jobs.measured_concurrency(spark, write_tables(tmp_path, benchmark_results=records))
+    assert by_key(measured, "run_id", *measured.columns[3:]) == {"r": (3, 4.0, 0.75, 5.5 / 4, 2)}
+
+
 def assert_within_rank_error(estimates: list[dict], successes: list[dict]):
     keys = ("warehouse_type", "concurrency_level", "query_type")
     groups = defaultdict(list)
