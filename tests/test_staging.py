@@ -12,7 +12,7 @@ from quaywatch.functions.sizes import MB
 from quaywatch.plans.staging import jobs, listings, loading
 from quaywatch.sources.csv_files import read_csv, write_csv
 from quaywatch.sources.store import Store
-from tests.support import assert_same_rows, by_key, frame, rows_of, write_tables
+from tests.support import assert_same_rows, by_key, frame, rows_of, table_rows, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 3, day) for day in (23, 24, 25))
 FILES = "file_path string, folder string, size_bytes bigint"
@@ -67,6 +67,18 @@ def test_the_bulk_load_gives_the_same_result_when_run_again(spark, tmp_path):
     assert read_csv(spark, staged).count() == len(customers)
 
 
+def test_a_table_survives_a_capped_unload_a_compaction_and_a_load(spark, sample_dir, tmp_path):
+    small, large, store = (str(tmp_path / name) for name in ("small", "large", "store"))
+    history = table_rows(sample_dir, "query_history")
+    jobs.unload_gzip_csv(spark, sample_dir, max_file_bytes=200_000, stage_dir=small)
+    assert jobs.list_stage(spark, small).count() > 5
+    assert jobs.compact_stage(spark, small, "query_history", large).count() == 1
+    for rows_loaded in (len(history), 0):
+        report = jobs.load_stage(spark, large, "query_history", store)
+        assert rows_of(report) == [{"rows_loaded": rows_loaded, "table_rows": len(history)}]
+    assert_same_rows(Store(spark, store).read("query_history"), history)
+
+
 def test_the_preview_shows_fields_by_position_and_no_header(spark, tmp_path):
     rows = frame(spark, "id int, name string", [(1, 'a "b"'), (2, None), (3, "")]).repartition(3)
     write_csv(rows, str(tmp_path))

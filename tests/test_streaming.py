@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaywatch.plans.portable_sql import portable_sql
+from quaywatch.sources.schemas import REJECTED_EVENTS
 from quaywatch.sources.store import Store
 from quaywatch.sources.versions import Versions
 from quaywatch.streaming import jobs
@@ -121,7 +122,8 @@ def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark,
     assert by_key(running.result(), "run_id", "succeeded") == {"r": 3}
 
 
-def test_a_late_or_repeated_edit_never_undoes_a_later_one(spark, tmp_path, stop_after_publishing):
+def test_a_late_or_repeated_edit_never_undoes_a_later_one(spark, tmp_path, stop_after_publishing, monkeypatch):
+    monkeypatch.setattr("quaywatch.streaming.assessments._BATCHES_PER_COMPACTION", 2)
     stored = {"bcr_id": "b/1", "assessment_id": 1, "notes": "start", "last_updated_at": datetime(2030, 1, 1)}
     data = write_tables(tmp_path / "data", notice_registry=[notice("b/1"), notice("b/2")], assessments=[stored])
     store = str(tmp_path / "store")
@@ -130,10 +132,11 @@ def test_a_late_or_repeated_edit_never_undoes_a_later_one(spark, tmp_path, stop_
         events = [event(number, "edit", name, minute, edit={"notes": str(number)}) for number, name, minute in edits]
         write_tables(tmp_path / "data", notice_events=events)
 
-    deliver((5, "b/1", 10))
+    deliver((5, "b/1", 10), (6, "unknown", 0))
     stop_after_publishing(jobs.stream_assessment_upserts, spark, data, store_dir=store)
     deliver((9, "b/1", 9), (4, "b/1", 10), (1, "b/2", 0))
     deliver((2, "b/2", 0), (9, "b/1", 9))
     final = jobs.stream_assessment_upserts(spark, data, files_per_batch=1, store_dir=store)
     assert by_key(final, "bcr_id", "notes") == {"b/1": "5", "b/2": "2"}
     assert len(by_key(final, "assessment_id")) == 2
+    assert by_key(Store(spark, store).read(REJECTED_EVENTS), "event_id", "reason") == {6: "unknown notice"}
