@@ -10,6 +10,7 @@ from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ _PLAIN_FILTER = re.compile(
 )
 _FURTHER_CLAUSE = re.compile(r"\b(?:SELECT|GROUP|HAVING|ORDER|LIMIT)\b", re.IGNORECASE)
 
+_RUN_FAILURE = re.compile(r"\[(?:FAILED_READ_FILE|SPARK_JOB_CANCELLED)")
+
 
 class Outcome(NamedTuple):
     run_sql: str
@@ -72,14 +75,26 @@ def _plain_condition(sql: str, history: DataFrame) -> str | None:
     return found["condition"] if picked <= {"*", *history.columns} else None
 
 
+def _first_line(error: Exception) -> str:
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
+def _stops_the_run(error: Exception) -> bool:
+    """Whether a failure is no statement's fault: the data cannot be read, or the job was cancelled."""
+    return isinstance(error, Py4JJavaError) and bool(_RUN_FAILURE.search(_first_line(error)))
+
+
 def _run_alone(sql: str, history: DataFrame, now: datetime) -> Outcome:
     spark, view = history.sparkSession, f"history_{uuid4().hex}"
-    counting = f"WITH query_history AS (TABLE {view}) SELECT count(*) FROM (\n{to_spark_sql(sql, now)}\n)"
+    as_subquery = f"WITH query_history AS (TABLE {view}) SELECT 1 FROM (\n{to_spark_sql(sql, now)}\n)"
     history.createTempView(view)
     try:
-        return Outcome(sql, spark.sql(counting).first()[0], None)
-    except PySparkException as error:
-        return Outcome(sql, None, str(error).strip().partition("\n")[0])
+        return Outcome(sql, spark.sql(as_subquery).count(), None)
+    except (PySparkException, Py4JJavaError) as error:
+        if _stops_the_run(error):
+            raise
+        return Outcome(sql, None, _first_line(error))
     finally:
         spark.catalog.dropTempView(view)
 
@@ -91,7 +106,9 @@ def _run_together(conditions: Sequence[tuple[str, str]], history: DataFrame, now
         return
     try:
         counts = history.selectExpr(*(f"count_if({condition}\n)" for _, condition in conditions)).first()
-    except PySparkException:
+    except (PySparkException, Py4JJavaError) as error:
+        if _stops_the_run(error):
+            raise
         middle = len(conditions) // 2
         yield from _run_together(conditions[:middle], history, now)
         yield from _run_together(conditions[middle:], history, now)

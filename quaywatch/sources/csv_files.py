@@ -48,12 +48,14 @@ _WIDEST_VALUE = {
 
 
 def read_options() -> dict:
-    """Reader options for the dialect, for batch and stream alike. A malformed row fails the read."""
+    """Reader options for batch and stream alike. A malformed row or damaged file fails the read."""
     return {
         **_DIALECT,
         "multiLine": True,
         "mode": "FAILFAST",
         "unescapedQuoteHandling": "RAISE_ERROR",
+        "ignoreCorruptFiles": False,
+        "ignoreMissingFiles": False,
         "recursiveFileLookup": True,
         # Spark reads an empty field as this marker and the marker as null; one that no file holds lets "" stay text.
         "nullValue": uuid4().hex,

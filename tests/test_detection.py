@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from itertools import count, product
+from pathlib import Path
 
 import pytest
 
@@ -142,6 +143,7 @@ def test_failing_statements_stop_no_others_and_none_can_change_anything(spark, p
     }
     broken = [where + "no_such_column = 1", where + "CAST(query_id AS INT) = 1", where + "(", "DROP VIEW precious"]
     broken += ["SELECT no_such_column FROM query_history WHERE true", "SHOW PARAMETERS"]
+    broken += [where + "reflect('java.lang.Integer', 'parseInt', query_id) = '1'"]
     spark.range(1).createOrReplaceTempView("precious")
     statements = frame(spark, "run_sql string", [(sql,) for sql in [*counts, *broken]])
     runs = execution.with_outcomes(statements, frame(spark, "query_history", HISTORY), NOW, per_scan)
@@ -151,6 +153,12 @@ def test_failing_statements_stop_no_others_and_none_can_change_anything(spark, p
     spark.catalog.dropTempView("precious")
 
 
+def test_an_unreadable_history_stops_the_run_instead_of_blaming_the_queries(spark, watched):
+    (Path(watched) / "query_history.parquet" / "damaged.parquet").write_text("not Parquet, on purpose")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        jobs.execute_detection_sql(spark, watched)
+
+
 def test_sample_sql_counts_what_its_pattern_counts(spark, sample_dir):
     runs = by_key(jobs.execute_detection_sql(spark, sample_dir), "bcr_id")
     by_pattern = {row["bcr_id"]: row["affected_count"] for row in sql_rows(sample_dir, portable_sql("run_detection"))}

@@ -76,6 +76,13 @@ def test_malformed_files_fail_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), StructType.fromDDL("id int, n int")).collect()
 
 
+def test_a_cut_off_file_fails_the_read_even_where_the_session_would_skip_it(spark, tmp_path):
+    # The end of the file is left out on purpose.
+    (tmp_path / "data.csv.gz").write_bytes(gzip.compress(b"id\n1\n2\n")[:-10])
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Exception, match="FAILED_READ"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("id int")).collect()
+
+
 def test_files_of_other_tools_may_have_crlf_and_headers_in_any_case(spark, tmp_path):
     (tmp_path / "ours.csv").write_bytes(b"id,name\n1,a\n")
     (tmp_path / "theirs.csv").write_bytes(b'ID,Name\r\n2,b\r\n3,"c\nd"\r\n')
