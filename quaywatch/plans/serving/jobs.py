@@ -111,7 +111,7 @@ def build_serving_tables(
     store = Store(spark, store_dir)
     sources = map(store.read, (layout.POSITIONS, layout.SECURITIES)) if generated else _holdings(spark, data_dir)
     layout.write_serving_tables(store, *sources)
-    return layout.table_checks(store)
+    return layout.table_totals(store)
 
 
 def point_lookup(
@@ -155,7 +155,10 @@ def serve_mixed_workload(
     point_lookups_only: bool = False,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Answer every request as a point lookup or a roll-up, chosen by weight, and record what each returned."""
+    """Answer every request as a point lookup or a roll-up, chosen by weight, and record what each returned.
+
+    ``weights`` lists the kinds to choose from; a kind listed with None weighs 1.
+    """
     mix = query_mix(weights, point_lookups_only)
     requests = current_table(spark, data_dir, layout.REQUESTS, store_dir)
     return lookups.served_totals(*_holdings(spark, data_dir, store_dir), requests, mix)

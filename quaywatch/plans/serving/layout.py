@@ -37,10 +37,10 @@ def write_serving_tables(store: Store, positions: DataFrame, securities: DataFra
     )
 
 
-def table_checks(store: Store) -> DataFrame:
+def table_totals(store: Store) -> DataFrame:
     """The row count of each serving table and, where it has one, its total unrealized profit."""
 
-    def check(name: str) -> DataFrame:
+    def totals(name: str) -> DataFrame:
         table = store.read(name)
         total_pnl = F.sum("unrealized_pnl") if "unrealized_pnl" in table.columns else F.lit(None)
         return table.select(
@@ -49,4 +49,5 @@ def table_checks(store: Store) -> DataFrame:
             total_pnl.cast(MONEY_TOTAL).alias("total_pnl"),
         )
 
-    return reduce(DataFrame.unionByName, map(check, (POSITIONS, SECURITIES, CLUSTERED_POSITIONS, CLUSTERED_SECURITIES)))
+    names = (POSITIONS, SECURITIES, CLUSTERED_POSITIONS, CLUSTERED_SECURITIES)
+    return reduce(DataFrame.unionByName, map(totals, names))

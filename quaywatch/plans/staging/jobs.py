@@ -35,11 +35,11 @@ def bulk_unload_and_load(
     """
     source = spread_for_writing(read_table(spark, data_dir, table))
     folder = overwrite_stage(source, stage_dir)
+    log.info("staged %d files of %d bytes in all", *loading.folder_size(spark, folder))
     store, target = Store(spark, store_dir), f"{table}_copy"
     loading.empty_target(store, target, source.schema)
-    for load_no in range(1, loads + 1):
+    for _ in range(loads):
         loading.load_folder(store, target, folder, source.schema, force=True)
-        log.info("load %d of %d done; its files are listed in %s", load_no, loads, loading.load_record(target))
     return store.read(target).groupBy(*source.columns).agg(F.count("*").alias("copies"))
 
 

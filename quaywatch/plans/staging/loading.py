@@ -68,6 +68,11 @@ def load_report(appended: DataFrame, table: DataFrame, *control_totals: Column)
     return table.select(F.count("*").alias("table_rows"), *control_totals).select(rows_loaded, "*")
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of data files below a folder, and their total bytes."""
+    return tuple(list_files(spark, folder).select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first())
+
+
 def leading_fields(spark: SparkSession, folder: str, fields: int = 3, rows: int = 10) -> DataFrame:
     """A look at staged files without a schema: the first fields of some records, as ``field_1``, ``field_2``, ..."""
     records = read_csv(spark, folder)
@@ -89,7 +94,7 @@ def compact_folder(
     Every header must name ``columns``. Fields are carried as text, so no value is parsed or reformatted. Records are
     dealt out evenly, which also breaks up files that are too large. The source files stay as they are.
     """
-    total_bytes = list_files(spark, folder).select(F.sum("size_bytes")).first()[0] or 0
+    _, total_bytes = folder_size(spark, folder)
     files = max(1, round(total_bytes / (_COMPACTION_HEADROOM * smallest)))
     records = read_csv(spark, folder, StructType([StructField(name, StringType()) for name in columns]))
     return overwrite_stage(records.repartition(files), stage_dir)
