@@ -49,6 +49,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that Spark has just written the suffix of their real format."""
+        for name in self.names():
+            if name.endswith(old) and not self._fs.rename(self._entry(name), self._entry(name.removesuffix(old) + new)):
+                raise OSError(f"could not rename {name} in {self._path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._entry(name))
