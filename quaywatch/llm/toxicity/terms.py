@@ -1,6 +1,6 @@
 """Terms in texts, and mining those that mark toxic examples.
 
-A term is a plain word, or a stem: the first three to seven letters of a word, followed by ``*``.
+A term is a plain word, or a stem: three to seven letters and ``*``, which stand for all longer words that begin so.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.llm.arrays import PORTION_BYTES, per_text, portions
-from quaywatch.llm.words import plain, split_words
+from quaywatch.llm.words import Words, plain, split_words
 from quaywatch.operators.ranking import top_per_group
 
 STEM_LENGTHS = range(3, 8)
 
-_MIN_PRECISION = 0.8
+_MIN_PRECISION = 0.5
 _NOMINATIONS = 3
 
 
@@ -30,21 +30,21 @@ class MinedTerms(NamedTuple):
 
 
 def _forms(words: pa.LargeStringArray) -> Iterator[pa.LargeStringArray]:
-    """The words, and their stems of each length, which are null for shorter words."""
+    """The words, and their stems of each length, which are null unless the word is longer."""
     yield words
     letters = pc.utf8_length(words)
     for length in STEM_LENGTHS:
-        yield pc.if_else(pc.greater_equal(letters, length), pc.utf8_replace_slice(words, length, 2**31, "*"), None)
+        yield pc.if_else(pc.greater(letters, length), pc.utf8_replace_slice(words, length, 2**31, "*"), None)
 
 
-def term_hits(texts: pa.LargeStringArray, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every time that a word has one of the terms: the text, the word's place among all words, and the term."""
-    words, wanted = split_words(plain(texts)), pa.array(terms, pa.large_string())
+def term_hits(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every time that a word has one of the terms: the word's place, and the term's."""
+    wanted = pa.array(terms, pa.large_string())
     numbers = np.column_stack([pc.index_in(form, wanted).fill_null(-1) for form in _forms(words.vocabulary)])
     places = np.flatnonzero((numbers >= 0).any(axis=1)[words.codes])
     found = numbers[words.codes[places]]
     place, form = np.nonzero(found >= 0)
-    return words.owners[places[place]], places[place], found[place, form]
+    return places[place], found[place, form]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,33 +66,53 @@ def _distinct_words(texts: pa.LargeStringArray) -> list[list[str]]:
 
 
 def _terms_of(word: Column) -> Column:
-    stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
+    stems = (F.when(F.length(word) > size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
     return F.array(word, *stems)
 
 
-def mine_terms(examples: DataFrame, max_terms: int) -> MinedTerms:
-    """At most ``max_terms`` terms that explain the toxic ones among distinct texts with a ``label``.
+def _likelihood_gain(toxic_share: float) -> Column:
+    """How much better a term's own share of toxic examples explains their labels than the overall share does."""
 
-    Terms found mostly in toxic examples are candidates. Every toxic example nominates only its few best, so the many
-    rare words that happen to stand beside an insult, or in near copies of one text, do not become terms.
-    """
+    def gain(count: Column, expected_share: float) -> Column:
+        return F.zeroifnull(count * F.ln(count / F.col("all") / expected_share))
+
+    return gain(F.col("toxic"), toxic_share) + gain(F.col("all") - F.col("toxic"), 1 - toxic_share)
+
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Each ``term`` found mostly in toxic examples, with its ``merit``. A stem must beat every term that it covers."""
     counts = examples.mapInArrow(_count_terms, "term string, all long, toxic long").where(F.isnotnull("term"))
     totals = counts.groupBy("term").agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
+    toxic_share = examples.select((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     # Of terms with equal counts, the one that matches fewest other words is best.
     merit = F.struct(
-        (F.col("toxic") / (F.col("all") + 2)).alias("precision"),
+        _likelihood_gain(toxic_share).alias("gain"),
         (~F.col("term").endswith("*")).alias("is_word"),
         F.length("term").alias("length"),
         "term",
     )
-    candidates = totals.where(F.col("toxic") >= F.greatest(F.lit(2), _MIN_PRECISION * F.col("all")))
+    return (
+        totals.where(F.col("toxic") >= F.greatest(F.lit(2), max(_MIN_PRECISION, toxic_share) * F.col("all")))
+        .select(merit.alias("merit"), F.explode(_terms_of(F.col("term"))).alias("term"))
+        .groupBy("term")
+        .agg(F.max("merit").alias("merit"))
+        .where(F.col("term") == F.col("merit.term"))
+    )
+
+
+def mine_terms(examples: DataFrame, max_terms: int) -> MinedTerms:
+    """At most ``max_terms`` terms that explain the toxic ones among distinct texts with a ``label``.
+
+    Every toxic example nominates only its few best candidates, so the many rare words that happen to stand beside an
+    insult, or in near copies of one text, do not become terms.
+    """
     words = examples.where(F.col("label") == 1).select(
         F.xxhash64("text").alias("example"), per_text(_distinct_words, "array<string>").alias("words")
     )
     best_of_each_word = (
         words.select("example", F.explode_outer("words").alias("word"))
         .withColumn("term", F.explode(_terms_of(F.col("word"))))
-        .join(candidates.select("term", merit.alias("merit")), "term")
+        .join(_candidates(examples), "term")
         .repartition("example")
         .groupBy("example", "word")
         .agg(F.max("merit").alias("merit"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quaywatch.llm.toxicity.terms import STEM_LENGTHS, MinedTerms, term_hits
+from quaywatch.llm.words import plain, split_words
 
 # The label model holds one row for each combination of votes that occurs, so their number must be bounded.
 MAX_VOTERS = 22
@@ -15,12 +16,16 @@ MAX_VOTERS = 22
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires if at least ``min_hits`` words have one of its ``terms``, or if its RE2 ``pattern`` is in the raw text."""
+    """Fires if its RE2 ``pattern`` is in the raw text, or if enough words have one of its ``terms``.
+
+    Enough is at least ``min_hits`` words, and at least ``min_share`` of all.
+    """
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     min_hits: int = 1
+    min_share: float = 0.0
     says_toxic: bool = True
 
     def __post_init__(self):
@@ -29,7 +34,8 @@ class Voter:
 
 
 def _lexicon(name: str, terms: str, says_toxic: bool = True) -> Voter:
-    return Voter(name, tuple(terms.split()), says_toxic=says_toxic)
+    """A voter for the listed terms, and for each stem as a word of its own."""
+    return Voter(name, tuple(sorted({*terms.split(), *terms.replace("*", "").split()})), says_toxic=says_toxic)
 
 
 # Common abusive and courteous wording. What is particular to a corpus or language is mined from labelled examples.
@@ -51,13 +57,16 @@ VOTERS = (
 
 
 def mined_voters(mined: MinedTerms) -> list[Voter]:
-    """For each kind of mined term, a voter that needs one hit and one that needs two."""
-    return [
-        Voter(f"{kind}_terms_{times}", terms, min_hits=hits)
-        for kind, terms in mined._asdict().items()
-        for times, hits in (("once", 1), ("twice", 2))
-        if terms
+    """Voters from eager to strict, since a long and harmless text may well hold one loose term."""
+    terms = mined.leading + mined.supporting
+    voters = [
+        Voter("leading_term", mined.leading),
+        Voter("supporting_term", mined.supporting),
+        Voter("two_mined_terms", terms, min_hits=2),
+        Voter("many_mined_terms", terms, min_hits=4),
+        Voter("dense_mined_terms", terms, min_hits=2, min_share=0.005),
     ]
+    return [voter for voter in voters if voter.terms]
 
 
 class Panel:
@@ -72,12 +81,15 @@ class Panel:
 
     def _examine(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which voters fire on each text, and the text and term of every hit."""
-        owners, places, terms = term_hits(texts, self.terms)
+        words = split_words(plain(texts))
+        places, terms = term_hits(words, self.terms)
+        owners = words.owners[places]
         votes = np.zeros((len(texts), len(self.voters)), bool)
         for number, (voter, uses_term) in enumerate(zip(self.voters, self._uses_term)):
             own = np.flatnonzero(uses_term[terms])
             one_per_word = own[np.unique(places[own], return_index=True)[1]]
-            votes[:, number] = np.bincount(owners[one_per_word], minlength=len(texts)) >= voter.min_hits
+            enough = np.maximum(voter.min_hits, voter.min_share * np.diff(words.bounds))
+            votes[:, number] = np.bincount(owners[one_per_word], minlength=len(texts)) >= enough
             if voter.pattern:
                 votes[:, number] |= pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)
         return votes, owners, terms
