@@ -70,7 +70,8 @@ def _maximise(votes: np.ndarray, counts: np.ndarray, toxic: np.ndarray, says_tox
     parents = _dependency_forest(joint)
     seen = joint[..., voters, parents]
     # A voter without a parent is treated as if its parent always abstained.
-    seen[:, :, 0, parents < 0] = seen.sum(axis=2)[..., parents < 0]
+    seen[:, :, 0, parents < 0] += seen[:, :, 1, parents < 0]
+    seen[:, :, 1, parents < 0] = 0
     fired = seen[:, 1] + np.where([~says_toxic, says_toxic], _FIRINGS_FOR, _FIRINGS_AGAINST)[:, None]
     firing = (fired / (fired + seen[:, 0] + _ABSTENTIONS)).transpose(0, 2, 1)
     accuracies = fired.sum(axis=1)[says_toxic.astype(int), voters] / fired.sum(axis=(0, 1))
