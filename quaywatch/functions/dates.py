@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.text import Text, first_match, has_match, head, strip, substitute, using
 
+MICROS_PER_SECOND = 1_000_000
+_EPOCH = date(1970, 1, 1)
+
 # English month names; their first three letters are accepted too.
 MONTHS = "january february march april may june july august september october november december".split()
 
@@ -29,6 +32,16 @@ def moment(when: datetime | date) -> Column:
     return F.lit(when.isoformat()).cast("timestamp_ntz")
 
 
+def to_micros(timestamp: str) -> Column:
+    """A ``timestamp_ntz`` column as microseconds since 1970, whatever the session's time zone."""
+    return ((F.col(timestamp) - moment(_EPOCH)).cast("decimal(24,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
+
+
 def day_of(timestamp: str) -> Column:
     """The calendar date of a timestamp column."""
     return F.col(timestamp).cast("date")

@@ -90,6 +90,9 @@ def export_assessments_csv(
     csv_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Export the assessment sheet as CSV for sign-off, replacing an earlier export, and return it as read back."""
+    """Export the assessment sheet as CSV for sign-off, replacing an earlier export, and return it as read back.
+
+    The folder that holds the new files is logged, and ``list_stage`` gives their paths at any time.
+    """
     sheet = views.sheet(_notices(spark, data_dir, store_dir), bundle_id, status, include_unbundled)
     return read_csv(spark, overwrite_stage(sheet, csv_dir, compression="none"), sheet.schema)

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.functions.sizes import GB
+from quaywatch.functions.sizes import GB, MB
 from quaywatch.operators.spreading import spread_for_writing
 from quaywatch.plans.staging import listings, loading
 from quaywatch.sources.csv_files import read_csv
-from quaywatch.sources.stage import current_folder, list_files, overwrite_stage
+from quaywatch.sources.stage import list_files, overwrite_stage, stage_folders, staged_schema
 from quaywatch.sources.store import Store
-from quaywatch.sources.tables import read_table, schema_of
+from quaywatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,7 @@ def bulk_unload_and_load(
     data_dir: str,
     table: str = "customer",
     loads: int = 5,
+    max_file_bytes: int | None = None,
     stage_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -34,7 +35,7 @@ def bulk_unload_and_load(
     Returns each distinct row of the copy with its number of ``copies``, which shows any row that a load changed.
     """
     source = spread_for_writing(read_table(spark, data_dir, table))
-    folder = overwrite_stage(source, stage_dir)
+    folder = overwrite_stage(source, stage_dir, max_file_bytes=max_file_bytes)
     log.info("staged %d files of %d bytes in all", *loading.folder_size(spark, folder))
     store, target = Store(spark, store_dir), f"{table}_copy"
     loading.empty_target(store, target, source.schema)
@@ -55,27 +56,59 @@ def unload_gzip_csv(
     return read_csv(spark, overwrite_stage(source, stage_dir, max_file_bytes=max_file_bytes), source.schema)
 
 
+def stage_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "orders",
+    max_file_bytes: int = 16 * MB,
+    stage_dir: str | None = None,
+    compacted_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Take any Parquet table through a size-capped unload, a compaction and a load, and return the loaded copy.
+
+    The schema comes from the table. The copy is emptied and filled in one step, so a failed load changes nothing.
+    """
+    source = read_table(spark, data_dir, table)
+    staged = overwrite_stage(source, stage_dir, max_file_bytes=max_file_bytes)
+    log.info("staged %d files of %d bytes in all", *loading.folder_size(spark, staged))
+    compacted = loading.compact_folder(spark, staged, source.schema, compacted_dir)
+    log.info("compacted them to %d files of %d bytes in all", *loading.folder_size(spark, compacted))
+    store, target = Store(spark, store_dir), f"{table}_copy"
+    with store.transaction():
+        loading.empty_target(store, target, source.schema)
+        loading.load_folder(store, target, compacted, source.schema, force=True)
+    return store.read(target)
+
+
 def list_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """List the files on a stage with their sizes and modification times."""
-    return list_files(spark, current_folder(spark, stage_dir))
+    """List the files of a stage or an export with their sizes and modification times."""
+    return list_files(spark, stage_folders(spark, stage_dir))
 
 
 def preview_stage(spark: SparkSession, stage_dir: str, fields: int = 3, rows: int = 10) -> DataFrame:
     """Show the first fields of a few staged records, to see that the columns line up before loading."""
-    return loading.leading_fields(spark, current_folder(spark, stage_dir), fields, rows)
+    return loading.leading_fields(spark, stage_folders(spark, stage_dir), fields, rows)
 
 
-def load_stage(spark: SparkSession, stage_dir: str, table: str, store_dir: str, force: bool = False) -> DataFrame:
-    """Load the files of a stage that a stored table has not seen yet, and count the rows loaded and stored."""
-    store = Store(spark, store_dir)
-    appended = loading.load_folder(store, table, current_folder(spark, stage_dir), schema_of(table), force)
+def load_stage(
+    spark: SparkSession, stage_dir: str, table: str, store_dir: str, force: bool = False, columns: str | None = None
+) -> DataFrame:
+    """Load the files of a stage that a stored table has not seen yet, and count the rows loaded and stored.
+
+    ``columns``, such as 'id bigint, name string', is needed only for other tools' files of an unknown table.
+    """
+    store, schema = Store(spark, store_dir), staged_schema(spark, stage_dir, table, columns)
+    appended = loading.load_folder(store, table, stage_folders(spark, stage_dir), schema, force)
     return loading.load_report(appended, store.read(table))
 
 
-def compact_stage(spark: SparkSession, stage_dir: str, table: str, target_dir: str) -> DataFrame:
+def compact_stage(
+    spark: SparkSession, stage_dir: str, table: str, target_dir: str, columns: str | None = None
+) -> DataFrame:
     """Rewrite the staged files of a table as well-sized ones on another stage, and list those."""
-    compacted = loading.compact_folder(spark, current_folder(spark, stage_dir), schema_of(table).names, target_dir)
-    return list_files(spark, compacted)
+    schema = staged_schema(spark, stage_dir, table, columns)
+    return list_files(spark, loading.compact_folder(spark, stage_folders(spark, stage_dir), schema, target_dir))
 
 
 def pending_files(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:

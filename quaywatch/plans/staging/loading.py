@@ -1,5 +1,6 @@
 """Loading, previewing and compacting folders of CSV files."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,18 +9,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quaywatch.operators.merges import missing_from
 from quaywatch.plans.staging.listings import SMALLEST_GOOD_FILE
-from quaywatch.sources.csv_files import read_csv
+from quaywatch.sources.csv_files import read_checked_csv, read_csv
 from quaywatch.sources.stage import list_files, overwrite_stage
 from quaywatch.sources.store import Store
 from quaywatch.sources.tables import empty_table, in_portions, small_table
 
+Folders = str | Sequence[str]
+
 FILE_VERSION = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
 # Spark's reader takes its paths as a list, so a long backlog is handed to it in portions.
 FILES_PER_READ = 20_000
 
-# Aiming at this multiple of the smallest good size keeps a whole number of equal files within 1 to 2.1 times that size.
-_COMPACTION_HEADROOM = 1.4
+# The most that compaction aims at, and the largest good size, as multiples of the smallest good size.
+_AIM, _LARGEST = 2.0, 2.5
 
 
 def load_record(table: str) -> str:
@@ -34,34 +37,44 @@ def empty_target(store: Store, table: str, schema: StructType) -> None:
         store.create(load_record(table), StructType.fromDDL(FILE_VERSION))
 
 
-def load_folder(
-    store: Store,
-    table: str,
-    folder: str,
-    schema: StructType,
-    force: bool = False,
-    files_per_read: int = FILES_PER_READ,
+def load_new_files(
+    store: Store, table: str, files: DataFrame, schema: StructType, files_per_read: int = FILES_PER_READ
 ) -> DataFrame:
-    """Append the folder's files to a table and return the appended rows.
+    """Append the listed files to a table, except those loaded before with the same size and modification time.
 
-    Unless forced, files already loaded with the same path, size and modification time are skipped. Rows and the
-    record of their files are published together, so a failed load adds nothing and a repeated one nothing twice.
+    Rows and the record of their files are published together, so a failed load adds nothing and a repeated one nothing
+    twice. Returns the appended rows.
     """
     spark, record = store.spark, load_record(table)
-    files = list_files(spark, folder)
-    if not force and store.has(record):
+    if store.has(record):
         files = missing_from(store.read(record), files, files.columns)
     appended = empty_table(spark, schema)
     with store.transaction():
         if not store.has(table):
             store.create(table, schema)
         for portion in in_portions(files, files_per_read):
-            rows = read_csv(spark, [file.file_path for file in portion], schema)
+            rows = read_checked_csv(spark, [file.file_path for file in portion], schema)
             written = store.write_all(append={table: rows, record: small_table(spark, portion, files.schema)})
             appended = appended.unionByName(written[table])
     return appended
 
 
+def load_folder(
+    store: Store,
+    table: str,
+    folders: Folders,
+    schema: StructType,
+    force: bool = False,
+    files_per_read: int = FILES_PER_READ,
+) -> DataFrame:
+    """:func:`load_new_files` for the files below some folders. A forced load appends them all, in one read."""
+    files = list_files(store.spark, folders)
+    if not force:
+        return load_new_files(store, table, files, schema, files_per_read)
+    rows = read_checked_csv(store.spark, folders, schema)
+    return store.write_all(append={table: rows, load_record(table): files})[table]
+
+
 def load_report(appended: DataFrame, table: DataFrame, *control_totals: Column) -> DataFrame:
     """One row on a load: ``rows_loaded``, the target's ``table_rows`` after it, and any aggregates of the target."""
     rows_loaded = appended.select(F.count("*")).scalar().alias("rows_loaded")
@@ -73,28 +86,51 @@ def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return tuple(list_files(spark, folder).select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first())
 
 
-def leading_fields(spark: SparkSession, folder: str, fields: int = 3, rows: int = 10) -> DataFrame:
+def leading_fields(spark: SparkSession, folders: Folders, fields: int = 3, rows: int = 10) -> DataFrame:
     """A look at staged files without a schema: the first fields of some records, as ``field_1``, ``field_2``, ..."""
-    records = read_csv(spark, folder)
+    records = read_csv(spark, folders)
     records = records.toDF(*(f"field_{place}" for place in range(1, len(records.columns) + 1)))
     shown = [f"field_{place}" for place in range(1, fields + 1)]
     absent = {name: F.lit(None).cast("string") for name in shown[len(records.columns) :]}
     return records.withColumns(absent).select(*shown).limit(rows)
 
 
+def compacted_records(spark: SparkSession, folders: Folders, columns: Sequence[str], smallest: int) -> DataFrame:
+    """The records of all files as text, in partitions that each make one file of 1 to 2.5 times ``smallest``.
+
+    Whole files are packed into partitions by size, of which the last may stay small. Only the records of files that are
+    too large are shuffled, because a task cannot read part of a gzip file.
+    """
+    size, largest = F.col("size_bytes"), int(_LARGEST * smallest)
+    packable, oversized = F.when(size <= largest, size), F.when(size > largest, size)
+    sizes = list_files(spark, folders).select(F.sum(packable), F.max(packable), F.sum(oversized)).first()
+    packable_bytes, widest, oversized_bytes = (value or 0 for value in sizes)
+
+    def files_for(total_bytes: int) -> int:
+        return max(1, math.ceil(total_bytes / (_AIM * smallest)))
+
+    # The scan packs files by these settings, which must not change for other jobs of the session.
+    packer = spark.newSession()
+    task_bytes = packable_bytes // files_for(packable_bytes) + widest + 1
+    packer.conf.set("spark.sql.files.maxPartitionBytes", min(task_bytes, largest))
+    packer.conf.set("spark.sql.files.openCostInBytes", 0)
+    packer.conf.set("spark.sql.files.minPartitionNum", 1)
+    records = read_checked_csv(packer, folders, StructType([StructField(name, StringType()) for name in columns]))
+    if not oversized_bytes:
+        return records
+    is_oversized = F.col("_metadata.file_size") > largest
+    return records.where(~is_oversized).union(records.where(is_oversized).repartition(files_for(oversized_bytes)))
+
+
 def compact_folder(
     spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
+    folders: Folders,
+    schema: StructType,
     stage_dir: str | None = None,
     smallest: int = SMALLEST_GOOD_FILE,
 ) -> str:
-    """Rewrite a folder's records as equal files of about 1.4 times ``smallest`` and return the new folder.
+    """Rewrite the files below some folders as well-sized ones on a stage, and return the new folder.
 
-    Every header must name ``columns``. Fields are carried as text, so no value is parsed or reformatted. Records are
-    dealt out evenly, which also breaks up files that are too large. The source files stay as they are.
+    Every header must name the schema's columns. No value is parsed or reformatted, and the source files stay.
     """
-    _, total_bytes = folder_size(spark, folder)
-    files = max(1, round(total_bytes / (_COMPACTION_HEADROOM * smallest)))
-    records = read_csv(spark, folder, StructType([StructField(name, StringType()) for name in columns]))
-    return overwrite_stage(records.repartition(files), stage_dir)
+    return overwrite_stage(compacted_records(spark, folders, schema.names, smallest), stage_dir, schema=schema)

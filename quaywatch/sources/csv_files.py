@@ -4,17 +4,15 @@ The dialect is RFC 4180 with line feeds: a header line, fields quoted where need
 field and an empty string is ``""``, so no text is reserved to mean null. Other tools' files may end lines with CRLF.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quaywatch.functions.sizes import MB
-from quaywatch.sources.filesystem import literal_path, small_input_bytes
+from quaywatch.sources.filesystem import literal_paths
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
@@ -29,8 +27,12 @@ WRITE_OPTIONS = {
     "zlib.compress.level": "FOUR",
 }
 
-# Below this, measuring an input is quicker than starting Python on the executors.
-_MEASURED_BYTES_PER_CORE = 8 * MB
+_ALL_FILES = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "recursiveFileLookup": True}
+
+# Row widths are counted in steps of about 9%. Each class of widths is another pass, and must save this share of files.
+_STEPS_PER_DOUBLING = 8
+_MAX_WIDTH_CLASSES = 4
+_WORTH_A_PASS = 0.05
 
 # The most bytes that a value of each type takes in a file.
 _WIDEST_VALUE = {
@@ -47,51 +49,89 @@ _WIDEST_VALUE = {
 }
 
 
-def read_options() -> dict:
-    """Reader options for batch and stream alike. A malformed row or damaged file fails the read."""
-    return {
-        **_DIALECT,
-        "multiLine": True,
-        "mode": "FAILFAST",
-        "unescapedQuoteHandling": "RAISE_ERROR",
-        "ignoreCorruptFiles": False,
-        "ignoreMissingFiles": False,
-        "recursiveFileLookup": True,
-        # Spark reads an empty field as this marker and the marker as null; one that no file holds lets "" stay text.
-        "nullValue": uuid4().hex,
-    }
+class MalformedCsvError(ValueError):
+    """A file cannot be read without losing rows."""
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read files or folders. Their headers must name the schema's columns in order, in any case.
 
-    Without a schema every field is text.
+    Without a schema every field is text. A malformed row or a damaged file fails the read.
     """
-    reader = spark.read.options(**read_options())
+    reader = spark.read.options(**_DIALECT, **_ALL_FILES).options(
+        multiLine=True,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+        # Spark reads an empty field as this marker and the marker as null; one that no file holds lets "" stay text.
+        nullValue=uuid4().hex,
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv([literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)])
+    return reader.csv(literal_paths(paths))
+
+
+def read_checked_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+    """:func:`read_csv` for files that others may have written, after checking that each file's quotes come in pairs.
+
+    Spark's parser takes a quote that is never closed for a field that lasts to the end of the file.
+    """
+    rows = read_csv(spark, paths, schema)
+    lines = spark.read.options(**_ALL_FILES).format("text").load(literal_paths(paths))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unbalanced = lines.where(quotes % 2 == 1).groupBy("_metadata.file_path").count().where(F.col("count") % 2 == 1)
+    if file := unbalanced.first():
+        raise MalformedCsvError(f"a quote is never closed in {file.file_path}")
+    return rows
 
 
 def write_csv(rows: DataFrame, folder: str, compression: str = "gzip", max_file_bytes: int | None = None) -> None:
-    """Add the rows to a folder as files with headers, none above ``max_file_bytes`` before compression.
+    """Add the rows to a folder as files with headers, side by side, none above ``max_file_bytes`` before compression.
 
-    Unless a small input fits under the cap as a whole, each task starts a new file whenever the next row would not
-    fit. Its n-th file goes to the subfolder ``chunk=n``.
+    Spark caps files only by their number of rows. So the rows are measured, and each of a few classes of widths is
+    written with as many rows to a file as fit at the class's widest. That takes several passes, so the rows must be the
+    same each time that they are read; nothing is shuffled or sorted.
     """
-    writer = rows.write
-    if max_file_bytes is not None:
-        room = max_file_bytes - sum(len(name.replace('"', '""').encode()) + 3 for name in rows.columns)
-        row_bytes = sum(map(_field_bytes, rows.schema))
-        is_small = small_input_bytes(rows, _MEASURED_BYTES_PER_CORE) is not None
-        if not is_small or rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0] > room:
-            writer = _with_chunk_numbers(rows, row_bytes, room).write.partitionBy("chunk")
-    writer.mode("append").options(**WRITE_OPTIONS, compression=compression).csv(folder)
+    if len(rows.columns) == 1 and not rows.where(_column(rows.schema[0]).isNull()).isEmpty():
+        raise ValueError("a null in a table's only column would be a blank line, which readers skip")
+
+    def write(part: DataFrame, **options: int) -> None:
+        part.write.mode("append").options(**WRITE_OPTIONS, **options, compression=compression).csv(folder)
+
+    if max_file_bytes is None:
+        return write(rows)
+    room = max_file_bytes - sum(len(name.replace('"', '""').encode()) + 3 for name in rows.columns)
+    row_bytes = sum(map(_field_bytes, rows.schema))
+    for narrower, widest in pairwise([0, *_class_widths(rows, row_bytes, room)]):
+        write(rows.where(row_bytes.between(narrower + 1, widest)), maxRecordsPerFile=room // widest)
+
+
+def _class_widths(rows: DataFrame, row_bytes: Column, room: int) -> list[int]:
+    """The widest row of each class, ascending. Classes are split, the best split first, while that saves files."""
+    step = F.floor(F.log2(row_bytes) * _STEPS_PER_DOUBLING).alias("step")
+    counts = dict(rows.groupBy(step).agg(F.max(row_bytes), F.count("*")).drop("step").collect()) or {1: 0}
+    widths = {max(counts)}
+    if max(counts) > room:
+        raise ValueError(f"a row of up to {max(counts)} bytes does not fit under the file size cap")
+
+    def files(widths: set[int]) -> float:
+        needs = (count / (room // min(width for width in widths if width >= own)) for own, count in counts.items())
+        return sum(needs) + len(widths)
+
+    while len(widths) < _MAX_WIDTH_CLASSES:
+        finer = min((widths | {width} for width in sorted(counts)), key=files)
+        if files(finer) > (1 - _WORTH_A_PASS) * files(widths):
+            break
+        widths = finer
+    return sorted(widths)
+
+
+def _column(field: StructField) -> Column:
+    return F.col("`" + field.name.replace("`", "``") + "`")
 
 
 def _field_bytes(field: StructField) -> Column:
     """An upper bound on the written size of a field and its separator."""
-    value = F.col(field.name)
+    value = _column(field)
     kind = field.dataType.typeName()
     if isinstance(field.dataType, StringType):
         width = F.octet_length(F.replace(value, F.lit('"'), F.lit('""'))) + 2
@@ -100,30 +140,3 @@ def _field_bytes(field: StructField) -> Column:
     else:
         width = F.lit(_WIDEST_VALUE[kind])
     return F.when(value.isNull(), 0).otherwise(width).cast("bigint") + 1
-
-
-def _with_chunk_numbers(rows: DataFrame, row_bytes: Column, room: int) -> DataFrame:
-    """Cut each partition into consecutive chunks of at most ``room`` bytes, numbered in a ``chunk`` column.
-
-    Spark caps files only by row count, which cannot bound the bytes of free text without making every file tiny.
-    A running total over Arrow batches needs neither a shuffle nor a measuring pass.
-    """
-
-    def number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, free = 0, room
-        for batch in batches:
-            widths = batch.column(-1).to_numpy()
-            if widths.max(initial=0) > room:
-                raise ValueError(f"a row of up to {widths.max()} bytes does not fit under the file size cap")
-            offsets = np.concatenate([[0], np.cumsum(widths)])
-            chunks = np.full(len(widths), chunk, dtype=np.int64)
-            while offsets[-1] > free:
-                first_over = np.searchsorted(offsets, free, side="right") - 1
-                chunk += 1
-                chunks[first_over:] = chunk
-                free = offsets[first_over] + room
-            free -= offsets[-1]
-            yield batch.set_column(batch.num_columns - 1, "chunk", pa.array(chunks))
-
-    measured = rows.select("*", row_bytes.alias("_row_bytes"))
-    return measured.mapInArrow(number_chunks, StructType([*rows.schema, StructField("chunk", LongType())]))

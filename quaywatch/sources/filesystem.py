@@ -1,6 +1,7 @@
 """Paths, sizes and small files on whichever file system Spark itself uses for a path (local, HDFS, object stores)."""
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def literal_paths(paths: str | Sequence[str]) -> list[str]:
+    """One path or several, each as a :func:`literal_path`."""
+    return [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
+
+
 def small_input_bytes(rows: DataFrame, bytes_per_core: int) -> int | None:
     """The size of the rows' files if there is less than a file and ``bytes_per_core`` for each core; otherwise None."""
     spark, files = rows.sparkSession, rows._jdf.inputFiles()

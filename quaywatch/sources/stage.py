@@ -1,44 +1,77 @@
-"""Stages: places where CSV files are put for loading or for other tools to pick up."""
+"""Stages: places where CSV files are put for loading or for other tools to pick up.
 
+A stage holds the files that other tools have put below it, and those of the library's latest unload. Unloads lie in
+``_unloads``, which readers of the stage pass over as hidden, so replaced ones are never read by accident.
+"""
+
+import logging
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quaywatch.functions.dates import from_micros
 from quaywatch.sources.csv_files import write_csv
-from quaywatch.sources.filesystem import child, literal_path
+from quaywatch.sources.filesystem import Folder, child, literal_paths
+from quaywatch.sources.schemas import SCHEMAS
 from quaywatch.sources.versions import Versions
 from quaywatch.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
+_UNLOADS = "_unloads"
 _SPLITS_PER_LISTING_TASK = 1000
 
 
 def overwrite_stage(
-    rows: DataFrame, stage_dir: str | None = None, compression: str = "gzip", max_file_bytes: int | None = None
+    rows: DataFrame,
+    stage_dir: str | None = None,
+    compression: str = "gzip",
+    max_file_bytes: int | None = None,
+    schema: StructType | None = None,
 ) -> str:
-    """Replace what is on a stage by ``rows`` as CSV files with headers, and return the folder that holds them.
+    """Replace a stage's unload by ``rows`` as CSV files with headers, and return the folder that holds them.
 
-    The files go to a new folder of the stage, which becomes current once all are written. A failed unload therefore
-    leaves the earlier files in force, and a load that is still reading them can finish.
+    The files go to a new folder, which becomes current once all are written. A failed unload therefore leaves the
+    earlier files in force, and a load that is still reading them can finish. The stage remembers the ``schema`` to load
+    them with, by default that of the rows. Files of other tools cannot be replaced, so a stage with any is refused.
     """
-    stage_dir = stage_dir or new_folder(rows.sparkSession, "stage")
-    versions = Versions(rows.sparkSession, stage_dir)
-    name = uuid4().hex
+    spark = rows.sparkSession
+    stage_dir = stage_dir or new_folder(spark, "stage")
+    if foreign := [name for name in Folder(spark, stage_dir).names() if not name.startswith(("_", "."))]:
+        raise FileExistsError(f"{stage_dir} holds {foreign[0]}, which an unload would not replace; use another stage")
+    versions, name = Versions(spark, stage_dir), child(_UNLOADS, uuid4().hex)
     write_csv(rows, child(stage_dir, name), compression, max_file_bytes)
-    versions.publish({"folder": name})
+    versions.publish({"folder": name, "schema": (schema or rows.schema).jsonValue()})
+    log.info("the files of %s are now those in %s", stage_dir, child(stage_dir, name))
     return child(stage_dir, name)
 
 
-def current_folder(spark: SparkSession, stage_dir: str) -> str:
-    """Where a stage's files are: the folder of its last unload, or the stage itself if other tools fill it."""
+def stage_folders(spark: SparkSession, stage_dir: str) -> list[str]:
+    """Where a stage's files are: the stage itself, followed by the folder of its latest unload if there is one."""
     name = Versions(spark, stage_dir).current.get("folder")
-    return child(stage_dir, name) if name else str(stage_dir)
+    return [str(stage_dir), child(stage_dir, name)] if name else [str(stage_dir)]
+
+
+def staged_schema(spark: SparkSession, stage_dir: str, table: str, columns: str | None = None) -> StructType:
+    """The schema to read a stage with: ``columns`` in DDL, else that of its latest unload, else the table's own."""
+    if not columns and (unloaded := Versions(spark, stage_dir).current.get("schema")):
+        return StructType.fromJson(unloaded)
+    if not columns and table not in SCHEMAS:
+        raise LookupError(f"nothing was unloaded to {stage_dir} and {table} is not a known table; give its columns")
+    return StructType.fromDDL(columns or SCHEMAS[table])
+
+
+def as_listing(files: DataFrame) -> DataFrame:
+    """Rows of Spark's binary file source as ``file_path``, ``size_bytes`` and ``modified_at`` (UTC)."""
+    modified_at = from_micros(F.unix_micros("modificationTime"))
+    return files.select("path", "length", modified_at).toDF("file_path", "size_bytes", "modified_at")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``modified_at`` (UTC) of the data files below a folder. None is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-    utc = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
-    listing = files.select("path", "length", utc).toDF("file_path", "size_bytes", "modified_at")
+def list_files(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
+    """The data files below some folders, :func:`as_listing`. None is opened."""
+    listing = as_listing(spark.read.load(literal_paths(folders), "binaryFile", recursiveFileLookup=True))
     # Spark plans its tasks as if the files were to be read, which would be a task for every large file.
     return listing.coalesce(listing.rdd.getNumPartitions() // _SPLITS_PER_LISTING_TASK + 1)

@@ -19,8 +19,9 @@ def schema_of(name: str) -> StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema, so that no file is opened before a job runs."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(child(data_dir, f"{name}.parquet")))
+    """A table with its declared schema, which spares opening a file, or else with the schema of its files."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(literal_path(child(data_dir, f"{name}.parquet")))
 
 
 def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:

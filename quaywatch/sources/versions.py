@@ -8,27 +8,37 @@ import json
 
 from pyspark.sql import SparkSession
 
-from quaywatch.sources.filesystem import Folder, child
+from quaywatch.sources.filesystem import Folder, child, literal_path
+
+_FOLDER = "_versions"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the same thing first. Nothing of this run was published, so it can simply be repeated."""
 
 
+def documents_pattern(root: str) -> str:
+    """A path pattern that matches one more file whenever something is published below ``root``."""
+    return child(literal_path(root), _FOLDER, "*.json")
+
+
 class Versions:
     """Numbered JSON documents in ``<root>/_versions``, of which the highest is ``current``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._folder = Folder(spark, child(root, "_versions"))
-        numbers = (int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json"))
-        self._number = max(numbers, default=0)
+        self._folder = Folder(spark, child(root, _FOLDER))
+        self._number = 0
         self.refresh()
 
     def refresh(self) -> None:
-        """Move on to the newest document."""
-        while self._folder.has(f"{self._number + 1}.json"):
-            self._number += 1
+        """Move on to the newest document. Numbers have no gaps, so doubling steps find it without a listing."""
+        step = 1
+        while step:
+            if self._folder.has(f"{self._number + step}.json"):
+                self._number, step = self._number + step, step * 2
+            else:
+                step //= 2
         self.current: dict = json.loads(self._folder.read_text(f"{self._number}.json")) if self._number else {}
 
     def publish(self, changes: dict) -> None:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quaywatch.functions.dates import day_of
-from quaywatch.operators.merges import missing_from
-from quaywatch.plans.regression.error_rates import SNAPSHOT_HOUR, SNAPSHOT_KEY, daily_rates
+from quaywatch.plans.regression.error_rates import SNAPSHOT_HOUR, daily_rates, new_snapshots
 from quaywatch.sources.schemas import SNAPSHOTS
 from quaywatch.sources.store import Store
 from quaywatch.sources.workspace import cached
@@ -36,7 +35,7 @@ def snapshot_writer(statements: DataFrame, store: Store) -> DataStreamWriter:
             .where(F.col("last_arrival") > F.col("created_at"))
             .drop("last_arrival")
         )
-        with cached(missing_from(store.read(SNAPSHOTS), closed, SNAPSHOT_KEY)) as new_days:
+        with cached(new_snapshots(store.read(SNAPSHOTS), closed)) as new_days:
             if new_days.count():
                 store.append(SNAPSHOTS, new_days)
 

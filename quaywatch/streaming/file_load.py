@@ -1,17 +1,41 @@
 """Loading CSV files as they land."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quaywatch.sources.csv_files import read_options
+from quaywatch.plans.staging.loading import load_new_files
 from quaywatch.sources.filesystem import literal_path
+from quaywatch.sources.stage import as_listing, list_files, stage_folders
+from quaywatch.sources.store import Store
 from quaywatch.sources.tables import file_stream
+from quaywatch.sources.versions import documents_pattern
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_rows_writer(
-    spark: SparkSession, folder: str, schema: StructType, target: str, files_per_batch: int | None = None
+    store: Store, table: str, stage_dir: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataStreamWriter:
-    """Append the rows of each file in a folder to a Parquet target exactly once. A malformed row fails its batch."""
-    reader = file_stream(spark, schema, files_per_batch).options(**read_options(), enforceSchema=False)
-    return reader.csv(literal_path(folder)).writeStream.format("parquet").option("path", target)
+    """Append the rows of each file on a stage to a stored table exactly once. A malformed file fails its batch.
+
+    The stream is one of arrivals, and each batch is loaded as any other load is, with the same checks. An unload
+    arrives when it is published, so neither a half-written nor a replaced one is loaded.
+    """
+    spark = store.spark
+
+    def arrivals(path: str, is_data: bool) -> DataFrame:
+        reader = file_stream(spark, StructType.fromDDL(_BINARY_FILE), files_per_batch)
+        files = reader.load(path, "binaryFile", recursiveFileLookup=True)
+        return as_listing(files).withColumn("is_data", F.lit(is_data))
+
+    def load(arrived: DataFrame, _batch_id: int) -> None:
+        store.refresh()
+        files = arrived.where("is_data").drop("is_data")
+        for unload in stage_folders(spark, stage_dir)[1:]:
+            files = files.union(list_files(spark, unload))
+        load_new_files(store, table, files, schema)
+
+    landed, published = arrivals(literal_path(stage_dir), True), arrivals(documents_pattern(stage_dir), False)
+    return landed.union(published).writeStream.foreachBatch(load)

@@ -6,11 +6,12 @@ where it stopped. With ``every`` set to an interval such as '1 minute', it keeps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaywatch.plans.regression.error_rates import BASELINE_COLUMNS
 from quaywatch.plans.review.assessments import EDIT_EVENT
-from quaywatch.sources.filesystem import child
 from quaywatch.sources.schemas import ASSESSMENTS, DETECTION_QUERIES, REGISTRY, SNAPSHOTS
+from quaywatch.sources.stage import staged_schema
 from quaywatch.sources.store import Store, open_store
-from quaywatch.sources.tables import schema_of, stream_table
+from quaywatch.sources.tables import stream_table
 from quaywatch.streaming.assessments import assessment_writer
 from quaywatch.streaming.benchmark_progress import PROGRESS, progress_writer
 from quaywatch.streaming.detection_counts import COUNTS, count_writer
@@ -21,16 +22,22 @@ from quaywatch.streaming.running import run_stream
 
 def stream_landed_files(
     spark: SparkSession,
-    folder: str,
+    stage_dir: str,
     table: str,
-    target_dir: str,
+    store_dir: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    columns: str | None = None,
 ) -> DataFrame:
-    """Load the CSV files of a folder as they land, each exactly once, with the declared schema of ``table``."""
-    schema, target = schema_of(table), child(target_dir, table)
-    run_stream(landed_rows_writer(spark, folder, schema, target, files_per_batch), target_dir, table, every)
-    return spark.read.schema(schema).parquet(target)
+    """Load the CSV files of a stage into a stored table as they land, each exactly once.
+
+    ``columns``, such as 'id bigint, name string', is needed only for other tools' files of an unknown table.
+    """
+    store, schema = Store(spark, store_dir), staged_schema(spark, stage_dir, table, columns)
+    if not store.has(table):
+        store.create(table, schema)
+    run_stream(landed_rows_writer(store, table, stage_dir, schema, files_per_batch), store.root, table, every)
+    return store.read(table)
 
 
 def stream_daily_error_rate(
@@ -44,7 +51,7 @@ def stream_daily_error_rate(
     store = Store(spark, store_dir)
     statements = stream_table(spark, data_dir, "query_history", files_per_batch)
     run_stream(snapshot_writer(statements, store), store.root, SNAPSHOTS, every)
-    return store.read(SNAPSHOTS).drop("created_at")
+    return store.read(SNAPSHOTS).drop("created_at", *BASELINE_COLUMNS)
 
 
 def stream_assessment_upserts(

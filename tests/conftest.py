@@ -3,19 +3,27 @@ from pathlib import Path
 
 import pytest
 
+import quaywatch
 from quaywatch.session import get_session
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = get_session("local[*]", settings)
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.executorEnv.PYTHONPATH": str(Path(quaywatch.__file__).parent.parent),
+    }
+    session = get_session(os.environ.get("TEST_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

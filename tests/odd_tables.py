@@ -8,6 +8,7 @@ from tests.support import table_rows, write_tables
 # Columns that are left alone: keys and whatever is never null.
 KEPT = {
     "customer": "c_custkey",
+    "orders": "o_orderkey",
     "positions": "position_id account_id trade_date",
     "securities": "security_id cusip",
     "lookup_requests": "request_id account_id trade_date mix_draw",

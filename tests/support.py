@@ -1,6 +1,7 @@
 """Building small tables, running SQL on them, and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -13,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quaywatch.sources.schemas import SCHEMAS
+from quaywatch.sources import schemas
+
+# The library's tables, and one that it has to take as it finds it.
+SCHEMAS = schemas.SCHEMAS | {
+    "orders": """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
+        o_orderdate timestamp_ntz, o_orderpriority string"""
+}
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -128,3 +135,9 @@ def plan_of(result: DataFrame) -> str:
 def executed_plan(result: DataFrame) -> str:
     result.collect()
     return plan_of(result)
+
+
+def pushed_filters(result: DataFrame) -> str:
+    """The filters that reach the scans of a query."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return "\n".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(result.select("*"))))

@@ -8,7 +8,7 @@ from quaywatch.plans.portable_sql import portable_sql
 from quaywatch.plans.review import jobs
 from quaywatch.plans.review.views import SHEET_COLUMNS
 from quaywatch.sources.schemas import REJECTED_EVENTS
-from quaywatch.sources.stage import current_folder
+from quaywatch.sources.stage import stage_folders
 from quaywatch.sources.store import Store
 from quaywatch.streaming.jobs import stream_assessment_upserts
 from tests.support import assert_same_rows, by_key, event, notice, rows_of, sql_rows, table_rows, write_tables
@@ -110,6 +110,6 @@ def test_an_export_is_filtered_and_replaces_the_one_before(spark, mixed_notices,
     csv = str(tmp_path / "export")
     assert jobs.export_assessments_csv(spark, mixed_notices, include_unbundled=False, csv_dir=csv).count() == 6
     jobs.export_assessments_csv(spark, mixed_notices, bundle_id="a", status="Action Required", csv_dir=csv)
-    [file] = Path(current_folder(spark, csv)).glob("*.csv")
+    [file] = Path(stage_folders(spark, csv)[-1]).glob("*.csv")
     record = 'a/3,a,"",renames z,TBD,Action Required,Not Started,,,,007,false'
     assert file.read_text().splitlines() == [",".join(SHEET_COLUMNS), record]

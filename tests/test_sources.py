@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaywatch.sources.csv_files import read_csv, write_csv
-from quaywatch.sources.stage import current_folder, list_files, overwrite_stage
+from quaywatch.sources.stage import list_files, overwrite_stage, stage_folders
 from quaywatch.sources.store import Store
 from quaywatch.sources.versions import ConcurrentWriteError
 from quaywatch.sources.workspace import shared_folder
@@ -53,10 +53,9 @@ def test_extreme_values_of_every_type_survive_csv(spark, tmp_path, cap):
 
 def test_capped_files_stay_under_the_cap_and_are_well_filled(spark, tmp_path):
     draw, cap = random.Random(1), 20_000
-    texts = ['"é' * (4000 if place % 500 == 0 else draw.randint(0, 40)) for place in range(3000)]
+    texts = ['"é' * (4000 if place % 500 == 0 else draw.randint(0, 40)) for place in range(30_000)]
     rows = frame(spark, "id int, text string", enumerate(texts)).repartition(2)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "170"}):
-        write_csv(rows, str(tmp_path), max_file_bytes=cap)
+    write_csv(rows, str(tmp_path), max_file_bytes=cap)
     contents = [gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.csv.gz")]
     assert all(content.startswith(b"id,text\n") and len(content) <= cap for content in contents)
     assert sum(map(len, contents)) / len(contents) > 0.7 * cap
@@ -97,13 +96,27 @@ def test_a_small_table_is_cut_only_if_it_exceeds_the_cap(spark, tmp_path, cap, f
     assert len(list(tmp_path.rglob("*.csv.gz"))) == files
 
 
+@pytest.mark.parametrize("input_files", [1, 40])
+def test_an_unload_is_flat_however_its_input_is_stored(spark, tmp_path, input_files):
+    spark.range(0, 2000, 1, input_files).withColumn("a.b", F.hex("id")).write.parquet(str(tmp_path / "table"))
+    write_csv(spark.read.parquet(str(tmp_path / "table")), str(tmp_path / "csv"), max_file_bytes=5000)
+    assert all(path.is_file() for path in (tmp_path / "csv").iterdir())
+    plain = spark.read.csv(str(tmp_path / "csv"), header=True)
+    assert plain.columns == ["id", "a.b"] and plain.count() == 2000
+
+
+def test_a_null_that_would_be_a_blank_line_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="blank line"):
+        write_csv(frame(spark, "id int", [(1,), (None,)]), str(tmp_path))
+
+
 def test_overwriting_a_stage_replaces_its_files_unless_it_fails(spark, tmp_path):
     stage, schema = str(tmp_path / "stage [1]"), spark.range(0).schema
     overwrite_stage(spark.range(5), stage)
     overwrite_stage(spark.range(2), stage)
     with pytest.raises(Exception, match="broken"):
         overwrite_stage(failing(spark), stage)
-    assert ids(read_csv(spark, current_folder(spark, stage), schema)) == [0, 1]
+    assert ids(read_csv(spark, stage_folders(spark, stage), schema)) == [0, 1]
 
 
 def test_listing_gives_sizes_and_utc_times_in_any_session_zone(spark, tmp_path):

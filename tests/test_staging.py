@@ -2,6 +2,7 @@ import os
 import random
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from quaywatch.functions.sizes import MB
 from quaywatch.plans.staging import jobs, listings, loading
-from quaywatch.sources.csv_files import read_csv, write_csv
+from quaywatch.sources.csv_files import MalformedCsvError, read_csv, write_csv
 from quaywatch.sources.store import Store
-from tests.support import assert_same_rows, by_key, frame, rows_of, table_rows, write_tables
+from quaywatch.streaming.jobs import stream_landed_files
+from tests.support import assert_same_rows, by_key, frame, plan_of, rows_of, table_rows, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 3, day) for day in (23, 24, 25))
 FILES = "file_path string, folder string, size_bytes bigint"
@@ -91,13 +93,58 @@ def test_compaction_writes_well_sized_files_with_the_same_rows(spark, tmp_path):
     rows = spark.range(0, 20_000, 1, 40).select("id", F.when(F.col("id") % 9 > 0, F.md5(F.hex("id"))).alias("text"))
     write_csv(rows, str(tmp_path / "small"))
     staged = {path: path.read_bytes() for path in (tmp_path / "small").iterdir()}
-    folder = loading.compact_folder(spark, str(tmp_path / "small"), rows.columns, str(tmp_path / "large"), 50_000)
+    folder = loading.compact_folder(spark, str(tmp_path / "small"), rows.schema, str(tmp_path / "large"), 50_000)
     sizes = [path.stat().st_size for path in Path(folder).glob("*.csv.gz")]
     assert 1 < len(sizes) < 10 and all(50_000 <= size <= 125_000 for size in sizes)
     assert_same_rows(read_csv(spark, folder, rows.schema), rows)
     assert {path: path.read_bytes() for path in (tmp_path / "small").iterdir()} == staged
 
 
+def test_compaction_shuffles_only_files_that_are_too_large(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 20).select("id", F.md5(F.hex("id")).alias("text"))
+    write_csv(rows, str(tmp_path))
+    assert "Exchange" not in plan_of(loading.compacted_records(spark, str(tmp_path), rows.columns, 50_000))
+    write_csv(rows.coalesce(1), str(tmp_path))
+    folder = loading.compact_folder(spark, str(tmp_path), rows.schema, smallest=50_000)
+    assert max(path.stat().st_size for path in Path(folder).glob("*.csv.gz")) <= 125_000
+    assert_same_rows(read_csv(spark, folder, rows.schema), rows.union(rows))
+
+
+def test_after_two_unloads_of_any_table_every_loader_sees_each_row_once(spark, tmp_path):
+    data, stage, compacted = (str(tmp_path / name) for name in ("data", "stage", "compacted"))
+    own = frame(spark, "id int, at timestamp_ntz, note string", [(1, MONDAY, 'a "b"\n'), (2, None, "")])
+    own.write.parquet(f"{data}/own.parquet")
+    for _ in range(2):
+        assert_same_rows(jobs.stage_any_table(spark, data, "own", 80, stage, compacted, str(tmp_path / "copy")), own)
+    assert_same_rows(stream_landed_files(spark, stage, "own", str(tmp_path / "streamed")), own)
+
+    (tmp_path / "stage/theirs.csv").write_text("id,at,note\n3,,late\n")
+    expected = [*rows_of(own), {"id": 3, "at": None, "note": "late"}]
+    assert_same_rows(stream_landed_files(spark, stage, "own", str(tmp_path / "streamed")), expected)
+    jobs.compact_stage(spark, stage, "own", compacted)
+    for number, folder in enumerate((stage, compacted)):
+        jobs.load_stage(spark, folder, "own", str(tmp_path / f"store{number}"))
+        assert_same_rows(Store(spark, tmp_path / f"store{number}").read("own"), expected)
+    with pytest.raises(FileExistsError, match="theirs.csv"):
+        jobs.unload_gzip_csv(spark, data, "own", stage_dir=stage)
+
+
+@pytest.mark.parametrize("loader", [jobs.load_stage, partial(jobs.load_stage, force=True), stream_landed_files])
+def test_a_quote_left_open_fails_the_load_and_changes_nothing(spark, tmp_path, loader):
+    (tmp_path / "stage").mkdir()
+    run = partial(loader, spark, str(tmp_path / "stage"), "own", str(tmp_path / "store"), columns="id int, name string")
+    (tmp_path / "stage/good.csv").write_text('id,name\n1,"two\n""lines"""\n')
+    run()
+    # This file is broken on purpose.
+    (tmp_path / "stage/open.csv").write_text('id,name\n2,"AUTO\n3,b\n4,c\n')
+    with pytest.raises(Exception, match="never closed in .*open.csv"):
+        run()
+    store = Store(spark, tmp_path / "store")
+    assert store.read("own").count() == store.read(loading.load_record("own")).count() == 1
+    with pytest.raises(MalformedCsvError):
+        jobs.compact_stage(spark, str(tmp_path / "stage"), "own", str(tmp_path / "large"), "id int, name string")
+
+
 def test_load_states_look_at_all_earlier_listings(spark, tmp_path):
     seen = [
         ("same", 1, MONDAY),
