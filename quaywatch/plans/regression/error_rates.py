@@ -3,7 +3,7 @@
 Windows here run over daily totals, of which there is one row per calendar day however large the history is.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from quaywatch.functions.numbers import WHOLE, exact, half_up, nearest_whole
 from quaywatch.operators.merges import missing_from
 from quaywatch.sources.schemas import SNAPSHOTS
 from quaywatch.sources.store import Store
+from quaywatch.sources.tables import schema_of
 
 ACCOUNT_WIDE = "ACCOUNT_WIDE"
 SNAPSHOT_KEY = ["bundle_id", "snapshot_date"]
 SNAPSHOT_HOUR = 6
+BASELINE_COLUMNS = ("baseline_error_rate", "delta_vs_baseline")
 
 WINDOW_DAYS = 30
 BASELINE_SNAPSHOTS = 7
@@ -43,6 +45,19 @@ def daily_rates(history: DataFrame, *more_aggregates: Column) -> DataFrame:
     return days.select(F.lit(ACCOUNT_WIDE).alias("bundle_id"), "*")
 
 
+def nightly_runs(now: datetime, nights: int) -> list[datetime]:
+    """The times of the last nightly runs up to ``now``, oldest first."""
+    last_run = datetime.combine((now - timedelta(hours=SNAPSHOT_HOUR)).date(), time(SNAPSHOT_HOUR))
+    return [last_run - timedelta(days=age) for age in reversed(range(nights))]
+
+
+def new_snapshots(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The days that have no snapshot yet, each with its baseline from the stored days and the other new ones."""
+    new = missing_from(stored, days, SNAPSHOT_KEY).withColumn("is_new", F.lit(True))
+    compared = with_baseline(stored.unionByName(new, allowMissingColumns=True))
+    return compared.where("is_new").select(*schema_of(SNAPSHOTS).names)
+
+
 def take_snapshots(store: Store, history: DataFrame, run_at: datetime) -> None:
     """Add the finished days of the last 30 that have no snapshot yet, from the statements visible at ``run_at``.
 
@@ -56,7 +71,7 @@ def take_snapshots(store: Store, history: DataFrame, run_at: datetime) -> None:
         return
     is_due = (F.col("start_time") >= moment(min(missing))) & (F.col("start_time") < moment(today))
     days = daily_rates(history.where(is_due & (F.col("visible_at") <= moment(run_at))))
-    store.append(SNAPSHOTS, missing_from(stored, days.withColumn("created_at", moment(run_at)), SNAPSHOT_KEY))
+    store.append(SNAPSHOTS, new_snapshots(stored, days.withColumn("created_at", moment(run_at))))
 
 
 def live_rates(
@@ -84,15 +99,12 @@ def live_rates(
     )
 
 
-def against_baseline(snapshots: DataFrame, length: int = BASELINE_SNAPSHOTS) -> DataFrame:
-    """Each snapshot's rate beside the mean of the up to ``length`` snapshots before it, and the difference."""
+def with_baseline(snapshots: DataFrame, length: int = BASELINE_SNAPSHOTS) -> DataFrame:
+    """Add to each snapshot the mean rate of the up to ``length`` snapshots before it, and its difference from that."""
     scale = 10**_RATE_PLACES
     rate = F.round(F.col("error_rate") * scale).cast("bigint")
     earlier = Window.partitionBy("bundle_id").orderBy("snapshot_date").rowsBetween(-length, -1)
     total, n = F.col("total"), F.col("n")
-    return snapshots.withColumns({"total": F.sum(rate).over(earlier), "n": F.count(rate).over(earlier)}).select(
-        *SNAPSHOT_KEY,
-        "error_rate",
-        half_up(total, n * scale, 6).alias("baseline_error_rate"),
-        half_up(rate * n - total, n * scale, 6).alias("delta_vs_baseline"),
-    )
+    summed = snapshots.withColumns({"total": F.sum(rate).over(earlier), "n": F.count(rate).over(earlier)})
+    figures = (half_up(total, n * scale, 6), half_up(rate * n - total, n * scale, 6))
+    return summed.withColumns(dict(zip(BASELINE_COLUMNS, figures))).drop("total", "n")

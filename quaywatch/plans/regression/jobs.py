@@ -1,6 +1,6 @@
 """Entry points for error-rate monitoring."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from quaywatch.plans.regression import error_rates
 from quaywatch.plans.regression.error_rates import (
     ALERT_THRESHOLD_PCT,
     ANOMALY_DEVIATIONS,
+    BASELINE_COLUMNS,
     BASELINE_SNAPSHOTS,
-    SNAPSHOT_HOUR,
+    SNAPSHOT_KEY,
 )
 from quaywatch.sources.schemas import SNAPSHOTS
 from quaywatch.sources.store import Store
@@ -20,33 +21,39 @@ from quaywatch.sources.tables import read_table
 
 
 def stored_error_snapshots(spark: SparkSession, store_dir: str) -> DataFrame:
-    """List the snapshots in a store by bundle and date."""
-    return Store(spark, store_dir).read(SNAPSHOTS).orderBy(*error_rates.SNAPSHOT_KEY)
+    """List the snapshots in a store by bundle and date, each with its baseline and its difference from that."""
+    return Store(spark, store_dir).read(SNAPSHOTS).orderBy(*SNAPSHOT_KEY)
 
 
 def take_error_snapshots(
     spark: SparkSession, data_dir: str, run_at: datetime, store_dir: str | None = None
 ) -> DataFrame:
-    """Make one snapshot run, nightly or on demand, and list the stored snapshots."""
+    """Make one snapshot run, nightly or on demand, and list the stored rates."""
     store = Store(spark, store_dir)
     error_rates.take_snapshots(store, read_table(spark, data_dir, "query_history"), run_at)
-    return stored_error_snapshots(spark, store.root)
+    return stored_error_snapshots(spark, store.root).drop(*BASELINE_COLUMNS)
 
 
-def nightly_error_snapshots(
+def stored_snapshot_baselines(
     spark: SparkSession, data_dir: str, now: datetime = NOW, nights: int = 3, store_dir: str | None = None
 ) -> DataFrame:
-    """Make the last 06:00 snapshot runs up to ``now`` in order, and list the stored snapshots.
+    """Make the last 06:00 snapshot runs up to ``now`` in order, and list the stored snapshots with their baselines.
 
     Each run sees only what had arrived by its time, so catching up gives the same table as never missing a night.
     """
     store, history = Store(spark, store_dir), read_table(spark, data_dir, "query_history")
-    last_run = datetime.combine((now - timedelta(hours=SNAPSHOT_HOUR)).date(), time(SNAPSHOT_HOUR))
-    for age in reversed(range(nights)):
-        error_rates.take_snapshots(store, history, last_run - timedelta(days=age))
+    for run_at in error_rates.nightly_runs(now, nights):
+        error_rates.take_snapshots(store, history, run_at)
     return stored_error_snapshots(spark, store.root)
 
 
+def nightly_error_snapshots(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, nights: int = 3, store_dir: str | None = None
+) -> DataFrame:
+    """Make the last 06:00 snapshot runs up to ``now`` in order, and list the stored rates."""
+    return stored_snapshot_baselines(spark, data_dir, now, nights, store_dir).drop(*BASELINE_COLUMNS)
+
+
 def regression_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -63,4 +70,5 @@ def error_rate_baseline(
 ) -> DataFrame:
     """Compare the error rate of each finished day with the mean of the seven before it."""
     finished = read_table(spark, data_dir, "query_history").where(F.col("start_time") < moment(now.date()))
-    return error_rates.against_baseline(error_rates.daily_rates(finished), length)
+    compared = error_rates.with_baseline(error_rates.daily_rates(finished), length)
+    return compared.select(*SNAPSHOT_KEY, "error_rate", *BASELINE_COLUMNS)

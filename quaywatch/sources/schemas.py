@@ -66,7 +66,7 @@ SCHEMAS = {
     """,
     "regression_snapshots": """
         bundle_id string, snapshot_date date, total_queries bigint, error_count bigint, error_rate double,
-        created_at timestamp_ntz
+        baseline_error_rate double, delta_vs_baseline double, created_at timestamp_ntz
     """,
     "settings": """
         setting_key string, setting_value string, updated_at timestamp_ntz
@@ -74,8 +74,9 @@ SCHEMAS = {
     "rejected_events": """
         event_id bigint, event_kind string, occurred_at timestamp_ntz, actor string, subject string, reason string
     """,
-    "applied_query_events": """
-        event_id bigint
+    "query_event_log": """
+        event_id bigint, event_kind string, occurred_at timestamp_ntz, actor string, subject string, payload string,
+        detection struct<match_pattern: string, affected_count: bigint, note: string>
     """,
     "detection_counts": """
         bcr_id string, query_date date, affected_queries bigint, failed_queries bigint, last_seen timestamp_ntz
@@ -85,6 +86,7 @@ SCHEMAS = {
         max_ms double
     """,
 }
+SCHEMAS["original_detection_queries"] = SCHEMAS["detection_queries"]
 
 # The unique keys of the tables that jobs upsert into.
 KEYS = {
@@ -104,4 +106,5 @@ DETECTION_RESULTS = "detection_results"
 SNAPSHOTS = "regression_snapshots"
 SETTINGS = "settings"
 REJECTED_EVENTS = "rejected_events"
-APPLIED_EVENTS = "applied_query_events"
+APPLIED_EVENTS = "query_event_log"
+ORIGINAL_QUERIES = "original_detection_queries"

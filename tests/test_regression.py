@@ -1,6 +1,7 @@
 from datetime import date, datetime, timedelta
 
 from quaywatch.plans.regression import jobs
+from quaywatch.plans.regression.error_rates import BASELINE_COLUMNS
 from tests.support import assert_same_rows, by_key, rows_of, write_tables
 
 
@@ -58,3 +59,16 @@ def test_the_baseline_skips_days_without_statements(spark, tmp_path):
         march(15): (33.3333, 16.6667),
         march(16): (41.66665, -41.66665),
     }
+
+
+def test_stored_baselines_never_move_and_are_listed_without_the_history(spark, tmp_path):
+    late = statements(march(20), 2, 2, visible_at=datetime(2026, 3, 31))
+    history = [*statements(march(10), 4, 1), *late, *statements(march(29), 2, 1), *statements(march(31), 1)]
+    store = str(tmp_path / "store")
+    jobs.stored_snapshot_baselines(spark, write_tables(tmp_path / "data", query_history=history), store_dir=store)
+    assert by_key(jobs.stored_error_snapshots(spark, store), "snapshot_date", *BASELINE_COLUMNS) == {
+        march(10): (None, None),
+        march(20): (25.0, 75.0),
+        march(29): (25.0, 25.0),
+        march(31): (58.333333, -58.333333),
+    }
