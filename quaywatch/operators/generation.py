@@ -10,18 +10,27 @@ from pyspark.sql import functions as F
 TextGenerator = Callable[[str], str | None]
 
 
+def _storable(text: str) -> str:
+    """The text with a question mark for any half of a surrogate pair, which UTF-8 cannot hold."""
+    return text.encode(errors="replace").decode()
+
+
 def generated_replies(prompts: DataFrame, generator: TextGenerator, calls_per_task: int = 1) -> DataFrame:
-    """Add ``reply`` and ``failure`` to rows that have a ``prompt``. A call that raises fails only its own row.
+    """Add ``reply`` and ``failure`` to rows that have a ``prompt``.
 
+    A call that raises, or returns something other than text, fails only its own row.
     The generator is sent to the executors and must be thread-safe if ``calls_per_task`` is above 1. Calls cost money
     and need not repeat their answer, so store the result before using it twice.
     """
 
     def ask(prompt: str) -> tuple[str | None, str | None]:
         try:
-            return generator(prompt), None
+            reply = generator(prompt)
+            if not isinstance(reply, str | None):
+                raise TypeError(f"the reply is a {type(reply).__name__}, not text")
+            return reply and _storable(reply), None
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
+            return None, _storable(f"{type(error).__name__}: {error}")
 
     def ask_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(calls_per_task) as pool:

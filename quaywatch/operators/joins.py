@@ -1,13 +1,17 @@
 """Joins for keys that may be hot."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A million fixed-width keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A Bloom filter has at most this many 64-bit words. With 20 million keys, it lets about 1% of other keys through.
+FILTER_WORDS = 2**22
+
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-key ``details`` to ``rows``, however many of them share a key. Null keys match each other.
@@ -34,6 +38,25 @@ def fan_out(askers: DataFrame, asker_id: str, answers: DataFrame, keys: Sequence
     return laned.repartition(lanes, *lane_keys).join(copies.repartition(lanes, *lane_keys), lane_keys).drop("_lane")
 
 
+def possibly_wanted(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
+    """All rows whose ``keys`` are a row of ``wanted``, in the same types, and few others. The rows are not shuffled.
+
+    What is broadcast is a Bloom filter, as a table of its non-zero words, so its size is bounded whatever is wanted.
+    """
+
+    def word_and_bits(*keys: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*keys)
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.pmod(hashed, F.lit(FILTER_WORDS)), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    word, bits = word_and_bits(*wanted.columns)
+    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(*keys)
+    has_bits = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom_filter), has_bits, "left_semi")
+
+
 def summarise_wanted(
     rows: DataFrame,
     wanted: DataFrame,
@@ -42,10 +65,14 @@ def summarise_wanted(
 ) -> DataFrame:
     """Apply a per-key ``summarise`` to the rows whose fixed-width key is among ``wanted``.
 
-    A key list that is counted and found short is broadcast, and unwanted rows never leave the scan. A long one is
-    joined to the summaries instead, by which point hot keys have shrunk.
+    Unwanted rows are dropped at the scan: by the distinct keys if those are counted and found few, and otherwise by a
+    Bloom filter. What that lets through is removed from the summaries, by which point hot keys have shrunk.
     """
+    # Counting rows needs no shuffle, and often settles the matter.
     if wanted.count() <= max_broadcast_keys:
         return summarise(rows.join(F.broadcast(wanted), wanted.columns, "left_semi"))
+    keys = wanted.distinct()
+    if keys.count() <= max_broadcast_keys:
+        return summarise(rows.join(F.broadcast(keys), keys.columns))
     # Not a semi join, which Spark would move back below a window.
-    return summarise(rows).join(wanted.distinct(), wanted.columns)
+    return summarise(possibly_wanted(rows, keys.columns, keys)).join(keys, keys.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.numbers import quotient
 from quaywatch.operators.joins import lookup
+from quaywatch.operators.ranking import running_total
 from quaywatch.sources.workspace import materialize
 
 # The most values that one task holds for a group: under a megabyte.
@@ -90,11 +91,9 @@ def _by_histogram(values: DataFrame, keys: Sequence[str], positions: Mapping[str
     wanted_ranks = F.array(*(rank for at in positions.values() for rank in (at.lower, at.upper)))
     # Once written, the buckets have a known size, so Spark can send them to the rows instead of shuffling the rows.
     wanted_buckets = materialize(histogram.where(F.exists(wanted_ranks, holds)).drop("count"), "wanted-buckets")
-    ranked = (
-        lookup(bucketed, wanted_buckets, [*keys, "_bucket"], "inner")
-        .groupBy(*keys, "value_count", "_bucket", start, value)
-        .count()
-        .withColumn("_start", start + F.sum(count).over(Window.partitionBy(*keys, "_bucket").orderBy(value)) - count)
-    )
+    bucket = [*keys, "_bucket"]
+    distinct = lookup(bucketed, wanted_buckets, bucket, "inner").groupBy(*bucket, "value_count", start, value).count()
+    # Tightly packed values may all share a bucket, so buckets too are cut into ranges.
+    ranked = running_total(distinct, bucket, [value], count, "_before").withColumn("_start", start + F.col("_before"))
     found = (at.value(lambda rank: F.max(F.when(holds(rank), value))).alias(name) for name, at in positions.items())
     return ranked.groupBy(*keys, "value_count").agg(*found)

@@ -59,10 +59,18 @@ def total_before(
     return summed.where("_is_row").select(*rows.columns, name)
 
 
+def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_range``, which cuts the rows, in the given order, into pieces of about equal size for any distribution."""
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Range boundaries come from a sample, so the ranges are written down before two steps rely on them.
+    return materialize(ranged, "ranges")
+
+
+def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
+    """:func:`total_before` for groups that have no natural pieces."""
+    return total_before(in_ranges(rows, [*keys, *order]), keys, F.col("_range"), order, amount, name).drop("_range")
+
+
 def number_per_group(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1, as ``row_number`` does, with large groups spread over many tasks."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # Range boundaries come from a sample, so the ranges are written down before two steps rely on them.
-    ranged = materialize(ranged, "ranges")
-    numbered = total_before(ranged, keys, F.col("_range"), order, F.lit(1), name)
-    return numbered.withColumn(name, (F.col(name) + 1).cast("int")).drop("_range")
+    return running_total(rows, keys, order, F.lit(1), name).withColumn(name, (F.col(name) + 1).cast("int"))
