@@ -1,10 +1,12 @@
 """Running saved detection SQL as written, and having failed queries corrected.
 
-Statements run only as subqueries, so they cannot create, change or drop tables. They do run with the job's rights, so
-saving one must be left to people who are trusted with those.
+Only what Spark parses as one query is run, so a statement cannot create, change or drop tables. It may not name a path
+or another database, call Java methods or start programs. Saved queries may read the other tables of the session's
+database; a model's proposals, which nobody has seen yet, may read nothing but the history.
 """
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -12,10 +14,11 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaywatch.functions.dates import moment
 from quaywatch.functions.replies import without_fences
 from quaywatch.functions.text import joined, non_empty
 from quaywatch.operators.generation import TextGenerator, generated_replies
@@ -40,10 +43,20 @@ _WAREHOUSE_SPELLINGS = re.compile(
 )
 
 _PLAIN_FILTER = re.compile(
-    r"\s*SELECT\s(?P<columns>[\w\s,*]+?)\sFROM\s+query_history\s+WHERE\s(?P<condition>.+)", re.IGNORECASE | re.DOTALL
+    r"""\s*SELECT\s(?P<columns>[\w\s,*]+?)\sFROM\s+query_history\s+WHERE\s(?P<condition>.+?)
+    (?:\sORDER\s+BY\s+(?P<order>\w+)(?:\s+(?:ASC|DESC))?\s*?)? (?:\sLIMIT\s+(?P<limit>[0-9]{1,9}))? \s*""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _FURTHER_CLAUSE = re.compile(r"\b(?:SELECT|GROUP|HAVING|ORDER|LIMIT)\b", re.IGNORECASE)
 
+# How Spark prints the parts of a parsed query, and a lower bound on the start time of a filter's rows.
+_TABLE_READ = re.compile(r"'UnresolvedRelation \[(.*?)\], \[")
+_NAMED_SUBQUERIES = re.compile(r"\ACTE \[(.*?)\]")
+_REACHES_OUTSIDE = re.compile(
+    r"(?i)'(?:\w+\.)*(?:try_reflect|reflect|java_method)\(|'ScriptTransformation |WithUnresolvedIdentifier"
+)
+_START_BOUND = re.compile(r"\(start_time#\d+ >=? (\d{4}-\d\d-\d\d [\d:.]+)\)")
+
 _RUN_FAILURE = re.compile(r"\[(?:FAILED_READ_FILE|SPARK_JOB_CANCELLED)")
 
 
@@ -53,6 +66,12 @@ class Outcome(NamedTuple):
     error: str | None
 
 
+class _Filter(NamedTuple):
+    run_sql: str
+    condition: str
+    limit: int
+
+
 def to_spark_sql(sql: str, now: datetime) -> str:
     """The statement in Spark's spelling, with the clock fixed at ``now``. Literals and comments stay as they are."""
 
@@ -66,13 +85,36 @@ def to_spark_sql(sql: str, now: datetime) -> str:
     return _WAREHOUSE_SPELLINGS.sub(respell, sql)
 
 
-def _plain_condition(sql: str, history: DataFrame) -> str | None:
-    """The condition of a statement that only picks columns and rows of the history; None for any other statement."""
-    found = _PLAIN_FILTER.fullmatch(sql)
-    if not found or _FURTHER_CLAUSE.search(re.sub(_LITERAL_OR_COMMENT, " ", found["condition"], flags=re.DOTALL)):
+def _plain_filter(sql: str, history: DataFrame, now: datetime) -> _Filter | None:
+    """The parts of a statement that only picks, orders and limits the history's columns and rows; else None."""
+
+    def masked(found: re.Match) -> str:
+        return ("'" if found[0][0] in "'\"" else " ") * len(found[0])
+
+    respelt = to_spark_sql(sql, now)
+    found = _PLAIN_FILTER.fullmatch(re.sub(_LITERAL_OR_COMMENT, masked, respelt, flags=re.DOTALL))
+    if not found or _FURTHER_CLAUSE.search(found["condition"]):
         return None
-    picked = {name.strip().lower() for name in found["columns"].split(",")}
-    return found["condition"] if picked <= {"*", *history.columns} else None
+    named = {name.strip().lower() for name in [*found["columns"].split(","), found["order"] or "*"]}
+    if not named <= {"*", *history.columns}:
+        return None
+    return _Filter(sql, respelt[slice(*found.span("condition"))], int(found["limit"] or sys.maxsize))
+
+
+def _refusal(spark: SparkSession, sql: str, history_only: bool) -> str | None:
+    """Why a statement must not run: it is not one whole query, or it reaches beyond what it may read."""
+    try:
+        query = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+    except (PySparkException, Py4JJavaError) as error:
+        return _first_line(error)
+    parsed = query.treeString(False, False, 2**31 - 1, False, False)
+    if _REACHES_OUTSIDE.search(parsed):
+        return "detection queries may not call Java methods, start programs or compute names"
+    allowed = {"query_history", *", ".join(_NAMED_SUBQUERIES.findall(parsed)).lower().split(", ")}
+    for table in _TABLE_READ.findall(parsed):
+        if ", " in table or (history_only and table.lower() not in allowed):
+            return f"detection queries may not read {table.replace(', ', '.')}"
+    return None
 
 
 def _first_line(error: Exception) -> str:
@@ -87,10 +129,12 @@ def _stops_the_run(error: Exception) -> bool:
 
 def _run_alone(sql: str, history: DataFrame, now: datetime) -> Outcome:
     spark, view = history.sparkSession, f"history_{uuid4().hex}"
-    as_subquery = f"WITH query_history AS (TABLE {view}) SELECT 1 FROM (\n{to_spark_sql(sql, now)}\n)"
+    as_subquery = f"WITH query_history AS (TABLE {view}) SELECT * FROM (\n{to_spark_sql(sql, now)}\n)"
     history.createTempView(view)
     try:
-        return Outcome(sql, spark.sql(as_subquery).count(), None)
+        # A bare count would let Spark skip the select list, and with it any error that lies there.
+        whole_row = F.octet_length(F.struct("*").cast("string"))
+        return Outcome(sql, spark.sql(as_subquery).select(F.count("*"), F.max(whole_row)).first()[0], None)
     except (PySparkException, Py4JJavaError) as error:
         if _stops_the_run(error):
             raise
@@ -99,25 +143,55 @@ def _run_alone(sql: str, history: DataFrame, now: datetime) -> Outcome:
         spark.catalog.dropTempView(view)
 
 
-def _run_together(conditions: Sequence[tuple[str, str]], history: DataFrame, now: datetime) -> Iterator[Outcome]:
+def _earliest_start(condition: str, history: DataFrame) -> datetime | None:
+    """The time before which, as Spark's optimizer can tell, no statement meets the condition."""
+    known = history.where(condition + "\n")._jdf.queryExecution().optimizedPlan().constraints().toList()
+    bounds = (_START_BOUND.fullmatch(known.apply(place).toString()) for place in range(known.size()))
+    return max((datetime.fromisoformat(bound[1]) for bound in bounds if bound), default=None)
+
+
+def shared_scan(conditions: Sequence[str], history: DataFrame) -> DataFrame:
+    """One row with a count for each condition. If all look back a limited time, older history is not read."""
+    starts = [_earliest_start(condition, history) for condition in conditions]
+    recent = history.where(F.col("start_time") >= moment(min(starts))) if all(starts) else history
+    return recent.select(*(F.count_if(F.expr(condition + "\n")) for condition in conditions))
+
+
+def _run_together(filters: Sequence[_Filter], history: DataFrame, now: datetime) -> Iterator[Outcome]:
     """Count the rows of many plain filters in one scan. If that fails, halving narrows down the faulty ones."""
-    if len(conditions) <= 1:
-        yield from (_run_alone(sql, history, now) for sql, _ in conditions)
+    if len(filters) <= 1:
+        yield from (_run_alone(plain.run_sql, history, now) for plain in filters)
         return
     try:
-        counts = history.selectExpr(*(f"count_if({condition}\n)" for _, condition in conditions)).first()
+        counts = shared_scan([plain.condition for plain in filters], history).first()
     except (PySparkException, Py4JJavaError) as error:
         if _stops_the_run(error):
             raise
-        middle = len(conditions) // 2
-        yield from _run_together(conditions[:middle], history, now)
-        yield from _run_together(conditions[middle:], history, now)
+        middle = len(filters) // 2
+        yield from _run_together(filters[:middle], history, now)
+        yield from _run_together(filters[middle:], history, now)
     else:
-        yield from (Outcome(sql, count, None) for (sql, _), count in zip(conditions, counts))
+        yield from (Outcome(plain.run_sql, min(count, plain.limit), None) for plain, count in zip(filters, counts))
+
+
+def _run_all(texts: Sequence[str], history: DataFrame, now: datetime, history_only: bool) -> Iterator[Outcome]:
+    filters = []
+    for sql in texts:
+        if refusal := _refusal(history.sparkSession, to_spark_sql(sql, now), history_only):
+            yield Outcome(sql, None, refusal)
+        elif plain := _plain_filter(sql, history, now):
+            filters.append(plain)
+        else:
+            yield _run_alone(sql, history, now)
+    yield from _run_together(filters, history, now)
 
 
 def with_outcomes(
-    statements: DataFrame, history: DataFrame, now: datetime, per_scan: int = STATEMENTS_PER_SCAN
+    statements: DataFrame,
+    history: DataFrame,
+    now: datetime,
+    per_scan: int = STATEMENTS_PER_SCAN,
+    history_only: bool = False,
 ) -> DataFrame:
     """Add to rows with a ``run_sql`` the ``row_count`` of its result or its ``error``. A failure stops no other.
 
@@ -128,9 +202,7 @@ def with_outcomes(
     scratch, schema = Store(spark), StructType.fromDDL(_OUTCOME_COLUMNS)
     scratch.create("outcomes", schema)
     for portion in in_portions(statements.select("run_sql").dropna().distinct(), per_scan):
-        conditions = {row.run_sql: _plain_condition(to_spark_sql(row.run_sql, now), history) for row in portion}
-        outcomes = [_run_alone(sql, history, now) for sql, condition in conditions.items() if condition is None]
-        outcomes += _run_together([pair for pair in conditions.items() if pair[1] is not None], history, now)
+        outcomes = list(_run_all([row.run_sql for row in portion], history, now, history_only))
         scratch.append("outcomes", small_table(spark, outcomes, schema))
     return lookup(statements, scratch.read("outcomes"), ["run_sql"])
 
@@ -154,7 +226,7 @@ def proposed_repairs(
     replies = materialize(generated_replies(prompts, generator, calls_per_task), "repair-replies")
     proposals = replies.select("failed_sql", "failure", non_empty(without_fences("reply")).alias("run_sql"))
     no_proposal = F.when(F.col("run_sql").isNull(), F.coalesce("failure", F.lit("the model proposed nothing")))
-    tried = with_outcomes(proposals, history, now).select(
+    tried = with_outcomes(proposals, history, now, history_only=True).select(
         "failed_sql",
         F.col("run_sql").alias("proposed_sql"),
         F.col("row_count").isNotNull().alias("repaired"),

@@ -121,6 +121,14 @@ def _error_figures(side: str, on_side: Column) -> list[Column]:
     return [matched.alias(f"queries_{side}"), failed.alias(f"errors_{side}"), rate.alias(f"rate_{side}_pct")]
 
 
+def _on_dates(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """The statements of some dates. Their span reaches the scan; the calendar bounds the list that is broadcast."""
+    first, last = dates.select(F.min("query_date").cast("string"), (F.max("query_date") + 1).cast("string")).first()
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last))
+    in_span = history.where((F.col("start_time") >= start) & (F.col("start_time") < end))
+    return in_span.join(F.broadcast(dates.distinct()), day_of("start_time") == F.col("query_date")).drop("query_date")
+
+
 def before_and_after(registry: DataFrame, queries: DataFrame, history: DataFrame, today: date, days: int) -> DataFrame:
     """The error rate of each enforced notice's statements in the ``days`` before its enforcement and from it on."""
     dated = with_countdown(registry, today).where(F.col("days_to_ebd") <= 0).select("bcr_id", "ebd_date")
@@ -128,8 +136,9 @@ def before_and_after(registry: DataFrame, queries: DataFrame, history: DataFrame
     around = F.sequence(F.date_sub("ebd_date", days), F.date_add("ebd_date", days - 1))
     calendar = enforced.select("pattern", "ebd_date").distinct().withColumn("query_date", F.explode(around))
     is_before = F.col("query_date") < F.col("ebd_date")
+    matches = daily_matches(enforced, _on_dates(history, calendar.select("query_date")))
     compared = (
-        calendar.join(daily_matches(enforced, history), ["pattern", "query_date"], "left")
+        calendar.join(matches, ["pattern", "query_date"], "left")
         .groupBy("pattern", "ebd_date")
         .agg(*_error_figures("before", is_before), *_error_figures("after", ~is_before))
     )

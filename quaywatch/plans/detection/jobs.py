@@ -10,6 +10,7 @@ from quaywatch.operators.generation import TextGenerator
 from quaywatch.operators.spreading import spread_for_parsing
 from quaywatch.plans.detection import execution, exposure, results, saved_queries
 from quaywatch.plans.notices.jobs import active_bundle_status
+from quaywatch.plans.regression.error_rates import nightly_runs
 from quaywatch.plans.review.board import urgent_notices
 from quaywatch.plans.review.jobs import registry_view
 from quaywatch.sources.schemas import DETECTION_QUERIES, DETECTION_RESULTS, REGISTRY
@@ -74,6 +75,32 @@ def detection_history(spark: SparkSession, data_dir: str, store_dir: str | None
     return results.latest_saved_results(store.read(DETECTION_RESULTS))
 
 
+def stored_detection_results(spark: SparkSession, store_dir: str, bcr_id: str | None = None) -> DataFrame:
+    """Show the latest 20 logged results, scheduled or hand-run, of each notice or of one."""
+    logged = Store(spark, store_dir).read(DETECTION_RESULTS)
+    return results.latest_results(logged.where(F.col("bcr_id") == bcr_id) if bcr_id else logged).drop("event_id")
+
+
+def detection_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 7,
+    now: datetime = NOW,
+    nights: int = 3,
+    user: str = "SCHEDULER",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Log the hand-run checks and the last 06:00 detection runs up to ``now``, and show each notice's latest results.
+
+    Each run sees only what had arrived by its time, and a run that is logged already is not made again.
+    """
+    store = open_store(spark, store_dir, data_dir, DETECTION_QUERIES)
+    results.record_saved_results(store, read_table(spark, data_dir, "notice_events"))
+    for run_at in nightly_runs(now, nights):
+        results.catch_up(store, _history(spark, data_dir), run_at, user, days)
+    return stored_detection_results(spark, store.root)
+
+
 def exposure_priorities(
     spark: SparkSession, data_dir: str, days: int = 7, now: datetime = NOW, store_dir: str | None = None
 ) -> DataFrame:

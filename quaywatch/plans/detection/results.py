@@ -51,10 +51,21 @@ def record_saved_results(store: Store, events: DataFrame) -> None:
     store.append(DETECTION_RESULTS, shaped_like(stored, missing_from(stored, saved, ["event_id"])))
 
 
-def latest_saved_results(results: DataFrame, k: int = HISTORY_ROWS) -> DataFrame:
-    """The ``k`` latest hand-run checks of each notice, with their verdict."""
-    by_hand = results.where(F.col("event_id").isNotNull())
+def catch_up(store: Store, history: DataFrame, run_at: datetime, user: str, days: int) -> None:
+    """Record a scheduled run over the statements that had arrived by its time, unless the log holds it already."""
+    is_this_run = F.col("event_id").isNull() & (F.col("run_at") == moment(run_at)) & (F.col("run_by") == user)
+    if store.read(DETECTION_RESULTS).where(is_this_run).isEmpty():
+        record_run(store, history.where(F.col("visible_at") <= moment(run_at)), run_at, user, days)
+
+
+def latest_results(results: DataFrame, k: int = HISTORY_ROWS) -> DataFrame:
+    """The ``k`` latest results of each notice, with their verdict. At the same time, a scheduled run comes first."""
     verdict = F.when(F.col("affected_count") > 0, "affected").otherwise("unaffected").alias("verdict")
-    return top_per_group(by_hand, ["bcr_id"], [F.desc("run_at"), F.desc("event_id")], k, "run_no").select(
-        "event_id", "bcr_id", "run_no", "run_at", "run_by", "affected_count", verdict, "notes", "detection_sql"
-    )
+    latest = top_per_group(results, ["bcr_id"], [F.desc("run_at"), F.desc_nulls_first("event_id")], k, "run_no")
+    texts = ("signal_summary", "notes", "detection_sql")
+    return latest.select("event_id", "bcr_id", "run_no", "run_at", "run_by", "affected_count", verdict, *texts)
+
+
+def latest_saved_results(results: DataFrame, k: int = HISTORY_ROWS) -> DataFrame:
+    """The ``k`` latest hand-run checks of each notice."""
+    return latest_results(results.where(F.col("event_id").isNotNull()), k).drop("signal_summary")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quaywatch.functions.text import Text, count_matches, joined, non_blank, substitute
 from quaywatch.operators.joins import lookup
 from quaywatch.operators.merges import missing_from, with_unused_ids
-from quaywatch.plans.notices.events import EVENT_ORDER, about_notices, rejections, with_fault
-from quaywatch.sources.schemas import APPLIED_EVENTS, DETECTION_QUERIES, REGISTRY, REJECTED_EVENTS
+from quaywatch.plans.notices.events import EVENT_ORDER, about_notices, rejections, unreported, with_fault
+from quaywatch.sources.schemas import APPLIED_EVENTS, DETECTION_QUERIES, ORIGINAL_QUERIES, REGISTRY, REJECTED_EVENTS
 from quaywatch.sources.store import Store
 
 WINDOWS = (1, 7, 30)
@@ -72,11 +72,10 @@ def _decisive_events(events: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def changed_queries(queries: DataFrame, events: DataFrame, registry: DataFrame) -> DataFrame:
-    """The queries that saves and approvals touch, as they are after all of those, taken in order.
+    """The queries that saves and approvals touch, as they are after all of those, taken in order. New ones have no id.
 
     A save replaces the query and withdraws its approval; an approval counts only for a query that awaits one.
     """
-    decisive = with_unused_ids(_decisive_events(events, registry), queries, "detection_id", "bcr_id")
     existed, was_saved = F.col("detection_id").isNotNull(), F.col("save").isNotNull()
     awaited = F.col("reopened").isNotNull() | (existed & ~F.col("approved").eqNullSafe(True))
     approval_counts = F.col("approval").isNotNull() & awaited
@@ -89,24 +88,45 @@ def changed_queries(queries: DataFrame, events: DataFrame, registry: DataFrame)
     }
     changes = {
         **{name: F.when(was_saved, value).otherwise(F.col(name)) for name, value in from_save.items()},
-        "detection_id": F.coalesce("detection_id", "unused_id"),
         "created_at": F.when(existed, F.col("created_at")).otherwise(F.col("first_saved_at")),
         "approved": F.when(saved_last, False).when(approval_counts, True).otherwise(F.col("approved")),
         "approved_by": F.when(approval_counts, F.col("approval.actor")).otherwise(F.col("approved_by")),
     }
-    merged = decisive.withColumnRenamed("detection_id", "unused_id").join(queries, "bcr_id", "left")
+    merged = _decisive_events(events, registry).join(queries, "bcr_id", "left")
     return merged.where(existed | was_saved).withColumns(changes).select(*queries.columns)
 
 
+def _with_ids(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each changed query the id that it is stored under, or else an unused one."""
+    numbered = with_unused_ids(changed, stored, "detection_id", "bcr_id")
+    known = stored.select("bcr_id", F.col("detection_id").alias("stored_id"))
+    identified = numbered.join(known, "bcr_id", "left")
+    return identified.withColumn("detection_id", F.coalesce("stored_id", "detection_id")).select(*stored.columns)
+
+
 def apply_events(store: Store, events: DataFrame) -> None:
-    """Apply the saves and approvals that the store has not seen, and report the ignored saves.
+    """Apply the saves and approvals that the store has not applied yet, and report the ignored saves.
 
-    An old approval must never approve a newer query, so applied events are recorded and skipped on later runs.
+    An event may arrive after later ones were applied, and an old approval must never approve a newer query. So the
+    store keeps the applied events and each query as it was before the first, and a query with a new event is worked out
+    again from those. The result is that of a single run, however the events are spread over runs.
     """
-    relevant = events.where(F.col("event_kind").isin("save_query", "approve_query")).drop("edit", "form")
-    unseen = missing_from(store.read(APPLIED_EVENTS), relevant.distinct(), ["event_id"])
-    registry = store.read(REGISTRY)
-    store.write_all(
-        upsert={DETECTION_QUERIES: changed_queries(store.read(DETECTION_QUERIES), unseen, registry)},
-        append={APPLIED_EVENTS: unseen.select("event_id"), REJECTED_EVENTS: rejected_saves(unseen, registry)},
-    )
+    queries, registry, applied = map(store.read, (DETECTION_QUERIES, REGISTRY, APPLIED_EVENTS))
+    saves = _checked_saves(events, registry).where(F.col("fault").isNull()).drop("known", "fault")
+    approvals = about_notices(events, "approve_query").where(F.col("bcr_id").isNotNull())
+    usable = saves.unionByName(approvals).select(*applied.columns).distinct()
+
+    def subjects(some_events: DataFrame) -> DataFrame:
+        return some_events.select(F.col("subject").alias("bcr_id")).distinct()
+
+    with store.transaction():
+        news = {
+            APPLIED_EVENTS: missing_from(applied, usable, ["event_id"]),
+            REJECTED_EVENTS: unreported(store, rejected_saves(events, registry)),
+        }
+        touched = subjects(store.write_all(append=news)[APPLIED_EVENTS])
+        first_touched = missing_from(subjects(applied), touched, ["bcr_id"])
+        store.append(ORIGINAL_QUERIES, queries.join(first_touched, "bcr_id", "left_semi"))
+        histories = lookup(store.read(APPLIED_EVENTS), touched.toDF("subject"), ["subject"], "left_semi")
+        changed = changed_queries(store.read(ORIGINAL_QUERIES), histories, registry)
+        store.upsert(DETECTION_QUERIES, _with_ids(changed, queries))

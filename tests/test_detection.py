@@ -1,5 +1,6 @@
 """The saved queries and model replies in these tests are made up, and some are broken on purpose."""
 
+import re
 from datetime import datetime, timedelta
 from itertools import count, product
 from pathlib import Path
@@ -11,7 +12,19 @@ from quaywatch.plans.detection import execution, jobs
 from quaywatch.plans.portable_sql import portable_sql
 from quaywatch.sources.schemas import DETECTION_QUERIES, DETECTION_RESULTS, REJECTED_EVENTS
 from quaywatch.sources.store import Store
-from tests.support import assert_same_rows, by_key, event, frame, notice, rows_of, sql_rows, table_rows, write_tables
+from quaywatch.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    event,
+    frame,
+    notice,
+    pushed_filters,
+    rows_of,
+    sql_rows,
+    table_rows,
+    write_tables,
+)
 
 WEEK_START = datetime(2026, 3, 25)
 RECENT = "SELECT query_id FROM query_history WHERE start_time >= DATEADD('day', -365, CURRENT_DATE())"
@@ -71,6 +84,24 @@ def test_every_short_sequence_of_saves_and_approvals_equals_a_replay(spark, tmp_
     assert set(reasons.values()) == {"unknown notice", "query is blank"}
 
 
+def test_every_split_of_a_short_sequence_over_two_runs_equals_one_run(spark, tmp_path):
+    registry, queries, deliveries, ids = [], [], ([], []), count()
+    steps_with_arrivals = product(product(("save_query", "approve_query"), (0, 1)), repeat=4)
+    for number, (approved, steps) in enumerate(product(("absent", False, True), steps_with_arrivals)):
+        registry.append(notice(bcr_id := f"b/{number}"))
+        if approved != "absent":
+            queries.append({"bcr_id": bcr_id, "detection_id": number, "approved": approved, "approved_by": "earlier"})
+        for minute, (kind, run) in enumerate(steps):
+            deliveries[run].append(event(next(ids), kind, bcr_id, minute, payload=str(minute), actor=f"user {minute}"))
+    data = write_tables(tmp_path / "data", notice_registry=registry, detection_queries=queries)
+    store, detection_ids = str(tmp_path / "store"), []
+    for delivery in deliveries:
+        write_tables(tmp_path / "data", notice_events=delivery)
+        assert_same_rows(jobs.save_and_approve_queries(spark, data, store), replayed(data))
+        detection_ids.append(by_key(Store(spark, store).read(DETECTION_QUERIES), "detection_id", "bcr_id"))
+    assert detection_ids[0].items() < detection_ids[1].items()
+
+
 @pytest.fixture
 def watched(tmp_path):
     queries = [
@@ -105,6 +136,7 @@ def test_the_week_after_enforcement_starts_on_the_day_itself(spark, watched):
         "hit": (1, 0.0, 1, 100.0),
         "miss": (0, None, 0, None),
     }
+    assert re.search(r"OrEqual\(start_time,2026-03-18.*LessThan\(start_time,2026-04-08", pushed_filters(compared))
 
 
 def test_an_empty_window_affects_nothing(spark, watched):
@@ -121,6 +153,52 @@ def test_all_saved_results_are_logged_once_and_the_latest_twenty_shown(spark, tm
     assert Store(spark, tmp_path / "store").read(DETECTION_RESULTS).count() == 25
 
 
+def test_the_run_log_sees_statements_as_they_arrived_and_logs_no_night_twice(spark, tmp_path):
+    nights = [datetime(2026, 3, 30, 6) + timedelta(days=night) for night in range(3)]
+    data = write_tables(
+        tmp_path / "data",
+        detection_queries=[{"bcr_id": name, "match_pattern": "%"} for name in ("b/1", "b/2")],
+        query_history=[{"query_id": "q", "query_text": "q", "start_time": nights[0], "visible_at": nights[1]}],
+        notice_events=[event(1, "save_result", "b/1", actor="by hand") | {"occurred_at": nights[1]}],
+    )
+    for _ in range(2):
+        assert jobs.detection_run_log(spark, data, store_dir=str(tmp_path / "store")).count() == 7
+    shown = jobs.stored_detection_results(spark, str(tmp_path / "store"), "b/1")
+    assert by_key(shown, "run_no", "run_at", "run_by", "verdict") == {
+        1: (nights[2], "SCHEDULER", "affected"),
+        2: (nights[1], "SCHEDULER", "affected"),
+        3: (nights[1], "by hand", "unaffected"),
+        4: (nights[0], "SCHEDULER", "unaffected"),
+    }
+
+
+def test_limited_filters_share_one_scan_that_skips_what_none_looks_back_to(spark, watched, monkeypatch):
+    scans, history = [], read_table(spark, watched, "query_history")
+    shared_scan = execution.shared_scan
+    monkeypatch.setattr(execution, "shared_scan", lambda *given: scans.append(shared_scan(*given)) or scans[-1])
+    monkeypatch.delattr(execution, "_run_alone")
+    counts = {
+        RECENT.replace("365", "7") + " AND query_text ILIKE '%to_char%' LIMIT 200": 3,
+        RECENT.replace("365", "1") + "\nORDER BY start_time DESC\nLIMIT 2;": 2,
+        RECENT.replace("365", "2") + " -- LIMIT 1": 3,
+    }
+    runs = execution.with_outcomes(frame(spark, "run_sql string", zip(counts)), history, NOW)
+    assert by_key(runs, "run_sql", "row_count") == counts
+    assert len(scans) == 1 and "GreaterThanOrEqual(start_time,2026-03-25" in pushed_filters(scans[0])
+    either = ["start_time >= DATE '2026-04-01' OR query_id = 'old'", "start_time >= DATE '2026-04-01'"]
+    assert tuple(shared_scan(either, history).first()) == (4, 3)
+
+
+def test_a_proposal_may_read_only_the_history(spark):
+    spark.range(1).createOrReplaceTempView("private")
+    own = "WITH mine AS (TABLE query_history) SELECT * FROM mine"
+    others = ["TABLE private", "SELECT * FROM query_history WHERE EXISTS (SELECT 1 FROM private)"]
+    statements, history = frame(spark, "run_sql string", zip([own, *others])), frame(spark, "query_history", HISTORY)
+    errors = by_key(execution.with_outcomes(statements, history, NOW, history_only=True), "run_sql", "error")
+    spark.catalog.dropTempView("private")
+    assert errors == {own: None} | dict.fromkeys(others, "detection queries may not read private")
+
+
 def test_respelling_leaves_literals_and_comments_alone():
     untouched = "-- it's current_date\n'CURRENT_DATE() DATEADD(''days'', ;' "
     sql = untouched + 'DateAdd ( "Days" , -1, current_date) < Current_Timestamp( ) ;\n'
@@ -129,7 +207,7 @@ def test_respelling_leaves_literals_and_comments_alone():
 
 
 @pytest.mark.parametrize("per_scan", [500, 3])
-def test_failing_statements_stop_no_others_and_none_can_change_anything(spark, per_scan):
+def test_failing_statements_stop_no_others_and_none_can_change_anything(spark, watched, per_scan):
     where = "SELECT query_id FROM query_history WHERE "
     counts = {
         where + "query_text ILIKE '%to_char%';": 4,
@@ -144,6 +222,13 @@ def test_failing_statements_stop_no_others_and_none_can_change_anything(spark, p
     broken = [where + "no_such_column = 1", where + "CAST(query_id AS INT) = 1", where + "(", "DROP VIEW precious"]
     broken += ["SELECT no_such_column FROM query_history WHERE true", "SHOW PARAMETERS"]
     broken += [where + "reflect('java.lang.Integer', 'parseInt', query_id) = '1'"]
+    broken += ["SELECT 1/0 AS x FROM query_history", "SELECT CAST(query_text AS INT) FROM query_history"]
+    broken += [where + "true) + count_if(true", "SELECT 1) UNION (SELECT 2", "SELECT TRANSFORM(1) USING 'cat'"]
+    path = f"parquet.`{watched}/query_history.parquet`"
+    broken += [f"SELECT * FROM {path}", f"WITH a AS (TABLE {path}) TABLE a", where + f"EXISTS (SELECT 1 FROM {path})"]
+    broken += [f"SELECT * FROM IDENTIFIER('{path}')", f"SELECT * FROM IDENTIFIER('' || '{path}')"]
+    broken += [f"SELECT {'1, ' * 30}{name}('java.lang.Math', 'random')" for name in ("`Java_Method`", "try_reflect")]
+    broken += ["SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')"]
     spark.range(1).createOrReplaceTempView("precious")
     statements = frame(spark, "run_sql string", [(sql,) for sql in [*counts, *broken]])
     runs = execution.with_outcomes(statements, frame(spark, "query_history", HISTORY), NOW, per_scan)
