@@ -14,12 +14,16 @@ from quaywatch.plans.regression import jobs as regression
 from quaywatch.plans.review import jobs as review
 from quaywatch.plans.serving import jobs as serving
 from quaywatch.plans.staging import jobs as staging
+from quaywatch.plans.tracker import jobs as tracker
 from quaywatch.plans.upkeep import jobs as upkeep
 from quaywatch.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (staging, costs, serving, benchmarks, notices, review, briefs, detection, regression, streaming, upkeep)
+_MODULES = (
+    *(staging, costs, serving, benchmarks),
+    *(notices, review, briefs, detection, tracker, regression, streaming, upkeep),
+)
 
 
 def all_jobs() -> dict[str, Job]:

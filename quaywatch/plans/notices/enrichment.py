@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.markup import base_url
 from quaywatch.functions.text import filled_or, is_filled
-from quaywatch.operators.joins import lookup
+from quaywatch.operators.joins import lookup, possibly_wanted
 from quaywatch.plans.notices.bundles import is_bundled
 from quaywatch.plans.notices.pages import readable_pages, summaries
 from quaywatch.sources.schemas import REGISTRY
@@ -29,10 +29,11 @@ def is_candidate(force: bool = False) -> Column:
 def page_updates(candidates: DataFrame, fetches: DataFrame, force: bool = False) -> DataFrame:
     """The candidates with the texts of their pages, and an ``outcome`` of 'updated' or, if a page has none, 'skipped'.
 
-    An empty synopsis replaces a description only when forced. Only pages that a candidate needs are parsed, each once.
+    An empty synopsis replaces a description only when forced. Pages that no candidate needs are dropped at the scan,
+    and the others are parsed once each.
     """
     addressed = candidates.withColumn("base_url", base_url("docs_url"))
-    needed = readable_pages(fetches).join(addressed.select("base_url").distinct(), "base_url")
+    needed = readable_pages(possibly_wanted(fetches, [base_url("url")], addressed.select("base_url")))
     texts = summaries(needed).withColumnRenamed("title", "page_title")
     has_text = is_filled("page_title") | is_filled("synopsis")
     takes_synopsis = has_text if force else is_filled("synopsis")

@@ -44,7 +44,9 @@ def markdown_synopsis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_synopsis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract a title and the main text from every page that landed only as HTML."""
-    return pages.summaries(pages.readable_pages(_fetches(spark, data_dir)).where(~F.col("is_markdown")))
+    # A Markdown copy only has to rule its page out, which it does without its body.
+    html_bodies = _fetches(spark, data_dir).withColumn("body", F.when(~is_markdown_url("url"), F.col("body")))
+    return pages.summaries(pages.readable_pages(html_bodies))
 
 
 def bundle_lifecycle_dates(spark: SparkSession, data_dir: str, docs_root: str = DOCS_ROOT) -> DataFrame:
@@ -100,7 +102,7 @@ def first_registry_load(
     """Set the tracker up from nothing, discarding earlier tables; run the first sync and count what it loaded."""
     store = Store(spark, store_dir)
     with store.transaction():
-        sync.reset_tracker(store, now)
+        sync.set_up_tracker(store, now)
         active = active_bundle_status(spark, data_dir)
         sync.load_bundles(store, active, _fetches(spark, data_dir), now, user, docs_root=docs_root)
     log.info("rows per table: %s", dict(store.row_counts(sync.TRACKER_TABLES).collect()))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.dates import moment
@@ -19,3 +19,11 @@ def setting_row(spark: SparkSession, key: str, value: str | None, now: datetime)
 def setting(settings: DataFrame, key: str) -> str | None:
     """The value of one key; None if it is unset."""
     return settings.where(F.col("setting_key") == key).select(F.max("setting_value")).first()[0]
+
+
+def last_sync(settings: DataFrame) -> list[Column]:
+    """``last_refresh``, the time of the latest sync that added a notice, and ``last_sync_label`` for display."""
+    refreshed = F.lit(setting(settings, LAST_REFRESH)).cast("timestamp_ntz")
+    clock = F.format_string("%02d:%02d UTC", F.hour(refreshed), F.minute(refreshed))
+    label = F.concat(F.date_format(refreshed.cast("date"), "MMM dd "), clock)
+    return [refreshed.alias("last_refresh"), F.coalesce(label, F.lit("Never")).alias("last_sync_label")]

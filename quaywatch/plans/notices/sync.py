@@ -20,6 +20,7 @@ from quaywatch.sources.schemas import (
     ASSESSMENTS,
     DETECTION_QUERIES,
     DETECTION_RESULTS,
+    ORIGINAL_QUERIES,
     REGISTRY,
     REJECTED_EVENTS,
     SETTINGS,
@@ -30,14 +31,21 @@ from quaywatch.sources.tables import schema_of
 from quaywatch.sources.workspace import materialize
 
 # Tables that refer to notices come before the registry.
-TRACKER_TABLES = (DETECTION_RESULTS, DETECTION_QUERIES, ASSESSMENTS, SNAPSHOTS, REGISTRY, SETTINGS)
+_CONTENT_TABLES = (DETECTION_RESULTS, DETECTION_QUERIES, ASSESSMENTS, SNAPSHOTS, REGISTRY)
+TRACKER_TABLES = (*_CONTENT_TABLES, SETTINGS)
 
 
-def reset_tracker(store: Store, now: datetime) -> None:
-    """Create the tracker's tables, or empty them, and record that nothing has been loaded yet."""
+def reset_tracker(store: Store) -> None:
+    """Empty all of the tracker's tables but the settings."""
     with store.transaction():
-        for name in (APPLIED_EVENTS, REJECTED_EVENTS, *TRACKER_TABLES):
+        for name in (APPLIED_EVENTS, ORIGINAL_QUERIES, REJECTED_EVENTS, *_CONTENT_TABLES):
             store.create(name, schema_of(name))
+
+
+def set_up_tracker(store: Store, now: datetime) -> None:
+    """Create the tracker's tables, or empty them, and record that nothing has been loaded yet."""
+    with store.transaction():
+        reset_tracker(store)
         store.replace(SETTINGS, setting_row(store.spark, LAST_REFRESH, None, now))
 
 

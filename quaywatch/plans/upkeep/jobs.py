@@ -1,12 +1,10 @@
 """Entry points for inspecting and maintaining stored tables."""
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quaywatch.defaults import NOW
 from quaywatch.plans.detection.saved_queries import rejected_saves
 from quaywatch.plans.notices.bundles import rejected_requests
 from quaywatch.plans.notices.forms import rejected_forms
@@ -34,10 +32,10 @@ def rejected_notice_events(spark: SparkSession, data_dir: str, store_dir: str |
     return reduce(DataFrame.unionByName, by_kind)
 
 
-def clear_tracker(spark: SparkSession, store_dir: str, now: datetime = NOW) -> DataFrame:
-    """Empty all of the notice tracker's tables in a store, and count their rows."""
+def clear_tracker(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Empty the notice tracker's tables in a store, all but the settings, and count their rows."""
     store = Store(spark, store_dir)
-    reset_tracker(store, now)
+    reset_tracker(store)
     return store.row_counts(TRACKER_TABLES)
 
 

@@ -1,18 +1,31 @@
 """The pages, lists and forms in these tests are made up, and some are broken on purpose."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
 
 from quaywatch.defaults import NOW
 from quaywatch.plans.notices import jobs
+from quaywatch.plans.notices.enrichment import page_updates
 from quaywatch.plans.notices.pages import DOCS_ROOT
 from quaywatch.plans.notices.settings import LAST_REFRESH, setting
 from quaywatch.plans.upkeep.jobs import tracker_table_counts
 from quaywatch.sources.schemas import ASSESSMENTS, REGISTRY, REJECTED_EVENTS, SETTINGS
 from quaywatch.sources.store import Store
-from tests.support import assert_same_rows, by_key, event, notice, rows_of, write_tables
+from quaywatch.sources.tables import read_table
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    by_key,
+    event,
+    notice,
+    plan_of,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 EARLIER, LATER = datetime(2026, 3, 1), datetime(2026, 3, 2)
 
@@ -187,6 +200,14 @@ def test_requested_bundles_load_once_and_mistyped_ids_are_reported_once(spark, t
     assert set(by_key(store.read(ASSESSMENTS), "bcr_id")) == {"2026_01/bcr-1", "2025_07/bcr-9"}
 
 
+def test_unneeded_page_bodies_are_dropped_before_any_shuffle(spark, tracker):
+    registry, landed = (read_table(spark, tracker, name) for name in (REGISTRY, "landed_pages"))
+    with settings(spark, NO_BROADCASTS):
+        plans = [plan_of(page_updates(registry, landed)), plan_of(jobs.html_synopsis(spark, tracker))]
+    backfill, html = (plan[: plan.index("FileScan parquet [fetch_id")].rpartition("Exchange")[2] for plan in plans)
+    assert "LeftSemi" in backfill and re.search(r"CASE WHEN NOT .* THEN body", html)
+
+
 def test_a_limited_backfill_takes_the_newest_candidates(spark, tracker, caplog):
     caplog.set_level("INFO", "quaywatch")
     outcomes = by_key(jobs.backfill_descriptions(spark, tracker, limit=1), "bcr_id", "title", "outcome")

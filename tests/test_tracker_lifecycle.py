@@ -1,5 +1,6 @@
 """The tracker's jobs, run one after another on one store, build on each other's results."""
 
+from quaywatch.defaults import NOW
 from quaywatch.plans.briefs.jobs import generate_missing_briefs
 from quaywatch.plans.detection.jobs import exposure_priorities, run_detection, save_and_approve_queries
 from quaywatch.plans.notices.jobs import (
@@ -8,13 +9,16 @@ from quaywatch.plans.notices.jobs import (
     refetch_descriptions,
     sync_active_bundles,
 )
+from quaywatch.plans.notices.settings import LAST_REFRESH, setting_row
 from quaywatch.plans.portable_sql import portable_sql
 from quaywatch.plans.review.assessments import EDIT_EVENT
 from quaywatch.plans.review.jobs import bundle_status_board, save_assessments
-from quaywatch.sources.schemas import ASSESSMENTS, DETECTION_QUERIES, REGISTRY
-from quaywatch.sources.store import current_table
+from quaywatch.plans.tracker.jobs import refresh_tracker, stored_settings, sync_status
+from quaywatch.plans.upkeep.jobs import clear_tracker
+from quaywatch.sources.schemas import ASSESSMENTS, DETECTION_QUERIES, REGISTRY, REJECTED_EVENTS, SETTINGS
+from quaywatch.sources.store import Store, current_table
 from quaywatch.streaming.jobs import stream_assessment_upserts
-from tests.support import assert_same_rows, by_key, rows_of, sql_rows, table_rows, write_tables
+from tests.support import assert_same_rows, by_key, event, notice, rows_of, sql_rows, table_rows, write_tables
 
 
 def test_each_job_equals_its_sql_on_the_tables_that_the_earlier_ones_left(spark, sample_dir, tmp_path):
@@ -42,3 +46,39 @@ def test_each_job_equals_its_sql_on_the_tables_that_the_earlier_ones_left(spark,
 
     assert briefs and briefs.items() <= by_key(stored(ASSESSMENTS), "bcr_id", "coe_brief").items()
     assert None not in by_key(stored(ASSESSMENTS), "assessment_id")
+
+
+def test_a_refresh_applies_earlier_events_to_a_notice_that_it_adds_and_a_second_doubles_nothing(spark, tmp_path):
+    added = "unbundled/7"
+    events = [
+        event(1, "edit", added, edit={"nonprod_status": "Tested", "effective_impact": "High"}),
+        event(2, "save_query", added, payload="SELECT 1", detection={"match_pattern": "%old%"}),
+        event(3, "approve_query", added),
+        event(4, "add_unbundled", minute=9, form={"title": "New", "case_id": "7", "impact": "Low"}),
+        event(5, "save_query", "b/1", payload="SELECT 2"),
+        event(6, "edit", "unknown", edit={}),
+    ]
+    data = write_tables(
+        tmp_path / "data",
+        notice_events=events,
+        notice_registry=[notice("b/1"), notice("b/2")],
+        assessments=[{"bcr_id": "b/2", "assessment_id": 1, "coe_brief": "{}"}],
+        query_history=[{"query_id": "q", "query_text": "the old way", "start_time": NOW}],
+        detection_queries=[],
+        landed_pages=[],
+    )
+    shown = ("effective_impact", "nonprod_status", "has_assessment", "has_brief", "query_state", "affected_count")
+    for _ in range(2):
+        assert by_key(refresh_tracker(spark, data, store_dir=str(tmp_path / "store")), "bcr_id", *shown) == {
+            added: ("High", "Tested", True, False, "approved", 1),
+            "b/1": (None, "Not Started", False, False, "saved", None),
+            "b/2": (None, "Not Started", True, True, "none", None),
+        }
+    assert by_key(Store(spark, tmp_path / "store").read(REJECTED_EVENTS), "event_id", "reason") == {6: "unknown notice"}
+
+
+def test_a_reset_keeps_the_settings(spark, tmp_path):
+    Store(spark, tmp_path).replace(SETTINGS, setting_row(spark, LAST_REFRESH, "2026-03-08T02:05:00", NOW))
+    clear_tracker(spark, str(tmp_path))
+    assert set(by_key(stored_settings(spark, str(tmp_path)), "setting_key")) == {LAST_REFRESH}
+    assert by_key(sync_status(spark, str(tmp_path)), "notice_count", "last_sync_label") == {0: "Mar 08 02:05 UTC"}
