@@ -1,24 +1,29 @@
-"""Entry points for publishing and analysing benchmark results."""
+"""Entry points for publishing and analysing benchmark results.
 
-import logging
+A report reads the CSV files in ``csv_dir`` if that is given, else the results published to ``store_dir`` if that is,
+and else the table in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.operators.spreading import spread_for_writing
-from quaywatch.plans.benchmarks import calls, economics, latency, outcomes, timeline
+from quaywatch.plans.benchmarks import calls, dashboard, economics, latency, outcomes, timeline
 from quaywatch.plans.benchmarks.calls import SECONDS_PER_LEVEL
 from quaywatch.plans.benchmarks.economics import CREDIT_PRICE, DAILY_VOLUME, Tariff
-from quaywatch.sources.csv_files import read_csv
-from quaywatch.sources.stage import current_folder, overwrite_stage
+from quaywatch.sources.csv_files import read_checked_csv, read_csv
+from quaywatch.sources.stage import overwrite_stage, stage_folders
 from quaywatch.sources.store import Store
 from quaywatch.sources.tables import read_table, schema_of
-
-log = logging.getLogger(__name__)
+from quaywatch.sources.workspace import new_folder
 
 RESULTS = "benchmark_results"
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def _calls(spark: SparkSession, data_dir: str, csv_dir: str | None, store_dir: str | None) -> DataFrame:
+    if csv_dir:
+        return calls.normalised(read_checked_csv(spark, stage_folders(spark, csv_dir), schema_of(RESULTS)))
+    if store_dir:
+        return calls.normalised(Store(spark, store_dir).read(RESULTS))
     return calls.normalised(read_table(spark, data_dir, RESULTS))
 
 
@@ -34,21 +39,46 @@ def publish_benchmark_results(
     The CSV is complete before the append starts, so the measurements survive an append that fails.
     """
     folder = overwrite_stage(spread_for_writing(read_table(spark, data_dir, RESULTS)), csv_dir, compression="none")
-    log.info("call records saved to %s", folder)
     store = Store(spark, store_dir)
     store.append(RESULTS, _calls_from_csv(spark, folder))
     return store.read(RESULTS)
 
 
+def benchmark_report_pack(
+    spark: SparkSession,
+    data_dir: str,
+    run_id: str | None = None,
+    query_type: str | None = None,
+    duration_sec: float = SECONDS_PER_LEVEL,
+    credit_price: float = CREDIT_PRICE,
+    daily_volume: int = DAILY_VOLUME,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Publish the call records, then store all dashboard reports from the results table and from the CSV.
+
+    Returns control figures of what was stored. The two sources agree unless the table holds earlier results too.
+    """
+    store, csv_dir = Store(spark, store_dir), csv_dir or new_folder(spark, "stage")
+    publish_benchmark_results(spark, data_dir, csv_dir, store.root)
+
+    def stored_from(source: str, files: str | None) -> DataFrame:
+        chosen = calls.selected(_calls(spark, data_dir, files, store.root), run_id, query_type)
+        return dashboard.store_reports(store, source, chosen, Tariff(duration_sec, credit_price), daily_volume)
+
+    return stored_from("table", None).union(stored_from("csv", csv_dir))
+
+
 def export_benchmark_run(
     spark: SparkSession,
     data_dir: str,
     run_id: str | None = None,
     query_type: str | None = None,
     csv_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Export the calls of one run, by default the newest, as CSV, and return them as read back."""
-    all_calls = _calls(spark, data_dir)
+    """Export the calls of one run, by default the newest, as CSV to ``csv_dir``, and return them as read back."""
+    all_calls = _calls(spark, data_dir, None, store_dir)
     chosen = calls.selected(all_calls, calls.newest_run(all_calls) if run_id is None else run_id, query_type)
     return _calls_from_csv(spark, overwrite_stage(chosen, csv_dir, compression="none"))
 
@@ -60,38 +90,54 @@ def benchmark_run_report(
     run_id: str | None = None,
     query_type: str | None = None,
     csv_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Report latency percentiles, throughput and failure rate per run, warehouse type and concurrency level.
-
-    With ``csv_dir``, the calls come from the CSV files there instead of the table.
-    """
-    source = _calls_from_csv(spark, current_folder(spark, csv_dir)) if csv_dir else _calls(spark, data_dir)
+    """Report latency percentiles, throughput and failure rate per run, warehouse type and concurrency level."""
+    source = _calls(spark, data_dir, csv_dir, store_dir)
     return latency.level_report(calls.selected(source, run_id, query_type), duration_sec)
 
 
-def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_overview(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """List the runs with their outcomes and coverage, and mark the one that reports open with."""
-    return outcomes.overview(_calls(spark, data_dir))
+    return outcomes.overview(_calls(spark, data_dir, csv_dir, store_dir))
 
 
-def latency_rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_rank_percentiles(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Summarise each warehouse and level by observed, uninterpolated percentiles and its error count."""
-    return latency.observed_percentiles(_calls(spark, data_dir))
+    return latency.observed_percentiles(_calls(spark, data_dir, csv_dir, store_dir))
 
 
-def latency_by_query_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_by_query_type(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Give the latency percentiles of each query type in long form, ready to chart against concurrency."""
-    return latency.long_form_percentiles(_calls(spark, data_dir))
+    return latency.long_form_percentiles(_calls(spark, data_dir, csv_dir, store_dir))
 
 
-def approx_latency_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0001) -> DataFrame:
+def approx_latency_percentiles(
+    spark: SparkSession,
+    data_dir: str,
+    rank_error: float = 0.0001,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Estimate latency percentiles over all runs together in a single pass."""
-    return latency.estimated_percentiles(_calls(spark, data_dir), rank_error)
+    return latency.estimated_percentiles(_calls(spark, data_dir, csv_dir, store_dir), rank_error)
 
 
-def latency_speedup(spark: SparkSession, data_dir: str, query_type: str | None = None) -> DataFrame:
+def latency_speedup(
+    spark: SparkSession,
+    data_dir: str,
+    query_type: str | None = None,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Show how much faster the interactive warehouse is than the standard one at each level."""
-    return latency.speedups(calls.selected(_calls(spark, data_dir), query_type=query_type))
+    return latency.speedups(calls.selected(_calls(spark, data_dir, csv_dir, store_dir), query_type=query_type))
 
 
 def peak_comparison(
@@ -100,9 +146,11 @@ def peak_comparison(
     duration_sec: float = SECONDS_PER_LEVEL,
     credit_price: float = CREDIT_PRICE,
     query_type: str | None = None,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Give each run's headline: work, speed, throughput and cost of both warehouse types at its highest level."""
-    chosen = calls.selected(_calls(spark, data_dir), query_type=query_type)
+    chosen = calls.selected(_calls(spark, data_dir, csv_dir, store_dir), query_type=query_type)
     return economics.at_peak(chosen, Tariff(duration_sec, credit_price))
 
 
@@ -113,33 +161,58 @@ def cost_efficiency(
     credit_price: float = CREDIT_PRICE,
     daily_volume: int = DAILY_VOLUME,
     query_type: str | None = None,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Price each level per call and project the hours and cost of serving a daily volume."""
-    chosen = calls.selected(_calls(spark, data_dir), query_type=query_type)
+    chosen = calls.selected(_calls(spark, data_dir, csv_dir, store_dir), query_type=query_type)
     return economics.level_costs(chosen, Tariff(duration_sec, credit_price), daily_volume)
 
 
-def benchmark_server_costs(spark: SparkSession, data_dir: str, credit_price: float = CREDIT_PRICE) -> DataFrame:
+def benchmark_server_costs(
+    spark: SparkSession,
+    data_dir: str,
+    credit_price: float = CREDIT_PRICE,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Set each level's client latency beside the server's own timing and the credits charged for it."""
     history, attribution = (read_table(spark, data_dir, name) for name in ("query_history", "query_attribution"))
-    return economics.client_against_server(_calls(spark, data_dir), history, attribution, credit_price)
+    timed = _calls(spark, data_dir, csv_dir, store_dir)
+    return economics.client_against_server(timed, history, attribution, credit_price)
 
 
-def measured_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def measured_concurrency(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Check from the calls' own times how long each level ran and how many calls were really in flight."""
-    return timeline.measured_load(_calls(spark, data_dir))
+    return timeline.measured_load(_calls(spark, data_dir, csv_dir, store_dir))
 
 
-def failures_by_query_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_by_query_type(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Show which query types fail on which warehouse type in each run."""
-    return outcomes.failure_counts(_calls(spark, data_dir))
+    return outcomes.failure_counts(_calls(spark, data_dir, csv_dir, store_dir))
 
 
-def top_errors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_errors(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = outcomes.TOP_ERRORS,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """List the most frequent error messages of each run."""
-    return outcomes.frequent_errors(_calls(spark, data_dir), k)
+    return outcomes.frequent_errors(_calls(spark, data_dir, csv_dir, store_dir), k)
 
 
-def sla_breaches(spark: SparkSession, data_dir: str, limit_ms: float = outcomes.STATEMENT_LIMIT_MS) -> DataFrame:
+def sla_breaches(
+    spark: SparkSession,
+    data_dir: str,
+    limit_ms: float = outcomes.STATEMENT_LIMIT_MS,
+    csv_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Measure how often the calls of each level exceed the statement time limit."""
-    return outcomes.slow_calls(_calls(spark, data_dir), limit_ms)
+    return outcomes.slow_calls(_calls(spark, data_dir, csv_dir, store_dir), limit_ms)

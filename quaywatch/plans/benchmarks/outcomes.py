@@ -11,6 +11,7 @@ from quaywatch.plans.benchmarks.calls import INTERACTIVE, LEVEL_BY_TYPE, STANDAR
 # Interactive warehouses cancel a statement after five seconds.
 STATEMENT_LIMIT_MS = 5000
 SUMMARY_LENGTH = 120
+TOP_ERRORS = 10
 
 
 def overview(calls: DataFrame) -> DataFrame:

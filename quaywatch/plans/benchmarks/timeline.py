@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaywatch.functions.dates import MICROS_PER_SECOND
 from quaywatch.functions.numbers import quotient
 from quaywatch.plans.benchmarks.calls import LEVEL_BY_NAME
 
-_MICROS_PER_SECOND = 1_000_000
+# A level of two minutes is swept in 1,200 slices.
+_SLICE_MICROS = MICROS_PER_SECOND // 10
 
 
 def _microseconds(iso_text: str) -> Column:
@@ -14,18 +16,29 @@ def _microseconds(iso_text: str) -> Column:
     return F.unix_micros(F.concat(iso_text, F.lit("Z")).try_cast("timestamp"))
 
 
-def _edges(calls: DataFrame) -> DataFrame:
-    """Two rows per distinct call with a valid span: a ``step`` up ``at`` its start and one down at its end."""
+def level_instants(calls: DataFrame) -> DataFrame:
+    """Per level and instant ``at``: the distinct ``calls`` that start, their ``busy`` time, and the net ``step``.
+
+    Calls whose times are unreadable or inverted are counted as ``unusable``, at a null instant.
+    """
     began, ended = F.col("began"), F.col("ended")
+    is_usable = F.coalesce(began <= ended, F.lit(False))
     spans = (
         calls.withColumns({"began": _microseconds("query_start"), "ended": _microseconds("query_end")})
-        .where(began <= ended)
-        .select(*LEVEL_BY_NAME, "thread_id", began, ended)
+        .select(*LEVEL_BY_NAME, "thread_id", began, ended, F.when(~is_usable, F.array("query_start", "query_end")))
         .distinct()
     )
-    is_start = F.col("step") == 1
-    return spans.withColumn("step", F.explode(F.lit([1, -1]))).withColumns(
-        {"at": F.when(is_start, began).otherwise(ended), "length": F.when(is_start, ended - began)}
+    step = F.col("step")
+    return (
+        spans.withColumn("step", F.explode(F.when(is_usable, F.lit([1, -1])).otherwise(F.lit([0]))))
+        .groupBy(*LEVEL_BY_NAME, F.when(step == 1, began).when(step == -1, ended).alias("at"))
+        .agg(
+            F.count_if(step == 1).alias("calls"),
+            F.sum(F.when(step == 1, ended - began).cast("double")).alias("busy"),
+            F.count_if(step == 0).alias("unusable"),
+            F.sum(step).alias("step"),
+        )
+        .withColumn("slice", quotient(F.col("at"), _SLICE_MICROS))
     )
 
 
@@ -33,29 +46,28 @@ def measured_load(calls: DataFrame) -> DataFrame:
     """Each level's real length, its rate of calls, and the mean and highest number of calls in flight.
 
     The other reports divide by the configured seconds and trust the configured concurrency; this one checks both.
-    Each minute is swept on its own, and only its net change and its highest point are put together per level.
+    Each tenth of a second is swept on its own, and only its net change and highest point are put together per level.
     """
-    minute = [*LEVEL_BY_NAME, "minute"]
-    minutes = (
-        _edges(calls)
-        .withColumn("minute", quotient(F.col("at"), 60 * _MICROS_PER_SECOND))
-        .withColumn("rise", F.sum("step").over(Window.partitionBy(*minute).orderBy("at")))
-        .groupBy(*minute)
+    one_slice = [*LEVEL_BY_NAME, "slice"]
+    slices = (
+        level_instants(calls)
+        .withColumn("rise", F.sum("step").over(Window.partitionBy(*one_slice).orderBy("at")))
+        .groupBy(*one_slice)
         .agg(
             F.sum("step").alias("net"),
             F.max("rise").alias("rise"),
-            F.count("length").alias("calls"),
-            F.sum(F.col("length").cast("double")).alias("busy"),
+            *(F.sum(name).alias(name) for name in ("calls", "busy", "unusable")),
             F.min("at").alias("first"),
             F.max("at").alias("last"),
         )
-        .withColumn("carried", F.sum("net").over(Window.partitionBy(*LEVEL_BY_NAME).orderBy("minute")) - F.col("net"))
+        .withColumn("carried", F.sum("net").over(Window.partitionBy(*LEVEL_BY_NAME).orderBy("slice")) - F.col("net"))
     )
     length = F.max("last") - F.min("first")
-    return minutes.groupBy(*LEVEL_BY_NAME).agg(
+    return slices.groupBy(*LEVEL_BY_NAME).agg(
         F.sum("calls").alias("calls"),
-        (length / _MICROS_PER_SECOND).alias("measured_sec"),
-        F.try_divide(F.sum("calls"), length / _MICROS_PER_SECOND).alias("calls_per_sec"),
+        (length / MICROS_PER_SECOND).alias("measured_sec"),
+        F.try_divide(F.sum("calls"), length / MICROS_PER_SECOND).alias("calls_per_sec"),
         F.try_divide(F.sum("busy"), length).alias("avg_in_flight"),
         F.max(F.col("carried") + F.col("rise")).alias("peak_in_flight"),
+        F.sum("unusable").alias("unusable_calls"),
     )

@@ -1,13 +1,14 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from quaywatch.plans.benchmarks import jobs, latency
+from quaywatch.plans.benchmarks import jobs, latency, timeline
 from quaywatch.plans.benchmarks.calls import INTERACTIVE, STANDARD
 from quaywatch.sources.store import Store
-from tests.support import assert_same_rows, by_key, rows_of, table_rows, write_tables
+from tests.support import assert_same_rows, by_key, frame, rows_of, table_rows, write_tables
 
 
 def call(latency_ms, success="True", run="r", side=STANDARD, level=10, **columns) -> dict:
@@ -83,7 +84,57 @@ def test_calls_in_flight_overlap_across_minutes_but_not_where_they_only_touch(sp
     hour = "2026-01-31T12:0"
     records = [call(1, query_start=hour + began, query_end=hour + ended) for began, ended in spans]
     measured = jobs.measured_concurrency(spark, write_tables(tmp_path, benchmark_results=records))
-    assert by_key(measured, "run_id", *measured.columns[3:]) == {"r": (3, 4.0, 0.75, 5.5 / 4, 2)}
+    assert by_key(measured, "run_id", *measured.columns[3:]) == {"r": (3, 4.0, 0.75, 5.5 / 4, 2, 2)}
+
+
+def test_one_level_of_two_minutes_is_swept_in_many_slices(spark):
+    def at(millis: int) -> str:
+        return (datetime(2026, 1, 31) + timedelta(milliseconds=millis)).isoformat()
+
+    records = [call(1, query_start=at(millis), query_end=at(millis + 70)) for millis in range(0, 120_000, 20)]
+    slices = timeline.level_instants(frame(spark, "benchmark_results", records)).groupBy("slice").count()
+    assert max(by_key(slices, "slice", "count").values()) == 10
+
+
+def test_the_overview_blames_the_interactive_side_only_if_the_standard_one_never_failed(spark, tmp_path):
+    records = [call(1, None, run, INTERACTIVE) for run in "aab"] + [call(1, run="a", level=2), call(1, "no", "b")]
+    runs = jobs.run_overview(spark, write_tables(tmp_path, benchmark_results=records))
+    assert by_key(runs, "run_id", "failed", "concurrency_levels", "is_default", "interactive_only_failures") == {
+        "a": (2, [2, 10], False, 2),
+        "b": (2, [10], True, 0),
+    }
+
+
+def test_a_speedup_divides_by_at_least_one_millisecond_and_needs_both_sides(spark, tmp_path):
+    records = [call(10), call(30), call(0.25, side=INTERACTIVE), call(5, level=20), call(1, "0", "r", INTERACTIVE, 20)]
+    levels = jobs.latency_speedup(spark, write_tables(tmp_path, benchmark_results=records))
+    assert by_key(levels, "concurrency_level", "p50_int", "speedup_p50", "speedup_p95") == {10: (0.25, 20.0, 29.0)}
+
+
+def test_a_volume_that_takes_exactly_a_day_is_not_over_24_hours(spark, tmp_path):
+    data = write_tables(tmp_path, benchmark_results=[call(2)] * 120 + [call(2, level=1)] * 119 + [call(2, "false")])
+    levels = by_key(jobs.cost_efficiency(spark, data, daily_volume=86_400), "concurrency_level")
+    assert [levels[10][name] for name in ("qps", "hours_for_daily_volume", "daily_cost")] == [1.0, 24.0, 60.0]
+    assert (levels[10]["over_24h"], levels[1]["over_24h"]) == (False, True)
+
+
+def test_tied_errors_go_by_code_point_and_equal_summaries_stay_apart(spark, tmp_path):
+    messages = ["x" * 120 + "2", "x" * 120 + "1"] * 2 + ["b", "a", "Z", "", None]
+    records = [call(1, "false", error_message=message) for message in messages] + [call(1, error_message="b")]
+    errors = jobs.top_errors(spark, write_tables(tmp_path, benchmark_results=records), k=5)
+    expected = [("x" * 120, 2), ("x" * 120, 2), ("", 1), ("Z", 1), ("a", 1)]
+    assert by_key(errors, "rank_no", "error_summary", "occurrences") == dict(enumerate(expected, 1))
+
+
+def test_reports_read_what_was_published_from_the_store_and_from_csv(spark, tmp_path):
+    data = write_tables(tmp_path / "data", benchmark_results=[call(4), call(9, "no"), call(1, "no", run="other")])
+    places = {"csv_dir": str(tmp_path / "csv"), "store_dir": str(tmp_path / "store")}
+    controls = jobs.benchmark_report_pack(spark, data, run_id="r", **places).where("report = 'benchmark_run_report'")
+    assert by_key(controls, "source", "row_count", "control_total") == {"table": (1, 4.0), "csv": (1, 4.0)}
+    assert Store(spark, places["store_dir"]).read("csv_latency_by_query_type").count() == 3
+    for name, place in places.items():
+        failures = jobs.failures_by_query_type(spark, "no data folder", **{name: place})
+        assert by_key(failures, "run_id", "failed") == {"r": 1, "other": 1}
 
 
 def assert_within_rank_error(estimates: list[dict], successes: list[dict]):
