@@ -11,10 +11,11 @@ GB = 1024**3
 # Files that a warehouse of each size loads or unloads at the same time.
 LOAD_THREADS = {"X-Small": 8, "Small": 16, "Medium": 32, "Large": 64, "X-Large": 128, "2X-Large": 256}
 
-# Hourly rates of the sizes that load tests run on, smallest first.
+# Hourly rates of the sizes that load tests run on, smallest first, and of all sizes.
 CREDITS_PER_HOUR = {"X-Small": 1, "Small": 2, "Medium": 4, "Large": 8}
+ALL_CREDITS_PER_HOUR = CREDITS_PER_HOUR | {"X-Large": 16, "2X-Large": 32}
 
-# The same sizes as load-test tags spell them: LOAD_TEST_XSMALL and so on.
+# The sizes as load-test tags spell them: LOAD_TEST_XSMALL and so on.
 TAG_SIZES = ("XSMALL", "SMALL", "MEDIUM", "LARGE")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywatch.defaults import NOW
-from quaywatch.plans.costs import credits, load_runs, sizing
+from quaywatch.plans.costs import activity, credits, load_runs, sizing
 from quaywatch.plans.costs.load_runs import CREDIT_PRICE
 from quaywatch.sources.store import Store
 from quaywatch.sources.tables import read_table
@@ -93,3 +93,18 @@ def billable_cloud_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each day's cloud-services credits beyond the free tenth of its compute credits."""
     history, attribution = (read_table(spark, data_dir, name) for name in ("query_history", "query_attribution"))
     return credits.daily_billable(history, attribution)
+
+
+def warehouse_uptime_billing(
+    spark: SparkSession,
+    data_dir: str,
+    credit_price: float = CREDIT_PRICE,
+    auto_suspend_sec: int = activity.AUTO_SUSPEND_SEC,
+) -> DataFrame:
+    """Work out when each warehouse was up under auto-resume and auto-suspend, how long it idled, and what that cost."""
+    return activity.uptime_periods(read_table(spark, data_dir, "query_history"), credit_price, auto_suspend_sec)
+
+
+def load_query_contention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the warehouses that mix loads with queries, and show whether their queries queue more during loads."""
+    return activity.load_contention(read_table(spark, data_dir, "query_history"))

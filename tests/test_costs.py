@@ -83,3 +83,41 @@ def test_repeated_charges_count_once_and_the_allowance_never_pays_out(spark, tmp
     )
     billable = by_key(jobs.billable_cloud_services(spark, data), "usage_date", "billable_credits")
     assert billable == {NOW.date(): Decimal("0.9999999999"), yesterday.date(): 0}
+
+
+def test_a_repeated_charge_counts_once_and_a_missing_one_is_no_zero(spark, tmp_path):
+    week_ago = NOW - timedelta(days=7)
+    charges = [("a", week_ago, "0.000001"), ("a", week_ago, "0.000001"), ("b", NOW, "0.000032"), ("c", NOW, None)]
+    charges.append(("too old", week_ago - timedelta(microseconds=1), "5"))
+    rows = [(name, "LOAD_TEST_LARGE", None, at, credits and Decimal(credits)) for name, at, credits in charges]
+    report = jobs.attributed_load_credits(spark, write_tables(tmp_path, query_attribution=rows))
+    assert by_key(report, "warehouse_name", *report.columns[2:]) == {None: (4, 3, 0.000033, 0.000017, 0.0)}
+
+
+def statement(second: float, seconds: float | None, size="X-Small", warehouse="w", **columns) -> dict:
+    started = NOW + timedelta(seconds=second)
+    return load(size, seconds and int(1000 * seconds), start_time=started, warehouse_name=warehouse, **columns)
+
+
+def test_a_warehouse_suspends_exactly_a_minute_after_its_last_statement_ends(spark, tmp_path):
+    history = [statement(0, 300), statement(100, 1, "Small"), statement(100, 0, "2X-Large"), statement(359, 1)]
+    history += [statement(420, 0, "Medium"), statement(450, 99, "small"), statement(450, -1), statement(450, None)]
+    periods = jobs.warehouse_uptime_billing(spark, write_tables(tmp_path, query_history=history))
+    first_end = NOW + timedelta(seconds=420)
+    assert by_key(periods, "resumed_at", "suspended_at", "statements", "uptime_sec", "idle_sec", "credits") == {
+        NOW: (first_end, 4, 420.0, 119.0, (100 + 259 * 32 + 61) / 3600),
+        first_end: (first_end + timedelta(seconds=60), 1, 60.0, 60.0, 240 / 3600),
+    }
+
+
+def test_a_query_is_during_a_load_from_its_start_until_before_its_end(spark, tmp_path):
+    def query(second: float, queued: int | None, warehouse="w") -> dict:
+        return statement(second, 500, warehouse=warehouse, query_type="SELECT", queued_overload_time=queued)
+
+    loads = [statement(0, 200), statement(10, 5), statement(300, 0), statement(0, 999, warehouse="only loads")]
+    queries = [query(0, 30), query(12, 0), query(199.999, None), query(200, 8), query(300, 0), query(5, 1, "no loads")]
+    report = jobs.load_query_contention(spark, write_tables(tmp_path, query_history=loads + queries))
+    assert by_key(report, *report.columns) == {
+        "w": (3, True, 3, 1, 15.0, 2, 1, 4.0),
+        "only loads": (1, False, 0, 0, None, 0, 0, None),
+    }
