@@ -1,17 +1,20 @@
 """Entry points for generating, laying out and serving account positions."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.defaults import NOW
-from quaywatch.plans.serving import generators, layout, lookups
+from quaywatch.plans.serving import generators, layout, lookups, skipping
 from quaywatch.plans.serving.mix import DEFAULT_WEIGHTS, Weights, query_mix, with_query_type
 from quaywatch.sources.store import Store, current_table
 from quaywatch.sources.tables import read_table
+from quaywatch.sources.workspace import materialize
 
 SEED = 42
+DEFAULT_BLOCKS = 64
 TODAY = NOW.date()
 YESTERDAY = TODAY - timedelta(days=1)
 
@@ -114,6 +117,20 @@ def build_serving_tables(
     return layout.table_totals(store)
 
 
+def clustered_lookup_reads(
+    spark: SparkSession, data_dir: str, block_rows: int | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Store the positions plain and clustered, and measure how much of each table every request has to read.
+
+    Both are written as files of ``block_rows``, by default a 64th of the positions, which a reader can skip whole.
+    """
+    store, positions = Store(spark, store_dir), read_table(spark, data_dir, "positions")
+    skipping.write_blocks(store, positions, block_rows or max(1, math.ceil(positions.count() / DEFAULT_BLOCKS)))
+    blocks = materialize(skipping.block_ranges(store), "block-ranges")
+    requests = current_table(spark, data_dir, layout.REQUESTS, store_dir)
+    return skipping.reads_per_request(store.read(layout.CLUSTERED_POSITIONS), blocks, requests)
+
+
 def point_lookup(
     spark: SparkSession,
     data_dir: str,

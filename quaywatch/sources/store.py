@@ -52,9 +52,9 @@ class Store:
         paths = (literal_path(child(self.root, name, folder)) for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, **options: int) -> str:
         folder = uuid4().hex
-        rows.write.parquet(child(self.root, name, folder))
+        rows.write.options(**options).parquet(child(self.root, name, folder))
         return folder
 
     def _add(self, name: str, rows: DataFrame, role: str) -> DataFrame:
@@ -111,9 +111,9 @@ class Store:
         """Create an empty table, or empty it if it exists."""
         self._update(name, schema=schema.jsonValue(), parts=[], upserts=[])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        self._update(name, schema=rows.schema.jsonValue(), parts=[self._write(name, rows)], upserts=[])
+    def replace(self, name: str, rows: DataFrame, **options: int) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. ``options`` are those of the Parquet writer."""
+        self._update(name, schema=rows.schema.jsonValue(), parts=[self._write(name, rows, **options)], upserts=[])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

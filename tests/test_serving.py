@@ -42,6 +42,34 @@ def test_a_lookup_pushes_its_keys_to_the_scan_and_does_not_shuffle(spark, holdin
     assert "TakeOrderedAndProject" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_a_portfolio_keeps_a_group_of_nulls_and_skips_null_amounts(spark, holdings):
+    columns = ("asset_class", "position_count", "total_market_value", "total_pnl", "avg_position_size", "rank_no")
+    assert by_key(jobs.portfolio_summary(spark, holdings), *columns) == {
+        "EQUITY": (250, 1250, 750, 5.0, 1),
+        None: (2, 10, 0, 5.0, 2),
+    }
+    assert by_key(jobs.portfolio_summary(spark, holdings, account_id=2), *columns) == {None: (1, None, None, None, 1)}
+
+
+def test_lookup_reads_equal_checking_every_request_against_every_block(spark, sample_dir):
+    stored = table_rows(sample_dir, "positions")
+    positions = [(row["account_id"], row["trade_date"], row["position_id"]) for row in stored]
+    size, matching = math.ceil(len(positions) / 64), Counter(position[:2] for position in positions)
+    requests = {row["request_id"]: row for row in table_rows(sample_dir, "lookup_requests")}
+    expected = []
+    for name, order in ((layout.POSITIONS, lambda position: position[2]), (layout.CLUSTERED_POSITIONS, None)):
+        rows = sorted(positions, key=order)
+        blocks = [list(map(sorted, zip(*rows[start : start + size]))) for start in range(0, len(rows), size)]
+        for request_id, request in requests.items():
+            account, day = request["account_id"], request["trade_date"]
+            read = [len(ids) for ids, days, _ in blocks if ids[0] <= account <= ids[-1] and days[0] <= day <= days[-1]]
+            assert name == layout.POSITIONS or sum(read) <= matching[account, day] + 4 * size
+            figures = (matching[account, day], len(read), sum(read), 100 * sum(read) / len(rows))
+            expected.append((request_id, name, len(rows), len(blocks), *figures))
+    measured = rows_of(jobs.clustered_lookup_reads(spark, sample_dir))
+    assert sorted(tuple(row.values()) for row in measured) == sorted(expected)
+
+
 def test_mixed_workload(spark, holdings):
     served = jobs.serve_mixed_workload(spark, holdings)
     assert by_key(served, "request_id", *served.columns[1:]) == {
