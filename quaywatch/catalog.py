@@ -1,7 +1,8 @@
 """All jobs of the library by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,11 +27,11 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of the ``jobs`` modules. Each takes a session first and returns a DataFrame."""
+def all_jobs(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Job]:
+    """The public functions of some ``jobs`` modules. Each takes a session first and returns a DataFrame."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,12 +5,12 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
-from quaywatch.catalog import all_jobs
+from quaywatch.catalog import Job, all_jobs
 from quaywatch.defaults import NOW
 from quaywatch.session import get_session
 
@@ -47,11 +47,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, n
         parser.add_argument(flag, type=reader, default=_as_of(parameter.default, now), help="default: %(default)s")
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose times and dates default to ``now``."""
     parser = argparse.ArgumentParser(prog="quaywatch", description="Run a job and show or save its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -60,10 +60,10 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser(datetime.now(UTC).replace(tzinfo=None)).parse_args(arguments))
-    job, output = all_jobs()[options.pop("job")], options.pop("output")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, by default one of the catalog's."""
+    options = vars(build_parser(datetime.now(UTC).replace(tzinfo=None), jobs).parse_args(arguments))
+    job, output = (jobs or all_jobs())[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("quaywatch").setLevel(logging.INFO)
     result = job(get_session(), **options)
