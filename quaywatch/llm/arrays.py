@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from quaywatch.llm.columns import valid_text
+
 # Working arrays take some tens of times the bytes of their texts.
 PORTION_BYTES = 2 * 1024**2
 
@@ -35,11 +37,6 @@ def portions(texts: pa.LargeStringArray, max_bytes: int) -> Iterator[pa.LargeStr
         start = end
 
 
-def valid_text() -> Column:
-    """The column ``text``, with the empty text for null and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
-
-
 def per_text(
     compute: Callable[[pa.LargeStringArray], Sequence], result: DataType | str, portion_bytes: int = PORTION_BYTES
 ) -> Column:

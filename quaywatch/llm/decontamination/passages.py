@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.llm.arrays import per_text, valid_text
+from quaywatch.llm.arrays import per_text
+from quaywatch.llm.columns import valid_text
 from quaywatch.llm.decontamination.item_index import ItemIndex, Matching
 from quaywatch.operators.joins import lookup
 from quaywatch.sources.workspace import materialize
@@ -56,6 +57,9 @@ def find_passages(
 
     The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` (characters from 0, the end excluded) and
     ``similarity``. Of overlapping windows that match one item, the most similar counts, and then the earliest.
+
+    Texts are searched whole; null and empty ones hold nothing. Repeated documents are each reported, repeated items
+    once, and null ids as they are. If either table is empty, so is the result. Other columns are ignored.
     """
     searches = _searches(benchmark, matching, portion_chars)
     return reduce(DataFrame.union, (docs.select("doc_id", F.inline(passages)) for passages in searches))
@@ -76,7 +80,7 @@ def contamination_report(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), portion_chars: int = PORTION_CHARS
 ) -> DataFrame:
-    """The rows whose text holds no item."""
+    """The rows in which :func:`find_passages` finds nothing, with all their columns unchanged."""
     *earlier, last = _searches(benchmark, matching, portion_chars)
     for passages in earlier:
         # Written down so that no task needs two indexes at once.

@@ -64,8 +64,9 @@ def fit_discriminant(
     """Fit to the rows of ``document_statistics`` whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     Each class's covariance is moved towards the pooled one by the share ``pooling``, and the result towards the
-    diagonal of overall variances by the share ``shrinkage``. If a class has no example, the model gives every document
-    the smoothed share of label 1, which is 0.5 without any labels.
+    diagonal of overall variances by the share ``shrinkage``. Other labels, null among them, are ignored, and of
+    conflicting ones 1 holds. If a class has no example, the model gives every document the smoothed share of label 1,
+    which is 0.5 without any labels.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1")
@@ -99,7 +100,8 @@ def fit_discriminant(
 def score_quality(statistics: DataFrame, model: Discriminant) -> DataFrame:
     """Per row of ``document_statistics``: ``doc_id`` and ``score``, the probability of label 1.
 
-    Equal texts score equally, and a null text as the empty one.
+    The statistics cover whole texts, so equal texts tie, and a null text scores as the empty one. Every row gets a
+    score, whatever its id, and no rows give no rows. Other columns are ignored.
     """
 
     def probability(rows: pa.Array) -> pa.Array:

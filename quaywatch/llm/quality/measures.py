@@ -42,6 +42,11 @@ def n_shouted_words(text: Column, words: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\p{Lu}{3,}"))
 
 
+def n_stutters(text: Column, words: Column) -> Column:
+    """The words that equal the word before them."""
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+
+
 def n_dup_lines(text: Column, words: Column) -> Column:
     """The lines that hold a word and equal an earlier line."""
     return _surplus(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))

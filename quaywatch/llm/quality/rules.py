@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.functions.text import using
-from quaywatch.llm.arrays import valid_text
+from quaywatch.llm.columns import valid_text
 from quaywatch.llm.quality import measures
 from quaywatch.llm.sampling import bounded_sample
 from quaywatch.sources.workspace import cached
@@ -52,6 +52,7 @@ RULES = (
     *BASE_RULES,
     Rule("symbols", measures.n_symbols, lambda count, words: 100 * count > 25 * words),
     Rule("shouting", measures.n_shouted_words, lambda count, words: 100 * count > 40 * words),
+    Rule("stuttering", measures.n_stutters, lambda count, words: 100 * count > 40 * words),
     Rule("repeated_short_lines", measures.n_dup_lines, lambda count, words: 100 * count > 15 * words),
     Rule("odd_word_length", measures.word_chars, lambda count, words: ~count.between(2 * words, 20 * words)),
 )
@@ -101,8 +102,9 @@ def cascade_order(profiles: Sequence[RuleProfile]) -> list[Rule]:
 def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 500) -> DataFrame:
     """Per document: ``doc_id``, the ``REPORTED`` measures, ``base_failed`` (by ``BASE_RULES``) and ``kept``.
 
-    Null, empty and blank texts have no words, measure 0 throughout and fail the base rules. A value exactly at a
-    rule's limit passes.
+    Null, empty and blank texts have no words, measure 0 throughout and fail the base rules; long ones are measured
+    whole. A value exactly at a rule's limit passes. Every row is judged on its own, whatever its id, and no rows give
+    no rows. Other columns are ignored.
     """
     cascade = cascade_order(profile_rules(docs, rules, sample_size))
 
@@ -123,5 +125,5 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size:
 
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 500) -> DataFrame:
-    """The rows that pass all rules. Nothing is shuffled."""
+    """The rows that :func:`quality_report` marks as kept, with all their columns unchanged. Nothing is shuffled."""
     return docs.where(passes(cascade_order(profile_rules(docs, rules, sample_size))))

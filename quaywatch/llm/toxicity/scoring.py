@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.llm.arrays import per_text, valid_text
+from quaywatch.llm.arrays import per_text
+from quaywatch.llm.columns import valid_text
 from quaywatch.llm.sampling import bounded_sample, known_labels
 from quaywatch.llm.toxicity.label_model import LabelModel, fit_label_model
 from quaywatch.llm.toxicity.logistic import LinearClassifier, fit_linear
@@ -80,7 +81,8 @@ def fit_toxicity(
 
     The label model counts the votes on all documents. Mining terms, at most ``max_terms`` at a time, and training the
     classifier each use the texts of at most ``sample_size`` ids. Null labels and labels of absent documents are
-    ignored. Without documents or without any toxic evidence, the model gives every text a low score.
+    ignored, and of conflicting labels 1 holds. Rows without an id are voted on but never sampled. Without documents or
+    without any toxic evidence, the model gives every text a low score.
     """
     known = known_labels(docs.select("doc_id", F.lit(0).alias("label")).limit(0) if labels is None else labels)
     known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
@@ -97,10 +99,14 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per document: ``doc_id`` and ``score``. Null and empty texts score as any text without evidence does."""
+    """Per document: ``doc_id`` and ``score``.
+
+    Null and empty texts score as any text without evidence does; long ones are searched whole. Equal texts tie. Every
+    row gets a score, whatever its id, and no rows give no rows. Other columns are ignored.
+    """
     return docs.select("doc_id", model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows that score below the threshold. Nothing is shuffled."""
+    """The rows that score strictly below the threshold, with all their columns unchanged. Nothing is shuffled."""
     return docs.where(model.score() < threshold)

@@ -49,13 +49,14 @@ def test_each_rule_rejects_its_junk_and_values_at_a_limit_pass(spark):
         " ".join(unique[:84] + unique[:15]),
         " | ".join(unique),
         prose(2, 200).upper(),
+        " ".join(sorted(unique * 2)),
         "\nhome\n".join(unique),
         " ".join(word * 9 for word in unique),
     ]
     docs = documents(spark, kept + rejected)
-    assert by_key(quality_report(docs), "doc_id", "kept") == dict(enumerate([True] * 3 + [False] * 6))
+    assert by_key(quality_report(docs), "doc_id", "kept") == dict(enumerate([True] * 3 + [False] * 7))
     assert by_key(drop_rejected(docs), "doc_id", "text") == dict(enumerate(kept))
-    assert [profile.rejected for profile in profile_rules(docs, RULES)] == [1] * 6
+    assert [profile.rejected for profile in profile_rules(docs, RULES)] == [1] * 7
     assert docs.where(passes(RULES[::-1])).count() == 3
 
 
