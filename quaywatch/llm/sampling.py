@@ -1,20 +1,46 @@
 """Bounded, repeatable samples to fit models and estimate costs on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaywatch.functions.text import using
+
 _DRAWS = 2**53
+_MIN_HASHES = 4
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` rows whose ``doc_id`` hashes lowest, or all if there are fewer.
+    """One row for each of at most ``size`` values of ``doc_id``: those that hash lowest.
 
     Rows are counted and thinned to about twice that number first, so what meets in one task does not grow with the
     input.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11)
     share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
-    return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(size)
+    return rows.where(draw < int(share * _DRAWS)).dropDuplicates(["doc_id"]).orderBy(draw).limit(size)
+
+
+def without_near_copies(examples: DataFrame) -> DataFrame:
+    """Thin out distinct texts so that a crowd of near copies with one ``label`` counts about as much as a single text.
+
+    A text stays if, for each of a few MinHash values of its three-word shingles, it is the first text to have it.
+    """
+
+    def shingle_hashes(words: Column) -> Column:
+        return F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, 3)))
+
+    def min_hashes(hashes: Column) -> Column:
+        def lowest(seed: Column) -> Column:
+            return F.array_min(F.transform(hashes, lambda value: F.xxhash64(seed, value)))
+
+        return F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), lowest)
+
+    named = examples.withColumn("example", F.xxhash64("text"))
+    signature = F.explode(using(using(F.split("text", r"\s+"), shingle_hashes), min_hashes))
+    signed = named.select("example", "label", signature.alias("signature"))
+    firsts = signed.groupBy("label", "signature").agg(F.min("example").alias("example"))
+    always_first = firsts.groupBy("example").count().where(F.col("count") == _MIN_HASHES)
+    return named.join(always_first, "example", "left_semi").drop("example")
 
 
 def known_labels(labels: DataFrame) -> DataFrame:

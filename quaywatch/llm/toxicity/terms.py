@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.llm.arrays import PORTION_BYTES, per_text, portions
+from quaywatch.llm.sampling import without_near_copies
 from quaywatch.llm.words import Words, plain, split_words
 from quaywatch.operators.ranking import top_per_group
+from quaywatch.sources.workspace import materialize
 
 STEM_LENGTHS = range(3, 8)
 
@@ -103,9 +105,10 @@ def _candidates(examples: DataFrame) -> DataFrame:
 def mine_terms(examples: DataFrame, max_terms: int) -> MinedTerms:
     """At most ``max_terms`` terms that explain the toxic ones among distinct texts with a ``label``.
 
-    Every toxic example nominates only its few best candidates, so the many rare words that happen to stand beside an
-    insult, or in near copies of one text, do not become terms.
+    Near copies count about once, and every toxic example nominates only its few best candidates. So the words that
+    merely stand beside an insult do not become terms, however often that text was copied.
     """
+    examples = materialize(without_near_copies(examples), "distinct-examples")
     words = examples.where(F.col("label") == 1).select(
         F.xxhash64("text").alias("example"), per_text(_distinct_words, "array<string>").alias("words")
     )

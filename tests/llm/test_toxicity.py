@@ -63,7 +63,8 @@ def test_an_unknown_vocabulary_is_learned_and_found_anywhere_in_new_texts(spark)
         return " ".join(f"xqz{draw.randrange(10_000)}" for _ in range(4))
 
     texts = [f"{prose(row, 60)} {insults() if row % 8 == 0 else ''}" for row in range(400)]
-    texts += [f"{texts[0]} {row}" for row in range(10)]
+    # A third of the corpus are near copies of one toxic text.
+    texts += [f"{texts[0]} {prose(row, 1)} {row}" for row in range(200)]
     labels = [(row, int("xqz" in text)) for row, text in enumerate(texts) if row % 3] + [(0, None), (None, 1), (999, 1)]
     model = fit_toxicity(documents(spark, texts), frame(spark, "doc_id long, label int", labels * 2))
     clean = [*ODD_TEXTS, prose(0, 60), *(prose(row, 80) for row in range(1000, 1100))]
