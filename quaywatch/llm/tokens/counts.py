@@ -15,6 +15,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunking: Chunking = Chun
     The count is the tokenizer's own for the whole text: no begin or end marks are added, and a special token's string
     inside a text is that token. Null and empty texts have 0 bytes and 0 tokens. Documents longer than a chunk are
     encoded in overlapping chunks and spliced (see ``splicing``), unless no boundaries are proven for the tokenizer.
+    Every row is counted, whatever its id, and no rows give no rows. Other columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, chunking)
 

@@ -20,7 +20,7 @@ _WIDENING = 4
 class Chunking:
     """Texts of more than ``chunk_chars`` are encoded in chunks of that size, which at first share ``overlap_chars``."""
 
-    chunk_chars: int = 32_768
+    chunk_chars: int = 16_384
     overlap_chars: int = 256
 
     def __post_init__(self):
