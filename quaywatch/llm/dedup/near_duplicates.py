@@ -24,8 +24,9 @@ def _components(prints: DataFrame, rank: Column | str, max_distance: int) -> Dat
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Per document: ``doc_id``, its ``fingerprint``, and ``component_id``, the smallest id of its group.
 
-    Fingerprints link if they differ in at most ``max_distance`` bits. Texts without words have the fingerprint 0 and
-    link like any other. Rows with a null id join groups too; a group of nothing else has a null ``component_id``.
+    Fingerprints, of whole texts, link if they differ in at most ``max_distance`` bits. Null, empty and blank texts have
+    the fingerprint 0 and link like any other. Rows with a null id join groups too; a group of nothing else has a null
+    ``component_id``. Repeated rows each get a row, and no rows give no rows. Other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", simhash(shingle_words).alias("fingerprint")), "fingerprints")
     components = materialize(_components(prints, "doc_id", max_distance), "fingerprint-components")
@@ -35,7 +36,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each group: that with the smallest id. Null ids come last; a hash of the text breaks ties."""
+    """Exactly one row, with all its columns unchanged, of each of the :func:`near_duplicate_groups`.
+
+    It is that with the smallest id. Null ids come last, a hash of the text breaks ties, and of rows that are equal in
+    both id and text any one stays.
+    """
     identity = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
     keys = [column.alias(name) for name, column in identity.items()]
     prints = docs.select("doc_id", *keys, simhash(shingle_words).alias("fingerprint"))

@@ -109,6 +109,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     words, ignoring case and punctuation; its ``start`` and ``end`` count characters from 0. The better of two has more
     aligned than missing words by a wider margin, or else comes earlier; of overlapping ones only the better counts. A
     text without a notice, such as a null or empty one, has a null license, coverage 0 and an empty list.
+
+    Texts are searched whole. Every row gets a result, whatever its id, and no rows give no rows. Other columns are
+    ignored.
     """
     wordings = [_wording(template) for template in templates]
     notices = per_text(lambda texts: _notices(texts, wordings, min_coverage), _NOTICES)

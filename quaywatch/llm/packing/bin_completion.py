@@ -6,7 +6,7 @@ a packing with fewer bins than the incumbent could.
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 
 Bin = Sequence[int]
@@ -152,10 +152,10 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[B
 
 def place_items(sizes: Sequence[int], capacity: int, max_steps: int) -> list[tuple[int, int]]:
     """For each item: the number of its bin, and its offset there."""
-    places = defaultdict(list)
+    places = defaultdict(deque)
     for number, filled in enumerate(complete_bins(sizes, capacity, max_steps)):
         offset = 0
         for size in filled:
             places[size].append((number, offset))
             offset += size
-    return [places[size].pop() for size in sizes]
+    return [places[size].popleft() for size in sizes]

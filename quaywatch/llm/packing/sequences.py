@@ -24,6 +24,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``token_ids``, as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds ``end_id``.
+    Every row gives its own pieces, whatever its id, and no rows give no rows. Other columns are ignored.
     """
     if max_tokens < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -57,8 +58,8 @@ def pack_pieces(
     packed by ``bin_completion`` within ``steps_per_pool``. Every pool sees the corpus's mix of lengths, so pooling
     costs about one sequence per pool. The same input in the same partitions gives the same packing.
 
-    Columns named like the two new ones are replaced. A length that is null or not from 1 to ``max_tokens`` fails the
-    job; ``token_pieces`` makes none.
+    Rows of equal length take their places in input order. Other columns are carried along, but those named like the two
+    new ones are replaced. A length that is null or not from 1 to ``max_tokens`` fails the job.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number"))

@@ -31,19 +31,20 @@ def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float], key: Column | str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps. Columns so named are replaced.
+    """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps.
+
+    Columns so named are replaced and all others carried along unread, nulls included. Every row gets a slot, also a
+    repeated one, and no rows give no rows.
 
     Slots follow a hash of ``doc_id``, which shuffles a shard repeatably; rows with the same id get neighbouring slots.
     Ranges of that hash are numbered in separate tasks, so no task sorts a whole shard, however many rows a key has.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = max(4, (16 * tasks // len(weights)).bit_length())
-    sharded = docs.select(
-        F.struct("*").alias("row"), shard_of(key, weights).alias("shard"), F.xxhash64("doc_id").alias("draw")
-    )
+    row = F.struct(docs.colRegex("`(?!(shard|slot)$).*`")).alias("row")
+    sharded = docs.select(row, shard_of(key, weights).alias("shard"), F.xxhash64("doc_id").alias("draw"))
     slotted = total_before(sharded, ["shard"], F.shiftright("draw", 64 - range_bits), ["draw"], F.lit(1), "slot")
-    carried = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
-    return slotted.select(*carried, "shard", "slot")
+    return slotted.select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:

@@ -78,7 +78,8 @@ def write_archives(
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and the
     others are revisits of it. Rows that tie for the largest id, or all lack one, are all responses. Null html is an
-    empty payload, a null URL becomes ``about:blank``, and other columns are ignored. ``captured_at`` is in UTC.
+    empty payload, a null URL becomes ``about:blank``, and other columns are ignored. Pages of any size are stored
+    whole, and no pages give a folder without records. ``captured_at`` is in UTC.
 
     A file is closed once it has ``archive_bytes``. The compression dictionary is trained on the first kilobytes of at
     most ``dictionary_examples`` pages, and left out if there are only a few; it affects nothing but the files' size.

@@ -5,15 +5,31 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quaywatch.catalog import all_jobs
+from quaywatch.cli import main
 from quaywatch.llm import jobs
+from quaywatch.llm.dedup.near_duplicates import drop_near_duplicates
+from quaywatch.llm.quality.rules import drop_rejected
+from quaywatch.llm.sharding import assign_shards
 from quaywatch.llm.tables import read_corpus_table
+from quaywatch.plans.portable_sql import portable_sql
 from quaywatch.sources.workspace import materialize
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import (
+    BYTE_LEVEL,
+    ODD_TEXTS,
+    WORD_LEVEL,
+    documents,
+    library_tokenizer,
+    prose,
+    with_clashing_columns,
+)
 from tests.llm.test_packing import assert_gapless
-from tests.support import by_key, frame, rows_of, table_rows
+from tests.support import assert_same_rows, by_key, frame, rows_of, sql_rows, table_rows
 
 ONE_ROW_PER_DOCUMENT = [
     jobs.toxicity_scores,
@@ -75,6 +91,41 @@ def test_every_stage_takes_awkward_input_and_filters_keep_rows_unchanged(spark,
     assert sum(piece["piece"] == 0 for piece in pieces) == len(given)
 
 
+def test_columns_may_even_share_a_name(spark):
+    docs = documents(spark, [prose(1, 40), prose(1, 40), prose(2, 40)])
+    docs = docs.select("*", F.lit(1).alias("row"), F.lit(2).alias("row"), F.lit(3).alias("a.b"), F.lit(4).alias("SLOT"))
+    assert sorted(drop_near_duplicates(drop_rejected(docs)).collect()) == docs.where("doc_id != 1").collect()
+    assert assign_shards(docs, [1]).columns == [*docs.columns[:-1], "shard", "slot"]
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["shard_manifest", "--data-dir", sample_dir, "--shards", "3", "--output", f"{tmp_path}/out"], all_jobs([jobs]))
+    moves = {(row["shard"], row["grown_shard"]) for row in rows_of(spark.read.parquet(f"{tmp_path}/out"))}
+    assert moves == {(shard, grown) for shard in range(3) for grown in (shard, 3)}
+
+
+@pytest.mark.parametrize("job", [jobs.quality_rule_verdicts, jobs.archive_pages])
+def test_sample_results_equal_their_sql(spark, sample_dir, job):
+    assert_same_rows(job(spark, sample_dir), sql_rows(sample_dir, portable_sql(job.__name__)))
+
+
+def test_sample_counts_and_checksums_equal_the_tokenizer_library(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] or "" for row in table_rows(sample_dir, "documents")}
+
+    def ids_by(name: str) -> dict[int, list[int]]:
+        encoded = library_tokenizer(name).encode_batch(list(texts.values()), add_special_tokens=False)
+        return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encoded)}
+
+    counts = by_key(jobs.token_counts(spark, sample_dir), "doc_id", "n_tokens", "over_limit")
+    assert counts == {doc_id: (len(ids), len(ids) > 1024) for doc_id, ids in ids_by(BYTE_LEVEL).items()}
+    pieces = rows_of(jobs.packed_sequences(spark, sample_dir))
+    assert {(piece["doc_id"], piece["start"]): piece["ids_crc32"] for piece in pieces} == {
+        (doc_id, start): zlib.crc32(np.array([*ids, 1][start : start + 4096], "<u4"))
+        for doc_id, ids in ids_by(WORD_LEVEL).items()
+        for start in range(0, len(ids) + 1, 4096)
+    }
+
+
 def test_null_texts_count_as_empty_in_digests(spark, tmp_path):
     data = write_corpus(spark, tmp_path, documents=as_documents([(1, None), (2, ""), (3, "é")]))
     manifest = by_key(jobs.shard_manifest(spark, data), "doc_id", "size", "text_crc32")
