@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Cheap filters come first, so that the stages that shuffle
-or tokenize see less.
+or tokenize see less. In every stage, texts are processed whole, a null text is an empty one, other columns may be null
+and have any name, and an empty table gives an empty one. The filters return their input's columns unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,36 @@ from quaywatch.sources.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass all quality rules."""
+    """Keep the documents that pass all quality rules. Empty texts go; repeated rows stay or go together."""
     return drop_rejected(docs)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from these documents and their training labels, and keep those that score below 0.3."""
+    """Learn toxicity from these documents and their training labels, and keep those that score below 0.3.
+
+    Empty texts stay, and equal texts stay or go together. Without labels, the built-in voters decide alone.
+    """
     return drop_toxic(docs, fit_toxicity(docs, TOXICITY_LABELS.training_labels(spark, sf_dir)), threshold=0.3)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Empty texts form one group. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that quote no benchmark item."""
+    """Keep the documents that quote no benchmark item. Empty texts stay; equal texts stay or go together."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4,096 tokens."""
+    """Place every piece of every document in a sequence of at most 4,096 tokens.
+
+    An empty text is one piece that holds the end mark, and repeated rows are each packed.
+    """
     return packing_plan(docs, "word_bpe_49k.json", max_tokens=4096, end_id=1)
 
 
