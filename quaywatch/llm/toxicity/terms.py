@@ -21,7 +21,9 @@ from quaywatch.sources.workspace import materialize
 STEM_LENGTHS = range(3, 8)
 
 _MIN_PRECISION = 0.5
+_MAX_PER_TEXT = 3
 _NOMINATIONS = 3
+_LOW_HALF = 2**32 - 1
 
 
 class MinedTerms(NamedTuple):
@@ -49,18 +51,22 @@ def term_hits(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarra
     return places[place], found[place, form]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of a portion each term occurs, by label."""
-    for batch in batches:
-        for label in (0, 1):
-            texts = batch["text"].filter(pc.equal(batch["label"], label)).cast(pa.large_string())
-            for words in (split_words(plain(portion)) for portion in portions(texts, 2 * PORTION_BYTES)):
-                for form in _forms(words.vocabulary):
-                    terms = form.dictionary_encode(null_encoding="encode")
-                    pairs = pc.unique(words.owners << 32 | terms.indices.to_numpy()[words.codes]).to_numpy()
-                    counts = np.bincount(pairs & 2**32 - 1, minlength=len(terms.dictionary))
-                    spelt = terms.dictionary.cast(pa.string())
-                    yield pa.record_batch({"term": spelt, "all": counts, "toxic": label * counts})
+def _term_counts(words: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Terms, and how many distinct words of each text have them. No text counts more than a few times."""
+    uses = pc.unique(words.owners << 32 | words.codes).to_numpy()
+    for form in _forms(words.vocabulary):
+        terms = form.dictionary_encode(null_encoding="encode")
+        pairs, times = pc.value_counts(uses & ~_LOW_HALF | terms.indices.to_numpy()[uses & _LOW_HALF]).flatten()
+        counts = np.bincount(pairs.to_numpy() & _LOW_HALF, np.minimum(times, _MAX_PER_TEXT), len(terms.dictionary))
+        yield terms.dictionary.cast(pa.string()), counts.astype(np.int64)
+
+
+def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
+        texts = batch["text"].filter(pc.equal(batch["label"], label)).cast(pa.large_string())
+        for portion in portions(texts, 2 * PORTION_BYTES):
+            for terms, counts in _term_counts(split_words(plain(portion))):
+                yield pa.record_batch({"term": terms, "all": counts, "toxic": label * counts})
 
 
 def _distinct_words(texts: pa.LargeStringArray) -> list[list[str]]:
@@ -83,7 +89,7 @@ def _likelihood_gain(toxic_share: float) -> Column:
 
 def _candidates(examples: DataFrame) -> DataFrame:
     """Each ``term`` found mostly in toxic examples, with its ``merit``. A stem must beat every term that it covers."""
-    counts = examples.mapInArrow(_count_terms, "term string, all long, toxic long").where(F.isnotnull("term"))
+    counts = examples.mapInArrow(_count_by_label, "term string, all long, toxic long").where(F.isnotnull("term"))
     totals = counts.groupBy("term").agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
     toxic_share = examples.select((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     # Of terms with equal counts, the one that matches fewest other words is best.
