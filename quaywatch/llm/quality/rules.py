@@ -24,6 +24,7 @@ _LOG = logging.getLogger(__name__)
 
 # Differences in time below this are noise.
 _CLOCK_SECONDS = 0.005
+_MAX_SAMPLED_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,12 @@ def passes(rules: Sequence[Rule]) -> Column:
 
 
 def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int = 500) -> list[RuleProfile]:
-    """Run each rule alone on at most ``sample_size`` documents. Splitting words, which all share, is not counted."""
-    with cached(bounded_sample(docs.select("doc_id", "text"), sample_size)) as sample:
+    """Run each rule alone on at most ``sample_size`` documents. Splitting words, which all share, is not counted.
+
+    Huge documents are left out of the sample, since one of them would decide all the timings.
+    """
+    drawn = bounded_sample(docs.select("doc_id", "text"), sample_size)
+    with cached(drawn.where(F.octet_length(valid_text()) <= _MAX_SAMPLED_BYTES)) as sample:
 
         def trial(*tried: Rule) -> tuple[int, float]:
             rejections = sample.select(F.count_if(~passes(tried)))
