@@ -12,6 +12,8 @@ an end-of-text mark, can span a place of the second kind.
 """
 
 import re
+import string
+from functools import cache
 
 import numpy as np
 
@@ -36,7 +38,8 @@ _NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-_IS_BLANK = bytes(chr(code) in _BLANKS for code in range(256))
+# Besides blanks, words are cut off before these marks, which makes far fewer distinct ones.
+_STOPS = ".,"
 
 
 def has_stable_boundaries(definition: dict) -> bool:
@@ -52,20 +55,27 @@ def has_stable_boundaries(definition: dict) -> bool:
             known_pattern = split == _WORD_SPLIT
         case _:
             known_pattern = False
-    reaches_over_blanks = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
+    spans_word_ends = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(rf"[\s{_STOPS}]", token["content"])
         for token in definition.get("added_tokens", [])
     )
     known_normalizers = all(step in _NORMALIZERS for step in steps("normalizer", "normalizers"))
-    return known_pattern and known_normalizers and not reaches_over_blanks
+    return known_pattern and known_normalizers and not spans_word_ends
 
 
-def word_ends(data: np.ndarray) -> np.ndarray:
-    """Offsets into UTF-8 bytes of the boundaries of the first kind."""
-    is_blank = np.frombuffer(data.tobytes().translate(_IS_BLANK), bool)
-    places = np.flatnonzero(is_blank[2:] & ~is_blank[1:-1]) + 2
-    # The two bytes before a place tell whether it may follow white space of another sort; then it is left uncut.
-    may_be_space = np.zeros((256, 256), bool)
+@cache
+def _ends_word() -> np.ndarray:
+    """Whether a blank (at 1) or a stop (at 2) is a boundary, by the two bytes before it."""
+    table = np.zeros((3, 256, 256), bool)
+    table[1] = table[2, :, list((string.ascii_letters + string.digits).encode())] = True
     for ending in (space.encode()[-2:] for space in WHITE_SPACE):
-        may_be_space[ending[0] if len(ending) == 2 else slice(None), ending[-1]] = True
-    return places[~may_be_space[data[places - 2], data[places - 1]]]
+        table[1, ending[0] if len(ending) == 2 else slice(None), ending[-1]] = False
+    return table
+
+
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Offsets into UTF-8 bytes of the boundaries before blanks and stops, as far as three bytes prove them."""
+    kind_of_byte = bytes((chr(code) in _BLANKS) + 2 * (chr(code) in _STOPS) for code in range(256))
+    kinds = np.frombuffer(data.tobytes().translate(kind_of_byte), np.uint8)
+    places = np.flatnonzero(kinds[2:] > 0) + 2
+    return places[_ends_word()[kinds[places], data[places - 2], data[places - 1]]]

@@ -3,7 +3,8 @@
 import json
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import accumulate, chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quaywatch.llm.arrays import bounds_of, from_bytes, portions, text_bytes
+from quaywatch.llm.arrays import bounds_of, from_bytes, text_bytes
 from quaywatch.llm.tokens.boundaries import has_stable_boundaries, word_ends
 from quaywatch.llm.tokens.splicing import Chunking, spliced_ids
 
@@ -22,6 +23,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Each call hashes the remembered words anew, so it should bring more than that many.
 PORTION_BYTES = 6 * 1024**2
 _REMEMBERED_BYTES = 5 * 1024**2
+_RUN_BYTES = 4096
 
 
 class Encoder:
@@ -41,16 +43,23 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_each(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
-        parts = [self._word_ids[:0]]
-        for portion in portions(texts, self._chunking.chunk_chars):
-            strings = portion.to_numpy(zero_copy_only=False).tolist()
-            if self._can_cut and len(strings) == 1:
-                ids = [list(chain.from_iterable(spliced_ids(self._tokenizer, strings[0], self._chunking)))]
-            else:
-                ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            parts.append(pa.array(ids, self._word_ids.type))
-        return pa.concat_arrays(parts)
+    def _encode_run(self, words: list[str]) -> pa.LargeListArray:
+        """The ids of each of some words that meet at stable boundaries. One call for all is twice as fast."""
+        if len(words) == 1 and self._can_cut and len(words[0]) > self._chunking.chunk_chars:
+            chunks = spliced_ids(self._tokenizer, words[0], self._chunking)
+            ids, bounds = np.fromiter(chain.from_iterable(chunks), np.uint32), []
+        else:
+            encoded = self._tokenizer.encode("".join(words), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoded.offsets), int)
+            ids, bounds = encoded.ids, np.searchsorted(starts, list(accumulate(map(len, words[:-1])))).tolist()
+        return pa.LargeListArray.from_arrays([0, *bounds, len(ids)], np.array(ids, np.uint32))
+
+    def _encode_each(self, words: pa.LargeStringArray) -> list[pa.LargeListArray]:
+        data, offsets = text_bytes(words)
+        continues_run = self._can_cut & np.isin(offsets[1:-1], word_ends(data))
+        continues_run &= offsets[:-2] // _RUN_BYTES == offsets[2:] // _RUN_BYTES
+        runs = np.split(words.to_numpy(zero_copy_only=False), np.flatnonzero(~continues_run) + 1)
+        return [self._encode_run(run.tolist()) for run in runs if len(run)]
 
     def _by_word(self, texts: pa.LargeStringArray) -> tuple[pa.LargeListArray, np.ndarray, np.ndarray]:
         """The ids of distinct words, which of these each word of the texts is, and the texts' bounds in words.
@@ -64,7 +73,7 @@ class Encoder:
             is_cut[word_ends(data)] = True
         cuts, known = np.flatnonzero(is_cut), len(self._words)
         coded = pa.concat_arrays([self._words, from_bytes(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._word_ids, self._encode_each(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._word_ids, *self._encode_each(coded.dictionary[known:])])
         fitting = np.searchsorted(text_bytes(coded.dictionary)[1], _REMEMBERED_BYTES, "right") - 1
         self._words, self._word_ids = coded.dictionary[:fitting], ids[:fitting]
         return ids, coded.indices.to_numpy()[known:], np.searchsorted(cuts, offsets)
