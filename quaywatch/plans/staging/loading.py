@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quaywatch.operators.merges import missing_from
 from quaywatch.plans.staging.listings import SMALLEST_GOOD_FILE
-from quaywatch.sources.csv_files import read_checked_csv, read_csv
+from quaywatch.sources.csv_files import quote_check, read_checked_csv, read_csv
 from quaywatch.sources.stage import list_files, overwrite_stage
 from quaywatch.sources.store import Store
 from quaywatch.sources.tables import empty_table, in_portions, small_table
@@ -37,6 +37,12 @@ def empty_target(store: Store, table: str, schema: StructType) -> None:
         store.create(load_record(table), StructType.fromDDL(FILE_VERSION))
 
 
+def _append_files(store: Store, table: str, paths: Folders, listing: DataFrame, schema: StructType) -> DataFrame:
+    """Append the rows of some files to a table and their listing to its record, checking their quotes meanwhile."""
+    checked = listing.unionByName(quote_check(store.spark, paths), allowMissingColumns=True)
+    return store.write_all(append={table: read_csv(store.spark, paths, schema), load_record(table): checked})[table]
+
+
 def load_new_files(
     store: Store, table: str, files: DataFrame, schema: StructType, files_per_read: int = FILES_PER_READ
 ) -> DataFrame:
@@ -53,9 +59,8 @@ def load_new_files(
         if not store.has(table):
             store.create(table, schema)
         for portion in in_portions(files, files_per_read):
-            rows = read_checked_csv(spark, [file.file_path for file in portion], schema)
-            written = store.write_all(append={table: rows, record: small_table(spark, portion, files.schema)})
-            appended = appended.unionByName(written[table])
+            paths, listing = [file.file_path for file in portion], small_table(spark, portion, files.schema)
+            appended = appended.unionByName(_append_files(store, table, paths, listing, schema))
     return appended
 
 
@@ -69,10 +74,9 @@ def load_folder(
 ) -> DataFrame:
     """:func:`load_new_files` for the files below some folders. A forced load appends them all, in one read."""
     files = list_files(store.spark, folders)
-    if not force:
-        return load_new_files(store, table, files, schema, files_per_read)
-    rows = read_checked_csv(store.spark, folders, schema)
-    return store.write_all(append={table: rows, load_record(table): files})[table]
+    if force:
+        return _append_files(store, table, folders, files, schema)
+    return load_new_files(store, table, files, schema, files_per_read)
 
 
 def load_report(appended: DataFrame, table: DataFrame, *control_totals: Column) -> DataFrame:

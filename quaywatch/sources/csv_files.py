@@ -49,10 +49,6 @@ _WIDEST_VALUE = {
 }
 
 
-class MalformedCsvError(ValueError):
-    """A file cannot be read without losing rows."""
-
-
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read files or folders. Their headers must name the schema's columns in order, in any case.
 
@@ -70,17 +66,22 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return reader.csv(literal_paths(paths))
 
 
-def read_checked_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """:func:`read_csv` for files that others may have written, after checking that each file's quotes come in pairs.
+def quote_check(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """A column ``file_path`` without rows, whose computation fails if some file's quotes do not come in pairs.
 
     Spark's parser takes a quote that is never closed for a field that lasts to the end of the file.
     """
-    rows = read_csv(spark, paths, schema)
     lines = spark.read.options(**_ALL_FILES).format("text").load(literal_paths(paths))
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     unbalanced = lines.where(quotes % 2 == 1).groupBy("_metadata.file_path").count().where(F.col("count") % 2 == 1)
-    if file := unbalanced.first():
-        raise MalformedCsvError(f"a quote is never closed in {file.file_path}")
+    failure = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_path"))
+    return unbalanced.select(failure.cast("string").alias("file_path"))
+
+
+def read_checked_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+    """:func:`read_csv` after a :func:`quote_check`, for files that others may have written."""
+    rows = read_csv(spark, paths, schema)
+    quote_check(spark, paths).collect()
     return rows
 
 

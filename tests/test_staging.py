@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quaywatch.functions.sizes import MB
 from quaywatch.plans.staging import jobs, listings, loading
-from quaywatch.sources.csv_files import MalformedCsvError, read_csv, write_csv
+from quaywatch.sources.csv_files import read_csv, write_csv
 from quaywatch.sources.store import Store
 from quaywatch.streaming.jobs import stream_landed_files
 from tests.support import assert_same_rows, by_key, frame, plan_of, rows_of, table_rows, write_tables
@@ -141,7 +141,7 @@ def test_a_quote_left_open_fails_the_load_and_changes_nothing(spark, tmp_path, l
         run()
     store = Store(spark, tmp_path / "store")
     assert store.read("own").count() == store.read(loading.load_record("own")).count() == 1
-    with pytest.raises(MalformedCsvError):
+    with pytest.raises(Exception, match="never closed"):
         jobs.compact_stage(spark, str(tmp_path / "stage"), "own", str(tmp_path / "large"), "id int, name string")
 
 
