@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.operators.ranking import first_per_group
+from quaywatch.operators.joins import lookup
 from quaywatch.plans.benchmarks.calls import LEVEL_BY_NAME, LEVEL_BY_TYPE, SECONDS_PER_LEVEL
 from quaywatch.plans.benchmarks.latency import side_by_side, speedup
 from quaywatch.plans.costs.credits import BENCHMARK_TAG_PREFIX, charges
+from quaywatch.sources.workspace import materialize
 
 CREDIT_PRICE = 2.5
 DAILY_VOLUME = 500_000
@@ -67,7 +68,10 @@ def at_peak(calls: DataFrame, tariff: Tariff) -> DataFrame:
         "cost_ratio": std_cost / F.greatest(int_cost, F.lit(_COST_FLOOR)),
     }
     both_sides = F.col("queries_std").isNotNull() & F.col("queries_int").isNotNull()
-    return first_per_group(side_by_side(calls), ["run_id"], [F.desc("concurrency_level")]).select(
+    peaks = calls.where("success").groupBy("run_id").agg(F.max("concurrency_level").alias("concurrency_level"))
+    # Once written, the peaks have a known size, so Spark can drop the other levels' calls at the scan.
+    peak_calls = lookup(calls, materialize(peaks, "peak-levels"), peaks.columns, "left_semi")
+    return side_by_side(peak_calls).select(
         "run_id",
         F.col("concurrency_level").alias("peak_level"),
         F.zeroifnull("queries_std").alias("std_queries"),
