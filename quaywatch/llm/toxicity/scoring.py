@@ -41,7 +41,7 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labelled_ids: DataFrame, sample_size: int) -> DataFrame:
     """The distinct texts of at most ``sample_size`` ids, each with its highest label."""
-    chosen = F.broadcast(bounded_sample(labelled_ids.select("doc_id", "label"), sample_size).distinct())
+    chosen = F.broadcast(bounded_sample(labelled_ids.select("doc_id", "label"), sample_size))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     return materialize(texts.groupBy(valid_text().alias("text")).agg(F.max("label").alias("label")), "examples")
 
@@ -84,8 +84,9 @@ def fit_toxicity(
     ignored, and of conflicting labels 1 holds. Rows without an id are voted on but never sampled. Without documents or
     without any toxic evidence, the model gives every text a low score.
     """
-    known = known_labels(docs.select("doc_id", F.lit(0).alias("label")).limit(0) if labels is None else labels)
-    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    if labels is None:
+        labels = docs.select("doc_id", F.lit(None).alias("label"))
+    known = materialize(known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     panel = Panel([*voters, *mined_voters(mine_terms(_examples(docs, known, sample_size), max_terms))])
 
     ballots = docs.select("doc_id", per_text(panel.ballots, "long").alias("ballot"))

@@ -1,8 +1,9 @@
-"""Made-up documents for the corpus tests."""
+"""Made-up documents for the corpus tests, and what several of them check."""
 
 import os
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -53,3 +54,13 @@ def ascii_words(text: str | None) -> list[str]:
 
 def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+
+
+def assert_gapless(pieces: list[dict], capacity: int) -> int:
+    """Returns the number of sequences."""
+    filled = defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert max(filled.values()) <= capacity
+    return len(filled)

@@ -23,12 +23,12 @@ from tests.llm.corpus import (
     BYTE_LEVEL,
     ODD_TEXTS,
     WORD_LEVEL,
+    assert_gapless,
     documents,
     library_tokenizer,
     prose,
     with_clashing_columns,
 )
-from tests.llm.test_packing import assert_gapless
 from tests.support import assert_same_rows, by_key, frame, rows_of, sql_rows, table_rows
 
 ONE_ROW_PER_DOCUMENT = [

@@ -6,7 +6,15 @@ import pytest
 
 from quaywatch.llm.packing.bin_completion import best_fit_decreasing, complete_bins, lower_bound
 from quaywatch.llm.packing.sequences import assemble_sequences, pack_pieces, token_pieces
-from tests.llm.corpus import ODD_TEXTS, WORD_LEVEL, documents, library_tokenizer, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    WORD_LEVEL,
+    assert_gapless,
+    documents,
+    library_tokenizer,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, by_key, frame, rows_of
 
 
@@ -19,16 +27,6 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     return best[-1][0]
 
 
-def assert_gapless(pieces: list[dict], capacity: int) -> int:
-    """Returns the number of sequences."""
-    filled = defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
-        assert piece["offset"] == filled[piece["sequence_id"]]
-        filled[piece["sequence_id"]] += piece["length"]
-    assert max(filled.values()) <= capacity
-    return len(filled)
-
-
 def test_the_search_finds_the_optimum_also_where_best_fit_does_not():
     draw, improved = random.Random(1), 0
     for _ in range(400):
