@@ -50,28 +50,37 @@ def exact_percentiles(
     percents: Mapping[str, int],
     interpolate: bool = True,
     max_sorted: int = MAX_SORTED_VALUES,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group with a non-null value: the keys, ``value_count`` and a column for each of ``percents``.
 
     With ``interpolate``, percentile p lies at position (n - 1) * p of the n sorted values, linearly between two of
     them. Without, it is the observed value at position floor(n * p). Values must be finite.
+
+    Further ``aggregates`` share the pass over small groups. They cover all rows, so every group then gets a row.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
+    has_value = F.col("_value").isNotNull()
+    values = rows.withColumn("_value", F.col(value)).where(has_value | bool(aggregates))
     positions = {name: _position(F.col("value_count"), percent, interpolate) for name, percent in percents.items()}
     large_groups = values.groupBy(*keys).count().where(F.col("count") > max_sorted)
     if large_groups.isEmpty():
-        return _by_sorting(values, keys, positions)
+        return _by_sorting(values, keys, positions, aggregates)
     large_groups = materialize(large_groups, "large-groups")
     small, large = (lookup(values, large_groups, keys, how) for how in ("left_anti", "left_semi"))
-    return _by_sorting(small, keys, positions).unionByName(_by_histogram(large, keys, positions))
+    of_large = _by_histogram(large.where(has_value), keys, positions)
+    if aggregates:
+        of_large = lookup(large.groupBy(*keys).agg(*aggregates), of_large, keys).fillna({"value_count": 0})
+    return _by_sorting(small, keys, positions, aggregates).unionByName(of_large)
 
 
-def _by_sorting(values: DataFrame, keys: Sequence[str], positions: Mapping[str, _Position]) -> DataFrame:
+def _by_sorting(
+    values: DataFrame, keys: Sequence[str], positions: Mapping[str, _Position], aggregates: Sequence[Column]
+) -> DataFrame:
     groups = values.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), F.sort_array(F.collect_list("_value")).alias("_sorted")
+        F.count("_value").alias("value_count"), F.sort_array(F.collect_list("_value")).alias("_sorted"), *aggregates
     )
     found = (at.value(lambda rank: F.get("_sorted", rank.cast("int"))).alias(name) for name, at in positions.items())
-    return groups.select(*keys, "value_count", *found)
+    return groups.select("*", *found).drop("_sorted")
 
 
 def _by_histogram(values: DataFrame, keys: Sequence[str], positions: Mapping[str, _Position]) -> DataFrame:

@@ -30,18 +30,18 @@ def _percentiles(calls: DataFrame, keys: Sequence[str], interpolate: bool = True
 
 def level_report(calls: DataFrame, duration_sec: float = SECONDS_PER_LEVEL) -> DataFrame:
     """Outcomes, throughput and latency of each level of each run and warehouse type."""
-    latency = successful_latency()
-    counts = calls.groupBy(*LEVEL_BY_TYPE).agg(
+    figures = (
         *outcome_counts(),
-        (F.count(latency) / duration_sec).alias("qps"),
-        F.avg(latency).alias("avg_ms"),
-        F.min(latency).alias("min_ms"),
-        F.max(latency).alias("max_ms"),
+        (F.count("latency_ms") / duration_sec).alias("qps"),
+        F.avg("latency_ms").alias("avg_ms"),
+        F.min("latency_ms").alias("min_ms"),
+        F.max("latency_ms").alias("max_ms"),
     )
-    percentiles = _percentiles(calls, LEVEL_BY_TYPE).withColumnsRenamed(_IN_MS)
+    timed = calls.withColumn("latency_ms", successful_latency())
+    levels = exact_percentiles(timed, LEVEL_BY_TYPE, "latency_ms", PERCENTILES, aggregates=figures)
     volumes = ("total", "succeeded", "failed", "failure_rate_pct", "qps")
     latencies = (*_IN_MS.values(), "avg_ms", "min_ms", "max_ms")
-    return counts.join(percentiles, LEVEL_BY_TYPE, "left").select(*LEVEL_BY_TYPE, *volumes, *latencies)
+    return levels.withColumnsRenamed(_IN_MS).select(*LEVEL_BY_TYPE, *volumes, *latencies)
 
 
 def observed_percentiles(calls: DataFrame) -> DataFrame:
