@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.dates import day_of, moment
 from quaywatch.functions.numbers import WHOLE, exact, half_up, nearest_whole
-from quaywatch.operators.merges import missing_from
 from quaywatch.sources.schemas import SNAPSHOTS
 from quaywatch.sources.store import Store
 from quaywatch.sources.tables import schema_of
@@ -51,11 +50,10 @@ def nightly_runs(now: datetime, nights: int) -> list[datetime]:
     return [last_run - timedelta(days=age) for age in reversed(range(nights))]
 
 
-def new_snapshots(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """The days that have no snapshot yet, each with its baseline from the stored days and the other new ones."""
-    new = missing_from(stored, days, SNAPSHOT_KEY).withColumn("is_new", F.lit(True))
-    compared = with_baseline(stored.unionByName(new, allowMissingColumns=True))
-    return compared.where("is_new").select(*schema_of(SNAPSHOTS).names)
+def as_snapshots(new_days: DataFrame, stored: DataFrame) -> DataFrame:
+    """Days that are not stored yet, each with its baseline from the stored days and the other new ones."""
+    all_days = stored.unionByName(new_days.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    return with_baseline(all_days.coalesce(1)).where("is_new").select(*schema_of(SNAPSHOTS).names)
 
 
 def take_snapshots(store: Store, history: DataFrame, run_at: datetime) -> None:
@@ -71,7 +69,8 @@ def take_snapshots(store: Store, history: DataFrame, run_at: datetime) -> None:
         return
     is_due = (F.col("start_time") >= moment(min(missing))) & (F.col("start_time") < moment(today))
     days = daily_rates(history.where(is_due & (F.col("visible_at") <= moment(run_at))))
-    store.append(SNAPSHOTS, new_snapshots(stored, days.withColumn("created_at", moment(run_at))))
+    new_days = days.where(~F.col("snapshot_date").isin([day for day in window - missing if day > min(missing)]))
+    store.append(SNAPSHOTS, as_snapshots(new_days.withColumn("created_at", moment(run_at)), stored))
 
 
 def live_rates(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quaywatch.functions.dates import day_of
-from quaywatch.plans.regression.error_rates import SNAPSHOT_HOUR, daily_rates, new_snapshots
+from quaywatch.operators.merges import missing_from
+from quaywatch.plans.regression.error_rates import SNAPSHOT_HOUR, SNAPSHOT_KEY, as_snapshots, daily_rates
 from quaywatch.sources.schemas import SNAPSHOTS
 from quaywatch.sources.store import Store
 from quaywatch.sources.workspace import cached
@@ -35,8 +36,9 @@ def snapshot_writer(statements: DataFrame, store: Store) -> DataStreamWriter:
             .where(F.col("last_arrival") > F.col("created_at"))
             .drop("last_arrival")
         )
-        with cached(new_snapshots(store.read(SNAPSHOTS), closed)) as new_days:
+        stored = store.read(SNAPSHOTS)
+        with cached(missing_from(stored, closed, SNAPSHOT_KEY)) as new_days:
             if new_days.count():
-                store.append(SNAPSHOTS, new_days)
+                store.append(SNAPSHOTS, as_snapshots(new_days, stored))
 
     return days.writeStream.outputMode("complete").foreachBatch(append_closed)
