@@ -21,6 +21,9 @@ from quaywatch.sources.workspace import new_folder
 # Reading applies a table's upserts, so after this many it is rewritten with them applied.
 MAX_PENDING_UPSERTS = 16
 
+# This many appended folders are merged into one, this many of those again, and so on.
+FOLDERS_PER_MERGE = 32
+
 Tables = Mapping[str, DataFrame] | None
 
 
@@ -73,6 +76,19 @@ class Store:
             self._update(name, schema=widened.jsonValue(), **{role: [*self._entry(name)[role], folder]})
             return self._scan(name, [folder])
 
+    def _merge_appends(self, name: str) -> None:
+        """Count an append and merge the newest folders as a counter carries its digits.
+
+        The number of folders, and how often a row is rewritten, grow only with the logarithm of the appends.
+        """
+        appends = self._entry(name).get("appends", 0) + 1
+        self._update(name, appends=appends)
+        while appends % FOLDERS_PER_MERGE == 0:
+            parts = self._entry(name)["parts"]
+            merged = self._write(name, self._scan(name, parts[-FOLDERS_PER_MERGE:]).hint("rebalance"))
+            self._update(name, parts=[*parts[:-FOLDERS_PER_MERGE], merged])
+            appends //= FOLDERS_PER_MERGE
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made inside the block together, or none of them if it raises."""
@@ -109,16 +125,20 @@ class Store:
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, or empty it if it exists."""
-        self._update(name, schema=schema.jsonValue(), parts=[], upserts=[])
+        self._update(name, schema=schema.jsonValue(), parts=[], upserts=[], appends=0)
 
     def replace(self, name: str, rows: DataFrame, **options: int) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``options`` are those of the Parquet writer."""
-        self._update(name, schema=rows.schema.jsonValue(), parts=[self._write(name, rows, **options)], upserts=[])
+        folder = self._write(name, rows, **options)
+        self._update(name, schema=rows.schema.jsonValue(), parts=[folder], upserts=[], appends=0)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored. Further columns widen the table."""
-        return self._add(name, rows, "parts")
+        with self.transaction():
+            written = self._add(name, rows, "parts")
+            self._merge_appends(name)
+        return written
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Put rows in place of those with the same declared key, or add them. Writes and returns only these rows."""

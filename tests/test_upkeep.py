@@ -25,3 +25,27 @@ def test_clearing_the_tracker_leaves_other_tables_alone(spark, tmp_path):
     store.write_all({REGISTRY: frame(spark, REGISTRY, [notice("b/1")]), "numbers": spark.range(2)})
     assert by_key(jobs.clear_tracker(spark, store.root), "table_name", "row_count")[REGISTRY] == 0
     assert jobs.stored_table(spark, store.root, "numbers").count() == 2
+
+
+def test_appended_folders_merge_in_tiers_across_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quaywatch.sources.store.FOLDERS_PER_MERGE", 3)
+    first_files = Store(spark, tmp_path).replace("numbers", spark.range(-1, 0)).inputFiles()
+    folders = []
+    for number in range(10):
+        appended = Store(spark, tmp_path).append("numbers", spark.range(number, number + 1))
+        assert list(by_key(appended, "id")) == [number]
+        table = jobs.stored_table(spark, str(tmp_path), "numbers")
+        folders.append(len({file.rpartition("/")[0] for file in table.inputFiles()}))
+    assert folders == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert sorted(by_key(table, "id")) == list(range(-1, 10)) and set(first_files) <= set(table.inputFiles())
+
+
+def test_merged_appends_keep_later_columns_and_start_anew_after_a_replacement(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quaywatch.sources.store.FOLDERS_PER_MERGE", 2)
+    store = Store(spark, tmp_path)
+    store.append("numbers", spark.range(7, 8))
+    first_files = store.replace("numbers", spark.range(1)).inputFiles()
+    store.append("numbers", spark.range(1, 2))
+    store.append("numbers", frame(spark, "id long, name string", [(2, "two")]))
+    assert by_key(store.read("numbers"), "id", "name") == {0: None, 1: None, 2: "two"}
+    assert set(first_files) <= set(store.read("numbers").inputFiles())
