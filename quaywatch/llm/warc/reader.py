@@ -49,9 +49,9 @@ def read_archives(
 ) -> DataFrame:
     """One row of ``RECORDS`` for each record below a folder; ``offset`` and ``length`` locate its frame.
 
-    Frame checksums, version lines, header syntax, mandatory headers, block and body lengths and payload digests are
-    validated. Damage fails the job, or with ``report_damage`` gives a row with an ``error``; reading then goes on with
-    the next frame if that can be found. Empty files have no records.
+    Frame checksums, version lines, header syntax, the mandatory headers of each record type, ids, dates, block and body
+    lengths, and block and payload digests are validated. Damage fails the job, or with ``report_damage`` gives a row
+    with an ``error``; reading then goes on with the next frame if that can be found. Empty files have no records.
 
     A task holds one compressed file, which must be under 2 GB, and a few megabytes of its records at a time.
     """

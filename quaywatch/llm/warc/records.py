@@ -15,6 +15,21 @@ PAGE_ID = "Page-ID"
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_MANDATORY_FOR_TYPE = {
+    "response": ("warc-target-uri",),
+    "resource": ("warc-target-uri",),
+    "request": ("warc-target-uri",),
+    "conversion": ("warc-target-uri",),
+    "revisit": ("warc-target-uri", "warc-profile"),
+    "continuation": ("warc-target-uri", "warc-segment-origin-id", "warc-segment-number"),
+}
+# An id is a URI in angle brackets. A date is in UTC, to any precision from years to nanoseconds.
+_TIME = r"T([01]\d|2[0-3]):[0-5]\d(:([0-5]\d|60)(\.\d{1,9})?)?Z"
+_FORMATS = {
+    "warc-record-id": re.compile(r"<[A-Za-z][A-Za-z0-9+.-]*:[^\s<>]+>"),
+    "warc-date": re.compile(rf"\d{{4}}(-(0[1-9]|1[0-2])(-(0[1-9]|[12]\d|3[01])({_TIME})?)?)?", re.ASCII),
+}
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):([^\r\n]*)")
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
@@ -45,11 +60,30 @@ def _parse_fields(head: bytes) -> dict[str, str]:
         if name in fields and name in _MANDATORY:
             raise DamagedArchiveError(f"repeated header {name}")
         fields[name] = f"{fields[name]}, {value}" if name in fields else value
-    if missing := [name for name in _MANDATORY if not fields.get(name)]:
-        raise DamagedArchiveError(f"missing header {missing[0]}")
+    for name in (*_MANDATORY, *_MANDATORY_FOR_TYPE.get(fields.get("warc-type"), ())):
+        if not fields.get(name):
+            raise DamagedArchiveError(f"missing header {name}")
+        if name in _FORMATS and not _FORMATS[name].fullmatch(fields[name]):
+            raise DamagedArchiveError(f"malformed {name} {fields[name][:40]!r}")
     return fields
 
 
+def _check_digest(labelled: str, data: bytes, subject: str) -> None:
+    """Verify ``algorithm:value`` in base 16, 32 or 64. No digest, or one of an unknown algorithm, is no damage."""
+    algorithm, _, declared = labelled.rstrip("=").partition(":")
+    if (algorithm := algorithm.lower().replace("-", "")) in _DIGEST_ALGORITHMS:
+        digest = hashlib.new(algorithm, data, usedforsecurity=False).digest()
+        spellings = (encode(digest).decode() for encode in (base64.b32encode, base64.b16encode, base64.b64encode))
+        if not any(declared.upper() == spelling.rstrip("=").upper() for spelling in spellings):
+            raise DamagedArchiveError(f"the {subject} does not match its digest")
+
+
+def _declared_sha1(labelled: str) -> str | None:
+    """A declared SHA-1 as :func:`digest_of` spells it; None for any other digest."""
+    declared = re.fullmatch("SHA-?1:(?:([A-Z2-7]{32})|([0-9A-F]{40}))", labelled.upper())
+    return declared and (declared[1] or base64.b32encode(bytes.fromhex(declared[2])).decode())
+
+
 def _http_body(block: bytes, is_whole: bool) -> bytes:
     head, _, body = block.partition(_BLANK_LINE)
     declared = _HTTP_LENGTH.search(head)
@@ -62,8 +96,8 @@ def _http_body(block: bytes, is_whole: bool) -> bytes:
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes, str | None]:
     """The header fields of exactly one valid record by their lower-case names, its payload, and the payload's digest.
 
-    The payload of an HTTP record is its body as it was sent. A revisit or a truncated record does not hold all of its
-    payload, so its digest is the one that it declares.
+    The payload of an HTTP record is its body as it was sent. A revisit, a segment or a truncated record does not hold
+    all of its payload, so its digest is the SHA-1 that it declares, if any.
     """
     head, _, rest = record.partition(_BLANK_LINE)
     fields, block = _parse_fields(head), rest.removesuffix(_BLANK_LINE)
@@ -71,10 +105,11 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes, str | None]:
         raise DamagedArchiveError("the record does not end with a blank line")
     if fields["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise DamagedArchiveError(f"the block has {len(block)} bytes, not {fields['content-length'][:40]}")
-    is_whole = fields["warc-type"] != "revisit" and "warc-truncated" not in fields
+    _check_digest(fields.get("warc-block-digest", ""), block, "block")
+    is_whole = fields["warc-type"] != "revisit" and fields.keys().isdisjoint(("warc-truncated", "warc-segment-number"))
     payload = _http_body(block, is_whole) if fields.get("content-type", "").startswith("application/http") else block
-    declared = re.fullmatch("SHA1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
-    digest = digest_of(payload) if is_whole else declared and declared[1]
-    if declared and declared[1] != digest:
-        raise DamagedArchiveError("the payload does not match its digest")
+    declared = fields.get("warc-payload-digest", "")
+    digest = digest_of(payload) if is_whole else _declared_sha1(declared)
+    if is_whole and declared != f"sha1:{digest}":
+        _check_digest(declared, payload, "payload")
     return fields, payload, digest

@@ -9,7 +9,9 @@ import pytest
 import zstandard
 
 from quaywatch.defaults import NOW
+from quaywatch.llm.warc.frames import DamagedArchiveError
 from quaywatch.llm.warc.reader import page_index, read_archives
+from quaywatch.llm.warc.records import parse_record
 from quaywatch.llm.warc.writer import write_archives
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import by_key, frame, rows_of
@@ -23,6 +25,7 @@ def digest(payload: bytes) -> str:
 
 def record(block: bytes, more: bytes = b"") -> bytes:
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2026-01-01T00:00:00Z\r\n"
+    head += b"WARC-Target-URI: http://a.example/\r\n"
     return head + more + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
 
 
@@ -90,6 +93,10 @@ def test_damage_is_reported_in_place_or_fails_the_read(spark, tmp_path):
     skipped = {
         "version": pack(good.replace(b"1.0", b"9.9")),
         "missing header": pack(good.replace(b"WARC-Date", b"Other")),
+        "missing header warc-target-uri": pack(good.replace(b"WARC-Target-URI", b"Other")),
+        "missing header warc-profile": pack(good.replace(b"resource", b"revisit")),
+        "malformed warc-date": pack(good.replace(b"2026-01", b"2026-13")),
+        "malformed warc-record-id": pack(good.replace(b"<urn:x>", b"no uri")),
         "malformed header": pack(record(b"", b"no colon\r\n")),
         "repeated header": pack(record(b"", b"Content-Length: 0\r\n")),
         "5 bytes, not 4": pack(good.replace(b": 5", b": 4")),
@@ -109,3 +116,28 @@ def test_damage_is_reported_in_place_or_fails_the_read(spark, tmp_path):
     assert sum(row["payload"] == b"hello" for row in rows) == 2 * len(skipped) + len(final)
     with pytest.raises(Exception, match=r"DamagedArchiveError: .*\.warc\.zst, byte"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("subject", ["block", "payload"])
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "SHA-256"])
+def test_digests_are_verified_in_every_common_spelling(subject, algorithm):
+    value = hashlib.new(algorithm.replace("-", "").lower(), b"hello").digest()
+    for spelling in (value.hex().encode(), base64.b32encode(value), base64.b64encode(value)):
+        field = f"WARC-{subject}-Digest: {algorithm}:".encode() + spelling + b"\r\n"
+        assert parse_record(record(b"hello", field))[1:] == (b"hello", digest(b"hello"))
+        with pytest.raises(DamagedArchiveError, match=f"the {subject} does not match"):
+            parse_record(record(b"jello", field))
+
+
+@pytest.mark.parametrize("mark", [b"WARC-Segment-Number: 1", b"WARC-Truncated: length"])
+def test_a_partial_record_keeps_the_digest_of_its_whole_payload(mark):
+    whole = hashlib.sha1(b"hello world").hexdigest().encode()
+    fields = mark + b"\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:" + whole + b"\r\n"
+    partial = record(b"HTTP/1.1 200 OK\r\nContent-Length: 11\r\n\r\nhello", fields)
+    assert parse_record(partial)[1:] == (b"hello", digest(b"hello world"))
+
+
+@pytest.mark.parametrize("date", ["2026", "2026-12-31", "2026-01-01T23:59Z", "2026-01-01T00:00:00.123456789Z"])
+def test_dates_may_have_any_precision_and_file_notes_need_no_target(date):
+    note = record(b"").replace(b"resource", b"warcinfo").replace(b"WARC-Target-URI", b"Other")
+    assert parse_record(note.replace(b"2026-01-01T00:00:00Z", date.encode()))[0]["warc-date"] == date
