@@ -78,7 +78,7 @@ def _commons_templates(short: str, version: str) -> list[Template]:
     ]
 
 
-TEMPLATES = (
+_WORDED = (
     Template("MIT", _MIT, "sublicense"),
     Template("MIT", "under the MIT License", "MIT License"),
     Template("ISC", _ISC, "hereby fee"),
@@ -100,5 +100,13 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
         for template in _commons_templates(short, version)
     ),
+)
+
+TEMPLATES = (
+    *_WORDED,
+    *(
+        Template(identifier, f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}")
+        for identifier in dict.fromkeys(template.license for template in _WORDED)
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "reserved"),
 )

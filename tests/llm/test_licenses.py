@@ -70,3 +70,14 @@ def test_own_templates_match_from_exactly_the_least_coverage(spark):
     assert by_key(scan_licenses(docs, own), "doc_id", "coverage") == {0: 0.8, 1: 0, 2: 0}
     with pytest.raises(ValueError, match="key words"):
         scan_licenses(docs, [Template("Own", "one two", "three")])
+
+
+def test_identifier_lines_of_source_files_are_notices(spark):
+    lines = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "/* SPDX-License-Identifier: LGPL-3.0-only */": "LGPL-3.0",
+        "<!-- spdx-license-identifier: CC-BY-NC-SA-4.0 -->": "CC-BY-NC-SA-4.0",
+        "# SPDX-License-Identifier: Apache-1.1": None,
+    }
+    found = scan_licenses(documents(spark, [f"{line}\n{prose(1, 30)}" for line in lines]))
+    assert by_key(found, "doc_id", "license") == dict(enumerate(lines.values()))
