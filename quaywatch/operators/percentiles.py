Share two summaries among the reports of benchmark_report_pack

Symptom: benchmark_report_pack went over all calls 31 times, parsing the same CSV files for every report.
Evidence: 16,059,308 rows read for 519,324 calls. Each source was scanned 14 times: four reports counted group sizes first, and three computed the same level percentiles.
Fix: Write one tally of outcomes and one table of level figures per source and hand them to the existing reports. The tally also gives the percentile step its group sizes, so each source is read four times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1197 -> 767 s, shuffle 0.22 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 9.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 3264 -> 1858 s, shuffle 1.20 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 150.34 -> 57.54 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 137 -> 101 MB; with hot keys, at 1 GB of input CPU 1083 -> 781 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 25.14 -> 9.62 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -51,6 +51,7 @@ def exact_percentiles(
     interpolate: bool = True,
     max_sorted: int = MAX_SORTED_VALUES,
     aggregates: Sequence[Column] = (),
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with a non-null value: the keys, ``value_count`` and a column for each of ``percents``.
 
@@ -58,11 +59,14 @@ def exact_percentiles(
     them. Without, it is the observed value at position floor(n * p). Values must be finite.
 
     Further ``aggregates`` share the pass over small groups. They cover all rows, so every group then gets a row.
+    ``group_sizes`` spares the pass that counts: it has the keys of each group and a ``count`` no less than its rows.
     """
     has_value = F.col("_value").isNotNull()
     values = rows.withColumn("_value", F.col(value)).where(has_value | bool(aggregates))
     positions = {name: _position(F.col("value_count"), percent, interpolate) for name, percent in percents.items()}
-    large_groups = values.groupBy(*keys).count().where(F.col("count") > max_sorted)
+    if group_sizes is None:
+        group_sizes = values.groupBy(*keys).count()
+    large_groups = group_sizes.where(F.col("count") > max_sorted)
     if large_groups.isEmpty():
         return _by_sorting(values, keys, positions, aggregates)
     large_groups = materialize(large_groups, "large-groups")

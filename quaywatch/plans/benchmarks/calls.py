@@ -16,6 +16,9 @@ SECONDS_PER_LEVEL = 120
 LEVEL_BY_TYPE = ["run_id", "warehouse_type", "concurrency_level"]
 LEVEL_BY_NAME = ["run_id", "warehouse_name", "concurrency_level"]
 
+# The column of a tally that says how many calls a row stands for.
+CALLS = "calls"
+
 
 def normalised(records: DataFrame) -> DataFrame:
     """Raw records with lower-case column names and a ``success`` that is true or false, never null."""
@@ -48,9 +51,24 @@ def successful_latency() -> Column:
     return F.when(F.col("success"), F.col("latency_ms"))
 
 
-def outcome_counts() -> list[Column]:
+def tallied(calls: DataFrame) -> DataFrame:
+    """One row for all calls with the same settings and outcome, with their number.
+
+    Reports that take a ``weight`` accept this tally in place of the calls, with ``CALLS`` as the weight.
+    """
+    return calls.groupBy(*LEVEL_BY_TYPE, "query_type", "benchmark_mode", "success").agg(F.count("*").alias(CALLS))
+
+
+def call_count(weight: str | None, condition: Column | None = None) -> Column:
+    """The number of calls, or of those that meet a condition. A row is one call, or as many as its ``weight`` says."""
+    if weight is None:
+        return F.count("*") if condition is None else F.count_if(condition)
+    return F.zeroifnull(F.sum(weight if condition is None else F.when(condition, F.col(weight))))
+
+
+def outcome_counts(weight: str | None = None) -> list[Column]:
     """The aggregates ``total``, ``succeeded``, ``failed`` and ``failure_rate_pct``."""
-    total, failed = F.count("*"), F.count_if(~F.col("success"))
+    total, failed = call_count(weight), call_count(weight, ~F.col("success"))
     return [
         total.alias("total"),
         (total - failed).alias("succeeded"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaywatch.plans.benchmarks import economics, latency, outcomes
+from quaywatch.plans.benchmarks.calls import CALLS, tallied
 from quaywatch.plans.benchmarks.economics import Tariff
 from quaywatch.sources.store import Store
+from quaywatch.sources.workspace import materialize
 
 
 def store_reports(store: Store, source: str, calls: DataFrame, tariff: Tariff, daily_volume: int) -> DataFrame:
@@ -15,14 +17,18 @@ def store_reports(store: Store, source: str, calls: DataFrame, tariff: Tariff, d
 
     Returns, per stored report and run, its ``row_count`` and the ``control_total`` of its main figure.
     """
+    # Beyond these two summaries, only the percentiles of each query type and the error messages need the calls.
+    # Messages stay out of the tally because every failed call may have its own.
+    tally = materialize(tallied(calls), "call-tally")
+    levels = materialize(latency.level_figures(calls, tally), "level-figures")
     reports = {
-        "run_overview": (outcomes.overview(calls), "succeeded"),
-        "benchmark_run_report": (latency.level_report(calls, tariff.duration_sec), "p95_ms"),
-        "latency_by_query_type": (latency.long_form_percentiles(calls), "latency_ms"),
-        "latency_speedup": (latency.speedups(calls), "speedup_p50"),
-        "peak_comparison": (economics.at_peak(calls, tariff), "throughput_ratio"),
-        "cost_efficiency": (economics.level_costs(calls, tariff, daily_volume), "daily_cost"),
-        "failures_by_query_type": (outcomes.failure_counts(calls), "failed"),
+        "run_overview": (outcomes.overview(tally, CALLS), "succeeded"),
+        "benchmark_run_report": (latency.level_report(calls, tariff.duration_sec, levels), "p95_ms"),
+        "latency_by_query_type": (latency.long_form_percentiles(calls, tally), "latency_ms"),
+        "latency_speedup": (latency.speedups(calls, levels), "speedup_p50"),
+        "peak_comparison": (economics.at_peak(calls, tariff, levels), "throughput_ratio"),
+        "cost_efficiency": (economics.level_costs(calls, tariff, daily_volume, levels), "daily_cost"),
+        "failures_by_query_type": (outcomes.failure_counts(tally, CALLS), "failed"),
         "top_errors": (outcomes.frequent_errors(calls, outcomes.TOP_ERRORS), "occurrences"),
     }
     stored = store.write_all(replace={f"{source}_{name}": rows for name, (rows, _) in reports.items()})

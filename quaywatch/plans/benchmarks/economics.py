@@ -37,15 +37,18 @@ class Tariff:
         return self.level_cost / F.col(queries)
 
 
-def level_costs(calls: DataFrame, tariff: Tariff, daily_volume: int = DAILY_VOLUME) -> DataFrame:
+def level_costs(
+    calls: DataFrame, tariff: Tariff, daily_volume: int = DAILY_VOLUME, levels: DataFrame | None = None
+) -> DataFrame:
     """The price of a successful call at each level, and the hours and dollars that a day's volume would take."""
-    levels = (
-        calls.where("success")
-        .groupBy(*LEVEL_BY_TYPE)
-        .agg(F.count("*").alias("queries"), F.sum("latency_ms").alias("total_time_ms"))
-    )
+    if levels is None:
+        totals = (F.count("*").alias("queries"), F.sum("latency_ms").alias("total_time_ms"))
+        work = calls.where("success").groupBy(*LEVEL_BY_TYPE).agg(*totals)
+    else:
+        succeeded = F.col("succeeded")
+        work = levels.where(succeeded > 0).select(*LEVEL_BY_TYPE, succeeded.alias("queries"), "total_time_ms")
     hours = daily_volume / tariff.qps("queries") / 3600
-    return levels.withColumns(
+    return work.withColumns(
         {
             "qps": tariff.qps("queries"),
             "cost_per_run": F.lit(tariff.level_cost),
@@ -58,7 +61,7 @@ def level_costs(calls: DataFrame, tariff: Tariff, daily_volume: int = DAILY_VOLU
     )
 
 
-def at_peak(calls: DataFrame, tariff: Tariff) -> DataFrame:
+def at_peak(calls: DataFrame, tariff: Tariff, levels: DataFrame | None = None) -> DataFrame:
     """Both warehouse types at each run's highest level with a success. Comparisons need successes on both sides."""
     std_cost, int_cost = (tariff.cost_per_query(queries) * 1000 for queries in ("queries_std", "queries_int"))
     comparisons = {
@@ -68,10 +71,13 @@ def at_peak(calls: DataFrame, tariff: Tariff) -> DataFrame:
         "cost_ratio": std_cost / F.greatest(int_cost, F.lit(_COST_FLOOR)),
     }
     both_sides = F.col("queries_std").isNotNull() & F.col("queries_int").isNotNull()
-    peaks = calls.where("success").groupBy("run_id").agg(F.max("concurrency_level").alias("concurrency_level"))
+    successes = calls.where("success") if levels is None else levels.where(F.col("succeeded") > 0)
+    peaks = successes.groupBy("run_id").agg(F.max("concurrency_level").alias("concurrency_level"))
     # Once written, the peaks have a known size, so Spark can drop the other levels' calls at the scan.
-    peak_calls = lookup(calls, materialize(peaks, "peak-levels"), peaks.columns, "left_semi")
-    return side_by_side(peak_calls).select(
+    peaks = materialize(peaks, "peak-levels")
+    peak_calls = lookup(calls, peaks, peaks.columns, "left_semi")
+    peak_levels = None if levels is None else lookup(levels, peaks, peaks.columns, "left_semi")
+    return side_by_side(peak_calls, peak_levels).select(
         "run_id",
         F.col("concurrency_level").alias("peak_level"),
         F.zeroifnull("queries_std").alias("std_queries"),

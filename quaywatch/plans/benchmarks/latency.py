@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.operators.percentiles import exact_percentiles
 from quaywatch.plans.benchmarks.calls import (
+    CALLS,
     INTERACTIVE,
     LEVEL_BY_NAME,
     LEVEL_BY_TYPE,
@@ -23,23 +24,45 @@ _IN_MS = {name: f"{name}_ms" for name in PERCENTILES}
 _SIDES = {"std": STANDARD, "int": INTERACTIVE}
 
 
-def _percentiles(calls: DataFrame, keys: Sequence[str], interpolate: bool = True) -> DataFrame:
-    percentiles = exact_percentiles(calls.where("success"), keys, "latency_ms", PERCENTILES, interpolate)
+def _group_sizes(tally: DataFrame | None, keys: Sequence[str], successes_only: bool) -> DataFrame | None:
+    if tally is None:
+        return None
+    return (tally.where("success") if successes_only else tally).groupBy(*keys).agg(F.sum(CALLS).alias("count"))
+
+
+def _percentiles(
+    calls: DataFrame, keys: Sequence[str], interpolate: bool = True, tally: DataFrame | None = None
+) -> DataFrame:
+    successes, sizes = calls.where("success"), _group_sizes(tally, keys, successes_only=True)
+    percentiles = exact_percentiles(successes, keys, "latency_ms", PERCENTILES, interpolate, group_sizes=sizes)
     return percentiles.withColumnRenamed("value_count", "queries")
 
 
-def level_report(calls: DataFrame, duration_sec: float = SECONDS_PER_LEVEL) -> DataFrame:
-    """Outcomes, throughput and latency of each level of each run and warehouse type."""
+def level_figures(calls: DataFrame, tally: DataFrame | None = None) -> DataFrame:
+    """Outcomes and latency per run, warehouse type and level. Reports that are given these ``levels`` read no calls.
+
+    The calls' ``tally`` spares the pass that counts them.
+    """
     figures = (
         *outcome_counts(),
-        (F.count("latency_ms") / duration_sec).alias("qps"),
+        F.sum("latency_ms").alias("total_time_ms"),
         F.avg("latency_ms").alias("avg_ms"),
         F.min("latency_ms").alias("min_ms"),
         F.max("latency_ms").alias("max_ms"),
     )
     timed = calls.withColumn("latency_ms", successful_latency())
-    levels = exact_percentiles(timed, LEVEL_BY_TYPE, "latency_ms", PERCENTILES, aggregates=figures)
-    volumes = ("total", "succeeded", "failed", "failure_rate_pct", "qps")
+    sizes = _group_sizes(tally, LEVEL_BY_TYPE, successes_only=False)
+    levels = exact_percentiles(timed, LEVEL_BY_TYPE, "latency_ms", PERCENTILES, aggregates=figures, group_sizes=sizes)
+    return levels.withColumnRenamed("value_count", "queries")
+
+
+def level_report(
+    calls: DataFrame, duration_sec: float = SECONDS_PER_LEVEL, levels: DataFrame | None = None
+) -> DataFrame:
+    """Outcomes, throughput and latency of each level of each run and warehouse type."""
+    if levels is None:
+        levels = level_figures(calls)
+    volumes = ("total", "succeeded", "failed", "failure_rate_pct", (F.col("queries") / duration_sec).alias("qps"))
     latencies = (*_IN_MS.values(), "avg_ms", "min_ms", "max_ms")
     return levels.withColumnsRenamed(_IN_MS).select(*LEVEL_BY_TYPE, *volumes, *latencies)
 
@@ -51,10 +74,10 @@ def observed_percentiles(calls: DataFrame) -> DataFrame:
     return percentiles.join(errors, LEVEL_BY_NAME).select(*LEVEL_BY_NAME, "queries", "errors", *_IN_MS.values())
 
 
-def long_form_percentiles(calls: DataFrame) -> DataFrame:
+def long_form_percentiles(calls: DataFrame, tally: DataFrame | None = None) -> DataFrame:
     """One row per percentile of each query type at each level, the shape that charts want."""
     keys = ["run_id", "query_type", "warehouse_type", "concurrency_level"]
-    return _percentiles(calls, keys).unpivot(keys, list(PERCENTILES), "percentile_name", "latency_ms")
+    return _percentiles(calls, keys, tally=tally).unpivot(keys, list(PERCENTILES), "percentile_name", "latency_ms")
 
 
 def estimated_percentiles(calls: DataFrame, rank_error: float = 0.0001) -> DataFrame:
@@ -68,17 +91,14 @@ def estimated_percentiles(calls: DataFrame, rank_error: float = 0.0001) -> DataF
     )
 
 
-def side_by_side(calls: DataFrame) -> DataFrame:
+def side_by_side(calls: DataFrame, levels: DataFrame | None = None) -> DataFrame:
     """Per run and level with a success, ``queries_std``, ``p50_int`` and so on; null for a side without one."""
-    return (
-        _percentiles(calls, LEVEL_BY_TYPE)
-        .groupBy("run_id", "concurrency_level")
-        .agg(
-            *(
-                F.max(F.when(F.col("warehouse_type") == warehouse_type, F.col(figure))).alias(f"{figure}_{side}")
-                for figure in ("queries", *PERCENTILES)
-                for side, warehouse_type in _SIDES.items()
-            )
+    percentiles = _percentiles(calls, LEVEL_BY_TYPE) if levels is None else levels.where(F.col("queries") > 0)
+    return percentiles.groupBy("run_id", "concurrency_level").agg(
+        *(
+            F.max(F.when(F.col("warehouse_type") == warehouse_type, F.col(figure))).alias(f"{figure}_{side}")
+            for figure in ("queries", *PERCENTILES)
+            for side, warehouse_type in _SIDES.items()
         )
     )
 
@@ -88,8 +108,8 @@ def speedup(percentile: str) -> Column:
     return (F.col(f"{percentile}_std") / F.greatest(f"{percentile}_int", F.lit(1.0))).alias(f"speedup_{percentile}")
 
 
-def speedups(calls: DataFrame) -> DataFrame:
+def speedups(calls: DataFrame, levels: DataFrame | None = None) -> DataFrame:
     """Both sides' percentiles and their ratio at every level where both had a success."""
-    levels = side_by_side(calls).dropna(subset=["queries_std", "queries_int"])
+    both_sides = side_by_side(calls, levels).dropna(subset=["queries_std", "queries_int"])
     compared = (column for name in PERCENTILES for column in (f"{name}_std", f"{name}_int", speedup(name)))
-    return levels.select("run_id", "concurrency_level", *compared)
+    return both_sides.select("run_id", "concurrency_level", *compared)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from quaywatch.functions.numbers import percent
 from quaywatch.functions.text import head
 from quaywatch.operators.ranking import top_per_group
-from quaywatch.plans.benchmarks.calls import INTERACTIVE, LEVEL_BY_TYPE, STANDARD, default_run, outcome_counts
+from quaywatch.plans.benchmarks.calls import (
+    INTERACTIVE,
+    LEVEL_BY_TYPE,
+    STANDARD,
+    call_count,
+    default_run,
+    outcome_counts,
+)
 
 # Interactive warehouses cancel a statement after five seconds.
 STATEMENT_LIMIT_MS = 5000
@@ -14,18 +21,18 @@ SUMMARY_LENGTH = 120
 TOP_ERRORS = 10
 
 
-def overview(calls: DataFrame) -> DataFrame:
+def overview(calls: DataFrame, weight: str | None = None) -> DataFrame:
     """Each run's outcomes and the few levels, warehouse types and query types that it was configured with.
 
     Failures on the interactive side alone are counted apart, because they point at its statement time limit.
     """
 
     def failures_on(warehouse_type: str) -> Column:
-        return F.count_if(~F.col("success") & (F.col("warehouse_type") == warehouse_type))
+        return call_count(weight, ~F.col("success") & (F.col("warehouse_type") == warehouse_type))
 
     settings = ("concurrency_level", "warehouse_type", "query_type")
     runs = calls.groupBy("run_id").agg(
-        *outcome_counts(),
+        *outcome_counts(weight),
         *(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in settings),
         F.min("benchmark_mode").alias("benchmark_mode"),
         F.when(failures_on(STANDARD) == 0, failures_on(INTERACTIVE)).otherwise(0).alias("interactive_only_failures"),
@@ -34,10 +41,10 @@ def overview(calls: DataFrame) -> DataFrame:
     return runs.select(*runs.columns[:-1], is_default, "interactive_only_failures")
 
 
-def failure_counts(calls: DataFrame) -> DataFrame:
+def failure_counts(calls: DataFrame, weight: str | None = None) -> DataFrame:
     """Failed calls per run, warehouse type and query type."""
     failures = calls.where(~F.col("success"))
-    return failures.groupBy("run_id", "warehouse_type", "query_type").agg(F.count("*").alias("failed"))
+    return failures.groupBy("run_id", "warehouse_type", "query_type").agg(call_count(weight).alias("failed"))
 
 
 def frequent_errors(calls: DataFrame, k: int) -> DataFrame:

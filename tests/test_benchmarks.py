@@ -1,12 +1,14 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from quaywatch.plans.benchmarks import jobs, latency, timeline
-from quaywatch.plans.benchmarks.calls import INTERACTIVE, STANDARD
+from quaywatch.plans.benchmarks import dashboard, jobs, latency, timeline
+from quaywatch.plans.benchmarks.calls import INTERACTIVE, STANDARD, normalised
+from quaywatch.plans.benchmarks.economics import DAILY_VOLUME, Tariff
 from quaywatch.sources.store import Store
 from tests.support import assert_same_rows, by_key, frame, rows_of, table_rows, write_tables
 
@@ -137,6 +139,50 @@ def test_reports_read_what_was_published_from_the_store_and_from_csv(spark, tmp_
         assert by_key(failures, "run_id", "failed") == {"r": 1, "other": 1}
 
 
+def test_all_dashboard_reports_together_read_the_calls_four_times(spark):
+    records = [call(4), call(2, side=INTERACTIVE), call(9, "no", error_message="late")]
+    calls, reads = normalised(frame(spark, "benchmark_results", records)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    dashboard.store_reports(Store(spark), "table", calls.mapInArrow(counted, calls.schema), Tariff(), DAILY_VOLUME)
+    assert reads.value == 4 * len(records)
+
+
+ODD_CALLS = [
+    *[call(4), call(4), call(7, benchmark_mode="b"), call(1, benchmark_mode="a", error_message="ignored")],
+    *[call(2, side=INTERACTIVE), call(3, side=INTERACTIVE, query_type=None), call(0) | {"latency_ms": None}],
+    *[call(9, "no", side=INTERACTIVE, error_message=message) for message in ("late", "late", "", None)],
+    *[call(9, None, level=50, side=INTERACTIVE, error_message="late")] * 3,
+    *[call(5, run=None), call(6, run=None, side=INTERACTIVE), call(8) | {"warehouse_type": None}],
+    *[call(5, run="no level", level=None), call(1, "no", run="only failures")],
+    *[call(5, run="untimed peak"), call(0, run="untimed peak", level=20) | {"latency_ms": None}],
+]
+
+
+@pytest.mark.parametrize("records, max_sorted", [([], 100), (ODD_CALLS, 100), (ODD_CALLS, 2)])
+def test_the_dashboard_stores_what_each_report_gives_on_its_own(spark, tmp_path, monkeypatch, records, max_sorted):
+    data, store = write_tables(tmp_path, benchmark_results=records), Store(spark)
+    calls = normalised(frame(spark, "benchmark_results", records))
+    with monkeypatch.context() as bounds:
+        bounds.setattr(latency, "exact_percentiles", partial(latency.exact_percentiles, max_sorted=max_sorted))
+        dashboard.store_reports(store, "table", calls, Tariff(), DAILY_VOLUME)
+    for report in (
+        jobs.run_overview,
+        jobs.benchmark_run_report,
+        jobs.latency_by_query_type,
+        jobs.latency_speedup,
+        jobs.peak_comparison,
+        jobs.cost_efficiency,
+        jobs.failures_by_query_type,
+        jobs.top_errors,
+    ):
+        assert_same_rows(store.read(f"table_{report.__name__}"), report(spark, data))
+
+
 def assert_within_rank_error(estimates: list[dict], successes: list[dict]):
     keys = ("warehouse_type", "concurrency_level", "query_type")
     groups = defaultdict(list)
