Sweep warehouse timelines from one scan and without a join

Symptom: warehouse_uptime_billing wrote and read 66 MB of shuffle for 20 MB of query history.
Evidence: Instants were joined to their own per-minute summaries. The two sides kept different columns, so the history was scanned twice and shuffled four times (49 MB); the summaries took another 11 MB.
Fix: Shuffle the instants into ten-minute slices once and hand each slice's last instant on to the next slice instead of joining. Equal starts are still summed before any shuffle. load_query_contention shares the sweep.
Effect: at 1 GB of input CPU 313 -> 279 s, shuffle 0.52 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 203 -> 84 MB; at 6 GB of input CPU 737 -> 675 s, shuffle 2.75 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.42 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 575 -> 369 MB; with hot keys, at 1 GB of input CPU 284 -> 285 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 204 -> 84 MB.

@@ -1,13 +1,14 @@
 """What each warehouse was doing over time: when it was up and billed, and when loads and queries met.
 
 One warehouse may run a third of all statements, so its timeline is never sorted in one task. Statements are summed per
-instant and swept a minute at a time, and only one summary per minute is put in order for the whole warehouse.
+instant and swept ten minutes at a time, and only one row per slice of time is put in order for the whole warehouse.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaywatch.functions.dates import MICROS_PER_SECOND, from_micros, to_micros
+from quaywatch.functions.numbers import quotient
 from quaywatch.functions.sizes import ALL_CREDITS_PER_HOUR
 from quaywatch.functions.text import mapped
 
@@ -15,40 +16,52 @@ AUTO_SUSPEND_SEC = 60
 
 _WAREHOUSE = "warehouse_name"
 
+# Short enough for one task to sweep a burst of statements, long enough for a year to have only 52,560 slices.
+_SLICE_MICROS = 600 * MICROS_PER_SECOND
+
 
 def _instants(history: DataFrame, occupies: Column, *aggregates: Column) -> DataFrame:
-    """Per warehouse and start ``at``: ``until`` when its statements of the kind ``occupies`` run. In microseconds."""
+    """Per warehouse and start ``at``, in microseconds: how long its longest statement of the kind ``occupies`` runs."""
     timed = history.where(F.isnotnull(_WAREHOUSE)).withColumn("at", to_micros("start_time"))
-    until = F.when(occupies, F.col("at") + 1000 * F.col("total_elapsed_time"))
-    return timed.groupBy(_WAREHOUSE, "at").agg(F.max(until).alias("until"), *aggregates)
+    length = F.when(occupies, F.col("total_elapsed_time"))
+    return timed.groupBy(_WAREHOUSE, "at").agg(F.max(length).alias("longest_ms"), *aggregates)
+
+
+def _carried_forward(instants: DataFrame, in_order: WindowSpec, pause_micros: int) -> DataFrame:
+    """Make each instant's ``busy_until`` and ``resumed`` take the earlier ones into account, and add the ``next``."""
+    carried, resumed = F.col("carried"), F.col("resumed")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {"carried": F.max("busy_until").over(earlier), "next": F.lead("at").over(in_order)}
+    after_pause = F.when(carried.isNull() | (resumed >= carried + pause_micros), resumed)
+    state = {"busy_until": F.greatest(carried, "busy_until"), "resumed": F.max(after_pause).over(in_order)}
+    return instants.withColumns(neighbours).withColumns(state).drop("carried")
 
 
 def _swept(instants: DataFrame, pause_micros: int) -> DataFrame:
     """Add ``busy_until``, the latest end so far, the ``next`` instant, and when work last ``resumed`` after a pause.
 
-    Slices are as long as a pause, so only the first instant of a slice can follow one.
+    Sweeping a slice on its own sums it up in its last instant. The last instants are swept for the whole warehouse, and
+    each then moves to the head of the next slice, whose second sweep takes over from it. The very last has no slice.
     """
-    one_slice = [_WAREHOUSE, "slice"]
-    sliced = instants.withColumn("slice", F.col("at") - F.pmod("at", F.lit(pause_micros)))
-    across, first, carried = Window.partitionBy(_WAREHOUSE).orderBy("slice"), F.col("first"), F.col("carried")
-    slices = (
-        sliced.groupBy(*one_slice)
-        .agg(F.min("at").alias("first"), F.max("until").alias("until"))
-        .withColumn("carried", F.max("until").over(across.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(
-            *one_slice,
-            carried,
-            F.lead(first).over(across).alias("next"),
-            F.max(F.when(carried.isNull() | (first >= carried + pause_micros), first)).over(across).alias("resumed"),
-        )
+    one_slice, at = [_WAREHOUSE, "slice"], F.col("at")
+    within, across = Window.partitionBy(*one_slice).orderBy(at), Window.partitionBy(_WAREHOUSE).orderBy(at)
+    # Both sweeps read this one shuffle. Lengths take less room in it than ends do, so the ends are added after it.
+    sliced = (
+        instants.where(at.isNotNull())
+        .withColumn("slice", quotient(at, _SLICE_MICROS))
+        .repartition(*one_slice)
+        .withColumns({"busy_until": at + 1000 * F.col("longest_ms"), "resumed": at})
+        .drop("longest_ms")
     )
-    within = Window.partitionBy(*one_slice).orderBy("at")
-    return sliced.join(slices, one_slice).withColumns(
-        {
-            "busy_until": F.greatest(carried, F.max("until").over(within)),
-            "next": F.coalesce(F.lead("at").over(within), F.col("next")),
-        }
+    last_instants = _carried_forward(sliced, within, pause_micros).where(F.isnull("next"))
+    openings = (
+        _carried_forward(last_instants, across, pause_micros)
+        .withColumn("slice", quotient(F.col("next"), _SLICE_MICROS))
+        .drop("next")
+        .repartition(*one_slice)
     )
+    swept = _carried_forward(sliced.unionByName(openings), within, pause_micros)
+    return swept.where(F.isnotnull("next") | F.isnull("slice"))
 
 
 def uptime_periods(history: DataFrame, credit_price: float, auto_suspend_sec: int = AUTO_SUSPEND_SEC) -> DataFrame:

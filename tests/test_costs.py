@@ -1,4 +1,5 @@
-from datetime import timedelta
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
 
@@ -6,7 +7,8 @@ import pytest
 
 from quaywatch.defaults import NOW
 from quaywatch.plans.costs import jobs
-from tests.support import by_key, rows_of, write_tables
+from quaywatch.plans.portable_sql import portable_sql
+from tests.support import assert_same_rows, by_key, executed_plan, rows_of, sql_rows, write_tables
 
 _ids = count()
 
@@ -121,3 +123,42 @@ def test_a_query_is_during_a_load_from_its_start_until_before_its_end(spark, tmp
         "w": (3, True, 3, 1, 15.0, 2, 1, 4.0),
         "only loads": (1, False, 0, 0, None, 0, 0, None),
     }
+
+
+@pytest.mark.parametrize("job", [jobs.warehouse_uptime_billing, jobs.load_query_contention])
+def test_both_sweeps_of_a_timeline_share_one_scan_and_one_shuffle_into_slices(spark, tmp_path, job):
+    plan = executed_plan(job(spark, write_tables(tmp_path, query_history=[statement(0, 1), statement(900, 1)])))
+    counts = {node: plan.count(node) for node in ("FileScan", "- Exchange", "ReusedExchange", "Join")}
+    assert counts == {"FileScan": 1, "- Exchange": 5, "ReusedExchange": 1, "Join": 0}
+
+
+@pytest.mark.parametrize("job", [jobs.warehouse_uptime_billing, jobs.load_query_contention])
+def test_long_repeated_and_incomplete_statements_count_as_on_an_uncut_timeline(spark, tmp_path, job):
+    draw = random.Random(3)
+    lengths = [None, -700, 0, 0, 0, 10, 10, 10, 20, 20, 59.999, 60, 600, 1500]
+    history = [
+        load(
+            draw.choice(["X-Small", "Small", "2X-Large", "Large", None]),
+            (seconds := draw.choice(lengths)) and round(1000 * seconds),
+            start_time=around + timedelta(seconds=draw.randrange(-1800, 1800, 20)),
+            warehouse_name=warehouse,
+            query_type=draw.choice(["COPY", "SELECT", "SELECT", None]),
+            queued_overload_time=draw.choice([None, 0, 7]),
+        )
+        for warehouse in (None, "", *"abcdefghijklmnopqrstuvwxyz")
+        for around in (NOW, datetime(1970, 1, 1))
+        for _ in range(draw.randrange(1, 120))
+    ]
+    data = write_tables(tmp_path, query_history=history + history[::7])
+    expected = sql_rows(data, portable_sql(job.__name__))
+    write_tables(tmp_path, query_history=[load(start_time=None, warehouse_name=name) for name in ("a", "untimed")])
+    assert_same_rows(job(spark, data), expected)
+
+
+def test_an_auto_suspend_of_an_hour_bridges_slices_without_statements(spark, tmp_path):
+    data = write_tables(tmp_path, query_history=[statement(0, 1), statement(3600, 0), statement(7200, 0)])
+    periods = jobs.warehouse_uptime_billing(spark, data, auto_suspend_sec=3600)
+    assert by_key(periods, "resumed_at", "statements", "uptime_sec", "idle_sec") == {
+        NOW: (2, 7200.0, 7199.0),
+        NOW + timedelta(hours=2): (1, 3600.0, 3600.0),
+    }
