@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,21 @@ def load_folder(
     return load_new_files(store, table, files, schema, files_per_read)
 
 
-def load_report(appended: DataFrame, table: DataFrame, *control_totals: Column) -> DataFrame:
-    """One row on a load: ``rows_loaded``, the target's ``table_rows`` after it, and any aggregates of the target."""
-    rows_loaded = appended.select(F.count("*")).scalar().alias("rows_loaded")
-    return table.select(F.count("*").alias("table_rows"), *control_totals).select(rows_loaded, "*")
+def load_report(appended: DataFrame, table: DataFrame | Sequence[DataFrame], *control_totals: Column) -> DataFrame:
+    """One row on a load: ``rows_loaded``, the target's ``table_rows`` after it, and any aggregates of the target.
+
+    If the aggregates are sums or counts, the target may come as its :meth:`Store.parts`. Each part is measured on its
+    own, just as the appended rows are, so a query over the reports of several loads scans each stored folder once.
+    """
+    parts = [table] if isinstance(table, DataFrame) else table
+    loaded, *stored = (rows.select(F.count("*").alias("table_rows"), *control_totals) for rows in (appended, *parts))
+    of_table = reduce(DataFrame.union, stored).withColumn("_in_table", F.lit(True))
+    figures, in_table = of_table.union(loaded.withColumn("_in_table", F.lit(False))), F.col("_in_table")
+    combined = F.sum if len(parts) > 1 else partial(F.first, ignorenulls=True)
+    return figures.select(
+        F.sum(F.when(~in_table, F.col("table_rows"))).alias("rows_loaded"),
+        *(combined(F.when(in_table, F.col(name))).cast(kind).alias(name) for name, kind in loaded.dtypes),
+    )
 
 
 def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:

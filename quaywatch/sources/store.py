@@ -123,6 +123,13 @@ class Store:
             raise LookupError(f"{self.root} has no table {name}")
         return empty_table(self.spark, schema_of(name))
 
+    def parts(self, name: str) -> list[DataFrame]:
+        """The table as it is now, split into its folders. With upserts still to apply, it comes in one piece."""
+        entry = self._entry(name)
+        if len(entry.get("parts", [])) < 2 or entry["upserts"]:
+            return [self.read(name)]
+        return [self._scan(name, [folder]) for folder in entry["parts"]]
+
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, or empty it if it exists."""
         self._update(name, schema=schema.jsonValue(), parts=[], upserts=[], appends=0)

@@ -2,10 +2,12 @@ import os
 import random
 from collections import defaultdict
 from datetime import datetime
-from functools import partial
+from decimal import Decimal
+from functools import partial, reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +16,7 @@ from quaywatch.plans.staging import jobs, listings, loading
 from quaywatch.sources.csv_files import read_csv, write_csv
 from quaywatch.sources.store import Store
 from quaywatch.streaming.jobs import stream_landed_files
-from tests.support import assert_same_rows, by_key, frame, plan_of, rows_of, table_rows, write_tables
+from tests.support import assert_same_rows, by_key, executed_plan, frame, plan_of, rows_of, table_rows, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 3, day) for day in (23, 24, 25))
 FILES = "file_path string, folder string, size_bytes bigint"
@@ -58,6 +60,41 @@ def test_a_malformed_file_fails_the_whole_load_and_the_repair_loses_nothing(tmp_
     assert load() == ([0, 1, 2, 9], [0, 1, 2, 9])
 
 
+def test_the_reports_of_several_loads_scan_each_stored_folder_once(spark, tmp_path):
+    store, schema, reports = Store(spark), StructType.fromDDL("id int, amount decimal(12,2)"), []
+    deliveries = [(None, False), ("1,\n,\n", False), ("2,0.25\n2,0.25\n3,\n", False), (None, False), (None, True)]
+    for number, (lines, force) in enumerate(deliveries):
+        if lines:
+            (tmp_path / f"{number}.csv").write_text(f"id,amount\n{lines}")
+        appended = loading.load_folder(store, "amounts", str(tmp_path), schema, force)
+        report = loading.load_report(appended, store.parts("amounts"), F.sum("amount").alias("total"))
+        reports.append(report.withColumn("load_no", F.lit(number)))
+    result = reduce(DataFrame.union, reports)
+    assert executed_plan(result).count("FileScan") == 3
+    assert dict(result.dtypes)["total"] == "decimal(22,2)"
+    assert by_key(result, "load_no", "rows_loaded", "table_rows", "total") == {
+        0: (0, 0, None),
+        1: (2, 2, None),
+        2: (3, 5, Decimal("0.50")),
+        3: (0, 5, Decimal("0.50")),
+        4: (5, 10, Decimal("1.00")),
+    }
+
+
+def test_a_load_report_measures_the_target_after_merges_and_upserts(spark, monkeypatch):
+    monkeypatch.setattr("quaywatch.sources.store.FOLDERS_PER_MERGE", 2)
+    store, columns = Store(spark), "bcr_id string, amount int"
+
+    def report(appended: DataFrame) -> tuple:
+        return tuple(loading.load_report(appended, store.parts("assessments"), F.sum("amount").alias("total")).first())
+
+    appends = (store.append("assessments", frame(spark, columns, [(key, 10)])) for key in "abc")
+    assert [report(appended) for appended in appends] == [(1, 1, 10), (1, 2, 20), (1, 3, 30)]
+    changed = store.upsert("assessments", frame(spark, columns, [("a", 1)]))
+    assert report(changed) == (1, 3, 21)
+    assert tuple(loading.load_report(changed, store.read("assessments"), F.min("bcr_id")).first()) == (1, 3, "a")
+
+
 def test_the_bulk_load_gives_the_same_result_when_run_again(spark, tmp_path):
     customers = [(1, ' "a",\r\nb ', 1, 0.1 + 0.2, ""), (2, None, None, None, "\\N")]
     data = write_tables(tmp_path / "data", customer=customers)
